@@ -34,6 +34,7 @@ class HotKeys:
         shares = min(shuffle_partitions(self._rows.sparkSession), MAX_HOT_KEYS)
         total, frequent = (
             self._rows.select(column)
+            .dropna()
             .sample(PROBE_FRACTION, seed=0)
             .selectExpr("count(*)", f"approx_top_k({column}, {shares}, {10 * MAX_HOT_KEYS})")
             .first()

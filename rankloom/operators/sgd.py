@@ -41,7 +41,7 @@ PACKED_PARQUET_OPTIONS = {
 }
 
 RATING_RECORD = np.dtype(
-    [("user_id", "<i8"), ("item_id", "<i8"), ("rating", "<f8"), ("place", "<i4"), ("wave", "<i4")]
+    [("user_id", "<i8"), ("item_id", "<i8"), ("rating", "<f8"), ("pos", "<i8"), ("wave", "<i4")]
 )
 
 
@@ -141,7 +141,7 @@ def run_step(
         for row in _rows(batches):
             if row["side"] is None:
                 ratings = np.frombuffer(row["ratings"], RATING_RECORD)
-                _descend(held["user"].records, held["item"].records, ratings, row["pos"], step)
+                _descend(held["user"].records, held["item"].records, ratings, step)
             else:
                 held[row["side"]] = _Page.from_row(row, rank).entering(step)
         for page in held.values():
@@ -258,20 +258,18 @@ def _pack_chunk(rows: pa.RecordBatch) -> bytes:
     The ratings of a wave share no vector, and every vector still sees its ratings in order.
     """
     records = np.zeros(len(rows), RATING_RECORD)
-    for name in RATING_COLUMNS:
+    for name in (*RATING_COLUMNS, "pos"):
         records[name] = rows[name].to_numpy()
     user_wave, item_wave, waves = {}, {}, []
     for user, item in zip(records["user_id"].tolist(), records["item_id"].tolist()):
         wave = max(user_wave.get(user, 0), item_wave.get(item, 0))
         user_wave[user] = item_wave[item] = wave + 1
         waves.append(wave)
-    records["place"], records["wave"] = np.arange(len(rows)), waves
+    records["wave"] = waves
     return records[np.argsort(records["wave"], kind="stable")].tobytes()
 
 
-def _descend(
-    users: np.ndarray, items: np.ndarray, ratings: np.ndarray, first_pos: int, step: Step
-) -> None:
+def _descend(users: np.ndarray, items: np.ndarray, ratings: np.ndarray, step: Step) -> None:
     """Apply a chunk of ratings to the records of a user page and an item page, in place."""
     user_rows, user_of = _find(users, ratings["user_id"])
     item_rows, item_of = _find(items, ratings["item_id"])
@@ -281,7 +279,7 @@ def _descend(
 
     # An update multiplies the pair (w, h) by a 2 x 2 matrix. Its diagonal shrinks each vector by
     # its share of the penalty; its other entries add the partner in proportion to the error.
-    gain = 2 * step.rate * (step.clock + first_pos + ratings["place"]) ** -step.beta
+    gain = 2 * step.rate * (step.clock + ratings["pos"]) ** -step.beta
     update = np.zeros((len(ratings), 2, 2))
     update[:, [0, 1], [0, 1]] = 1 - gain[:, None] * step.reg / touched["n"][pairs]
     to_user, to_item, errors = update[:, 0, 1], update[:, 1, 0], np.empty(len(ratings))

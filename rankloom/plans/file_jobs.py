@@ -13,9 +13,9 @@ from rankloom.plans.training import Trained, factorize
 from rankloom.session import concurrently, small_table
 from rankloom.settings import Settings
 from rankloom.sources import dense_files
-from rankloom.sources.rating_files import parse_files
-from rankloom.sources.storage import FileSystem, Scratch, materialize
-from rankloom.sources.tables import write_table
+from rankloom.sources.rating_files import Paths, parse_files
+from rankloom.sources.storage import Scratch, materialize, require_unused
+from rankloom.sources.tables import table_path, write_table
 
 
 @dataclass(frozen=True)
@@ -34,7 +34,7 @@ def factorize_files(
     epochs: int,
     beta: float,
     reg: float,
-    ratings_path: str,
+    ratings_path: Paths,
     w_path: str,
     h_path: str,
     *,
@@ -49,13 +49,16 @@ def factorize_files(
     by default ``<w_path>.report``. ``options`` are further fields of :class:`Settings`.
     """
     settings = Settings(rank, epochs, beta, reg, num_blocks, **options)
+    outputs = _Outputs.claim(spark, w_path, h_path, report_dir)
     with Scratch(spark) as scratch:
-        job = _TrainingJob(spark, w_path, h_path, report_dir)
-        return job.train(job.load(ratings_path, layout, scratch), settings)
+        parsed = parse_files(spark, ratings_path, scratch, layout, positive_ids=True)
+        trained = factorize(parsed.ratings(), settings)
+        outputs.write(trained, parsed.rejected)
+    return trained
 
 
 def evaluate_files(
-    spark: SparkSession, ratings_path: str, w_path: str, h_path: str, layout: str = "auto"
+    spark: SparkSession, ratings_path: Paths, w_path: str, h_path: str, layout: str = "auto"
 ) -> DataFrame:
     """Score any trainer's two dense files on the observed cells of rating files.
 
@@ -87,7 +90,7 @@ def train_and_evaluate_files(
     epochs: int,
     beta: float,
     reg: float,
-    ratings_path: str,
+    ratings_path: Paths,
     w_path: str,
     h_path: str,
     *,
@@ -101,12 +104,12 @@ def train_and_evaluate_files(
     failed training raises, and gives no score.
     """
     settings = Settings(rank, epochs, beta, reg, num_blocks, **options)
+    outputs = _Outputs.claim(spark, w_path, h_path, report_dir)
     with Scratch(spark) as scratch:
-        job = _TrainingJob(spark, w_path, h_path, report_dir)
-        ratings = job.load(ratings_path, layout, scratch)
-        job.train(ratings, settings)
+        parsed = parse_files(spark, ratings_path, scratch, layout, positive_ids=True)
+        outputs.write(factorize(parsed.ratings(), settings), parsed.rejected)
         dense = read_dense_model(spark, w_path, h_path, scratch)
-        score = reconstruction_error(ratings, dense.model).first()
+        score = reconstruction_error(parsed.ratings(), dense.model).first()
     shape = dense.n_user_lines, dense.n_item_columns, dense.model.rank
     return small_table(
         spark,
@@ -141,31 +144,30 @@ def read_dense_model(
     return DenseModel(Model(users.where(sound), items.where(sound), rank), n_lines, n_columns)
 
 
-class _TrainingJob:
-    """The outputs of a training, which are checked before any work is spent."""
+@dataclass(frozen=True)
+class _Outputs:
+    """Where a training writes. Nothing is written unless it succeeds, so it can simply be rerun."""
+
+    w_path: str
+    h_path: str
+    report_dir: str
 
-    def __init__(self, spark: SparkSession, w_path: str, h_path: str, report_dir: str | None):
-        self.spark, self.w_path, self.h_path = spark, w_path, h_path
-        self.report_dir = report_dir or f"{w_path.rstrip('/')}.report"
+    @classmethod
+    def claim(cls, spark: SparkSession, w_path: str, h_path: str, report_dir: str | None):
+        """Check the paths before any work is spent."""
+        report_dir = report_dir or f"{w_path.rstrip('/')}.report"
         if w_path == h_path:
             raise ValueError("the user matrix and the item matrix need different paths")
-        files = FileSystem(spark)
-        for path in (w_path, h_path):
-            if files.exists(path):
-                raise FileExistsError(f"{path} exists and will not be replaced")
-
-    def load(self, ratings_path: str, layout: str, scratch: Scratch) -> DataFrame:
-        parsed = parse_files(self.spark, ratings_path, scratch, layout, positive_ids=True)
-        write_table(parsed.rejected, self.report_dir, "quarantine")
-        return parsed.ratings()
-
-    def train(self, ratings: DataFrame, settings: Settings) -> Trained:
-        trained = factorize(ratings, settings)
+        reports = (table_path(report_dir, name) for name in ("quarantine", "history"))
+        require_unused(spark, w_path, h_path, *reports)
+        return cls(w_path, h_path, report_dir)
+
+    def write(self, trained: Trained, rejected: DataFrame) -> None:
         model = trained.model
         concurrently(
-            self.spark,
+            rejected.sparkSession,
             lambda: dense_files.write_user_factors_csv(model.users, model.rank, self.w_path),
             lambda: dense_files.write_item_factors_csv(model.items, model.rank, self.h_path),
             lambda: write_table(trained.history, self.report_dir, "history"),
+            lambda: write_table(rejected, self.report_dir, "quarantine"),
         )
-        return trained

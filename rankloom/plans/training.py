@@ -2,6 +2,7 @@
 
 import uuid
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,8 +17,8 @@ from rankloom.plans.runs import PackedRatings, Progress, TrainingRun
 from rankloom.session import concurrently
 from rankloom.settings import Settings
 from rankloom.sources.models import ModelStore, save_model
-from rankloom.sources.storage import Scratch
-from rankloom.sources.tables import write_table
+from rankloom.sources.storage import Scratch, require_unused
+from rankloom.sources.tables import table_path, write_table
 
 
 @dataclass(frozen=True)
@@ -58,12 +59,14 @@ def factorize(ratings: DataFrame, settings: Settings, start: Model | None = None
 
 def factorize_table(ratings: DataFrame, settings: Settings, output_dir: str) -> Trained:
     """Train on a raw table, and write the model, its history and a ``quarantine`` of bad rows."""
-    trained, _ = concurrently(
-        ratings.sparkSession,
-        lambda: factorize(ratings, settings),
-        lambda: write_table(unusable_ratings(ratings), output_dir, "quarantine"),
+    spark, tables = ratings.sparkSession, ("user_factors", "item_factors", "history", "quarantine")
+    require_unused(spark, *(table_path(output_dir, name) for name in tables))
+    saved, _ = concurrently(
+        spark,
+        partial(factorize(ratings, settings).save, output_dir),
+        partial(write_table, unusable_ratings(ratings), output_dir, "quarantine"),
     )
-    return trained.save(output_dir)
+    return saved
 
 
 def continue_training(ratings: DataFrame, model: Model, settings: Settings) -> Trained:

@@ -72,6 +72,14 @@ def escape_glob(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def require_unused(spark: SparkSession, *paths: str) -> None:
+    """Raise ``FileExistsError`` if anything lies at one of the paths."""
+    files = FileSystem(spark)
+    for path in paths:
+        if files.exists(path):
+            raise FileExistsError(f"{path} exists and will not be replaced")
+
+
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path under ``spark.checkpoint.dir``, which every executor can reach.
 

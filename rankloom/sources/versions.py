@@ -10,7 +10,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rankloom.sources.storage import FileSystem
+from rankloom.sources.storage import FileSystem, escape_glob
 
 
 class VersionedFolder:
@@ -21,7 +21,7 @@ class VersionedFolder:
         self.folder = folder
         self._files = FileSystem(spark)
         self._written: set[str] = set()
-        commits = self._files.glob(f"{folder}/commits/*.json")
+        commits = self._files.glob(f"{escape_glob(folder)}/commits/*.json")
         newest = json.loads(self._files.read_text(commits[-1].path)) if commits else {}
         self.version: int = newest.get("version", 0)
         self.manifest: dict | None = newest.get("manifest")
@@ -35,7 +35,8 @@ class VersionedFolder:
 
     def read(self, schema: str, *names: str) -> DataFrame:
         """The rows of one or more written tables."""
-        return self.spark.read.schema(schema).parquet(*(f"{self.folder}/{n}" for n in names))
+        paths = (escape_glob(f"{self.folder}/{name}") for name in names)
+        return self.spark.read.schema(schema).parquet(*paths)
 
     def commit(self, manifest: dict) -> None:
         """Make a manifest the newest. Fails if another writer has committed in the meantime."""

@@ -122,12 +122,17 @@ class StreamJob(ABC):
         return table.combine(rows) if table.combine and len(parts) > 1 else rows
 
     def _add_part(self, name: str, rows: DataFrame) -> list:
-        """Write a part, and return the table's parts, each with the merges it has been through."""
+        """Write a part, and return the table's parts, each with the number of batches in it."""
         parts = [] if self.tables[name].replaced else _parts(self._versions, name)
-        while len(parts) >= PARTS_PER_MERGE and parts[-PARTS_PER_MERGE][1] == parts[-1][1]:
-            merged = self._versions.write(self._combine(name, parts[-PARTS_PER_MERGE:]), name)
-            parts = [*parts[:-PARTS_PER_MERGE], [merged, parts[-1][1] + 1]]
-        return [*parts, [self._versions.write(rows, name), 0]]
+        # Like carrying in a counter: PARTS_PER_MERGE parts of one size make one of the next.
+        sizes = [size for _, size in parts]
+        while len(sizes) >= PARTS_PER_MERGE and sizes[-PARTS_PER_MERGE] == sizes[-1]:
+            sizes[-PARTS_PER_MERGE:] = [PARTS_PER_MERGE * sizes[-1]]
+        if len(sizes) < len(parts):
+            kept = len(sizes) - 1
+            merged = self._versions.write(self._combine(name, parts[kept:]), name)
+            parts = [*parts[:kept], [merged, sizes[-1]]]
+        return [*parts, [self._versions.write(rows, name), 1]]
 
 
 def _parts(versions: VersionedFolder, name: str) -> list:

@@ -88,3 +88,14 @@ def session_settings(spark, settings):
     finally:
         for key, value in before.items():
             spark.conf.set(key, value)
+
+
+def write_files(folder, texts):
+    for name, text in texts.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(text.encode())
+
+
+def joined_pieces(folder):
+    """The text of a file that was written in pieces."""
+    return "".join(piece.read_text() for piece in sorted(folder.glob("part-*")))
