@@ -9,6 +9,8 @@ from rankloom.session import estimated_bytes, shuffle_partitions, will_be_broadc
 MIN_SKEWED_BYTES = 8 << 20
 PROBE_FRACTION = 0.01
 MAX_HOT_KEYS = 1000
+# Salts are hashed to partitions, so it takes several per partition to fill them evenly.
+SALTS_PER_PARTITION = 16
 
 
 class HotKeys:
@@ -53,7 +55,7 @@ def lookup(
     """
     if will_be_broadcast(table):
         return rows.join(table, key, how)
-    salts = shuffle_partitions(rows.sparkSession)
+    salts = SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     is_hot = F.col(key).isin((hot or HotKeys(rows)).of(key))
     # The input partition is a salt that also separates identical rows and is stable on retry.
     salt = F.when(is_hot | F.col(key).isNull(), F.spark_partition_id() % salts).otherwise(0)

@@ -12,9 +12,9 @@ from tests.support import rows_of
 
 @pytest.fixture
 def skewed(spark):
-    """Four partitions in which key 7 and the null key hold a third of the rows each."""
+    """Many input partitions in which key 7 and the null key hold a third of the rows each."""
     key = "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id % 1000 END AS key"
-    return spark.range(12_000, numPartitions=4).selectExpr(key)
+    return spark.range(12_000, numPartitions=64).selectExpr(key)
 
 
 def largest_share(frame):
