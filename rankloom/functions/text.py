@@ -12,7 +12,8 @@ ASCII_WHITE_SPACE = " \t\n\v\f\r"
 # In Java patterns, \s and \d match ASCII characters only.
 BLANK_PATTERN = r"\A\s*+\z"
 INTEGER_PATTERN = r"\A\s*+[+-]?\d++\s*+\z"
-DECIMAL_PATTERN = r"\A\s*+[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?\s*+\z"
+# Among these characters, a cast accepts exactly the decimal numbers.
+DECIMAL_CHARACTERS = r"\d.eE+\-,\s"
 
 
 def strip(text: Column) -> Column:
@@ -31,9 +32,18 @@ def parse_integer(text: Column) -> Column:
 
 
 def parse_decimal(text: Column) -> Column:
-    """A finite decimal number with optional sign, fraction and exponent."""
-    value = F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
-    return F.when(F.abs(value) < float("inf"), value)
+    """A decimal number with optional sign, fraction and exponent. A huge one is infinite."""
+    return _spoil_foreign(text).try_cast("double")
+
+
+def parse_decimals(text: Column) -> Column:
+    """Comma-separated values as an array, each read like :func:`parse_decimal`."""
+    return F.split(_spoil_foreign(text), ",").try_cast("array<double>")
+
+
+def evaluated_once(value: Column) -> Column:
+    """Shield a costly value from filter pushdown, which would repeat it wherever it is named."""
+    return F.explode(F.array(value))
 
 
 def base_name(path: Column) -> Column:
@@ -49,3 +59,9 @@ def parent_folder(path: Column) -> Column:
 def decode_path(uri: Column) -> Column:
     """Undo the percent-encoding of a file URI, in which a plus sign stands for itself."""
     return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
+
+def _spoil_foreign(text: Column) -> Column:
+    """Replace all other characters by one that no cast accepts. Testing first is much faster."""
+    spoiled = F.regexp_replace(text, f"[^{DECIMAL_CHARACTERS}]", "?")
+    return F.when(text.rlike(rf"\A[{DECIMAL_CHARACTERS}]*+\z"), text).otherwise(spoiled)

@@ -43,12 +43,8 @@ def uniform_vector(rank: int, seed: int, *keys: str) -> Column:
 
     ``rand()`` would depend on the partitioning, and so could change when a task is run again.
     """
-    key = ", ".join([f"{seed}L", *keys])
-    draws = (
-        f"(shiftrightunsigned(xxhash64({key}, {place}), 12) + 0.5D) / {2**52}D"
-        for place in range(rank)
-    )
-    return F.expr(f"array({', '.join(draws)})")
+    bits = f"shiftrightunsigned(xxhash64({seed}L, {', '.join(keys)}, _place), 12)"
+    return F.expr(f"transform(sequence(0, {rank - 1}), _place -> ({bits} + 0.5D) / {2**52}D)")
 
 
 def dot(left: str, right: str, rank: int) -> Column:

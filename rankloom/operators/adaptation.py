@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from rankloom.functions.arrays import from_matrix, run_bounds, to_matrix
 from rankloom.functions.vectors import constant_vector
 from rankloom.operators.ordering import number_rows
+from rankloom.operators.updates import UpdateRule
 from rankloom.settings import Settings
 from rankloom.sources.storage import Scratch
 
@@ -121,7 +122,7 @@ def _step_in_lockstep(
 ) -> None:
     n, ratings = batch["n"].to_numpy(), batch["rating"].to_numpy()
     items, lengths = to_matrix(batch["h"], settings.rank)[:, None], np.diff(bounds)
-    gain = 2 * settings.rate * (float(settings.tau0) + n - 1) ** -settings.beta
+    gain = 2 * UpdateRule.at(settings, 0).step_size(n - 1)
     shrink, pull = (1 - gain * settings.reg / n)[:, None, None], gain[:, None, None] * items
     runs = np.arange(len(lengths))
     for depth in range(lengths.max()):

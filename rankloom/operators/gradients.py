@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from rankloom.functions.vectors import dot
 from rankloom.model import Model
 from rankloom.operators.joins import HotKeys, lookup
-from rankloom.operators.matrix import item_counts, user_counts
+from rankloom.operators.matrix import id_counts
 from rankloom.operators.scoring import attach_factors
+from rankloom.sources.models import keep_stacked
+from rankloom.sources.storage import Scratch
 
 
 def gradients(ratings: DataFrame, model: Model, reg: float) -> DataFrame:
@@ -15,13 +17,10 @@ def gradients(ratings: DataFrame, model: Model, reg: float) -> DataFrame:
 
     A vector's penalty is spread evenly over all of its id's ratings, known or not.
     """
-    hot = HotKeys(ratings)
-    users = model.users.selectExpr("id AS user_id", "factors AS w").join(
-        user_counts(ratings).withColumnRenamed("n", "n_w"), "user_id"
-    )
-    items = model.items.selectExpr("id AS item_id", "factors AS h").join(
-        item_counts(ratings).withColumnRenamed("n", "n_h"), "item_id"
-    )
+    hot, with_counts = HotKeys(ratings), model.stacked().join(id_counts(ratings), ["side", "id"])
+    counted = keep_stacked(with_counts, model.rank, Scratch(ratings.sparkSession))
+    users = counted.users.selectExpr("id AS user_id", "factors AS w", "n AS n_w")
+    items = counted.items.selectExpr("id AS item_id", "factors AS h", "n AS n_h")
 
     def gradient(own: str, partner: str) -> str:
         terms = (

@@ -24,7 +24,7 @@ TILE_RATINGS = 1_000_000
 PAGE_VECTORS = 250_000
 # An automatic block count aims at blocks of this size, but every stratum moves every vector, so
 # it stops where an epoch would move more than this many vectors per rating.
-BLOCK_RATINGS = 50_000
+BLOCK_RATINGS = 80_000
 MAX_MOVES_PER_RATING = 2
 # An id with fewer ratings cannot hold a stratum up for long, and is never split.
 MIN_SPLIT_RATINGS = 50_000
@@ -157,7 +157,8 @@ def hashed_grid(ratings: DataFrame, num_blocks: int | None, seed: int, scratch:
         )
         .selectExpr("*", *(f"int({s}_page div {geometry.num_pages}) AS {s}_block" for s in SIDES))
     )
-    order = ("user_page", "item_page", "draw", *RATING_COLUMNS)
+    tile_by_tile = ("user_page", "item_page") if geometry.num_pages > 1 else ()
+    order = (*tile_by_tile, "draw", *RATING_COLUMNS)
     return Grid(
         geometry, n_ratings, ids, with_stratum(tiled, geometry.num_blocks), order, split_ids
     )

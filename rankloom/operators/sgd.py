@@ -7,29 +7,33 @@ and chunks travel as packed records, so a shuffle handles a few rows per task ra
 per rating.
 """
 
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankloom.functions.arrays import from_matrix, run_bounds, to_matrix
 from rankloom.operators.blocks import with_positions
 from rankloom.operators.grids import TILE_RATINGS, Geometry, Grid
 from rankloom.operators.matrix import RATING_COLUMNS
+from rankloom.operators.updates import UpdateRule, apply_chunk, pack_chunk, vector_record
 from rankloom.session import parallelism
 from rankloom.sources.storage import Scratch
 
+CHUNK_RATINGS = 16_000
+
 CHUNK_SCHEMA = "slot int, pos bigint, n bigint, ratings binary, step int"
 PAGE_SCHEMA = (
     "side string, page int, vectors binary, marked binary,"
     " loss double, delta double, finite boolean"
 )
 VECTOR_SCHEMA = (
-    "side string, id bigint, n bigint, visits bigint, loss double, factors array<double>"
+    "page int, side string, id bigint, n bigint, visits bigint, loss double, factors array<double>"
 )
 
 # Packed rows are large, so Parquet has to check the size of its buffers after every one.
@@ -40,25 +44,17 @@ PACKED_PARQUET_OPTIONS = {
     "parquet.enable.dictionary": "false",
 }
 
-RATING_RECORD = np.dtype(
-    [("user_id", "<i8"), ("item_id", "<i8"), ("rating", "<f8"), ("pos", "<i8"), ("wave", "<i4")]
-)
-
 
 @dataclass(frozen=True)
 class Step:
     """What the tasks of one step need to know.
 
-    A rating at position ``pos`` of its block is applied with the learning rate
-    ``rate * (clock + pos) ** -beta``. Movement is measured from the start of a step that
-    ``marks`` to the end of a step that ``measures``.
+    Movement is measured from the start of a step that ``marks`` to the end of one that
+    ``measures``.
     """
 
     number: int
-    clock: float
-    rate: float
-    beta: float
-    reg: float
+    rule: UpdateRule
     opens_epoch: bool = False
     marks: bool = False
     measures: bool = False
@@ -66,26 +62,24 @@ class Step:
 
 def pack_ratings(grid: Grid, scratch: Scratch) -> DataFrame:
     """Sort the ratings into visiting order and pack them into chunks, each within one tile."""
-    geometry = grid.geometry
-    tiles = geometry.epoch_steps * geometry.slots
+    geometry, slots = grid.geometry, grid.geometry.slots
+    tiles = geometry.epoch_steps * slots
     tasks = min(tiles, max(parallelism(grid.ids.sparkSession), grid.n_ratings // TILE_RATINGS))
 
-    def by_tile(ratings: DataFrame) -> DataFrame:
-        # A task takes neighboring tiles, so that it writes files for few steps.
-        task = f"int((step * {geometry.slots}L + user_page) * {tasks} div {tiles}) AS task"
-        stepped = ratings.withColumn("step", geometry.step_of_tile())
-        return stepped.selectExpr("*", task).repartitionById(tasks, "task")
-
-    tile = ("task", "step", "user_page")
     if geometry.num_pages == 1:
-        place = F.row_number().over(Window.partitionBy(*tile).orderBy(*grid.order))
-        placed = by_tile(grid.ratings).withColumn("pos", place.cast("bigint") - 1)
+        # A tile is a whole block, so the task that packs it can count the positions itself.
+        ratings, order, positions = grid.ratings, grid.order, []
     else:
-        placed = by_tile(with_positions(grid.ratings, geometry.num_blocks, grid.order, scratch)[0])
+        ratings, _ = with_positions(grid.ratings, geometry.num_blocks, grid.order, scratch)
+        order = positions = ["pos"]
     return (
-        placed.sortWithinPartitions(*tile, *grid.order)
-        .select("step", "user_page", "pos", *RATING_COLUMNS)
-        .mapInArrow(_pack_chunks, CHUNK_SCHEMA)
+        ratings.withColumn("step", geometry.step_of_tile())
+        .selectExpr("*", f"step * {slots}L + user_page AS tile")
+        # A task takes neighboring tiles, so that it writes files for few steps.
+        .repartitionById(tasks, F.expr(f"int(tile * {tasks} div {tiles})"))
+        .sortWithinPartitions(*order)
+        .select("tile", *RATING_COLUMNS, *positions)
+        .mapInArrow(lambda batches: _pack_chunks(batches, slots), CHUNK_SCHEMA)
     )
 
 
@@ -94,7 +88,7 @@ def pack_vectors(vectors: DataFrame, geometry: Geometry, rank: int) -> DataFrame
 
     def pack(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("id")
-        records = np.zeros(len(rows), _vector_record(rank))
+        records = np.zeros(len(rows), vector_record(rank))
         records["id"], records["n"] = rows["id"].to_numpy(), rows["n"].to_numpy()
         records["factors"] = to_matrix(rows["factors"], rank)
         page = _Page(rows["side"][0].as_py(), rows["page"][0].as_py(), records)
@@ -128,7 +122,7 @@ def unpack_vectors(
                 }
             )
 
-    return pages.mapInArrow(unpack, f"page int, {VECTOR_SCHEMA}")
+    return pages.mapInArrow(unpack, VECTOR_SCHEMA)
 
 
 def run_step(
@@ -140,8 +134,7 @@ def run_step(
         held: dict[str, _Page] = {}
         for row in _rows(batches):
             if row["side"] is None:
-                ratings = np.frombuffer(row["ratings"], RATING_RECORD)
-                _descend(held["user"].records, held["item"].records, ratings, step)
+                apply_chunk(held["user"].records, held["item"].records, row["ratings"], step.rule)
             else:
                 held[row["side"]] = _Page.from_row(row, rank).entering(step)
         for page in held.values():
@@ -150,6 +143,7 @@ def run_step(
     return (
         pages.withColumn("slot", geometry.slot_of_page(step.number))
         .unionByName(chunks.where(f"step = {step.number}"), allowMissingColumns=True)
+        .drop("step", "n", "loss", "finite")
         .repartitionById(geometry.slots, "slot")
         # Pages have no position, and nulls come first.
         .sortWithinPartitions("pos")
@@ -193,7 +187,7 @@ class _Page:
 
     @classmethod
     def from_row(cls, row: dict, rank: int) -> "_Page":
-        records = np.frombuffer(bytearray(row["vectors"]), _vector_record(rank))
+        records = np.frombuffer(bytearray(row["vectors"]), vector_record(rank))
         return cls(row["side"], row["page"], records, row["marked"], row["delta"])
 
     def entering(self, step: Step) -> "_Page":
@@ -224,11 +218,6 @@ class _Page:
         )
 
 
-def _vector_record(rank: int) -> np.dtype:
-    counters = [("id", "<i8"), ("n", "<i8"), ("visits", "<i8"), ("loss", "<f8")]
-    return np.dtype([*counters, ("factors", "<f8", (rank,))])
-
-
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     """The packed rows of a partition, one page or chunk at a time."""
     for batch in batches:
@@ -236,73 +225,27 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
             yield batch.slice(place, 1).to_pylist()[0]
 
 
-def _pack_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        bounds = run_bounds(batch["step"].to_numpy(), batch["user_page"].to_numpy())
-        heads = batch.take(bounds[:-1])
-        yield pa.record_batch(
-            {
-                "slot": heads["user_page"],
-                "pos": heads["pos"],
-                "n": np.diff(bounds),
-                "ratings": [_pack_chunk(batch[start:end]) for start, end in pairwise(bounds)],
-                "step": heads["step"],
-            }
-        )
+def _pack_chunks(batches: Iterator[pa.RecordBatch], slots: int) -> Iterator[pa.RecordBatch]:
+    """Deal a sorted stream of ratings to their tiles, and emit each tile's in full chunks."""
+    waiting: dict[int, list[pa.RecordBatch]] = defaultdict(list)
+    n_packed = Counter()
 
+    def emit(tile: int) -> pa.RecordBatch:
+        rows = pa.Table.from_batches(waiting.pop(tile))
+        if "pos" not in rows.column_names:
+            rows = rows.append_column("pos", [n_packed[tile] + np.arange(len(rows))])
+        n_packed[tile] += len(rows)
+        step, slot = (pa.array([number], pa.int32()) for number in divmod(tile, slots))
+        chunk = {"pos": [rows["pos"][0].as_py()], "n": [len(rows)], "ratings": [pack_chunk(rows)]}
+        return pa.record_batch({"slot": slot, **chunk, "step": step})
 
-def _pack_chunk(rows: pa.RecordBatch) -> bytes:
-    """Group consecutive ratings into waves, each of which can be applied in one array operation.
-
-    A rating's wave is the first after those of the previous ratings of its user and its item.
-    The ratings of a wave share no vector, and every vector still sees its ratings in order.
-    """
-    records = np.zeros(len(rows), RATING_RECORD)
-    for name in (*RATING_COLUMNS, "pos"):
-        records[name] = rows[name].to_numpy()
-    user_wave, item_wave, waves = {}, {}, []
-    for user, item in zip(records["user_id"].tolist(), records["item_id"].tolist()):
-        wave = max(user_wave.get(user, 0), item_wave.get(item, 0))
-        user_wave[user] = item_wave[item] = wave + 1
-        waves.append(wave)
-    records["wave"] = waves
-    return records[np.argsort(records["wave"], kind="stable")].tobytes()
-
-
-def _descend(users: np.ndarray, items: np.ndarray, ratings: np.ndarray, step: Step) -> None:
-    """Apply a chunk of ratings to the records of a user page and an item page, in place."""
-    user_rows, user_of = _find(users, ratings["user_id"])
-    item_rows, item_of = _find(items, ratings["item_id"])
-    touched = np.concatenate([users[user_rows], items[item_rows]])
-    pairs = np.stack([user_of, len(user_rows) + item_of], axis=1)
-    factors, observed = touched["factors"].copy(), ratings["rating"].copy()
-
-    # An update multiplies the pair (w, h) by a 2 x 2 matrix. Its diagonal shrinks each vector by
-    # its share of the penalty; its other entries add the partner in proportion to the error.
-    gain = 2 * step.rate * (step.clock + ratings["pos"]) ** -step.beta
-    update = np.zeros((len(ratings), 2, 2))
-    update[:, [0, 1], [0, 1]] = 1 - gain[:, None] * step.reg / touched["n"][pairs]
-    to_user, to_item, errors = update[:, 0, 1], update[:, 1, 0], np.empty(len(ratings))
-    with np.errstate(all="ignore"):
-        for start, end in pairwise(run_bounds(ratings["wave"]).tolist()):
-            wave = slice(start, end)
-            rows = pairs[wave]
-            vectors = factors.take(rows, 0)
-            errors[wave] = error = observed[wave] - np.vecdot(vectors[:, 0], vectors[:, 1])
-            to_user[wave] = to_item[wave] = gain[wave] * error
-            factors[rows] = update[wave] @ vectors
-        losses = np.where(observed == 0, 0, errors * errors)
-
-    touched["factors"] = factors
-    touched["visits"] += np.bincount(pairs.ravel())
-    touched["loss"] += np.bincount(pairs.ravel(), losses.repeat(2))
-    users[user_rows], items[item_rows] = np.split(touched, [len(user_rows)])
-
-
-def _find(records: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The rows of the distinct ids in a page, and for each given id its place among those."""
-    distinct, places = np.unique(ids, return_inverse=True)
-    rows = np.searchsorted(records["id"], distinct)
-    if rows[-1] == len(records) or not np.array_equal(records["id"][rows], distinct):
-        raise LookupError("a rated id has no vector; did the ratings change during preparation?")
-    return rows, places
+    for batch in batches:
+        by_tile = batch.sort_by("tile")
+        tiles = by_tile["tile"].to_numpy()
+        for start, end in pairwise(run_bounds(tiles)):
+            tile = int(tiles[start])
+            waiting[tile].append(by_tile.take(np.arange(start, end)))
+            if sum(map(len, waiting[tile])) >= CHUNK_RATINGS:
+                yield emit(tile)
+    for tile in sorted(waiting):
+        yield emit(tile)

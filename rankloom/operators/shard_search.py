@@ -1,5 +1,6 @@
 """The part of the top-k search that runs inside a task, against one shard of the targets."""
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -8,9 +9,13 @@ import pyarrow as pa
 from rankloom.functions.arrays import run_bounds, to_matrix
 from rankloom.operators.box_tree import BoxTree, Queries, Splits, ordered_dot
 
-LEAF_VECTORS = 160
-# Queries per matrix product, chosen so that their scores for one leaf stay in the CPU cache.
-PRODUCT_QUERIES = 1024
+# Small leaves prune best, but each costs a few NumPy calls per batch of queries.
+LEAF_VECTORS = 80
+MAX_LEAVES = 512
+# The cuts are fitted to about this many vectors per leaf.
+LEAF_SAMPLE = 64
+# Scores per matrix product, few enough to stay in the CPU cache.
+PRODUCT_SCORES = 1 << 16
 # An approximate search takes the first of these that is accurate enough on some trial queries.
 HASTE_LEVELS = (0.5, 0.4, 0.3, 0.2, 0.1)
 TRIAL_QUERIES = 200
@@ -32,7 +37,9 @@ class ShardIndex:
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, unit: bool):
         self._ids, self._vectors = ids, vectors
-        splits = Splits.fit(ids, vectors, -(-len(ids) // LEAF_VECTORS))
+        n_leaves = min(math.ceil(len(ids) / LEAF_VECTORS), MAX_LEAVES)
+        sample = slice(None, None, max(1, len(ids) // (n_leaves * LEAF_SAMPLE)))
+        splits = Splits.fit(ids[sample], vectors[sample], n_leaves)
         self._leaf_of, points = splits.place(ids, vectors)
         by_leaf = np.argsort(self._leaf_of, kind="stable")
         starts = run_bounds(self._leaf_of[by_leaf])[:-1]
@@ -98,8 +105,9 @@ class ShardIndex:
         targets = self._vectors.take(members, 0)
         barred = slice(*search.barred_leaf.searchsorted([leaf, leaf + 1]))
         barred_query, barred_row = search.barred_query[barred], search.barred_row[barred]
-        for start in range(0, len(all_rows), PRODUCT_QUERIES):
-            rows = all_rows[start : start + PRODUCT_QUERIES]
+        width = math.ceil(PRODUCT_SCORES / len(members))
+        for start in range(0, len(all_rows), width):
+            rows = all_rows[start : start + width]
             scores = targets @ queries.vectors.take(rows, 0).T
             column = rows.searchsorted(barred_query) % len(rows)
             among = rows[column] == barred_query
@@ -113,9 +121,11 @@ class ShardIndex:
     ) -> None:
         """Score exactly what the matrix product has shortlisted, and raise the floors."""
         queries, best, k = search.queries, search.best[rows], search.best.shape[1]
-        cutoff = np.partition(np.hstack([best.real, scores]), -k)[:, -k]
-        cutoff = np.maximum(cutoff, queries.floor[rows]) - queries.slack[rows]
-        query, column = np.nonzero(scores >= cutoff.clip(min=np.finfo(float).min)[:, None])
+        cutoff = queries.floor[rows]
+        if len(members) > k and np.isneginf(cutoff).any():
+            cutoff = np.maximum(cutoff, np.partition(scores, -k)[:, -k])
+        cutoff = np.maximum(cutoff - queries.slack[rows], np.finfo(float).min)
+        query, column = np.divmod(np.flatnonzero(scores >= cutoff[:, None]), len(members))
         target = members[column]
         place = np.arange(len(query)) - query.searchsorted(query)
         entrants = np.full((len(rows), place.max(initial=0) + 1), complex(-np.inf, -np.inf))

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankloom.model import Model
+from rankloom.model import SIDES, Model, stack_sides
 from rankloom.operators.blocks import select_stratum
 from rankloom.operators.factors import init_factors, upsert_factors
 from rankloom.operators.grids import Grid, hashed_grid, ordered_grid
@@ -80,19 +80,19 @@ def refresh_model(ratings: DataFrame, model: Model, settings: Settings) -> Train
     with Scratch(ratings.sparkSession) as scratch:
         grid = build_grid(ratings, settings, scratch)
         run = _begin(grid, PackedRatings.write(grid, scratch), settings, model).advance()
-    merged = (
-        run.vectors()
-        .join(model.stacked().selectExpr("side", "id", "factors AS saved"), ["side", "id"], "full")
-        .selectExpr(
-            "side",
+
+    def merged(side: str) -> DataFrame:
+        saved = model.side(side).selectExpr("id", "factors AS saved")
+        both = run.vectors(side).join(saved, "id", "full")
+        return both.selectExpr(
             "id",
             "coalesce(factors, saved) AS factors",
             """CASE WHEN factors IS NULL THEN 'kept'
                     WHEN saved IS NULL THEN 'added'
                     ELSE 'trained' END AS status""",
         )
-    )
-    return Trained(Model.from_stacked(merged, model.rank), run.history())
+
+    return Trained(Model(*map(merged, SIDES), model.rank), run.history())
 
 
 def sgd_stratum(ratings: DataFrame, model: Model, settings: Settings, stratum: int) -> DataFrame:
@@ -113,7 +113,8 @@ def sgd_stratum(ratings: DataFrame, model: Model, settings: Settings, stratum: i
         )
         progress = Progress(step=stratum * geometry.stratum_steps, clock=clock)
         run = _begin(grid, packed, settings, model, progress=progress).advance(max_strata=1)
-    return run.vectors().where("visits > 0").select("side", "id", "factors", "loss")
+    vectors = stack_sides(*map(run.vectors, SIDES))
+    return vectors.where("visits > 0").select("side", "id", "factors", "loss")
 
 
 def start_resumable(
@@ -202,7 +203,10 @@ def _begin(
 
 
 def _outcome(run: TrainingRun, start: Model | None) -> Trained:
-    vectors = run.vectors().select("side", "id", "factors")
-    if start is not None:
-        vectors = upsert_factors(_vectors_of(start), vectors)
-    return Trained(Model.from_stacked(vectors, run.settings.rank), run.history())
+    def table(side: str) -> DataFrame:
+        trained = run.vectors(side).select("id", "factors")
+        if start is None:
+            return trained
+        return upsert_factors(start.side(side).select("id", "factors"), trained)
+
+    return Trained(Model(*map(table, SIDES), run.settings.rank), run.history())

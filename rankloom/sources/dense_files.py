@@ -14,7 +14,13 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankloom.functions.text import is_blank, parent_folder, parse_decimal
+from rankloom.functions.text import (
+    evaluated_once,
+    is_blank,
+    parent_folder,
+    parse_decimal,
+    parse_decimals,
+)
 from rankloom.operators.factors import fill_id_gaps, largest_id, transpose_factors
 from rankloom.session import parallelism
 from rankloom.sources.lines import locate_lines, number_lines
@@ -82,10 +88,10 @@ def write_long_lines(fragments: DataFrame, n_lines: int, n_columns: int, path: s
 def read_user_factors_csv(
     spark: SparkSession, path: str, scratch: Scratch | None = None
 ) -> DataFrame:
-    """``id`` and ``factors`` for every line. A value that is no finite number becomes null."""
+    """``id`` and ``factors`` for every line. A value that is no decimal number becomes null."""
     located = locate_lines(spark.read.text(path, lineSep="\n"))
     parsed = located.withColumns(
-        {"factors": _parse_values("line_text"), "is_blank": is_blank(F.col("line_text"))}
+        {"factors": parse_decimals(F.col("line_text")), "is_blank": is_blank(F.col("line_text"))}
     )
     numbered = _number_across_pieces(materialize(parsed.drop("line_text"), scratch))
     return numbered.selectExpr("line_no AS id", "if(is_blank, array(), factors) AS factors")
@@ -137,16 +143,14 @@ def read_long_lines(
 
 def parse_user_lines(lines: DataFrame) -> DataFrame:
     """Like :func:`read_user_factors_csv`, for a table of ``line_no`` and ``line_text``."""
-    return lines.select(F.col("line_no").alias("id"), _parse_values("line_text").alias("factors"))
+    factors = evaluated_once(parse_decimals(F.col("line_text")))
+    return lines.select(F.col("line_no").alias("id"), factors.alias("factors"))
 
 
 def parse_item_pieces(pieces: DataFrame, rank: int) -> DataFrame:
     """Like :func:`read_item_factors_csv`, for ``line_no``, ``first_col`` and ``piece_text``."""
-    cells = pieces.selectExpr("*", "posexplode(split(piece_text, ',')) AS (place, text)").select(
-        "line_no",
-        F.expr("first_col + place AS col_no"),
-        parse_decimal(F.col("text")).alias("cell_value"),
-    )
+    values = F.posexplode(parse_decimals(F.col("piece_text"))).alias("place", "cell_value")
+    cells = pieces.select("*", values).withColumn("col_no", F.expr("first_col + place"))
     return _columns_to_vectors(cells, rank)
 
 
@@ -157,10 +161,6 @@ def usual_rank(vectors: DataFrame) -> int | None:
     return None if commonest is None else commonest.rank
 
 
-def _parse_values(text: str):
-    return F.transform(F.split(text, ","), parse_decimal)
-
-
 def _number_across_pieces(located: DataFrame) -> DataFrame:
     return number_lines(located, parent_folder(F.col("source_file")))
 

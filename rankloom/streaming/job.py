@@ -83,10 +83,18 @@ class StreamJob(ABC):
         """Process all that has arrived, then stop."""
         self.start(stream, availableNow=True).awaitTermination()
 
-    def read(self, table: str | None = None) -> DataFrame:
-        """A table, by default the job's first, as of the last committed batch."""
+    def read(self, table: str | None = None, matching: DataFrame | None = None) -> DataFrame:
+        """A table, by default the job's first, as of the last committed batch.
+
+        With ``matching``, only the rows with those keys are combined, not the whole table.
+        """
         name = table or next(iter(self.tables))
-        return self._read(VersionedFolder(self.spark, self.folder), name)
+        return self._combine(name, _parts(VersionedFolder(self.spark, self.folder), name), matching)
+
+    def snapshot(self) -> dict[str, DataFrame]:
+        """All tables as of one and the same batch."""
+        versions = VersionedFolder(self.spark, self.folder)
+        return {name: self._combine(name, _parts(versions, name)) for name in self.tables}
 
     def counter(self, name: str) -> int:
         """A counter as the last batch left it, or 0."""
@@ -111,14 +119,13 @@ class StreamJob(ABC):
             self._versions.discard(*self._superseded)
             self._superseded = list(dropped)
 
-    def _read(self, versions: VersionedFolder, name: str) -> DataFrame:
-        return self._combine(name, _parts(versions, name))
-
-    def _combine(self, name: str, parts: list) -> DataFrame:
+    def _combine(self, name: str, parts: list, matching: DataFrame | None = None) -> DataFrame:
         table = self.tables[name]
         if not parts:
             return small_table(self.spark, [], table.schema)
         rows = self._versions.read(table.schema, *(part for part, _ in parts))
+        if matching is not None:
+            rows = rows.join(matching, matching.columns, "left_semi")
         return table.combine(rows) if table.combine and len(parts) > 1 else rows
 
     def _add_part(self, name: str, rows: DataFrame) -> list:

@@ -6,16 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankloom.functions.vectors import uniform_vector
-from rankloom.model import Model
+from rankloom.model import SIDES, Model, stack_sides
 from rankloom.operators.adaptation import STATE_SCHEMA, adapt_users
-from rankloom.operators.factors import init_factors, upsert_factors
+from rankloom.operators.factors import init_factors
 from rankloom.operators.joins import HotKeys, lookup
 from rankloom.operators.matrix import RATING_COLUMNS, usable_ratings
 from rankloom.plans.runs import PackedRatings, Progress, TrainingRun
 from rankloom.plans.training import build_grid
 from rankloom.settings import Settings
 from rankloom.sources.storage import Scratch
-from rankloom.sources.versions import VersionedFolder
 from rankloom.streaming.job import Changes, StreamJob, Table
 
 ARRIVAL_ORDER = ("received_at", "item_id", "rating")
@@ -53,24 +52,29 @@ class UserAdapter(StreamJob):
 
     def process(self, batch: DataFrame, scratch: Scratch) -> Changes:
         rows = self.read("pending").unionByName(batch)
-        newest = rows.selectExpr("string(max(received_at))").first()[0]
+        users = scratch.keep(
+            rows.groupBy(F.col("user_id").alias("id")).agg(F.max("received_at").alias("newest"))
+        )
+        newest = users.selectExpr("string(max(newest))").first()[0]
         is_newest = F.col("received_at") == F.lit(newest).cast("timestamp_ntz")
-        settled = self._adapt(rows.where(~is_newest), self.read("settled"), scratch)
+        ids = users.select("id")
+        settled = self._adapt(rows.where(~is_newest), ids, self.read("settled", ids), scratch)
         return Changes({"settled": settled, "pending": rows.where(is_newest)})
 
     def vectors(self) -> DataFrame:
         """``id``, ``factors`` and ``n_applied`` of every user who has rated a known item."""
-        snapshot = VersionedFolder(self.spark, self.folder)
-        settled, pending = (self._read(snapshot, name) for name in self.tables)
-        return upsert_factors(settled, self._adapt(pending, settled))
+        settled, pending = self.snapshot().values()
+        provisional = self._adapt(pending, pending.selectExpr("user_id AS id"), settled)
+        return _most_trained(settled.union(provisional))
 
     def _adapt(
-        self, ratings: DataFrame, settled: DataFrame, scratch: Scratch | None = None
+        self, ratings: DataFrame, ids: DataFrame, settled: DataFrame, scratch: Scratch | None = None
     ) -> DataFrame:
         hot = HotKeys(ratings)
         items = self._model.items.selectExpr("id AS item_id", "factors AS h")
         saved = self._model.users.selectExpr("id", "factors", "0L AS n_applied")
-        rated, users = lookup(ratings, items, "item_id", hot=hot), upsert_factors(saved, settled)
+        users = _most_trained(saved.union(settled).join(ids, "id", "left_semi"))
+        rated = lookup(ratings, items, "item_id", hot=hot)
         return adapt_users(rated, users, ARRIVAL_ORDER, self._settings, hot.of("user_id"), scratch)
 
 
@@ -97,7 +101,7 @@ class OnlineTrainer(StreamJob):
         grid = build_grid(batch, settings, scratch)
         if grid.n_ratings == 0:
             return Changes({})
-        known = self.read().withColumnRenamed("n", "earlier")
+        known = self.read(matching=grid.ids.select("side", "id")).withColumnRenamed("n", "earlier")
         start = init_factors(grid.ids, settings.rank, settings.seed, known)
         run = TrainingRun.begin(
             PackedRatings.write(grid, scratch),
@@ -106,7 +110,7 @@ class OnlineTrainer(StreamJob):
             scratch.new_path(),
             Progress(clock=self.counter("clock")),
         ).advance()
-        touched = run.vectors().select("side", "id", "factors", "n")
+        touched = stack_sides(*map(run.vectors, SIDES)).select("side", "id", "factors", "n")
         return Changes({"vectors": touched}, {"clock": run.progress.clock})
 
     def model(self) -> Model:
