@@ -11,8 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rankloom.model import SIDES
 from rankloom.operators.indexing import IdIndex, encode_ids
-from rankloom.operators.matrix import RATING_COLUMNS
+from rankloom.operators.joins import HotKeys
+from rankloom.operators.matrix import RATING_COLUMNS, with_copy_numbers
 from rankloom.operators.ordering import number_rows
 from rankloom.sources.storage import Scratch
 
@@ -57,10 +59,7 @@ def stratum_offsets(blocked: DataFrame, num_blocks: int) -> DataFrame:
 
 
 def with_positions(
-    blocked: DataFrame,
-    num_blocks: int,
-    order: Sequence[str] = RATING_COLUMNS,
-    scratch: Scratch | None = None,
+    blocked: DataFrame, num_blocks: int, order: Sequence[str], scratch: Scratch | None = None
 ) -> tuple[DataFrame, list[int]]:
     """Add ``pos``, each rating's place in its block, and return the size of each stratum too."""
     block_no = f"stratum * {num_blocks} + user_block"
@@ -72,17 +71,25 @@ def with_positions(
 
 
 def step_sizes(
-    blocked: DataFrame, num_blocks: int, beta: float, epoch: int = 1, tau0: float = 100.0
+    blocked: DataFrame,
+    num_blocks: int,
+    beta: float,
+    epoch: int = 1,
+    tau0: float = 100.0,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Add each rating's ``pos``, ``step_no`` and learning rate ``step_size`` in one epoch.
 
     The step number counts the ratings of earlier epochs, of earlier strata and earlier in the
     rating's own block, so all blocks of a stratum run through the same learning rates.
     """
-    placed, sizes = with_positions(blocked, num_blocks)
+    hot = hot or HotKeys(blocked)
+    apart = with_copy_numbers(blocked, {side: hot.of(f"{side}_id") for side in SIDES})
+    placed, sizes = with_positions(apart, num_blocks, (*RATING_COLUMNS, "copy_no"))
     starts = [(epoch - 1) * sum(sizes) + sum(sizes[:stratum]) for stratum in range(num_blocks)]
     step_no = F.get(F.lit(starts), F.col("stratum")) + F.col("pos")
-    return placed.withColumns({"step_no": step_no, "step_size": F.pow(step_no + tau0, -beta)})
+    steps = {"step_no": step_no, "step_size": F.pow(step_no + tau0, -beta)}
+    return placed.drop("copy_no").withColumns(steps)
 
 
 def block_balance(ratings: DataFrame, index: IdIndex, candidates: Sequence[int]) -> DataFrame:

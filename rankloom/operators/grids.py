@@ -16,15 +16,18 @@ from pyspark.sql import functions as F
 from rankloom.model import SIDES
 from rankloom.operators.blocks import assign_blocks, with_stratum
 from rankloom.operators.indexing import build_id_index
-from rankloom.operators.matrix import RATING_COLUMNS, id_counts
+from rankloom.operators.matrix import RATING_COLUMNS, id_counts, with_copy_numbers
+from rankloom.operators.updates import vector_record
+from rankloom.settings import Settings
 from rankloom.sources.storage import Scratch
 
 # A block is cut into tiles when it exceeds one of these sizes.
 TILE_RATINGS = 1_000_000
-PAGE_VECTORS = 250_000
-# An automatic block count aims at blocks of this size, but every stratum moves every vector, so
-# it stops where an epoch would move more than this many vectors per rating.
-BLOCK_RATINGS = 80_000
+PAGE_BYTES = 64 << 20
+# The automatic block count is (ratings / BLOCK_UNIT) ** BLOCK_GROWTH, so blocks get both more and
+# larger. Every stratum moves every vector, which limits the count where ids have few ratings.
+BLOCK_UNIT = 40_000
+BLOCK_GROWTH = 0.4
 MAX_MOVES_PER_RATING = 2
 # An id with fewer ratings cannot hold a stratum up for long, and is never split.
 MIN_SPLIT_RATINGS = 50_000
@@ -32,10 +35,15 @@ MIN_SPLIT_RATINGS = 50_000
 
 @dataclass(frozen=True)
 class Geometry:
-    """The size of a grid. Pages are numbered across blocks: ``block * num_pages + page``."""
+    """The size of a grid. Pages are numbered across blocks: ``block * num_pages + page``.
+
+    Where the order inside a block is free, the anti-diagonals ``wrap`` around and leave no task
+    idle.
+    """
 
     num_blocks: int
     num_pages: int
+    wrap: bool
 
     @property
     def slots(self) -> int:
@@ -45,17 +53,18 @@ class Geometry:
     @property
     def stratum_steps(self) -> int:
         """The steps of one stratum: one for each anti-diagonal of a block."""
-        return 2 * self.num_pages - 1
+        return self.num_pages if self.wrap else 2 * self.num_pages - 1
 
     @property
     def epoch_steps(self) -> int:
         """The steps of one epoch."""
         return self.num_blocks * self.stratum_steps
 
-    def step_of_tile(self) -> Column:
-        """The step that trains a rating, from its ``stratum``, ``user_page`` and ``item_page``."""
-        diagonal = f"user_page % {self.num_pages} + item_page % {self.num_pages}"
-        return F.expr(f"stratum * {self.stratum_steps} + {diagonal}")
+    def with_step(self, ratings: DataFrame) -> DataFrame:
+        """Add the ``step`` that trains each rating, from its stratum and its two pages."""
+        diagonal = f"(user_page % {self.num_pages} + item_page % {self.num_pages})"
+        width = self.stratum_steps
+        return ratings.selectExpr("*", f"stratum * {width} + {diagonal} % {width} AS step")
 
     def slot_of_page(self, step: int) -> Column:
         """The task that holds a page during a step, from its ``side`` and ``page``."""
@@ -70,8 +79,8 @@ class Grid:
     """Ratings and ids with their places in the grid.
 
     ``ids`` has ``side``, ``id``, ``n`` and ``page``. ``ratings`` has ``user_page``,
-    ``item_page``, ``user_block`` and ``stratum``, and a block is visited in ascending ``order``.
-    The ids in ``split_ids`` have a replica in every page of their side.
+    ``item_page``, ``user_block``, ``stratum`` and ``step``, and a block is visited in ascending
+    ``order``. The ids in ``split_ids`` have a replica in every page of their side.
     """
 
     geometry: Geometry
@@ -82,14 +91,14 @@ class Grid:
     split_ids: dict[str, list[int]] = field(default_factory=dict)
 
 
-def ordered_grid(ratings: DataFrame, num_blocks: int | None, scratch: Scratch) -> Grid:
+def ordered_grid(ratings: DataFrame, settings: Settings, scratch: Scratch) -> Grid:
     """The grid of :func:`assign_blocks`, each block visited by user, item and rating.
 
     It involves no randomness and no approximation: training on it equals a sequential run. The
     price is that the updates of one id follow each other, however many there are.
     """
     index = build_id_index(ratings, scratch)
-    geometry, n_ratings, _ = _measure(index.rows, num_blocks)
+    geometry, n_ratings, _ = _measure(index.rows, settings)
     blocks, pages = geometry.num_blocks, geometry.num_pages
 
     def user_page(idx: str) -> str:
@@ -108,18 +117,18 @@ def ordered_grid(ratings: DataFrame, num_blocks: int | None, scratch: Scratch) -
         f"{user_page('user_idx')} AS user_page",
         f"{item_page('item_idx')} AS item_page",
     )
-    return Grid(geometry, n_ratings, ids, tiled, RATING_COLUMNS)
+    return Grid(geometry, n_ratings, ids, geometry.with_step(tiled), RATING_COLUMNS)
 
 
-def hashed_grid(ratings: DataFrame, num_blocks: int | None, seed: int, scratch: Scratch) -> Grid:
+def hashed_grid(ratings: DataFrame, settings: Settings, scratch: Scratch) -> Grid:
     """A grid that places ids and orders ratings by a seeded hash, and so needs no join.
 
     An id with more than half a block row's share of the ratings would set the pace of every
     stratum. Its ratings are dealt over all pages of its side instead. Each page trains a replica
     of its vector, and the replicas are averaged after every epoch.
     """
-    counts = scratch.keep(id_counts(ratings))
-    geometry, n_ratings, largest = _measure(counts, num_blocks)
+    counts, seed = scratch.keep(id_counts(ratings)), settings.seed
+    geometry, n_ratings, largest = _measure(counts, settings)
     limit = max(MIN_SPLIT_RATINGS, n_ratings // (2 * geometry.num_blocks))
     split_ids: dict[str, list[int]] = {}
     if largest > limit:
@@ -141,10 +150,7 @@ def hashed_grid(ratings: DataFrame, num_blocks: int | None, seed: int, scratch:
     )
     ids = counts.withColumn("page", F.explode(pages))
 
-    dealt = ratings.selectExpr(*RATING_COLUMNS, "0L AS copy_no")
-    if len(split_ids) == len(SIDES):
-        in_hot_cell = is_split("user", "user_id") & is_split("item", "item_id")
-        dealt = dealt.where(~in_hot_cell).unionByName(_number_copies(dealt.where(in_hot_cell)))
+    dealt = with_copy_numbers(ratings.select(*RATING_COLUMNS), split_ids)
     tiled = (
         dealt.selectExpr(*RATING_COLUMNS, f"xxhash64({seed}L, *) AS draw")
         .withColumns(
@@ -157,45 +163,30 @@ def hashed_grid(ratings: DataFrame, num_blocks: int | None, seed: int, scratch:
         )
         .selectExpr("*", *(f"int({s}_page div {geometry.num_pages}) AS {s}_block" for s in SIDES))
     )
-    tile_by_tile = ("user_page", "item_page") if geometry.num_pages > 1 else ()
-    order = (*tile_by_tile, "draw", *RATING_COLUMNS)
-    return Grid(
-        geometry, n_ratings, ids, with_stratum(tiled, geometry.num_blocks), order, split_ids
-    )
-
+    stepped = geometry.with_step(with_stratum(tiled, geometry.num_blocks))
+    order = (*(["step"] if geometry.num_pages > 1 else []), "draw", *RATING_COLUMNS)
+    return Grid(geometry, n_ratings, ids, stepped, order, split_ids)
+
+
+def choose_geometry(n_ratings: int, n_users: int, n_items: int, settings: Settings) -> Geometry:
+    """Size a grid. It follows from the data and the settings, never from the cluster."""
+    page_vectors = PAGE_BYTES // vector_record(settings.rank).itemsize
+    min_slots = max(1, math.ceil(max(n_users, n_items) / page_vectors))
+    wrap = settings.grid == "hashed"
+    if settings.num_blocks is None:
+        wanted = round((n_ratings / BLOCK_UNIT) ** BLOCK_GROWTH)
+        affordable = MAX_MOVES_PER_RATING * n_ratings // max(n_users + n_items, 1)
+        return Geometry(max(2, min_slots, min(wanted, affordable)), 1, wrap)
+    slots = max(min_slots, math.sqrt(n_ratings / TILE_RATINGS))
+    return Geometry(settings.num_blocks, math.ceil(slots / settings.num_blocks), wrap)
 
-def _measure(counts: DataFrame, num_blocks: int | None) -> tuple[Geometry, int, int]:
-    """The geometry that suits the id counts, the number of ratings, and the largest count.
 
-    The geometry follows from the data alone, never from the size of the cluster.
-    """
-    n_users, n_items, n_ratings, largest = counts.selectExpr(
+def _measure(counts: DataFrame, settings: Settings) -> tuple[Geometry, int, int]:
+    """The geometry that suits the id counts, the number of ratings, and the largest count."""
+    n_ratings, n_users, n_items, largest = counts.selectExpr(
+        "coalesce(sum(n) div 2, 0)",
         "count_if(side = 'user')",
         "count_if(side = 'item')",
-        "coalesce(sum(n) div 2, 0)",
         "coalesce(max(n), 0)",
     ).first()
-    if num_blocks is None:
-        affordable = MAX_MOVES_PER_RATING * n_ratings // max(n_users + n_items, 1)
-        num_blocks = max(2, min(round(math.sqrt(n_ratings / BLOCK_RATINGS)), affordable))
-    num_pages = max(
-        1,
-        math.ceil(math.sqrt(n_ratings / TILE_RATINGS) / num_blocks),
-        math.ceil(max(n_users, n_items) / PAGE_VECTORS / num_blocks),
-    )
-    return Geometry(num_blocks, num_pages), n_ratings, largest
-
-
-def _number_copies(ratings: DataFrame) -> DataFrame:
-    """Tell identical ratings apart by ``copy_no``, a tile's worth of copies at a time."""
-    return (
-        ratings.groupBy(*RATING_COLUMNS)
-        .count()
-        .selectExpr("*", f"explode(sequence(0L, count - 1, {TILE_RATINGS}L)) AS first_copy")
-        .repartition(*RATING_COLUMNS, "first_copy")
-        .selectExpr(
-            *RATING_COLUMNS,
-            f"explode(sequence(first_copy, least(count, first_copy + {TILE_RATINGS}) - 1))"
-            " AS copy_no",
-        )
-    )
+    return choose_geometry(n_ratings, n_users, n_items, settings), n_ratings, largest

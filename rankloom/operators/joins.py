@@ -1,5 +1,7 @@
 """Lookups by id that hold up when one id owns a large share of the rows."""
 
+import threading
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,11 +25,13 @@ class HotKeys:
     def __init__(self, rows: DataFrame):
         self._rows = rows
         self._found: dict[str, list[int]] = {}
+        self._lock = threading.Lock()
 
     def of(self, column: str) -> list[int]:
         """The hot values of a column, at most ``MAX_HOT_KEYS`` of them."""
-        if column not in self._found:
-            self._found[column] = self._probe(column)
+        with self._lock:
+            if column not in self._found:
+                self._found[column] = self._probe(column)
         return self._found[column]
 
     def _probe(self, column: str) -> list[int]:

@@ -4,12 +4,16 @@ An absent cell is unobserved, not zero, and a cell may be observed many times. E
 :func:`matrix_shape`, the operators expect rows that :func:`usable_ratings` has let through.
 """
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rankloom.functions.vectors import is_finite
+from rankloom.session import shuffle_partitions
 
 RATING_COLUMNS = ("user_id", "item_id", "rating")
+COPIES_PER_ROW = 20_000
 
 
 def is_usable() -> Column:
@@ -59,6 +63,27 @@ def sum_duplicates(ratings: DataFrame) -> DataFrame:
     )
 
 
+def with_copy_numbers(ratings: DataFrame, hot_ids: Mapping[str, Sequence[int]]) -> DataFrame:
+    """Add ``copy_no``, which tells identical rows apart where a hot user meets a hot item.
+
+    No key made of their values could spread such rows over tasks. All other rows get 0.
+    """
+    plain, columns = ratings.selectExpr("*", "0L AS copy_no"), ratings.columns
+    if not (hot_ids.get("user") and hot_ids.get("item")):
+        return plain
+    in_hot_cell = F.col("user_id").isin(hot_ids["user"]) & F.col("item_id").isin(hot_ids["item"])
+    last_copy = f"least(count, first_copy + {COPIES_PER_ROW}) - 1"
+    numbered = (
+        ratings.where(in_hot_cell)
+        .groupBy(*columns)
+        .count()
+        .selectExpr("*", f"explode(sequence(0L, count - 1, {COPIES_PER_ROW}L)) AS first_copy")
+        .repartition(shuffle_partitions(ratings.sparkSession), *columns, "first_copy")
+        .selectExpr(*columns, f"explode(sequence(first_copy, {last_copy})) AS copy_no")
+    )
+    return plain.where(~in_hot_cell).union(numbered)
+
+
 def matrix_shape(ratings: DataFrame) -> DataFrame:
     """One row of exact sizes: observations, skipped rows, ids, cells and density."""
     usable = is_usable()

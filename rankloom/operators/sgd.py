@@ -26,6 +26,7 @@ from rankloom.session import parallelism
 from rankloom.sources.storage import Scratch
 
 CHUNK_RATINGS = 16_000
+MAX_PACKING_TASKS = 100_000
 
 CHUNK_SCHEMA = "slot int, pos bigint, n bigint, ratings binary, step int"
 PAGE_SCHEMA = (
@@ -64,7 +65,8 @@ def pack_ratings(grid: Grid, scratch: Scratch) -> DataFrame:
     """Sort the ratings into visiting order and pack them into chunks, each within one tile."""
     geometry, slots = grid.geometry, grid.geometry.slots
     tiles = geometry.epoch_steps * slots
-    tasks = min(tiles, max(parallelism(grid.ids.sparkSession), grid.n_ratings // TILE_RATINGS))
+    by_size = min(grid.n_ratings // TILE_RATINGS, MAX_PACKING_TASKS)
+    tasks = min(tiles, max(parallelism(grid.ids.sparkSession), by_size))
 
     if geometry.num_pages == 1:
         # A tile is a whole block, so the task that packs it can count the positions itself.
@@ -73,8 +75,7 @@ def pack_ratings(grid: Grid, scratch: Scratch) -> DataFrame:
         ratings, _ = with_positions(grid.ratings, geometry.num_blocks, grid.order, scratch)
         order = positions = ["pos"]
     return (
-        ratings.withColumn("step", geometry.step_of_tile())
-        .selectExpr("*", f"step * {slots}L + user_page AS tile")
+        ratings.selectExpr("*", f"step * {slots}L + user_page AS tile")
         # A task takes neighboring tiles, so that it writes files for few steps.
         .repartitionById(tasks, F.expr(f"int(tile * {tasks} div {tiles})"))
         .sortWithinPartitions(*order)

@@ -163,9 +163,8 @@ def keep_known(ratings: DataFrame, model: Model, scratch: Scratch) -> DataFrame:
 
 def build_grid(ratings: DataFrame, settings: Settings, scratch: Scratch) -> Grid:
     """Place the usable ratings in the grid that the settings ask for."""
-    if settings.grid == "ordered":
-        return ordered_grid(_typed(ratings), settings.num_blocks, scratch)
-    return hashed_grid(_typed(ratings), settings.num_blocks, settings.seed, scratch)
+    build = ordered_grid if settings.grid == "ordered" else hashed_grid
+    return build(_typed(ratings), settings, scratch)
 
 
 def train_on_grid(

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rankloom.operators import blocks, indexing, matrix
+from rankloom.operators.joins import HotKeys
 from rankloom.operators.matrix import RATING_COLUMNS
 from rankloom.queries.dataset import USED_SQL, output_folder, ratings
 from rankloom.sources.storage import Scratch
@@ -138,7 +139,8 @@ FROM range(8) strata(s)"""
 
 def step_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rating's place in the visiting order, and its learning rate in the second epoch."""
-    steps = blocks.step_sizes(_blocked(spark, data_dir), NUM_BLOCKS, beta=0.6, epoch=2)
+    hot = HotKeys(ratings(spark, data_dir))
+    steps = blocks.step_sizes(_blocked(spark, data_dir), NUM_BLOCKS, beta=0.6, epoch=2, hot=hot)
     return steps.select("stratum", "user_block", "pos", *RATING_COLUMNS, "step_no", "step_size")
 
 

@@ -23,7 +23,7 @@ from rankloom.functions.text import (
 )
 from rankloom.operators.factors import fill_id_gaps, largest_id, transpose_factors
 from rankloom.session import parallelism
-from rankloom.sources.lines import locate_lines, number_lines
+from rankloom.sources.lines import locate_lines, number_lines, split_offsets
 from rankloom.sources.storage import Scratch, materialize
 
 MIN_PIECE_VALUES = 50_000
@@ -93,7 +93,7 @@ def read_user_factors_csv(
     parsed = located.withColumns(
         {"factors": parse_decimals(F.col("line_text")), "is_blank": is_blank(F.col("line_text"))}
     )
-    numbered = _number_across_pieces(materialize(parsed.drop("line_text"), scratch))
+    numbered = _number_across_pieces(parsed, scratch)
     return numbered.selectExpr("line_no AS id", "if(is_blank, array(), factors) AS factors")
 
 
@@ -118,7 +118,7 @@ def read_long_lines(
         {"cell_value": parse_decimal(F.col("line_text")), "is_blank": is_blank(F.col("line_text"))}
     )
     # Nothing stands between the last line feed of a piece and the first value of the next piece.
-    numbered = _number_across_pieces(materialize(located.drop("line_text"), scratch)).selectExpr(
+    numbered = _number_across_pieces(located, scratch).selectExpr(
         "line_no AS value_no",
         "cell_value",
         "feeds > 0 AS opens_line",
@@ -161,8 +161,10 @@ def usual_rank(vectors: DataFrame) -> int | None:
     return None if commonest is None else commonest.rank
 
 
-def _number_across_pieces(located: DataFrame) -> DataFrame:
-    return number_lines(located, parent_folder(F.col("source_file")))
+def _number_across_pieces(parsed: DataFrame, scratch: Scratch | None) -> DataFrame:
+    stored = materialize(parsed.drop("line_text"), scratch)
+    offsets = split_offsets(stored, parent_folder(F.col("source_file")))
+    return number_lines(stored, materialize(offsets, scratch))
 
 
 def _columns_to_vectors(cells: DataFrame, rank: int) -> DataFrame:

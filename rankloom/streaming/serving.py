@@ -1,5 +1,8 @@
 """Streams around a served model: answering requests, watching its error, taking in updates."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +17,16 @@ from rankloom.streaming.job import Changes, StreamJob, Table
 LATE_AFTER_HOURS = 24
 
 
+def _thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop repeats before the shuffle, which Spark does not do for streaming deduplication.
+
+    Otherwise a storm of retries of one request would all reach one task.
+    """
+    for batch in batches:
+        distinct = pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([])
+        yield from distinct.to_batches()
+
+
 class RequestScorer(StreamJob):
     """Answers every ``request_id`` once. The prediction is 0 for an unknown id, null for none.
 
@@ -31,7 +44,8 @@ class RequestScorer(StreamJob):
         self._model = model
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select("request_id", "user_id", "item_id").dropDuplicates(["request_id"])
+        requests = stream.select("request_id", "user_id", "item_id")
+        return requests.mapInArrow(_thin_out, requests.schema).dropDuplicates(["request_id"])
 
     def process(self, batch: DataFrame, scratch: Scratch) -> Changes:
         answer = F.expr("if(user_id IS NULL OR item_id IS NULL, NULL, prediction)")

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rankloom.functions import vectors
+from rankloom.operators.blocks import step_sizes
 from rankloom.operators.joins import HotKeys, lookup
 from rankloom.operators.ordering import number_rows, with_previous
 from rankloom.queries import matrix, recommending, scoring
@@ -44,6 +45,14 @@ def test_one_huge_group_is_numbered_by_many_tasks(spark, as_if_large):
     assert len(numbered.inputFiles()) == 4
 
 
+def test_masses_of_identical_ratings_are_placed_by_many_tasks(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr("rankloom.operators.matrix.COPIES_PER_ROW", 700)
+    columns = "17L user_id", "7L item_id", "3D rating", "0 user_block", "0 stratum"
+    steps = step_sizes(spark.range(3000).selectExpr(*columns), num_blocks=1, beta=0.5)
+    assert rows_of(steps.select("pos")) == [(pos,) for pos in range(3000)]
+    assert len(steps.inputFiles()) == 4
+
+
 def test_lag_reaches_across_spans_and_keeps_nulls_apart_from_first_rows(spark):
     rows = spark.range(-3, 4).selectExpr("1 AS key", "id * 20000 AS at", "nullif(id, 0) AS value")
     lagged = rows_of(with_previous(rows, ["key"], "at", ["value"]))
