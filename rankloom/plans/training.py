@@ -101,7 +101,7 @@ def sgd_stratum(ratings: DataFrame, model: Model, settings: Settings, stratum: i
     Returns ``side``, ``id`` and ``factors`` of the touched vectors, and each one's ``loss``.
     """
     with Scratch(ratings.sparkSession) as scratch:
-        grid = ordered_grid(keep_known(ratings, model, scratch), settings.num_blocks, scratch)
+        grid = build_grid(keep_known(ratings, model, scratch), settings, scratch)
         geometry = grid.geometry
         if not 0 <= stratum < geometry.num_blocks:
             raise ValueError(f"stratum must be from 0 to {geometry.num_blocks - 1}, not {stratum}")
