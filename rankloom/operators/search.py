@@ -21,7 +21,7 @@ from rankloom.operators.joins import lookup
 from rankloom.operators.shard_search import ShardIndex
 from rankloom.operators.shards import Batches, map_against_shards
 from rankloom.session import concurrently
-from rankloom.sources.storage import Scratch
+from rankloom.sources.storage import Scratch, materialize
 
 SHARD_VECTORS = 1 << 18
 # These two bound what is collected to lay out the shards, whatever the size of the targets.
@@ -48,7 +48,7 @@ def top_items_per_user(
 def most_similar(factors: DataFrame, rank: int, k: int, recall: float = 1.0) -> DataFrame:
     """For each vector that is not zero, the ``k`` others with the highest ``cosine``."""
     # Dividing by the largest element first keeps the squares from overflowing or vanishing.
-    directions = (
+    directions = materialize(
         factors.where(~is_zero("factors"))
         .selectExpr("*", "greatest(array_max(factors), -array_min(factors)) AS peak")
         .selectExpr("id", "transform(factors, x -> x / peak) AS scaled")

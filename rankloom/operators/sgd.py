@@ -36,6 +36,7 @@ PAGE_SCHEMA = (
 VECTOR_SCHEMA = (
     "page int, side string, id bigint, n bigint, visits bigint, loss double, factors array<double>"
 )
+BINARY_SCALARS = (pa.BinaryScalar, pa.LargeBinaryScalar)
 
 # Packed rows are large, so Parquet has to check the size of its buffers after every one.
 PACKED_PARQUET_OPTIONS = {
@@ -183,7 +184,7 @@ class _Page:
     side: str
     number: int
     records: np.ndarray
-    marked: bytes | None = None
+    marked: np.ndarray | pa.Buffer | None = None
     delta: float = 0.0
 
     @classmethod
@@ -195,7 +196,7 @@ class _Page:
         if step.opens_epoch:
             self.records["visits"] = self.records["loss"] = 0
         if step.marks:
-            self.marked = self.records["factors"].tobytes()
+            self.marked = self.records["factors"].copy()
         return self
 
     def leaving(self, step: Step) -> "_Page":
@@ -210,8 +211,8 @@ class _Page:
             {
                 "side": [self.side],
                 "page": pa.array([self.number], pa.int32()),
-                "vectors": [self.records.tobytes()],
-                "marked": pa.array([self.marked], pa.binary()),
+                "vectors": _binary_cell(self.records),
+                "marked": _binary_cell(self.marked),
                 "loss": [self.records["loss"].sum()],
                 "delta": [self.delta],
                 "finite": [bool(np.isfinite(self.records["factors"]).all())],
@@ -220,10 +221,22 @@ class _Page:
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    """The packed rows of a partition, one page or chunk at a time."""
+    """The packed rows of a partition, one page or chunk at a time, with no copy of their bytes."""
     for batch in batches:
-        for place in range(len(batch)):
-            yield batch.slice(place, 1).to_pylist()[0]
+        for values in zip(*batch.columns):
+            yield {
+                name: value.as_buffer() if type(value) in BINARY_SCALARS else value.as_py()
+                for name, value in zip(batch.column_names, values)
+            }
+
+
+def _binary_cell(data: np.ndarray | pa.Buffer | None) -> pa.Array:
+    """A binary column of one row that shares the memory of the data."""
+    if data is None:
+        return pa.nulls(1, pa.binary())
+    content = pa.py_buffer(data)
+    offsets = pa.py_buffer(np.array([0, content.size], np.int32))
+    return pa.Array.from_buffers(pa.binary(), 1, [None, offsets, content])
 
 
 def _pack_chunks(batches: Iterator[pa.RecordBatch], slots: int) -> Iterator[pa.RecordBatch]:
