@@ -51,7 +51,7 @@ def baseline_errors(ratings: DataFrame, model: Model) -> DataFrame:
     # How often each id gave or got each rating is all that the three averages need.
     tallies = materialize(
         residuals(ratings, model, known_only=True)
-        .selectExpr("stack(2, 'user', user_id, 'item', item_id) AS (side, id)", "rating", "residual")
+        .selectExpr("*", "stack(2, 'user', user_id, 'item', item_id) AS (side, id)")
         .groupBy("side", "id", "rating")
         .agg(
             F.count("*").alias("n"),

@@ -100,7 +100,7 @@ def factor_delta(old: DataFrame, new: DataFrame, rank: int) -> DataFrame:
 
 
 def factor_delta_by_round(saved: DataFrame, updates: DataFrame, rank: int) -> DataFrame:
-    """Replay stacked updates on a stacked model: what each ``round_no`` replaced, added and moved."""
+    """Replay updates on a model, both stacked: what each ``round_no`` replaced, added and moved."""
     keys = ["side", "id"]
     sound = updates.where(is_sound("factors", rank)).select(*keys, "round_no", "factors").distinct()
     return (

@@ -9,7 +9,7 @@ per rating.
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from itertools import pairwise
 
 import numpy as np
@@ -31,11 +31,12 @@ MAX_PACKING_TASKS = 100_000
 CHUNK_SCHEMA = "slot int, pos bigint, n bigint, ratings binary, step int"
 PAGE_SCHEMA = (
     "side string, page int, vectors binary, marked binary,"
-    " loss double, delta double, finite boolean"
+    " reports array<struct<loss: double, delta: double, finite: boolean>>"
 )
 VECTOR_SCHEMA = (
     "page int, side string, id bigint, n bigint, visits bigint, loss double, factors array<double>"
 )
+REPORT_TYPE = pa.struct({"loss": pa.float64(), "delta": pa.float64(), "finite": pa.bool_()})
 BINARY_SCALARS = (pa.BinaryScalar, pa.LargeBinaryScalar)
 
 # Packed rows are large, so Parquet has to check the size of its buffers after every one.
@@ -45,21 +46,27 @@ PACKED_PARQUET_OPTIONS = {
     "parquet.page.size.row.check.max": "1",
     "parquet.enable.dictionary": "false",
 }
+# A step moves a few large rows to fixed partitions, so replanning or compiling it gains nothing.
+STEP_SESSION_SETTINGS = {
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.codegen.wholeStage": "false",
+    "spark.sql.parquet.columnarReaderBatchSize": "8",
+}
 
 
 @dataclass(frozen=True)
 class Step:
     """What the tasks of one step need to know.
 
-    Movement is measured from the start of a step that ``marks`` to the end of one that
-    ``measures``.
+    When a step ``closes_epoch``, every page adds to its ``reports`` the epoch's loss and its own
+    movement since the start of the step that ``marks``.
     """
 
     number: int
     rule: UpdateRule
     opens_epoch: bool = False
     marks: bool = False
-    measures: bool = False
+    closes_epoch: bool = False
 
 
 def pack_ratings(grid: Grid, scratch: Scratch) -> DataFrame:
@@ -145,7 +152,7 @@ def run_step(
     return (
         pages.withColumn("slot", geometry.slot_of_page(step.number))
         .unionByName(chunks.where(f"step = {step.number}"), allowMissingColumns=True)
-        .drop("step", "n", "loss", "finite")
+        .drop("step", "n")
         .repartitionById(geometry.slots, "slot")
         # Pages have no position, and nulls come first.
         .sortWithinPartitions("pos")
@@ -153,19 +160,26 @@ def run_step(
     )
 
 
-def average_replicas(pages: DataFrame, rank: int, split_ids: dict[str, list[int]]) -> DataFrame:
-    """Set all replicas of each split id to their mean, weighted by the ratings each has seen."""
-    if not split_ids:
-        return pages
+def replica_means(pages: DataFrame, rank: int, split_ids: dict[str, list[int]]) -> list[tuple]:
+    """``(side, id, factors)`` per split id: its replicas' mean, weighted by their ratings."""
     mean = ", ".join(f"sum(factors[{j}] * visits) / sum(visits)" for j in range(rank))
-    means = (
+    return (
         unpack_vectors(pages, rank, only=split_ids)
         .where("visits > 0")
+        # A fixed order of the sums keeps the result independent of the cluster.
+        .repartition("side", "id")
+        .sortWithinPartitions("page")
         .groupBy("side", "id")
         .agg(F.expr(f"array({mean})"))
         .collect()
     )
 
+
+def overwrite_vectors(pages: DataFrame, rank: int, means: list[tuple]) -> DataFrame:
+    """Set every replica of a few ids to the vectors of :func:`replica_means`."""
+    if not means:
+        return pages
+
     def overwrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
             page = _Page.from_row(row, rank)
@@ -185,12 +199,12 @@ class _Page:
     number: int
     records: np.ndarray
     marked: np.ndarray | pa.Buffer | None = None
-    delta: float = 0.0
+    reports: list[dict] = field(default_factory=list)
 
     @classmethod
     def from_row(cls, row: dict, rank: int) -> "_Page":
         records = np.frombuffer(bytearray(row["vectors"]), vector_record(rank))
-        return cls(row["side"], row["page"], records, row["marked"], row["delta"])
+        return cls(row["side"], row["page"], records, row["marked"], row["reports"])
 
     def entering(self, step: Step) -> "_Page":
         if step.opens_epoch:
@@ -200,10 +214,14 @@ class _Page:
         return self
 
     def leaving(self, step: Step) -> "_Page":
-        if step.measures:
+        if step.closes_epoch:
+            factors = self.records["factors"].ravel()
             with np.errstate(all="ignore"):
-                moved = self.records["factors"].ravel() - np.frombuffer(self.marked)
-                self.marked, self.delta = None, float(np.square(moved).sum())
+                loss = self.records["loss"].sum()
+                delta = np.square(factors - np.frombuffer(self.marked)).sum()
+            finite = np.isfinite(factors).all()
+            self.reports.append({"loss": loss, "delta": delta, "finite": finite})
+            self.marked = None
         return self
 
     def to_batch(self) -> pa.RecordBatch:
@@ -213,9 +231,7 @@ class _Page:
                 "page": pa.array([self.number], pa.int32()),
                 "vectors": _binary_cell(self.records),
                 "marked": _binary_cell(self.marked),
-                "loss": [self.records["loss"].sum()],
-                "delta": [self.delta],
-                "finite": [bool(np.isfinite(self.records["factors"]).all())],
+                "reports": pa.array([self.reports], pa.list_(REPORT_TYPE)),
             }
         )
 

@@ -49,7 +49,7 @@ class ShardIndex:
         self._tree = BoxTree(splits, leaves, low, high, ids[by_leaf[starts]], unit)
 
     def top(self, visits: pa.RecordBatch, k: int, haste: float) -> pa.RecordBatch:
-        """The best ``k`` targets that each visit does not exclude, as far as they beat its floor."""
+        """Per visit, the best ``k`` targets that it does not exclude and that beat its floor."""
         best = self._search(visits, k, haste)[:, ::-1]
         query, place = np.nonzero(best.imag > -np.inf)
         found = best[query, place]

@@ -1,14 +1,14 @@
 """Bringing logged vector updates into a served model."""
 
-from functools import partial
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
 
+from rankloom.functions.vectors import dot
 from rankloom.model import SIDES, Model
 from rankloom.operators.factors import apply_updates
+from rankloom.operators.joins import HotKeys, lookup
 from rankloom.operators.matrix import usable_ratings
-from rankloom.operators.scoring import mean_squared_error
-from rankloom.session import concurrently, small_table
+from rankloom.session import small_table
 from rankloom.sources.models import ModelStore, keep_stacked
 from rankloom.sources.storage import Scratch
 
@@ -28,21 +28,41 @@ def promote_if_better(
     The updates win only with a strictly lower error over all usable ratings, where unknown ids
     predict 0. Returns one row for ``saved`` and one for ``updated``.
     """
-    spark, ratings = ratings.sparkSession, usable_ratings(ratings)
-
-    def score(model: Model):
-        sizes = (model.side(side).selectExpr("count(*)").scalar() for side in SIDES)
-        return mean_squared_error(ratings, model).select(*sizes, "n_unknown", "mse").first()
-
+    spark, rank = ratings.sparkSession, saved.rank
+    before = saved.stacked().selectExpr("side", "id", "factors AS saved")
+    both = (
+        apply_updates(saved.stacked(), updates, rank)
+        .selectExpr("side", "id", "factors AS updated", "round_no")
+        .join(before, ["side", "id"], "left")
+    )
     with Scratch(spark) as scratch:
-        merged = apply_updates(saved.stacked(), updates, saved.rank)
-        models = {"saved": saved, "updated": keep_stacked(merged, saved.rank, scratch)}
-        before, after = concurrently(spark, *(partial(score, model) for model in models.values()))
-        winner = "updated" if before.mse is not None and after.mse < before.mse else "saved"
-        store.publish(models[winner])
+        rivals = keep_stacked(both, rank, scratch)
+        scores = _score_together(usable_ratings(ratings), rivals)
+        improves = scores.saved.mse is not None and scores.updated.mse < scores.saved.mse
+        updated = rivals.stacked().selectExpr("side", "id", "updated AS factors", "round_no")
+        store.publish(Model.from_stacked(updated, rank) if improves else saved)
     return small_table(
         spark,
-        [(name, *scores, name == winner) for name, scores in zip(models, (before, after))],
+        [("saved", *scores.saved, not improves), ("updated", *scores.updated, improves)],
         "model_name string, n_users bigint, n_items bigint,"
         " n_unknown bigint, mse double, published boolean",
     )
+
+
+def _score_together(ratings: DataFrame, rivals: Model) -> Row:
+    """Score the vectors ``saved`` and ``updated`` in one pass, so that equal models tie exactly."""
+    hot, names = HotKeys(ratings), ("saved", "updated")
+    for side in SIDES:
+        vectors = (f"{name} AS {side}_{name}" for name in names)
+        table = rivals.side(side).selectExpr(f"id AS {side}_id", *vectors)
+        ratings = lookup(ratings, table, f"{side}_id", "left", hot)
+
+    def score(name: str) -> Column:
+        prediction = dot(f"user_{name}", f"item_{name}", rivals.rank)
+        return F.struct(
+            *(rivals.side(side).agg(F.count(name)).scalar().alias(f"n_{side}s") for side in SIDES),
+            F.count_if(prediction.isNull()).alias("n_unknown"),
+            F.avg((F.col("rating") - F.coalesce(prediction, F.lit(0.0))) ** 2).alias("mse"),
+        ).alias(name)
+
+    return ratings.agg(*map(score, names)).first()

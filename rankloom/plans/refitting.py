@@ -18,7 +18,7 @@ from rankloom.sources.storage import Scratch
 def batch_gradient_descent(
     ratings: DataFrame, model: Model, iterations: int, beta: float, reg: float, tau0: float = 100.0
 ) -> Model:
-    """In iteration ``t``, move every vector against its mean gradient by ``(tau0 + t) ** -beta``."""
+    """Iteration ``t`` moves each vector against its mean gradient by ``(tau0 + t) ** -beta``."""
     spark = ratings.sparkSession
     with Scratch(spark) as scratch:
         clustered = _cluster_by_user(usable_ratings(ratings), scratch)

@@ -1,6 +1,5 @@
 """Learning a model from a table of ratings by stratified stochastic gradient descent."""
 
-import uuid
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -19,6 +18,7 @@ from rankloom.settings import Settings
 from rankloom.sources.models import ModelStore, save_model
 from rankloom.sources.storage import Scratch, require_unused
 from rankloom.sources.tables import table_path, write_table
+from rankloom.sources.versions import VersionedFolder
 
 
 @dataclass(frozen=True)
@@ -54,7 +54,7 @@ def factorize(ratings: DataFrame, settings: Settings, start: Model | None = None
         grid = build_grid(ratings, settings, scratch)
         if grid.n_ratings == 0 and start is None:
             raise ValueError("there are no usable ratings to train on")
-        return train_on_grid(grid, PackedRatings.write(grid, scratch), settings, start)
+        return train_on_grid(grid, settings, scratch, start)
 
 
 def factorize_table(ratings: DataFrame, settings: Settings, output_dir: str) -> Trained:
@@ -79,7 +79,7 @@ def refresh_model(ratings: DataFrame, model: Model, settings: Settings) -> Train
     """Train a model further on all ratings, marking each id ``trained``, ``added`` or ``kept``."""
     with Scratch(ratings.sparkSession) as scratch:
         grid = build_grid(ratings, settings, scratch)
-        run = _begin(grid, PackedRatings.write(grid, scratch), settings, model).advance()
+        run = _begin(grid, settings, scratch, model).advance()
 
     def merged(side: str) -> DataFrame:
         saved = model.side(side).selectExpr("id", "factors AS saved")
@@ -106,13 +106,9 @@ def sgd_stratum(ratings: DataFrame, model: Model, settings: Settings, stratum: i
         if not 0 <= stratum < geometry.num_blocks:
             raise ValueError(f"stratum must be from 0 to {geometry.num_blocks - 1}, not {stratum}")
         chosen = replace(grid, ratings=select_stratum(grid.ratings, stratum, geometry.num_blocks))
-        packed, clock = concurrently(
-            ratings.sparkSession,
-            lambda: PackedRatings.write(chosen, scratch),
-            grid.ratings.where(F.col("stratum") < stratum).count,
-        )
+        clock = grid.ratings.where(F.col("stratum") < stratum).count()
         progress = Progress(step=stratum * geometry.stratum_steps, clock=clock)
-        run = _begin(grid, packed, settings, model, progress=progress).advance(max_strata=1)
+        run = _begin(chosen, settings, scratch, model, progress=progress).advance(max_strata=1)
     vectors = stack_sides(*map(run.vectors, SIDES))
     return vectors.where("visits > 0").select("side", "id", "factors", "loss")
 
@@ -131,15 +127,16 @@ def start_resumable(
     after that many strata; ``None`` is returned if more remain.
     """
     spark = ratings.sparkSession
+    if VersionedFolder(spark, folder).manifest is not None:
+        raise FileExistsError(f"{folder} already holds a training run")
+    if start is not None:
+        start = ModelStore(spark, f"{folder}/start").publish(start)
     with Scratch(spark) as scratch:
         if known_only:
             ratings = keep_known(ratings, start, scratch)
         grid = build_grid(ratings, settings, scratch)
-        packed = PackedRatings.write(grid, scratch, f"{folder}/ratings-{uuid.uuid4().hex}")
-        run = _begin(grid, packed, settings, start, folder)
-        if start is not None:
-            start = ModelStore(spark, f"{folder}/start").publish(start)
-        return _outcome(run, start) if run.advance(max_strata).finished else None
+        run = _begin(grid, settings, scratch, start, folder=folder)
+    return _outcome(run, start) if run.advance(max_strata).finished else None
 
 
 def resume_training(
@@ -150,7 +147,7 @@ def resume_training(
     Raises:
         ValueError: If the run was started with other settings.
     """
-    run = TrainingRun.reopen(spark, folder, settings)
+    run = TrainingRun(VersionedFolder(spark, folder), settings)
     starts = ModelStore(spark, f"{folder}/start")
     start = None if starts.is_empty else starts.current()
     return _outcome(run, start) if run.advance(max_strata).finished else None
@@ -168,10 +165,14 @@ def build_grid(ratings: DataFrame, settings: Settings, scratch: Scratch) -> Grid
 
 
 def train_on_grid(
-    grid: Grid, packed: PackedRatings, settings: Settings, start: Model | None = None
+    grid: Grid,
+    settings: Settings,
+    scratch: Scratch,
+    start: Model | None = None,
+    packed: PackedRatings | None = None,
 ) -> Trained:
-    """Train on ratings that are already placed and packed, so that runs can share that work."""
-    return _outcome(_begin(grid, packed, settings, start).advance(), start)
+    """Train on ratings that are already placed, and perhaps packed: work that runs can share."""
+    return _outcome(_begin(grid, settings, scratch, start, packed=packed).advance(), start)
 
 
 def _typed(ratings: DataFrame) -> DataFrame:
@@ -182,23 +183,14 @@ def _typed(ratings: DataFrame) -> DataFrame:
     )
 
 
-def _vectors_of(model: Model) -> DataFrame:
-    return model.stacked().select("side", "id", "factors")
-
-
 def _begin(
-    grid: Grid,
-    packed: PackedRatings,
-    settings: Settings,
-    start: Model | None,
-    folder: str | None = None,
-    progress: Progress = Progress(),
+    grid: Grid, settings: Settings, scratch: Scratch, start: Model | None, **options
 ) -> TrainingRun:
     if start is not None and start.rank != settings.rank:
         raise ValueError(f"cannot train a model of rank {start.rank} at rank {settings.rank}")
-    known = None if start is None else _vectors_of(start)
+    known = None if start is None else start.stacked().select("side", "id", "factors")
     vectors = init_factors(grid.ids, settings.rank, settings.seed, known)
-    return TrainingRun.begin(packed, vectors, settings, folder, progress)
+    return TrainingRun.begin(grid, vectors, settings, scratch, **options)
 
 
 def _outcome(run: TrainingRun, start: Model | None) -> Trained:

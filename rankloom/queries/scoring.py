@@ -101,7 +101,7 @@ FROM (SELECT *, sum(rating) OVER (PARTITION BY user_id, item_id) AS total FROM s
 
 
 def regularized_objective(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The objective that training minimizes, and its slope: how far the model is from an optimum."""
+    """The training objective and its slope, which tells how far the model is from an optimum."""
     model = saved_model(spark, data_dir)
     return gradients.regularized_objective(ratings(spark, data_dir), model, PENALTY)
 
@@ -109,7 +109,8 @@ def regularized_objective(spark: SparkSession, data_dir: str) -> DataFrame:
 REGULARIZED_OBJECTIVE_SQL = f"""WITH {SCORED_SQL}, terms AS (
     SELECT user_id, item_id, residual, {FACTOR_NO_SQL}, unnest(w) AS a, unnest(h) AS b FROM known
 ), elements AS (
-    SELECT a AS x, 0.2 * a - 2 * sum(residual * b) AS slope FROM terms GROUP BY user_id, factor_no, a
+    SELECT a AS x, 0.2 * a - 2 * sum(residual * b) AS slope
+    FROM terms GROUP BY user_id, factor_no, a
     UNION ALL SELECT b, 0.2 * b - 2 * sum(residual * a) FROM terms GROUP BY item_id, factor_no, b
 ), totals AS (
     SELECT (SELECT count(*) FROM known) AS n,

@@ -38,7 +38,7 @@ def _decimal_sql(text: str) -> str:
     return _parse_sql(text, "[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?", "DOUBLE")
 
 
-JUDGED_LINES_SQL = f"""item_lines AS (
+CHECKED_LINES_SQL = f"""item_lines AS (
     SELECT file_path, unnest(lines) AS line_text, generate_subscripts(lines, 1) AS line_no
     FROM (SELECT *, string_split({_strip_sql("file_text")}, chr(10)) AS lines FROM item_files)
 ), parsed AS (
@@ -53,7 +53,7 @@ JUDGED_LINES_SQL = f"""item_lines AS (
            {_integer_sql("regexp_extract(file_path, '/...(.*)....$', 1)")},
            {_integer_sql("split_part(line_text, ',', 2)")}
     FROM item_lines WHERE line_no > 1
-), judged AS (
+), checked AS (
     SELECT *, CASE WHEN layout = 'per_item' AND item_id IS NULL THEN 'name'
                    WHEN {_strip_sql("line_text")} = '' THEN 'blank'
                    WHEN len(string_split(line_text, ',')) < n_fields THEN 'short'
@@ -84,19 +84,20 @@ def rejected_rating_lines(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write a ``quarantine`` of every line, in either layout, that would stop a strict load."""
-    lines = read_table(spark, data_dir, "rating_lines").withColumnRenamed("file_name", "source_file")
-    files = read_table(spark, data_dir, "item_files").withColumnRenamed("file_path", "source_file")
+    sources = {"file_name": "source_file", "file_path": "source_file"}
+    lines = read_table(spark, data_dir, "rating_lines").withColumnsRenamed(sources)
+    files = read_table(spark, data_dir, "item_files").withColumnsRenamed(sources)
     named = files.withColumn("item_id", rating_files.item_id_of(F.col("source_file")))
-    judged = rating_files.judge_triples(lines).unionByName(
-        rating_files.judge_item_lines(rating_files.split_item_texts(named))
+    checked = rating_files.check_triples(lines).unionByName(
+        rating_files.check_item_lines(rating_files.split_item_texts(named))
     )
     folder = output_folder(spark, output_dir)
-    return write_table(rating_files.rejected_lines(judged), folder, "quarantine")
+    return write_table(rating_files.rejected_lines(checked), folder, "quarantine")
 
 
-REJECTED_LINES_SQL = f"""WITH {JUDGED_LINES_SQL}
+REJECTED_LINES_SQL = f"""WITH {CHECKED_LINES_SQL}
 SELECT layout, source_file, line_no, {_strip_sql("line_text")} AS line_text, reason
-FROM judged WHERE reason IS NOT NULL"""
+FROM checked WHERE reason IS NOT NULL"""
 
 
 def validate_dense_files(spark: SparkSession, data_dir: str) -> DataFrame:

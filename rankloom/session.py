@@ -36,6 +36,14 @@ def will_be_broadcast(table: DataFrame) -> bool:
     return estimated_bytes(table) <= limit
 
 
+def private_session(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
+    """A copy of the session with some other SQL settings. The original is left as it is."""
+    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for key, value in settings.items():
+        copy.conf.set(key, value)
+    return copy
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A handful of rows as a local relation, which needs no Python task to be read."""
     struct = StructType.fromDDL(schema)

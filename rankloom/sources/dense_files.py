@@ -63,7 +63,7 @@ def write_item_factors_csv(factors: DataFrame, rank: int, path: str) -> None:
 
 
 def write_long_lines(fragments: DataFrame, n_lines: int, n_columns: int, path: str) -> None:
-    """Write lines that come cut at commas: ``line_no``, ``first_col``, ``piece_text``, ``ends_line``.
+    """Write lines cut at commas: ``line_no``, ``first_col``, ``piece_text``, ``ends_line``.
 
     The text writer closes every row with one fixed separator. So the fragments that end a line
     are written with a line feed and the others with a comma, into files whose numbers interleave.

@@ -36,6 +36,11 @@ class FileSystem:
         matches = system.globStatus(location) or []
         return sorted(Entry(match.getPath().toString(), match.isDirectory()) for match in matches)
 
+    def count(self, pattern: str) -> int:
+        """How many files and folders match a glob pattern."""
+        system, location = self._locate(pattern)
+        return len(system.globStatus(location) or [])
+
     def read_text(self, path: str) -> str:
         """The content of a small text file."""
         system, location = self._locate(path)

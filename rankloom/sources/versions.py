@@ -33,10 +33,10 @@ class VersionedFolder:
         self._written.add(name)
         return name
 
-    def read(self, schema: str, *names: str) -> DataFrame:
+    def read(self, schema: str, *names: str, session: SparkSession | None = None) -> DataFrame:
         """The rows of one or more written tables."""
         paths = (escape_glob(f"{self.folder}/{name}") for name in names)
-        return self.spark.read.schema(schema).parquet(*paths)
+        return (session or self.spark).read.schema(schema).parquet(*paths)
 
     def commit(self, manifest: dict) -> None:
         """Make a manifest the newest. Fails if another writer has committed in the meantime."""

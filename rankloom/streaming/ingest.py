@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankloom.operators.matrix import id_counts, usable_ratings
-from rankloom.sources.rating_files import judge_triples
+from rankloom.sources.rating_files import check_triples
 from rankloom.sources.storage import Scratch
 from rankloom.streaming.job import Changes, StreamJob, Table
 
@@ -20,12 +20,12 @@ class TriplesLoader(StreamJob):
     }
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return judge_triples(stream)
+        return check_triples(stream)
 
     def process(self, batch: DataFrame, scratch: Scratch) -> Changes:
-        judged, place = scratch.keep(batch), ("file_name", "line_no")
-        good = judged.where("reason IS NULL")
-        bad = judged.where("reason IS NOT NULL")
+        checked, place = scratch.keep(batch), ("file_name", "line_no")
+        good = checked.where("reason IS NULL")
+        bad = checked.where("reason IS NOT NULL")
         return Changes(
             {
                 "ratings": good.selectExpr(*place, "user_id", "item_id", "double(rating) rating"),

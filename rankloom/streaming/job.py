@@ -19,6 +19,7 @@ from rankloom.sources.tables import SCHEMAS
 from rankloom.sources.versions import VersionedFolder
 
 PARTS_PER_MERGE = 8
+BEFORE_FIRST_BATCH = -1
 
 
 def read_file_stream(
@@ -64,6 +65,10 @@ class StreamJob(ABC):
         self._versions = VersionedFolder(spark, folder)
         self._superseded: list[str] = []
 
+    def initial_rows(self) -> dict[str, DataFrame]:
+        """What the tables hold before the first batch."""
+        return {}
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the job: filters and stateful operators."""
         return stream
@@ -74,6 +79,8 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Start or restart the job. Keywords, if any, go to ``DataStreamWriter.trigger``."""
+        if self._versions.manifest is None and (rows := self.initial_rows()):
+            self._commit(Changes(rows), BEFORE_FIRST_BATCH)
         writer = self.prepare(stream).writeStream.outputMode("update").foreachBatch(self.apply)
         if trigger:
             writer = writer.trigger(**trigger)
@@ -98,19 +105,21 @@ class StreamJob(ABC):
 
     def counter(self, name: str) -> int:
         """A counter as the last batch left it, or 0."""
-        return (self._versions.manifest or {}).get("counters", {}).get(name, 0)
+        return _manifest(self._versions)["counters"].get(name, 0)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Commit one batch of the prepared stream, unless it has been committed before."""
-        manifest = self._versions.manifest or {"batch_id": -1, "parts": {}, "counters": {}}
-        if batch_id <= manifest["batch_id"]:
+        if batch_id <= _manifest(self._versions)["batch_id"]:
             # Stateful operators save their state only when the batch is read to its end.
             batch.write.format("noop").mode("append").save()
             return
         with Scratch(self.spark) as scratch:
-            changes = self.process(batch, scratch)
-            jobs = (partial(self._add_part, name, rows) for name, rows in changes.rows.items())
-            parts = manifest["parts"] | dict(zip(changes.rows, concurrently(self.spark, *jobs)))
+            self._commit(self.process(batch, scratch), batch_id)
+
+    def _commit(self, changes: Changes, batch_id: int) -> None:
+        manifest = _manifest(self._versions)
+        jobs = (partial(self._add_part, name, rows) for name, rows in changes.rows.items())
+        parts = manifest["parts"] | dict(zip(changes.rows, concurrently(self.spark, *jobs)))
         counters = manifest["counters"] | changes.counters
         self._versions.commit({"batch_id": batch_id, "parts": parts, "counters": counters})
 
@@ -142,8 +151,12 @@ class StreamJob(ABC):
         return [*parts, [self._versions.write(rows, name), 1]]
 
 
+def _manifest(versions: VersionedFolder) -> dict:
+    return versions.manifest or {"batch_id": BEFORE_FIRST_BATCH, "parts": {}, "counters": {}}
+
+
 def _parts(versions: VersionedFolder, name: str) -> list:
-    return (versions.manifest or {}).get("parts", {}).get(name, [])
+    return _manifest(versions)["parts"].get(name, [])
 
 
 def _part_names(parts_by_table: dict[str, list]) -> set[str]:

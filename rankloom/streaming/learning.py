@@ -11,7 +11,7 @@ from rankloom.operators.adaptation import STATE_SCHEMA, adapt_users
 from rankloom.operators.factors import init_factors
 from rankloom.operators.joins import HotKeys, lookup
 from rankloom.operators.matrix import RATING_COLUMNS, usable_ratings
-from rankloom.plans.runs import PackedRatings, Progress, TrainingRun
+from rankloom.plans.runs import Progress, TrainingRun
 from rankloom.plans.training import build_grid
 from rankloom.settings import Settings
 from rankloom.sources.storage import Scratch
@@ -104,11 +104,12 @@ class OnlineTrainer(StreamJob):
         known = self.read(matching=grid.ids.select("side", "id")).withColumnRenamed("n", "earlier")
         start = init_factors(grid.ids, settings.rank, settings.seed, known)
         run = TrainingRun.begin(
-            PackedRatings.write(grid, scratch),
+            grid,
             start.withColumn("n", F.expr("n + coalesce(earlier, 0)")),
             settings,
-            scratch.new_path(),
-            Progress(clock=self.counter("clock")),
+            scratch,
+            folder=scratch.new_path(),
+            progress=Progress(clock=self.counter("clock")),
         ).advance()
         touched = stack_sides(*map(run.vectors, SIDES)).select("side", "id", "factors", "n")
         return Changes({"vectors": touched}, {"clock": run.progress.clock})

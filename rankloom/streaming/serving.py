@@ -97,11 +97,13 @@ class DailyError(StreamJob):
 class ServedVectors(StreamJob):
     """Keeps one side's vectors current from updates that may come late or twice.
 
-    The update with the highest ``round_no`` wins. Unsound updates go to ``quarantine``.
+    The job begins with a copy of the ``saved`` vectors. The update with the highest ``round_no``
+    wins, and unsound updates go to ``quarantine``.
     """
 
     tables = {
         "updates": Table("id bigint, factors array<double>, round_no bigint", newest_vectors),
+        "saved": Table("id bigint, factors array<double>"),
         "quarantine": Table("id bigint, round_no bigint, factors array<double>, reason string"),
     }
 
@@ -109,6 +111,9 @@ class ServedVectors(StreamJob):
         super().__init__(spark, folder)
         self._side, self._saved, self._rank = side, saved, rank
 
+    def initial_rows(self) -> dict[str, DataFrame]:
+        return {"saved": self._saved.where(is_sound("factors", self._rank))}
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.withColumnRenamed(f"{self._side}_id", "id")
 
@@ -122,5 +127,6 @@ class ServedVectors(StreamJob):
 
     def served(self) -> DataFrame:
         """Every id's current vector and its ``round_no``, which is null for a saved vector."""
-        saved = self._saved.selectExpr("id", "factors", "bigint(NULL) AS round_no")
-        return upsert_factors(saved.where(is_sound("factors", self._rank)), self.read())
+        tables = self.snapshot()
+        saved = tables["saved"].selectExpr("*", "bigint(NULL) AS round_no")
+        return upsert_factors(saved, tables["updates"])

@@ -26,8 +26,9 @@ COLUMNS = {
 HOT_USER, HOT_ITEM = 17, 7
 USERS, ITEMS = [-(2**63), *range(-1, 60)], [-(2**62), *range(0, 36)]
 UNSOUND = [None, [], [0.5] * 7, [0.5] * 9, *([0.5] * 7 + [bad] for bad in (None, nan, inf, -inf))]
-ODD_FIELDS = [" 4 ", "\t+05\r", "\v3\f", "-2", "0", "", " ", "3.5", "4.", "1e1", "N/A", "４", "4\x00"]
-ODD_FIELDS += ["4 ", " 4", "+-4", "4\r4", '"4"', "9223372036854775808", "0" * 30 + "4"]
+ODD_INTEGERS = [" 4 ", "\t+05\r", "\v3\f", "-2", "0", "0" * 30 + "4"]
+NOT_INTEGERS = ["", " ", "3.5", "4.", "1e1", "N/A", "+-4", '"4"', "9223372036854775808"]
+ODD_FIELDS = [*ODD_INTEGERS, *NOT_INTEGERS, "４", "4\x00", "4 ", "\xa04", "4\r4"]
 ODD_NUMBERS = ["nan", "inf", "", "1e999", "0x1p3", "1d", " .5 ", "5.\r", "-2E-1", "+0e+00", "1,"]
 
 
@@ -84,7 +85,7 @@ def _ratings(draw):
 
 def _rating_lines(draw):
     good = [f"{draw.randint(1, 45)},{draw.randint(1, 33)},{draw.randint(0, 5)}" for _ in range(400)]
-    odd = [line for field in ODD_FIELDS for line in (f"{field},2,3", f"1,{field},3", f"1,2,{field}")]
+    odd = [line.format(field) for field in ODD_FIELDS for line in ("{},2,3", "1,{},3", "1,2,{}")]
     odd += ["user,item,rating", "", " \t\r", "1,2", "1;2;3", ",,", '1,2,3,"é ミ', "1,2,3,,,,"]
     files = {"big.csv": good + odd, "odd name+100%.csv": odd, "one [a].csv": [""]}
     return [(name, no, line) for name, lines in files.items() for no, line in enumerate(lines, 1)]

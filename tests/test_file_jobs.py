@@ -26,7 +26,8 @@ def read_matrix(folder):
 
 def test_evaluation_worked_by_hand(spark, tmp_path, paths):
     write_files(tmp_path, {"v": TRIPLES + "9,1,3\n\n", "w": USER_MATRIX, "h": ITEM_MATRIX})
-    assert tuple(evaluate_files(spark, *paths).first()) == pytest.approx((6, 1, 1, 10.1862, 10.1862))
+    score = evaluate_files(spark, *paths).first()
+    assert tuple(score) == pytest.approx((6, 1, 1, 10.1862, 10.1862))
 
 
 def test_repeated_cells_are_scored_summed_and_one_by_one(spark, tmp_path, paths):

@@ -1,6 +1,5 @@
 """Gradients, least-squares fits and the order-free trainers."""
 
-import numpy as np
 import pytest
 
 from rankloom.operators.gradients import gradients, regularized_objective
