@@ -127,7 +127,7 @@ def hashed_grid(ratings: DataFrame, settings: Settings, scratch: Scratch) -> Gri
     stratum. Its ratings are dealt over all pages of its side instead. Each page trains a replica
     of its vector, and the replicas are averaged after every epoch.
     """
-    counts, seed = scratch.keep(id_counts(ratings)), settings.seed
+    counts = scratch.keep(id_counts(ratings))
     geometry, n_ratings, largest = _measure(counts, settings)
     limit = max(MIN_SPLIT_RATINGS, n_ratings // (2 * geometry.num_blocks))
     split_ids: dict[str, list[int]] = {}
@@ -136,36 +136,29 @@ def hashed_grid(ratings: DataFrame, settings: Settings, scratch: Scratch) -> Gri
         for row in counts.where(F.col("n") > limit).collect():
             split_ids.setdefault(row.side, []).append(row.id)
 
-    def is_split(side: str, id_column: str) -> Column:
-        return F.col(id_column).isin(split_ids.get(side, []))
-
-    def page(*keys: str) -> Column:
-        return F.expr(f"int(pmod(xxhash64({seed}L, {', '.join(keys)}), {geometry.slots}))")
-
-    replicated = F.when(F.col("side") == "user", is_split("user", "id")).otherwise(
-        is_split("item", "id")
-    )
-    pages = F.when(replicated, F.expr(f"sequence(0, {geometry.slots - 1})")).otherwise(
-        F.array(page("side", "id"))
-    )
-    ids = counts.withColumn("page", F.explode(pages))
-
-    dealt = with_copy_numbers(ratings.select(*RATING_COLUMNS), split_ids)
-    tiled = (
-        dealt.selectExpr(*RATING_COLUMNS, f"xxhash64({seed}L, *) AS draw")
-        .withColumns(
-            {
-                f"{side}_page": F.when(
-                    is_split(side, f"{side}_id"), page(f"'{side}'", "draw")
-                ).otherwise(page(f"'{side}'", f"{side}_id"))
-                for side in SIDES
-            }
-        )
-        .selectExpr("*", *(f"int({s}_page div {geometry.num_pages}) AS {s}_block" for s in SIDES))
-    )
-    stepped = geometry.with_step(with_stratum(tiled, geometry.num_blocks))
-    order = (*(["step"] if geometry.num_pages > 1 else []), "draw", *RATING_COLUMNS)
-    return Grid(geometry, n_ratings, ids, stepped, order, split_ids)
+    def is_split(side: str, key: str) -> str:
+        listed = ", ".join(f"{split_id}L" for split_id in split_ids.get(side, []))
+        return f"{key} IN ({listed})" if listed else "false"
+
+    def page(side: str, key: str) -> str:
+        return f"int(pmod(xxhash64({settings.seed}L, {side}, {key}), {geometry.slots}))"
+
+    replicated = f"if(side = 'user', {is_split('user', 'id')}, {is_split('item', 'id')})"
+    pages = f"if({replicated}, sequence(0, {geometry.slots - 1}), array({page('side', 'id')}))"
+    ids = counts.selectExpr("*", f"explode({pages}) AS page")
+
+    apart = with_copy_numbers(ratings.select(*RATING_COLUMNS), split_ids)
+    placed = apart.selectExpr(*RATING_COLUMNS, f"xxhash64({settings.seed}L, *) AS draw")
+    for side in SIDES:
+        key = f"if({is_split(side, f'{side}_id')}, draw, {side}_id)"
+        placed = placed.selectExpr("*", f"{page(repr(side), key)} AS {side}_page")
+        placed = placed.selectExpr("*", f"int({side}_page div {geometry.num_pages}) {side}_block")
+    placed = geometry.with_step(with_stratum(placed, geometry.num_blocks))
+
+    # With one page, a block has one step, and sorting by it would only slow the sort down.
+    shuffled = ("draw", *RATING_COLUMNS)
+    order = shuffled if geometry.num_pages == 1 else ("step", *shuffled)
+    return Grid(geometry, n_ratings, ids, placed, order, split_ids)
 
 
 def choose_geometry(n_ratings: int, n_users: int, n_items: int, settings: Settings) -> Geometry:

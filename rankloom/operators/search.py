@@ -27,6 +27,7 @@ SHARD_VECTORS = 1 << 18
 # These two bound what is collected to lay out the shards, whatever the size of the targets.
 MAX_SHARDS = 1 << 15
 MAX_LAYOUT_SAMPLE = 1 << 19
+SMALLEST_IDS = 4096
 
 NEIGHBOR_SCHEMA = "id bigint, place int, other_id bigint, score double"
 VISIT_COLUMNS = "id bigint, factors array<double>, floor double, floor_id bigint"
@@ -79,10 +80,28 @@ class _Search:
             "id", "factors", "double('-inf') AS floor", f"{LAST_ID}L AS floor_id"
         )
         if n_targets <= SHARD_VECTORS:
-            visits, shard = (table.selectExpr("*", "0 AS shard") for table in (queries, targets))
-            return self._visit(visits, shard, {0: n_queries}, self._exclusions(shard))
+            return self._in_one_shard(queries, n_queries, targets)
+
+        # A zero query ties with every target, so no box could spare it a shard. The smallest ids
+        # answer it, unless it excludes nearly all of them.
+        scratch, zeros = Scratch(spark), queries.where(is_zero("factors"))
+        if not (n_zeros := zeros.count()):
+            return self._across_shards(queries, targets, n_targets, scratch)
+        smallest = scratch.keep(targets.orderBy("id").limit(SMALLEST_IDS))
+        found = scratch.keep(self._in_one_shard(zeros, n_zeros, smallest))
+        answered = found.where(f"place = {self.k}").select("id")
+        others = queries.join(answered, "id", "left_anti")
+        return found.join(answered, "id", "left_semi").unionByName(
+            self._across_shards(others, targets, n_targets, scratch)
+        )
+
+    def _in_one_shard(self, queries: DataFrame, n_queries: int, targets: DataFrame) -> DataFrame:
+        visits, shard = (table.selectExpr("*", "0 AS shard") for table in (queries, targets))
+        return self._visit(visits, shard, {0: n_queries}, self._exclusions(shard))
 
-        scratch = Scratch(spark)
+    def _across_shards(
+        self, queries: DataFrame, targets: DataFrame, n_targets: int, scratch: Scratch
+    ) -> DataFrame:
         shards, tree = self._lay_out(targets, n_targets, scratch)
         exclusions = None if self.excluded is None else scratch.keep(self._exclusions(shards))
 

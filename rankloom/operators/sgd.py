@@ -47,10 +47,12 @@ PACKED_PARQUET_OPTIONS = {
     "parquet.enable.dictionary": "false",
 }
 # A step moves a few large rows to fixed partitions, so replanning or compiling it gains nothing.
+# Its shuffle files would fill the disks if they were left until the next garbage collection.
 STEP_SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "false",
     "spark.sql.codegen.wholeStage": "false",
     "spark.sql.parquet.columnarReaderBatchSize": "8",
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
 
 

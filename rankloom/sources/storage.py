@@ -27,23 +27,23 @@ class FileSystem:
 
     def exists(self, path: str) -> bool:
         """Whether there is a file or folder at the path."""
-        system, location = self._locate(path)
+        system, location = self.locate(path)
         return system.exists(location)
 
     def glob(self, pattern: str) -> list[Entry]:
         """Everything that matches a path or glob pattern, in name order."""
-        system, location = self._locate(pattern)
+        system, location = self.locate(pattern)
         matches = system.globStatus(location) or []
         return sorted(Entry(match.getPath().toString(), match.isDirectory()) for match in matches)
 
     def count(self, pattern: str) -> int:
         """How many files and folders match a glob pattern."""
-        system, location = self._locate(pattern)
+        system, location = self.locate(pattern)
         return len(system.globStatus(location) or [])
 
     def read_text(self, path: str) -> str:
         """The content of a small text file."""
-        system, location = self._locate(path)
+        system, location = self.locate(path)
         stream = system.open(location)
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -52,7 +52,7 @@ class FileSystem:
 
     def create_atomically(self, path: str, text: str) -> None:
         """Create a small text file that appears whole or not at all, and replaces nothing."""
-        system, location = self._locate(path)
+        system, location = self.locate(path)
         draft = self._path(f"{path}.{uuid.uuid4().hex}.draft")
         stream = system.create(draft, False)
         try:
@@ -62,16 +62,26 @@ class FileSystem:
         if system.exists(location) or not system.rename(draft, location):
             raise FileExistsError(f"{path} was created by another writer")
 
-    def remove(self, path: str) -> None:
-        """Remove a folder. Only for folders that the caller has named and made itself."""
-        system, location = self._locate(path)
-        system.delete(location, True)
-
-    def _locate(self, path: str):
+    def locate(self, path: str) -> tuple:
+        """Hadoop's file system object and path object for a path."""
         location = self._path(path)
         return location.getFileSystem(self._conf), location
 
 
+class OwnFolder:
+    """A folder under a name that no one else has, and the only thing the library ever removes."""
+
+    def __init__(self, spark: SparkSession, parent: str, purpose: str):
+        self._spark = spark
+        self.name = f"{purpose}-{uuid.uuid4().hex}"
+        self.path = f"{parent.rstrip('/')}/{self.name}"
+
+    def remove(self) -> None:
+        """Remove the folder with all that was written to it."""
+        system, location = FileSystem(self._spark).locate(self.path)
+        system.delete(location, True)
+
+
 def escape_glob(path: str) -> str:
     """A pattern that matches this very path, for readers that treat every path as a pattern."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
@@ -85,8 +95,8 @@ def require_unused(spark: SparkSession, *paths: str) -> None:
             raise FileExistsError(f"{path} exists and will not be replaced")
 
 
-def fresh_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path under ``spark.checkpoint.dir``, which every executor can reach.
+def shared_root(spark: SparkSession) -> str:
+    """The folder named in ``spark.checkpoint.dir``, which every executor can reach.
 
     A local session without that setting falls back on the temporary folder of its one machine.
     """
@@ -95,7 +105,12 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
         if spark.sparkContext.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.gettempdir()
-    return f"{root.rstrip('/')}/rankloom-{purpose}-{uuid.uuid4().hex}"
+    return root
+
+
+def fresh_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path on shared storage, for results that are to stay."""
+    return OwnFolder(spark, shared_root(spark), f"rankloom-{purpose}").path
 
 
 class Scratch:
@@ -107,12 +122,12 @@ class Scratch:
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
-        self._folder = fresh_folder(spark, "scratch")
+        self._folder = OwnFolder(spark, shared_root(spark), "rankloom-scratch")
         self._numbers = itertools.count()
 
     def new_path(self) -> str:
         """An unused path inside the folder."""
-        return f"{self._folder}/{next(self._numbers)}"
+        return f"{self._folder.path}/{next(self._numbers)}"
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Compute the rows once and return them as read back."""
@@ -124,7 +139,7 @@ class Scratch:
         return self
 
     def __exit__(self, *error: object) -> None:
-        FileSystem(self._spark).remove(self._folder)
+        self._folder.remove()
 
 
 def materialize(rows: DataFrame, scratch: Scratch | None = None) -> DataFrame:

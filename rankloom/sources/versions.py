@@ -6,11 +6,10 @@ ignored, and nothing is ever overwritten.
 """
 
 import json
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rankloom.sources.storage import FileSystem, escape_glob
+from rankloom.sources.storage import FileSystem, OwnFolder, escape_glob
 
 
 class VersionedFolder:
@@ -20,7 +19,7 @@ class VersionedFolder:
         self.spark = spark
         self.folder = folder
         self._files = FileSystem(spark)
-        self._written: set[str] = set()
+        self._written: dict[str, OwnFolder] = {}
         commits = self._files.glob(f"{escape_glob(folder)}/commits/*.json")
         newest = json.loads(self._files.read_text(commits[-1].path)) if commits else {}
         self.version: int = newest.get("version", 0)
@@ -28,10 +27,10 @@ class VersionedFolder:
 
     def write(self, rows: DataFrame, purpose: str, options: dict[str, str] | None = None) -> str:
         """Write a table that no reader sees yet, and return the name to list in a manifest."""
-        name = f"{purpose}-{uuid.uuid4().hex}"
-        rows.write.options(**(options or {})).parquet(f"{self.folder}/{name}")
-        self._written.add(name)
-        return name
+        table = OwnFolder(self.spark, self.folder, purpose)
+        rows.write.options(**(options or {})).parquet(table.path)
+        self._written[table.name] = table
+        return table.name
 
     def read(self, schema: str, *names: str, session: SparkSession | None = None) -> DataFrame:
         """The rows of one or more written tables."""
@@ -49,6 +48,5 @@ class VersionedFolder:
 
     def discard(self, *names: str) -> None:
         """Free superseded tables. Those that this object did not write itself are left alone."""
-        for name in self._written.intersection(names):
-            self._files.remove(f"{self.folder}/{name}")
-            self._written.remove(name)
+        for name in self._written.keys() & names:
+            self._written.pop(name).remove()

@@ -22,6 +22,7 @@ from tests.support import factor_table, model_of, rows_of
 @pytest.fixture
 def small_shards(monkeypatch):
     monkeypatch.setattr(search, "SHARD_VECTORS", 40)
+    monkeypatch.setattr(search, "SMALLEST_IDS", 20)
     monkeypatch.setattr(product, "SHARD_ITEMS", 10)
     monkeypatch.setattr(product, "BLOCK_ITEMS", 4)
     monkeypatch.setattr(shard_search, "LEAF_VECTORS", 5)
