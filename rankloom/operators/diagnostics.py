@@ -10,6 +10,7 @@ from rankloom.model import SIDES, Model
 from rankloom.operators.joins import HotKeys, lookup
 from rankloom.operators.matrix import RATING_COLUMNS
 from rankloom.operators.scoring import residuals
+from rankloom.session import one_task_per_core
 from rankloom.sources.storage import materialize
 
 
@@ -102,7 +103,7 @@ def error_quantiles(
     """Sketched percentiles of the absolute error, each within ``n / accuracy`` places."""
     fractions = [percent / 100 for percent in percents]
     return (
-        residuals(ratings, model, known_only=True)
+        one_task_per_core(residuals(ratings, model, known_only=True))
         .agg(
             F.lit(list(percents)).alias("pct"),
             F.count("*").alias("n"),

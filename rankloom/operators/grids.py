@@ -29,8 +29,8 @@ PAGE_BYTES = 64 << 20
 BLOCK_UNIT = 40_000
 BLOCK_GROWTH = 0.4
 MAX_MOVES_PER_RATING = 2
-# An id with fewer ratings cannot hold a stratum up for long, and is never split.
-MIN_SPLIT_RATINGS = 50_000
+# An id with fewer ratings delays an epoch less than averaging its replicas would.
+MIN_SPLIT_RATINGS = 400_000
 
 
 @dataclass(frozen=True)

@@ -5,7 +5,12 @@ import threading
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rankloom.session import estimated_bytes, shuffle_partitions, will_be_broadcast
+from rankloom.session import (
+    estimated_bytes,
+    one_task_per_core,
+    shuffle_partitions,
+    will_be_broadcast,
+)
 
 # Below this size a table is no burden for a single task, so no key of it counts as hot.
 MIN_SKEWED_BYTES = 8 << 20
@@ -18,34 +23,34 @@ SALTS_PER_PARTITION = 16
 class HotKeys:
     """Finds the keys of a table that would each overfill a shuffle partition.
 
-    A column is probed when it is first asked for, so jobs that join the same table many times
-    pay once. The probe only steers how rows are spread; results do not depend on it.
+    All id columns are probed in one pass when the first is asked for, so jobs that join the same
+    table many times pay once. The probe only steers how rows are spread, never a result.
     """
 
     def __init__(self, rows: DataFrame):
         self._rows = rows
-        self._found: dict[str, list[int]] = {}
+        self._found: dict[str, list[int]] | None = None
         self._lock = threading.Lock()
 
     def of(self, column: str) -> list[int]:
-        """The hot values of a column, at most ``MAX_HOT_KEYS`` of them."""
+        """The hot values of an integer column, at most ``MAX_HOT_KEYS`` of them."""
         with self._lock:
-            if column not in self._found:
-                self._found[column] = self._probe(column)
-        return self._found[column]
+            if self._found is None:
+                self._found = self._probe()
+        return self._found.get(column, [])
 
-    def _probe(self, column: str) -> list[int]:
+    def _probe(self) -> dict[str, list[int]]:
         if estimated_bytes(self._rows) < MIN_SKEWED_BYTES:
-            return []
+            return {}
+        columns = [name for name, kind in self._rows.dtypes if kind in ("int", "bigint")]
         shares = min(shuffle_partitions(self._rows.sparkSession), MAX_HOT_KEYS)
-        total, frequent = (
-            self._rows.select(column)
-            .dropna()
-            .sample(PROBE_FRACTION, seed=0)
-            .selectExpr("count(*)", f"approx_top_k({column}, {shares}, {10 * MAX_HOT_KEYS})")
-            .first()
-        )
-        return sorted(key for key, count in frequent if count * shares > total)
+        sample = one_task_per_core(self._rows.select(*columns).sample(PROBE_FRACTION, seed=0))
+        sketches = (f"approx_top_k(`{name}`, {shares}, {10 * MAX_HOT_KEYS})" for name in columns)
+        total, *frequent = sample.selectExpr("count(*)", *sketches).first()
+        return {
+            name: sorted(key for key, count in counts if key is not None and count * shares > total)
+            for name, counts in zip(columns, frequent)
+        }
 
 
 def lookup(

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rankloom.functions.vectors import is_finite
-from rankloom.session import shuffle_partitions
+from rankloom.session import one_task_per_core, shuffle_partitions
 
 RATING_COLUMNS = ("user_id", "item_id", "rating")
 COPIES_PER_ROW = 20_000
@@ -110,7 +110,7 @@ def approx_matrix_shape(ratings: DataFrame, precision: int = 14) -> DataFrame:
     No id is shuffled. The standard error is ``1.04 / sqrt(2**precision)``, by default 0.8%.
     """
     counted = {"n_users": "user_id", "n_items": "item_id", "n_cells": "xxhash64(user_id, item_id)"}
-    return ratings.selectExpr(
+    return one_task_per_core(ratings).selectExpr(
         "count(*) AS n_ratings",
         *(
             f"hll_sketch_estimate(hll_sketch_agg({value}, {precision})) AS {name}"
@@ -130,7 +130,8 @@ def approx_heavy_ids(ratings: DataFrame, share: float, error: float) -> DataFram
     # A frequent-items sketch of m counters errs by less than 3.5 / m of the total.
     counters = max(reported, int(4 / error))
     return (
-        ratings.selectExpr(
+        one_task_per_core(ratings)
+        .selectExpr(
             "count(*) AS n_total",
             f"approx_top_k(user_id, {reported}, {counters}) AS users",
             f"approx_top_k(item_id, {reported}, {counters}) AS items",

@@ -6,7 +6,7 @@ vector hold zeros.
 
 A matrix is one file, or a folder of pieces that give the file when put together in name order.
 The writers make such folders. Pieces of a user file end at a line feed, those of an item file at
-a comma or a line feed. No task reads or writes a whole line of the item file.
+a comma or a line feed. That lets many tasks share one long line of the item file.
 """
 
 import math
@@ -117,7 +117,8 @@ def read_long_lines(
     located = locate_lines(values, "feeds").withColumns(
         {"cell_value": parse_decimal(F.col("line_text")), "is_blank": is_blank(F.col("line_text"))}
     )
-    # Nothing stands between the last line feed of a piece and the first value of the next piece.
+    # A line feed opens a line at the text after it. At the end of a piece that text is void, and
+    # the line opens with the next value. Blank lines at the end of the file are no lines.
     numbered = _number_across_pieces(located, scratch).selectExpr(
         "line_no AS value_no",
         "cell_value",
@@ -131,7 +132,7 @@ def read_long_lines(
         raise ValueError(f"{path} has more than {MAX_RANK} lines; is it a user file?")
     cells = (
         numbered.where("NOT (is_void OR is_trailing)")
-        .withColumn("starts", F.expr(f"filter(array({str(starts)[1:-1]}), s -> s <= value_no)"))
+        .withColumn("starts", F.filter(F.lit(starts), lambda start: start <= F.col("value_no")))
         .selectExpr(
             "bigint(size(starts)) AS line_no",
             "value_no - array_max(starts) + 1 AS col_no",

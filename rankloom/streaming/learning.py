@@ -9,7 +9,7 @@ from rankloom.functions.vectors import uniform_vector
 from rankloom.model import SIDES, Model, stack_sides
 from rankloom.operators.adaptation import STATE_SCHEMA, adapt_users
 from rankloom.operators.factors import init_factors
-from rankloom.operators.joins import HotKeys, lookup
+from rankloom.operators.joins import MAX_HOT_KEYS, lookup
 from rankloom.operators.matrix import RATING_COLUMNS, usable_ratings
 from rankloom.plans.runs import Progress, TrainingRun
 from rankloom.plans.training import build_grid
@@ -18,6 +18,7 @@ from rankloom.sources.storage import Scratch
 from rankloom.streaming.job import Changes, StreamJob, Table
 
 ARRIVAL_ORDER = ("received_at", "item_id", "rating")
+HOT_USER_RATINGS = 50_000
 
 
 def _most_trained(vectors: DataFrame) -> DataFrame:
@@ -27,6 +28,18 @@ def _most_trained(vectors: DataFrame) -> DataFrame:
     return vectors.groupBy(*keys).agg(newest, F.max(count).alias(count))
 
 
+def _activity(ratings: DataFrame) -> DataFrame:
+    return ratings.groupBy(F.col("user_id").alias("id")).agg(
+        F.count("*").alias("n"), F.max("received_at").alias("newest")
+    )
+
+
+def _hot_users(activity: DataFrame) -> list[int]:
+    """The busiest users. Any beyond these has a tiny share of the batch, and is applied whole."""
+    busiest = activity.where(F.col("n") > HOT_USER_RATINGS).orderBy(F.desc("n"))
+    return [row.id for row in busiest.take(MAX_HOT_KEYS)]
+
+
 class UserAdapter(StreamJob):
     """Takes one gradient step on a user's vector per arriving rating. Item vectors stay fixed.
 
@@ -52,30 +65,27 @@ class UserAdapter(StreamJob):
 
     def process(self, batch: DataFrame, scratch: Scratch) -> Changes:
         rows = self.read("pending").unionByName(batch)
-        users = scratch.keep(
-            rows.groupBy(F.col("user_id").alias("id")).agg(F.max("received_at").alias("newest"))
-        )
-        newest = users.selectExpr("string(max(newest))").first()[0]
+        active = scratch.keep(_activity(rows))
+        newest = active.selectExpr("string(max(newest))").first()[0]
         is_newest = F.col("received_at") == F.lit(newest).cast("timestamp_ntz")
-        ids = users.select("id")
-        settled = self._adapt(rows.where(~is_newest), ids, self.read("settled", ids), scratch)
+        state = self.read("settled", matching=active.select("id"))
+        settled = self._adapt(rows.where(~is_newest), active, state, scratch)
         return Changes({"settled": settled, "pending": rows.where(is_newest)})
 
     def vectors(self) -> DataFrame:
         """``id``, ``factors`` and ``n_applied`` of every user who has rated a known item."""
         settled, pending = self.snapshot().values()
-        provisional = self._adapt(pending, pending.selectExpr("user_id AS id"), settled)
+        provisional = self._adapt(pending, _activity(pending), settled)
         return _most_trained(settled.union(provisional))
 
     def _adapt(
-        self, ratings: DataFrame, ids: DataFrame, settled: DataFrame, scratch: Scratch | None = None
+        self, rows: DataFrame, active: DataFrame, state: DataFrame, scratch: Scratch | None = None
     ) -> DataFrame:
-        hot = HotKeys(ratings)
         items = self._model.items.selectExpr("id AS item_id", "factors AS h")
         saved = self._model.users.selectExpr("id", "factors", "0L AS n_applied")
-        users = _most_trained(saved.union(settled).join(ids, "id", "left_semi"))
-        rated = lookup(ratings, items, "item_id", hot=hot)
-        return adapt_users(rated, users, ARRIVAL_ORDER, self._settings, hot.of("user_id"), scratch)
+        users = _most_trained(saved.union(state).join(active, "id", "left_semi"))
+        rated = lookup(rows, items, "item_id")
+        return adapt_users(rated, users, ARRIVAL_ORDER, self._settings, _hot_users(active), scratch)
 
 
 class OnlineTrainer(StreamJob):

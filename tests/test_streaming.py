@@ -151,6 +151,7 @@ def test_a_hot_user_and_batches_cut_within_a_moment(
     spark, odd_dir, tmp_path, as_if_large, monkeypatch
 ):
     monkeypatch.setattr(adaptation, "MIN_SEGMENT_RATINGS", 25)
+    monkeypatch.setattr("rankloom.streaming.learning.HOT_USER_RATINGS", 7)
     first, second, _ = in_arrival_order(odd_dir)
     assert first[-1][-1] == second[0][-1]
     adapt_in_three_batches(spark, odd_dir, tmp_path)
