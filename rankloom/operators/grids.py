@@ -24,11 +24,12 @@ from rankloom.sources.storage import Scratch
 # A block is cut into tiles when it exceeds one of these sizes.
 TILE_RATINGS = 1_000_000
 PAGE_BYTES = 64 << 20
-# The automatic block count is (ratings / BLOCK_UNIT) ** BLOCK_GROWTH, so blocks get both more and
-# larger. Every stratum moves every vector, which limits the count where ids have few ratings.
+# The automatic block count is (ratings / BLOCK_UNIT) ** BLOCK_GROWTH: blocks get more and larger.
 BLOCK_UNIT = 40_000
 BLOCK_GROWTH = 0.4
-MAX_MOVES_PER_RATING = 2
+# Every step moves every vector, at about the cost of an update. Unless the pages are too large,
+# the grid is cut no finer than this allows.
+MAX_MOVES_PER_RATING = 0.75
 # An id with fewer ratings delays an epoch less than averaging its replicas would.
 MIN_SPLIT_RATINGS = 400_000
 
@@ -165,12 +166,13 @@ def choose_geometry(n_ratings: int, n_users: int, n_items: int, settings: Settin
     """Size a grid. It follows from the data and the settings, never from the cluster."""
     page_vectors = PAGE_BYTES // vector_record(settings.rank).itemsize
     min_slots = max(1, math.ceil(max(n_users, n_items) / page_vectors))
+    max_steps = int(MAX_MOVES_PER_RATING * n_ratings / max(n_users + n_items, 1))
     wrap = settings.grid == "hashed"
     if settings.num_blocks is None:
         wanted = round((n_ratings / BLOCK_UNIT) ** BLOCK_GROWTH)
-        affordable = MAX_MOVES_PER_RATING * n_ratings // max(n_users + n_items, 1)
-        return Geometry(max(2, min_slots, min(wanted, affordable)), 1, wrap)
-    slots = max(min_slots, math.sqrt(n_ratings / TILE_RATINGS))
+        return Geometry(max(2, min_slots, min(wanted, max_steps)), 1, wrap)
+    wanted = math.sqrt(n_ratings / TILE_RATINGS)
+    slots = max(min_slots, min(wanted, max_steps if wrap else max_steps / 2))
     return Geometry(settings.num_blocks, math.ceil(slots / settings.num_blocks), wrap)
 
 

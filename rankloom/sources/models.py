@@ -60,6 +60,7 @@ class ModelStore:
     @property
     def is_empty(self) -> bool:
         """Whether no model has been published yet."""
+        self._versions.refresh()
         return self._versions.manifest is None
 
     def publish(self, model: Model) -> Model:
@@ -75,6 +76,7 @@ class ModelStore:
 
     def current(self) -> Model:
         """The model that was published last."""
+        self._versions.refresh()
         manifest = self._versions.manifest
         if manifest is None:
             raise FileNotFoundError(f"no model has been published in {self._versions.folder}")

@@ -20,10 +20,21 @@ class VersionedFolder:
         self.folder = folder
         self._files = FileSystem(spark)
         self._written: dict[str, OwnFolder] = {}
-        commits = self._files.glob(f"{escape_glob(folder)}/commits/*.json")
-        newest = json.loads(self._files.read_text(commits[-1].path)) if commits else {}
-        self.version: int = newest.get("version", 0)
-        self.manifest: dict | None = newest.get("manifest")
+        self.version = 0
+        self.manifest: dict | None = None
+        self.refresh()
+
+    def refresh(self) -> None:
+        """Move on to the newest commit. Versions have no gaps, so a few probes find it."""
+        newest, stride = self.version, 1
+        while stride:
+            if self._files.exists(self._commit_path(newest + stride)):
+                newest, stride = newest + stride, 2 * stride
+            else:
+                stride //= 2
+        if newest > self.version:
+            self.manifest = json.loads(self._files.read_text(self._commit_path(newest)))
+            self.version = newest
 
     def write(self, rows: DataFrame, purpose: str, options: dict[str, str] | None = None) -> str:
         """Write a table that no reader sees yet, and return the name to list in a manifest."""
@@ -39,14 +50,14 @@ class VersionedFolder:
 
     def commit(self, manifest: dict) -> None:
         """Make a manifest the newest. Fails if another writer has committed in the meantime."""
-        version = self.version + 1
-        self._files.create_atomically(
-            f"{self.folder}/commits/{version:012d}.json",
-            json.dumps({"version": version, "manifest": manifest}),
-        )
-        self.version, self.manifest = version, manifest
+        text = json.dumps(manifest)
+        self._files.create_atomically(self._commit_path(self.version + 1), text)
+        self.version, self.manifest = self.version + 1, json.loads(text)
 
     def discard(self, *names: str) -> None:
         """Free superseded tables. Those that this object did not write itself are left alone."""
         for name in self._written.keys() & names:
             self._written.pop(name).remove()
+
+    def _commit_path(self, version: int) -> str:
+        return f"{self.folder}/commits/{version:012d}.json"

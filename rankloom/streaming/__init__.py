@@ -1,7 +1,8 @@
 """Structured Streaming jobs that keep tables current, applying every row exactly once."""
 
 from rankloom.streaming.ingest import CellMerger, RatingCounts, TriplesLoader
-from rankloom.streaming.job import StreamJob, read_file_stream
+from rankloom.streaming.inputs import read_file_stream, read_line_stream
+from rankloom.streaming.job import StreamJob
 from rankloom.streaming.learning import OnlineTrainer, UserAdapter
 from rankloom.streaming.serving import DailyError, RequestScorer, ServedVectors
 
@@ -16,4 +17,5 @@ __all__ = [
     "TriplesLoader",
     "UserAdapter",
     "read_file_stream",
+    "read_line_stream",
 ]

@@ -15,23 +15,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rankloom.session import concurrently, small_table
 from rankloom.sources.storage import Scratch
-from rankloom.sources.tables import SCHEMAS
 from rankloom.sources.versions import VersionedFolder
 
 PARTS_PER_MERGE = 8
 BEFORE_FIRST_BATCH = -1
 
 
-def read_file_stream(
-    spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """Stream the Parquet files that arrive anywhere in a folder, with a known table's schema."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", True)
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
-
-
 @dataclass(frozen=True)
 class Table:
     """A table that a job keeps.

@@ -60,6 +60,15 @@ def test_the_second_of_two_racing_writers_fails(spark, tmp_path):
     assert VersionedFolder(spark, str(tmp_path)).manifest == {"by": "first"}
 
 
+def test_a_reader_finds_the_newest_of_many_commits(spark, tmp_path):
+    writer, reader = (VersionedFolder(spark, str(tmp_path)) for _ in range(2))
+    for number in range(1, 20):
+        writer.commit({"number": number})
+        assert VersionedFolder(spark, str(tmp_path)).manifest == {"number": number}
+    reader.refresh()
+    assert (reader.version, reader.manifest) == (19, {"number": 19})
+
+
 def test_a_saved_model_loads_and_is_never_overwritten(spark, tmp_path, model):
     save_model(model, str(tmp_path))
     with pytest.raises(AnalysisException, match="already exists"):

@@ -14,7 +14,14 @@ from rankloom.sources.tables import SCHEMAS
 from rankloom.sources.versions import VersionedFolder
 from rankloom.streaming import job as stream_job
 from tests import brute_force
-from tests.support import assert_same_vectors, factor_table, model_of, rows_of, vectors_of
+from tests.support import (
+    assert_same_vectors,
+    factor_table,
+    model_of,
+    rows_of,
+    vectors_of,
+    write_files,
+)
 
 JAN_1, JAN_2, JAN_5 = (datetime(2024, 1, day, 12) for day in (1, 2, 5))
 
@@ -61,6 +68,16 @@ def test_every_line_is_loaded_or_quarantined_once(spark, tmp_path):
     assert rows_of(job.read("quarantine")) == [("a", 2, "", "blank"), ("b", 2, "1,2,x", "number")]
 
 
+def test_text_files_are_loaded_as_they_arrive(spark, tmp_path):
+    job = streaming.TriplesLoader(spark, f"{tmp_path}/job")
+    for delivery in ({"a 1.csv": "1,2,3\r\n\n4,5,6\n"}, {"b.csv": "7,8,9"}):
+        write_files(tmp_path / "inbox", delivery)
+        job.catch_up(streaming.read_line_stream(spark, f"{tmp_path}/inbox"))
+    loaded = [(path.rpartition("/")[2], *rest) for path, *rest in rows_of(job.read())]
+    assert loaded == [("a 1.csv", 1, 1, 2, 3), ("a 1.csv", 3, 4, 5, 6), ("b.csv", 1, 7, 8, 9)]
+    assert rows_of(job.read("quarantine").drop("file_name")) == [(2, "", "blank")]
+
+
 @pytest.mark.parametrize("committed", [False, True])
 def test_a_crash_around_the_commit_neither_loses_nor_doubles_rows(
     spark, tmp_path, monkeypatch, committed
