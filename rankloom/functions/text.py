@@ -41,11 +41,6 @@ def parse_decimals(text: Column) -> Column:
     return F.split(_spoil_foreign(text), ",").try_cast("array<double>")
 
 
-def evaluated_once(value: Column) -> Column:
-    """Shield a costly value from filter pushdown, which would repeat it wherever it is named."""
-    return F.explode(F.array(value))
-
-
 def base_name(path: Column) -> Column:
     """What follows the last slash of a path."""
     return F.substring_index(path, "/", -1)

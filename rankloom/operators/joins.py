@@ -5,6 +5,7 @@ import threading
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rankloom.functions.planning import pushdown_barrier
 from rankloom.session import (
     estimated_bytes,
     one_task_per_core,
@@ -63,7 +64,13 @@ def lookup(
     handling alone is not enough: Spark skips it when an aggregation on the same key follows.
     """
     if will_be_broadcast(table):
-        return rows.join(table, key, how)
+        return rows.join(F.broadcast(table), key, how)
+    if how == "inner":
+        # In an inner join Spark would be free to broadcast the rows instead, and millions of
+        # sorted or repeated rows compress well enough to pass its size check.
+        marked = lookup(rows, table.selectExpr("*", "true AS _found"), key, "left", hot)
+        shielded = marked.withColumn("_found", pushdown_barrier(F.col("_found")))
+        return shielded.where("_found").drop("_found")
     salts = SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     is_hot = F.col(key).isin((hot or HotKeys(rows)).of(key))
     # The input partition is a salt that also separates identical rows and is stable on retry.

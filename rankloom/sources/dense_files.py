@@ -14,13 +14,8 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankloom.functions.text import (
-    evaluated_once,
-    is_blank,
-    parent_folder,
-    parse_decimal,
-    parse_decimals,
-)
+from rankloom.functions.planning import pushdown_barrier
+from rankloom.functions.text import is_blank, parent_folder, parse_decimal, parse_decimals
 from rankloom.operators.factors import fill_id_gaps, largest_id, transpose_factors
 from rankloom.session import parallelism
 from rankloom.sources.lines import locate_lines, number_lines, split_offsets
@@ -144,7 +139,7 @@ def read_long_lines(
 
 def parse_user_lines(lines: DataFrame) -> DataFrame:
     """Like :func:`read_user_factors_csv`, for a table of ``line_no`` and ``line_text``."""
-    factors = evaluated_once(parse_decimals(F.col("line_text")))
+    factors = pushdown_barrier(parse_decimals(F.col("line_text")))
     return lines.select(F.col("line_no").alias("id"), factors.alias("factors"))
 
 

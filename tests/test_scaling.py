@@ -37,6 +37,12 @@ def test_a_salted_lookup_equals_a_plain_join_and_is_balanced(spark, skewed, as_i
     assert largest_share(salted) < 0.35 < largest_share(plain)
 
 
+@pytest.mark.parametrize("table_rows", [10**4, 10**9])
+def test_a_lookup_never_broadcasts_the_rows_however_small_they_look(spark, capsys, table_rows):
+    plan = plan_of(lookup(spark.range(10), spark.range(table_rows), "id"), capsys)
+    assert "BuildLeft" not in plan and ("BuildRight" in plan) == (table_rows < 10**6)
+
+
 def test_one_huge_group_is_numbered_by_many_tasks(spark, as_if_large):
     rows = spark.range(6000).selectExpr("int(id % 10 = 0) * 2 AS kind", "xxhash64(id) AS value")
     numbered, sizes = number_rows(rows, "kind", ["value"], "number")
