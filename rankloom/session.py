@@ -1,5 +1,6 @@
 """What the library asks of the Spark session. It reads settings and never changes them."""
 
+import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -49,6 +50,17 @@ def private_session(spark: SparkSession, settings: dict[str, str]) -> SparkSessi
     return copy
 
 
+def with_settings(rows: DataFrame, settings: dict[str, str]) -> DataFrame:
+    """The same rows in a :func:`private_session`, where all that is derived from them runs."""
+    view = f"rows_{uuid.uuid4().hex}"
+    rows.createTempView(view)
+    try:
+        return private_session(rows.sparkSession, settings).table(view)
+    finally:
+        # The public way to drop a view would also uncache the rows.
+        rows.sparkSession._jsparkSession.sessionState().catalog().dropTempView(view)
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A handful of rows as a local relation, which needs no Python task to be read."""
     struct = StructType.fromDDL(schema)

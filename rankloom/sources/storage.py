@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import itertools
 import re
-import tempfile
 import uuid
 from typing import NamedTuple
 
@@ -98,14 +97,13 @@ def require_unused(spark: SparkSession, *paths: str) -> None:
 def shared_root(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``, which every executor can reach.
 
-    A local session without that setting falls back on the temporary folder of its one machine.
+    Without that setting it is the warehouse folder, which Spark needs to be shared as well.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        if spark.sparkContext.master.partition("[")[0] != "local":
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        root = tempfile.gettempdir()
-    return root
+    return (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or spark.sparkContext.getCheckpointDir()
+        or spark.conf.get("spark.sql.warehouse.dir")
+    )
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
@@ -129,10 +127,10 @@ class Scratch:
         """An unused path inside the folder."""
         return f"{self._folder.path}/{next(self._numbers)}"
 
-    def keep(self, rows: DataFrame) -> DataFrame:
-        """Compute the rows once and return them as read back."""
+    def keep(self, rows: DataFrame, options: dict[str, str] | None = None) -> DataFrame:
+        """Compute the rows once and return them as read back. ``options`` go to the writer."""
         path = self.new_path()
-        rows.write.parquet(path)
+        rows.write.options(**options or {}).parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
     def __enter__(self) -> Scratch:
