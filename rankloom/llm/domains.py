@@ -109,7 +109,9 @@ class _Scorer:
 
 
 def _buckets(text: bytes) -> np.ndarray:
-    words = text.lower().translate(None, WORD_TRIM).split()
+    """One bucket per word. A word of nothing but punctuation counts as the empty word."""
+    joined = b" ".join(text.lower().split())
+    words = joined.translate(None, WORD_TRIM).split(b" ") if joined else []
     return (np.fromiter(map(zlib.crc32, words), np.uint32, len(words)) % BUCKETS).view(np.int32)
 
 
