@@ -2,49 +2,53 @@
 
 The block count is a parameter of the model, since it changes the order of the updates. So that
 no task has to grow with the data, each side of a block is cut further into *pages* of vectors.
-A user page and an item page meet in a *tile*. A tile depends only on the tiles before it in its
-row and its column, so the tiles of one anti-diagonal run side by side, and the result is that
-of visiting the block from start to end.
+A user page and an item page meet in a *tile*, and a *step* trains tiles that share no page. The
+steps follow the order of the block, so the number of pages never changes a result.
 """
 
 import math
-from dataclasses import dataclass, field
+from collections import Counter
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rankloom.model import SIDES
 from rankloom.operators.blocks import assign_blocks, with_stratum
 from rankloom.operators.indexing import build_id_index
 from rankloom.operators.matrix import RATING_COLUMNS, id_counts, with_copy_numbers
+from rankloom.operators.relays import HotId
 from rankloom.operators.updates import vector_record
 from rankloom.settings import Settings
 from rankloom.sources.storage import Scratch
 
-# A block is cut into tiles when it exceeds one of these sizes.
-TILE_RATINGS = 1_000_000
+# A task should hold about this much of each side's vectors at most.
 PAGE_BYTES = 64 << 20
-# The automatic block count is (ratings / BLOCK_UNIT) ** BLOCK_GROWTH: blocks get more and larger.
-BLOCK_UNIT = 40_000
-BLOCK_GROWTH = 0.4
-# Every step moves every vector, at about the cost of an update. Unless the pages are too large,
-# the grid is cut no finer than this allows.
-MAX_MOVES_PER_RATING = 0.75
-# An id with fewer ratings delays an epoch less than averaging its replicas would.
-MIN_SPLIT_RATINGS = 400_000
+# A step gets (ratings / TASK_UNIT) ** (1/3) tasks, unless tiles would fall below the least size.
+TASK_UNIT = 900
+MIN_TILE_RATINGS = 30_000
+MAX_AUTOMATIC_BLOCKS = 512
+# Posting a vector to the next step that needs it takes two shuffles, and a rating has two vectors.
+POSTED_MOVES_PER_RATING = 4
+# An id is hot with half of one block row's share of the ratings, kept within these limits.
+HOT_SHARES = (1 / 1024, 1 / 16)
+# A relay must take at least this part of the ratings that make an id hot.
+MIN_RELAY_YIELD = 1 / 16
+MAX_RELAYS = 256
 
 
 @dataclass(frozen=True)
 class Geometry:
     """The size of a grid. Pages are numbered across blocks: ``block * num_pages + page``.
 
-    Where the order inside a block is free, the anti-diagonals ``wrap`` around and leave no task
-    idle.
+    An epoch begins with one step for each of its ``relays``, which count as the strata below 0.
     """
 
     num_blocks: int
     num_pages: int
-    wrap: bool
+    hashed: bool
+    vectors_per_rating: float
+    relays: int = 0
 
     @property
     def slots(self) -> int:
@@ -53,53 +57,72 @@ class Geometry:
 
     @property
     def stratum_steps(self) -> int:
-        """The steps of one stratum: one for each anti-diagonal of a block."""
-        return self.num_pages if self.wrap else 2 * self.num_pages - 1
+        """The steps of one stratum. An ordered block takes one per anti-diagonal of its tiles."""
+        return self.num_pages if self.hashed else 2 * self.num_pages - 1
 
     @property
     def epoch_steps(self) -> int:
         """The steps of one epoch."""
-        return self.num_blocks * self.stratum_steps
+        return self.first_step(self.num_blocks)
 
-    def with_step(self, ratings: DataFrame) -> DataFrame:
-        """Add the ``step`` that trains each rating, from its stratum and its two pages."""
-        diagonal = f"(user_page % {self.num_pages} + item_page % {self.num_pages})"
-        width = self.stratum_steps
-        return ratings.selectExpr("*", f"stratum * {width} + {diagonal} % {width} AS step")
+    @property
+    def moves_per_rating(self) -> float:
+        """At most how many vectors an epoch shuffles per rating."""
+        return min(self.epoch_steps * self.vectors_per_rating, POSTED_MOVES_PER_RATING)
 
-    def slot_of_page(self, step: int) -> Column:
-        """The task that holds a page during a step, from its ``side`` and ``page``."""
-        stratum, diagonal = divmod(step, self.stratum_steps)
+    @property
+    def posts(self) -> bool:
+        """Whether posting vectors from use to use is cheaper than taking all through every step."""
+        return self.moves_per_rating == POSTED_MOVES_PER_RATING
+
+    def first_step(self, stratum: int) -> int:
+        """The step with which a stratum or relay begins."""
+        return self.relays + stratum * (self.stratum_steps if stratum > 0 else 1)
+
+    def stratum_of(self, step: int) -> int:
+        """The stratum or relay that a step belongs to."""
+        return (step - self.relays) // (self.stratum_steps if step > self.relays else 1)
+
+    def tile_step(self) -> str:
+        """SQL for the step that trains a rating's tile, from its stratum and its two pages."""
+        pages, combine = self.num_pages, "^" if self.hashed else "+"
+        within = f"(user_page % {pages}) {combine} (item_page % {pages})"
+        return f"{self.relays} + stratum * {self.stratum_steps} + ({within})"
+
+    def slot_of_page(self, step: int) -> str:
+        """SQL for the task that holds a page during a step, from its ``side`` and ``page``."""
+        stratum, within = divmod(max(step - self.relays, 0), self.stratum_steps)
         block = f"pmod(page div {self.num_pages} - {stratum}, {self.num_blocks})"
-        partner = f"{block} * {self.num_pages} + pmod({diagonal} - page, {self.num_pages})"
-        return F.expr(f"int(if(side = 'user', page, {partner}))")
+        page = f"pmod({within} {'^' if self.hashed else '-'} page, {self.num_pages})"
+        return f"int(if(side = 'item', {block} * {self.num_pages} + {page}, page))"
 
 
 @dataclass(frozen=True)
 class Grid:
     """Ratings and ids with their places in the grid.
 
-    ``ids`` has ``side``, ``id``, ``n`` and ``page``. ``ratings`` has ``user_page``,
-    ``item_page``, ``user_block``, ``stratum`` and ``step``, and a block is visited in ascending
-    ``order``. The ids in ``split_ids`` have a replica in every page of their side.
+    ``ids`` has ``side``, ``id``, ``n`` and ``page``. ``ratings`` has ``user_page``, ``item_page``,
+    ``step``, ``slot``, ``stratum`` and ``block``, and a block is visited in ascending ``order``.
+    The blocks of a relay are the ``hot_ids``, by their place in that list.
     """
 
     geometry: Geometry
     n_ratings: int
+    largest_count: int
     ids: DataFrame
     ratings: DataFrame
     order: tuple[str, ...]
-    split_ids: dict[str, list[int]] = field(default_factory=dict)
+    hot_ids: tuple[HotId, ...] = ()
 
 
 def ordered_grid(ratings: DataFrame, settings: Settings, scratch: Scratch) -> Grid:
     """The grid of :func:`assign_blocks`, each block visited by user, item and rating.
 
-    It involves no randomness and no approximation: training on it equals a sequential run. The
-    price is that the updates of one id follow each other, however many there are.
+    It involves no randomness. The price of its fixed order is that the updates of one id follow
+    each other, however many there are.
     """
     index = build_id_index(ratings, scratch)
-    geometry, n_ratings, _ = _measure(index.rows, settings)
+    geometry, n_ratings, largest = _measure(index.rows, settings)
     blocks, pages = geometry.num_blocks, geometry.num_pages
 
     def user_page(idx: str) -> str:
@@ -113,67 +136,118 @@ def ordered_grid(ratings: DataFrame, settings: Settings, scratch: Scratch) -> Gr
     )
     tiled = assign_blocks(ratings, index, blocks).selectExpr(
         *RATING_COLUMNS,
-        "user_block",
         "stratum",
+        "user_block AS block",
         f"{user_page('user_idx')} AS user_page",
         f"{item_page('item_idx')} AS item_page",
     )
-    return Grid(geometry, n_ratings, ids, geometry.with_step(tiled), RATING_COLUMNS)
+    placed = tiled.selectExpr("*", f"{geometry.tile_step()} AS step", "user_page AS slot")
+    return Grid(geometry, n_ratings, largest, ids, placed, RATING_COLUMNS)
 
 
 def hashed_grid(ratings: DataFrame, settings: Settings, scratch: Scratch) -> Grid:
     """A grid that places ids and orders ratings by a seeded hash, and so needs no join.
 
-    An id with more than half a block row's share of the ratings would set the pace of every
-    stratum. Its ratings are dealt over all pages of its side instead. Each page trains a replica
-    of its vector, and the replicas are averaged after every epoch.
+    The hash of an id gives its block by its remainder and its page by its leading bits. A block is
+    visited by the XOR of its ratings' two hashes, whose leading bits are the step for any number
+    of pages.
+
+    An id with a large share of the ratings would set the pace of every stratum. So its ratings go
+    to :mod:`rankloom.operators.relays`, the first of each partner to the first relay and so on,
+    until what is left for its tiles is no longer hot.
     """
     counts = scratch.keep(id_counts(ratings))
     geometry, n_ratings, largest = _measure(counts, settings)
-    limit = max(MIN_SPLIT_RATINGS, n_ratings // (2 * geometry.num_blocks))
-    split_ids: dict[str, list[int]] = {}
-    if largest > limit:
-        # Fewer than 2 * num_blocks ids per side can exceed the limit.
-        for row in counts.where(F.col("n") > limit).collect():
-            split_ids.setdefault(row.side, []).append(row.id)
-
-    def is_split(side: str, key: str) -> str:
-        listed = ", ".join(f"{split_id}L" for split_id in split_ids.get(side, []))
-        return f"{key} IN ({listed})" if listed else "false"
-
-    def page(side: str, key: str) -> str:
-        return f"int(pmod(xxhash64({settings.seed}L, {side}, {key}), {geometry.slots}))"
-
-    replicated = f"if(side = 'user', {is_split('user', 'id')}, {is_split('item', 'id')})"
-    pages = f"if({replicated}, sequence(0, {geometry.slots - 1}), array({page('side', 'id')}))"
-    ids = counts.selectExpr("*", f"explode({pages}) AS page")
-
-    apart = with_copy_numbers(ratings.select(*RATING_COLUMNS), split_ids)
-    placed = apart.selectExpr(*RATING_COLUMNS, f"xxhash64({settings.seed}L, *) AS draw")
-    for side in SIDES:
-        key = f"if({is_split(side, f'{side}_id')}, draw, {side}_id)"
-        placed = placed.selectExpr("*", f"{page(repr(side), key)} AS {side}_page")
-        placed = placed.selectExpr("*", f"int({side}_page div {geometry.num_pages}) {side}_block")
-    placed = geometry.with_step(with_stratum(placed, geometry.num_blocks))
-
-    # With one page, a block has one step, and sorting by it would only slow the sort down.
-    shuffled = ("draw", *RATING_COLUMNS)
-    order = shuffled if geometry.num_pages == 1 else ("step", *shuffled)
-    return Grid(geometry, n_ratings, ids, placed, order, split_ids)
+    blocks, pages = geometry.num_blocks, geometry.num_pages
+    limit = n_ratings * sorted([*HOT_SHARES, 1 / (2 * blocks)])[1]
+    found = counts.where(F.col("n") > limit).collect() if largest > limit else []
+    hot_ids = tuple(sorted(HotId(*row) for row in found))
+
+    def code(side: str, key: str) -> str:
+        return f"shiftrightunsigned(xxhash64({settings.seed}L, {side}, {key}), 1)"
+
+    def page(hashed: str) -> str:
+        return f"int({hashed} % {blocks} * {pages} + shiftright({hashed}, {64 - pages.bit_length()}))"
+
+    def hot_no(side: str) -> str:
+        pairs = [f"{hot.id}L, {number}" for number, hot in enumerate(hot_ids) if hot.side == side]
+        return f"map({', '.join(pairs)})[{side}_id]" if pairs else "int(NULL)"
+
+    hot_by_side = {side: [hot.id for hot in hot_ids if hot.side == side] for side in SIDES}
+    coded = with_copy_numbers(ratings.select(*RATING_COLUMNS), hot_by_side).selectExpr(
+        *RATING_COLUMNS,
+        f"xxhash64({settings.seed}L, *) AS draw",
+        *(f"{code(repr(side), f'{side}_id')} AS {side}_code" for side in SIDES),
+        *(f"{hot_no(side)} AS {side}_hot" for side in SIDES),
+    )
+    turned, relays = _deal_to_relays(coded, hot_ids, limit)
+    geometry = replace(geometry, relays=relays)
+    paged = turned.selectExpr(
+        "*",
+        f"coalesce(turn < {relays}, false) AS relayed",
+        "if(user_hot IS NULL, user_code, item_code) AS partner",
+        *(f"int({side}_code % {blocks}) AS {side}_block" for side in SIDES),
+        *(f"{page(f'{side}_code')} AS {side}_page" for side in SIDES),
+    )
+    by_partner_page = f"shiftleft(partner % {blocks}, 40) + shiftright(partner, 23)"
+    placed = with_stratum(paged, blocks).selectExpr(
+        *RATING_COLUMNS,
+        "user_page",
+        "item_page",
+        f"if(relayed, turn - {relays}, stratum) AS stratum",
+        "if(relayed, coalesce(user_hot, item_hot), user_block) AS block",
+        f"if(relayed, turn, {geometry.tile_step()}) AS step",
+        f"if(relayed, {page('partner')}, user_page) AS slot",
+        f"if(relayed, {by_partner_page}, user_code ^ item_code) AS place",
+        "draw",
+    )
+    ids = counts.selectExpr("*", f"{page(code('side', 'id'))} AS page")
+    order = ("place", "draw", *RATING_COLUMNS)
+    return Grid(geometry, n_ratings, largest, ids, placed, order, hot_ids)
 
 
 def choose_geometry(n_ratings: int, n_users: int, n_items: int, settings: Settings) -> Geometry:
     """Size a grid. It follows from the data and the settings, never from the cluster."""
+    hashed = settings.grid == "hashed"
     page_vectors = PAGE_BYTES // vector_record(settings.rank).itemsize
-    min_slots = max(1, math.ceil(max(n_users, n_items) / page_vectors))
-    max_steps = int(MAX_MOVES_PER_RATING * n_ratings / max(n_users + n_items, 1))
-    wrap = settings.grid == "hashed"
-    if settings.num_blocks is None:
-        wanted = round((n_ratings / BLOCK_UNIT) ** BLOCK_GROWTH)
-        return Geometry(max(2, min_slots, min(wanted, max_steps)), 1, wrap)
-    wanted = math.sqrt(n_ratings / TILE_RATINGS)
-    slots = max(min_slots, min(wanted, max_steps if wrap else max_steps / 2))
-    return Geometry(settings.num_blocks, math.ceil(slots / settings.num_blocks), wrap)
+    to_fit = max(n_users, n_items) / page_vectors
+    if hashed:
+        # Hashed tiles are even, and a task needs no more vectors than its tile has ratings.
+        to_fit = min(to_fit, math.sqrt(n_ratings / page_vectors))
+    wanted = int(min(math.sqrt(n_ratings / MIN_TILE_RATINGS), math.cbrt(n_ratings / TASK_UNIT)))
+    slots = max(wanted, math.ceil(to_fit), 1)
+    blocks = settings.num_blocks or min(max(slots, 2), MAX_AUTOMATIC_BLOCKS)
+    pages = math.ceil(slots / blocks)
+    if hashed:
+        pages = 1 << (pages - 1).bit_length()
+    return Geometry(blocks, pages, hashed, (n_users + n_items) / max(n_ratings, 1))
+
+
+def _deal_to_relays(
+    coded: DataFrame, hot_ids: tuple[HotId, ...], limit: float
+) -> tuple[DataFrame, int]:
+    """Add ``turn``, a rating's place among those of its partner with hot ids; count the relays.
+
+    A rating between two hot ids has no turn, since neither vector stands still for the other.
+    """
+    without_turn = coded.selectExpr("*", "int(NULL) AS turn")
+    if not hot_ids:
+        return without_turn, 0
+    has_partner = F.expr("isnull(user_hot) != isnull(item_hot)")
+    partner = F.isnull("user_hot"), F.expr("if(user_hot IS NULL, user_id, item_id)")
+    turn = F.row_number().over(Window.partitionBy(*partner).orderBy("draw", *RATING_COLUMNS)) - 1
+    turned = coded.where(has_partner).withColumn("turn", turn)
+    early = turned.where(F.col("turn") < MAX_RELAYS)
+    yields = [Counter() for _ in range(MAX_RELAYS)]
+    for relay, block, n in early.groupBy("turn", F.coalesce("user_hot", "item_hot")).count().collect():
+        yields[relay][block] = n
+
+    left, relays = Counter(dict(enumerate(hot.n for hot in hot_ids))), 0
+    for taken in yields:
+        if not any(left[block] > limit and n >= MIN_RELAY_YIELD * limit for block, n in taken.items()):
+            break
+        left, relays = left - taken, relays + 1
+    return without_turn.where(~has_partner).union(turned), relays
 
 
 def _measure(counts: DataFrame, settings: Settings) -> tuple[Geometry, int, int]:

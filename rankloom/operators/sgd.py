@@ -1,42 +1,33 @@
 """One step of stratified stochastic gradient descent, as one Spark stage.
 
 The update is a recurrence, which no aggregate can express, so it runs in NumPy. Spark brings
-together what a task needs: one page of user vectors, one page of item vectors, and the ratings
-of their tile. The pages are held in memory and the ratings stream past them in chunks. Pages
-and chunks travel as packed records, so a shuffle handles a few rows per task rather than one
-per rating.
+together what a task needs: the vectors of one user page and one item page, and the ratings of
+their tile. The vectors are held in memory and the ratings stream past them in chunks.
+
+All that passes from step to step travels in *parcels* of packed records, each marked with the step
+at which it is ``due``. So a shuffle handles a few rows per task rather than one per vector.
 """
 
-from collections import Counter, defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass, field
-from itertools import pairwise
+from dataclasses import dataclass
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from rankloom.functions.arrays import from_matrix, run_bounds, to_matrix
-from rankloom.operators.blocks import with_positions
-from rankloom.operators.grids import TILE_RATINGS, Geometry, Grid
-from rankloom.operators.matrix import RATING_COLUMNS
-from rankloom.operators.updates import UpdateRule, apply_chunk, pack_chunk, vector_record
-from rankloom.session import parallelism
-from rankloom.sources.storage import Scratch
-
-CHUNK_RATINGS = 16_000
-MAX_PACKING_TASKS = 100_000
-
-CHUNK_SCHEMA = "slot int, pos bigint, n bigint, ratings binary, step int"
-PAGE_SCHEMA = (
-    "side string, page int, vectors binary, marked binary,"
-    " reports array<struct<loss: double, delta: double, finite: boolean>>"
-)
-VECTOR_SCHEMA = (
-    "page int, side string, id bigint, n bigint, visits bigint, loss double, factors array<double>"
-)
-REPORT_TYPE = pa.struct({"loss": pa.float64(), "delta": pa.float64(), "finite": pa.bool_()})
+from rankloom.model import SIDES, other_side
+from rankloom.operators.grids import Geometry
+from rankloom.operators.relays import HotId, Segment, constant_map, follow_maps, map_record
+from rankloom.operators.updates import UpdateRule, apply_chunk, vector_record
+
+# A parcel holds the vectors of a side, or else the maps of a relay or the reports of tasks.
+PARCEL_SCHEMA = "side string, page int, due bigint, content binary, marked binary"
+MAPS, REPORTS = "maps", "reports"
+VECTOR_SCHEMA = "id bigint, n bigint, visits bigint, loss double, factors array<double>"
+# The totals are a task's loss, and the squared movement of its users and of its items.
+REPORT_RECORD = np.dtype([("time", "<i8"), ("slot", "<i8"), ("totals", "<f8", (3,))])
 BINARY_SCALARS = (pa.BinaryScalar, pa.LargeBinaryScalar)
 
 # Packed rows are large, so Parquet has to check the size of its buffers after every one.
@@ -46,11 +37,11 @@ PACKED_PARQUET_OPTIONS = {
     "parquet.page.size.row.check.max": "1",
     "parquet.enable.dictionary": "false",
 }
-# A step moves a few large rows to fixed partitions, so replanning or compiling it gains nothing.
-# Its shuffle files would fill the disks if they were left until the next garbage collection.
+# A step moves a few large rows, so compiling it gains nothing. Its shuffle files would fill the
+# disks if they were left until the next garbage collection.
 STEP_SESSION_SETTINGS = {
-    "spark.sql.adaptive.enabled": "false",
     "spark.sql.codegen.wholeStage": "false",
+    "spark.sql.codegen.factoryMode": "NO_CODEGEN",
     "spark.sql.parquet.columnarReaderBatchSize": "8",
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
@@ -60,224 +51,221 @@ STEP_SESSION_SETTINGS = {
 class Step:
     """What the tasks of one step need to know.
 
-    When a step ``closes_epoch``, every page adds to its ``reports`` the epoch's loss and its own
-    movement since the start of the step that ``marks``.
+    Attributes:
+        number: The step's place in its epoch.
+        time: Its place in the whole run, which is what parcels are ``due`` at.
+        wait: The steps until the next one with work. Vectors without a route go there.
+        rule: The update rule for the step's own ratings.
+        relay_rule: That for the relay which the step before began, if it did.
+        closing: Whether the step is in the epoch's last stratum, whose movement is reported.
     """
 
     number: int
+    time: int
+    wait: int
     rule: UpdateRule
-    opens_epoch: bool = False
-    marks: bool = False
-    closes_epoch: bool = False
-
-
-def pack_ratings(grid: Grid, scratch: Scratch) -> DataFrame:
-    """Sort the ratings into visiting order and pack them into chunks, each within one tile."""
-    geometry, slots = grid.geometry, grid.geometry.slots
-    tiles = geometry.epoch_steps * slots
-    by_size = min(grid.n_ratings // TILE_RATINGS, MAX_PACKING_TASKS)
-    tasks = min(tiles, max(parallelism(grid.ids.sparkSession), by_size))
-
-    if geometry.num_pages == 1:
-        # A tile is a whole block, so the task that packs it can count the positions itself.
-        ratings, order, positions = grid.ratings, grid.order, []
-    else:
-        ratings, _ = with_positions(grid.ratings, geometry.num_blocks, grid.order, scratch)
-        order = positions = ["pos"]
-    return (
-        ratings.selectExpr("*", f"step * {slots}L + user_page AS tile")
-        # A task takes neighboring tiles, so that it writes files for few steps.
-        .repartitionById(tasks, F.expr(f"int(tile * {tasks} div {tiles})"))
-        .sortWithinPartitions(*order)
-        .select("tile", *RATING_COLUMNS, *positions)
-        .mapInArrow(lambda batches: _pack_chunks(batches, slots), CHUNK_SCHEMA)
-    )
+    relay_rule: UpdateRule
+    closing: bool
+    geometry: Geometry
+    rank: int
+    hot_ids: tuple[HotId, ...]
 
 
 def pack_vectors(vectors: DataFrame, geometry: Geometry, rank: int) -> DataFrame:
-    """Pack rows of ``side``, ``page``, ``id``, ``n`` and ``factors`` into one row per page."""
+    """Pack rows of ``side``, ``page``, ``due``, ``id``, ``n`` and ``factors`` into parcels."""
 
-    def pack(rows: pa.Table) -> pa.Table:
+    def pack(key: tuple, rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("id")
         records = np.zeros(len(rows), vector_record(rank))
         records["id"], records["n"] = rows["id"].to_numpy(), rows["n"].to_numpy()
         records["factors"] = to_matrix(rows["factors"], rank)
-        page = _Page(rows["side"][0].as_py(), rows["page"][0].as_py(), records)
-        return pa.Table.from_batches([page.to_batch()])
+        return pa.table(_parcel(*(part.as_py() for part in key), records))
 
     return (
-        vectors.select("side", "page", "id", "n", "factors")
+        vectors.select("side", "page", "due", "id", "n", "factors")
         .repartitionById(geometry.slots, "page")
-        .groupBy("page", "side")
-        .applyInArrow(pack, PAGE_SCHEMA)
+        .groupBy("side", "page", "due")
+        .applyInArrow(pack, PARCEL_SCHEMA)
     )
 
 
-def unpack_vectors(
-    pages: DataFrame, rank: int, only: dict[str, list[int]] | None = None
-) -> DataFrame:
-    """One row per vector, or per replica, with its ``visits`` and ``loss`` in the last epoch."""
+def unpack_vectors(parcels: DataFrame, side: str, rank: int) -> DataFrame:
+    """One row per vector of a side, with its ``visits`` and ``loss`` in tiles so far."""
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
-            page = _Page.from_row(row, rank)
-            records = page.records
-            if only is not None:
-                records = records[np.isin(records["id"], only.get(page.side, []))]
-            yield pa.record_batch(
-                {
-                    "page": pa.repeat(pa.scalar(page.number, pa.int32()), len(records)),
-                    "side": pa.repeat(page.side, len(records)),
-                    **{name: records[name] for name in ("id", "n", "visits", "loss")},
-                    "factors": from_matrix(records["factors"]),
-                }
-            )
-
-    return pages.mapInArrow(unpack, VECTOR_SCHEMA)
-
-
-def run_step(
-    pages: DataFrame, chunks: DataFrame, geometry: Geometry, rank: int, step: Step
-) -> DataFrame:
-    """Train the tiles of one step and return all pages, touched or not."""
-
-    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[str, _Page] = {}
-        for row in _rows(batches):
-            if row["side"] is None:
-                apply_chunk(held["user"].records, held["item"].records, row["ratings"], step.rule)
-            else:
-                held[row["side"]] = _Page.from_row(row, rank).entering(step)
-        for page in held.values():
-            yield page.leaving(step).to_batch()
-
+            records = np.frombuffer(row["content"], vector_record(rank))
+            counters = {name: records[name] for name in ("id", "n", "visits", "loss")}
+            yield pa.record_batch({**counters, "factors": from_matrix(records["factors"])})
+
+    return parcels.where(f"side = '{side}'").select("content").mapInArrow(unpack, VECTOR_SCHEMA)
+
+
+def collect_reports(parcels: DataFrame) -> np.ndarray:
+    """One record per task and step, in a fixed order so that their sums are repeatable."""
+    rows = parcels.where(f"side = '{REPORTS}'").select("content").collect()
+    reports = np.frombuffer(b"".join(row.content for row in rows), REPORT_RECORD)
+    return reports[np.lexsort((reports["slot"], reports["time"]))]
+
+
+def run_step(parcels: DataFrame, chunks: DataFrame, routes: DataFrame | None, step: Step) -> DataFrame:
+    """Train one step on the parcels that are due, and return their contents in new parcels."""
+    geometry = step.geometry
+    if routes is not None:
+        own_routes = routes.where(f"step = {step.number}").drop("step")
+        parcels = parcels.unionByName(own_routes, allowMissingColumns=True)
+    slot, steps = geometry.slot_of_page(step.number), f"step = {step.number}"
+    if 0 < step.number <= geometry.relays:
+        slot = f"explode(if(side = '{MAPS}', sequence(0, {geometry.slots - 1}), array({slot})))"
+        steps = f"step IN ({step.number - 1}, {step.number})"
     return (
-        pages.withColumn("slot", geometry.slot_of_page(step.number))
-        .unionByName(chunks.where(f"step = {step.number}"), allowMissingColumns=True)
-        .drop("step", "n")
+        parcels.selectExpr("*", f"{slot} AS slot")
+        .unionByName(chunks.where(steps), allowMissingColumns=True)
         .repartitionById(geometry.slots, "slot")
-        # Pages have no position, and nulls come first.
-        .sortWithinPartitions("pos")
-        .mapInArrow(train, PAGE_SCHEMA)
+        # Parcels and routes have no step, and nulls come first.
+        .sortWithinPartitions("step", "pos")
+        .mapInArrow(lambda batches: _run_task(_rows(batches), step), PARCEL_SCHEMA)
     )
 
 
-def replica_means(pages: DataFrame, rank: int, split_ids: dict[str, list[int]]) -> list[tuple]:
-    """``(side, id, factors)`` per split id: its replicas' mean, weighted by their ratings."""
-    mean = ", ".join(f"sum(factors[{j}] * visits) / sum(visits)" for j in range(rank))
-    return (
-        unpack_vectors(pages, rank, only=split_ids)
-        .where("visits > 0")
-        # A fixed order of the sums keeps the result independent of the cluster.
-        .repartition("side", "id")
-        .sortWithinPartitions("page")
-        .groupBy("side", "id")
-        .agg(F.expr(f"array({mean})"))
-        .collect()
-    )
+def _run_task(rows: Iterator[dict], step: Step) -> Iterator[pa.RecordBatch]:
+    mail, chunks = [], ()
+    for row in rows:
+        if row["step"] is not None:
+            chunks = chain([row], rows)
+            break
+        mail.append(row)
+    if mail or chunks:
+        with np.errstate(all="ignore"):
+            task = _Task(row["slot"], mail, step)
+            for chunk in chunks:
+                task.train(chunk)
+            yield from task.send()
 
 
-def overwrite_vectors(pages: DataFrame, rank: int, means: list[tuple]) -> DataFrame:
-    """Set every replica of a few ids to the vectors of :func:`replica_means`."""
-    if not means:
-        return pages
-
-    def overwrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in _rows(batches):
-            page = _Page.from_row(row, rank)
-            for side, split_id, factors in means:
-                if side == page.side:
-                    page.records["factors"][page.records["id"] == split_id] = factors
-            yield page.to_batch()
+class _Page:
+    """The vectors of one page that a task holds, sorted by id.
 
-    return pages.mapInArrow(overwrite, PAGE_SCHEMA)
+    In an epoch's last stratum, ``marked`` has their factors from before that stratum.
+    """
 
+    def __init__(self, mail: list[dict], step: Step):
+        parcels = [row for row in mail if row["content"] is not None]
+        record = vector_record(step.rank)
+        records = np.frombuffer(b"".join(row["content"] for row in parcels), record)
+        order = np.argsort(records["id"], kind="stable")
+        self.number, self.records, self.marked = mail and mail[0]["page"], records.take(order), None
+        if any(row["marked"] for row in parcels):
+            marks = (
+                row["marked"] or np.frombuffer(row["content"], record)["factors"].tobytes()
+                for row in parcels
+            )
+            self.marked = np.frombuffer(b"".join(marks)).reshape(-1, step.rank)[order]
+        routes = [row["waits"] for row in mail if row["content"] is None]
+        self.waits = routes[0] if routes else np.full(len(order), step.wait)
 
-@dataclass
-class _Page:
-    """A page inside a task: its vectors sorted by id, and their factors at the last mark."""
+    def factors_of(self, hot: HotId) -> np.ndarray:
+        """A view of the id's vector as a matrix of one row, or of none if it is elsewhere."""
+        ids = self.records["id"]
+        return self.records["factors"][ids.searchsorted(hot.id) : ids.searchsorted(hot.id, "right")]
 
-    side: str
-    number: int
-    records: np.ndarray
-    marked: np.ndarray | pa.Buffer | None = None
-    reports: list[dict] = field(default_factory=list)
-
-    @classmethod
-    def from_row(cls, row: dict, rank: int) -> "_Page":
-        records = np.frombuffer(bytearray(row["vectors"]), vector_record(rank))
-        return cls(row["side"], row["page"], records, row["marked"], row["reports"])
-
-    def entering(self, step: Step) -> "_Page":
-        if step.opens_epoch:
-            self.records["visits"] = self.records["loss"] = 0
-        if step.marks:
+    def mark(self) -> None:
+        if self.marked is None:
             self.marked = self.records["factors"].copy()
-        return self
-
-    def leaving(self, step: Step) -> "_Page":
-        if step.closes_epoch:
-            factors = self.records["factors"].ravel()
-            with np.errstate(all="ignore"):
-                loss = self.records["loss"].sum()
-                delta = np.square(factors - np.frombuffer(self.marked)).sum()
-            finite = np.isfinite(factors).all()
-            self.reports.append({"loss": loss, "delta": delta, "finite": finite})
-            self.marked = None
-        return self
-
-    def to_batch(self) -> pa.RecordBatch:
-        return pa.record_batch(
-            {
-                "side": [self.side],
-                "page": pa.array([self.number], pa.int32()),
-                "vectors": _binary_cell(self.records),
-                "marked": _binary_cell(self.marked),
-                "reports": pa.array([self.reports], pa.list_(REPORT_TYPE)),
-            }
-        )
+
+    def by_wait(self) -> Iterator[tuple[int, np.ndarray, np.ndarray | None]]:
+        """The records and marks that go to each later step."""
+        order = np.argsort(self.waits, kind="stable")
+        for start, end in pairwise(run_bounds(self.waits[order]) if len(order) else ()):
+            rows = order[start:end]
+            marked = None if self.marked is None else self.marked[rows]
+            yield int(self.waits[rows[0]]), self.records.take(rows), marked
+
+
+class _Task:
+    """One slot during one step. It finishes the last relay, then begins the next or trains tiles."""
+
+    def __init__(self, slot: int, mail: list[dict], step: Step):
+        def contents(kind: str, record: np.dtype) -> np.ndarray:
+            parts = (row["content"] for row in mail if row["side"] == kind)
+            return np.frombuffer(b"".join(parts), record)
+
+        self._slot, self._step, self._totals = slot, step, np.zeros(3)
+        self._pages = {s: _Page([row for row in mail if row["side"] == s], step) for s in SIDES}
+        self._reports = contents(REPORTS, REPORT_RECORD)
+        maps = contents(MAPS, map_record(step.rank))
+        self._arriving = follow_maps(maps[maps["slot"] < slot])
+        self._own_maps: dict[int, np.ndarray] = {}
+        for block, vector in follow_maps(maps).items():
+            hot = step.hot_ids[block]
+            self._pages[hot.side].factors_of(hot)[:] = vector[1:]
+
+    def train(self, chunk: dict) -> None:
+        step, block, (users, items) = self._step, chunk["block"], self._pages.values()
+        if chunk["step"] >= step.geometry.relays:
+            if step.closing:
+                users.mark()
+                items.mark()
+            self._totals[0] += apply_chunk(users.records, items.records, chunk["ratings"], step.rule)
+        elif chunk["step"] < step.number:
+            segment = self._segment(chunk, step.relay_rule)
+            self._arriving[block], loss = segment.apply(self._arriving[block])
+            self._totals[0] += loss
+        else:
+            so_far = self._own_maps.get(block, np.eye(step.rank + 1))
+            self._own_maps[block] = so_far @ self._segment(chunk, step.rule).compose()
+
+    def send(self) -> Iterator[pa.RecordBatch]:
+        step = self._step
+        for place, (side, page) in enumerate(self._pages.items(), 1):
+            for wait, records, marked in page.by_wait():
+                if step.number + wait >= step.geometry.epoch_steps:
+                    # Done for this epoch. A factor that is not finite spoils the sum, as it should.
+                    factors = records["factors"]
+                    before, marked = factors if marked is None else marked, None
+                    self._totals[place] += np.square(factors - before).sum()
+                yield _parcel(side, page.number, step.time + wait, records, marked)
+        if step.number < step.geometry.relays:
+            maps = [(block, self._slot, matrix) for block, matrix in self._own_maps.items()]
+            for block, hot in enumerate(step.hot_ids):
+                maps += [(block, -1, constant_map(v)) for v in self._pages[hot.side].factors_of(hot)]
+            yield _parcel(MAPS, self._slot, step.time + 1, np.array(maps, map_record(step.rank)))
+        report = np.array([(step.time, self._slot, self._totals)], REPORT_RECORD)
+        yield _parcel(REPORTS, self._slot, step.time, np.concatenate([self._reports, report]))
+
+    def _segment(self, chunk: dict, rule: UpdateRule) -> Segment:
+        hot = self._step.hot_ids[chunk["block"]]
+        return Segment(hot, self._pages[other_side(hot.side)].records, chunk["ratings"], rule)
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    """The packed rows of a partition, one page or chunk at a time, with no copy of their bytes."""
+    """The packed rows of a partition, one parcel or chunk at a time, with no copy of their bytes."""
+
+    def unbox(value: pa.Scalar) -> object:
+        if isinstance(value, pa.ListScalar) and value.is_valid:
+            return value.values.to_numpy()
+        return value.as_buffer() if type(value) in BINARY_SCALARS else value.as_py()
+
     for batch in batches:
         for values in zip(*batch.columns):
-            yield {
-                name: value.as_buffer() if type(value) in BINARY_SCALARS else value.as_py()
-                for name, value in zip(batch.column_names, values)
-            }
+            yield dict(zip(batch.column_names, map(unbox, values)))
 
 
-def _binary_cell(data: np.ndarray | pa.Buffer | None) -> pa.Array:
+def _parcel(
+    side: str, page: int, due: int, content: np.ndarray, marked: np.ndarray | None = None
+) -> pa.RecordBatch:
+    address = {
+        "side": pa.array([side], pa.string()),
+        "page": pa.array([page], pa.int32()),
+        "due": pa.array([due], pa.int64()),
+    }
+    return pa.record_batch(address | {"content": _cell(content), "marked": _cell(marked)})
+
+
+def _cell(data: np.ndarray | None) -> pa.Array:
     """A binary column of one row that shares the memory of the data."""
     if data is None:
         return pa.nulls(1, pa.binary())
     content = pa.py_buffer(data)
     offsets = pa.py_buffer(np.array([0, content.size], np.int32))
     return pa.Array.from_buffers(pa.binary(), 1, [None, offsets, content])
-
-
-def _pack_chunks(batches: Iterator[pa.RecordBatch], slots: int) -> Iterator[pa.RecordBatch]:
-    """Deal a sorted stream of ratings to their tiles, and emit each tile's in full chunks."""
-    waiting: dict[int, list[pa.RecordBatch]] = defaultdict(list)
-    n_packed = Counter()
-
-    def emit(tile: int) -> pa.RecordBatch:
-        rows = pa.Table.from_batches(waiting.pop(tile))
-        if "pos" not in rows.column_names:
-            rows = rows.append_column("pos", [n_packed[tile] + np.arange(len(rows))])
-        n_packed[tile] += len(rows)
-        step, slot = (pa.array([number], pa.int32()) for number in divmod(tile, slots))
-        chunk = {"pos": [rows["pos"][0].as_py()], "n": [len(rows)], "ratings": [pack_chunk(rows)]}
-        return pa.record_batch({"slot": slot, **chunk, "step": step})
-
-    for batch in batches:
-        by_tile = batch.sort_by("tile")
-        tiles = by_tile["tile"].to_numpy()
-        for start, end in pairwise(run_bounds(tiles)):
-            tile = int(tiles[start])
-            waiting[tile].append(by_tile.take(np.arange(start, end)))
-            if sum(map(len, waiting[tile])) >= CHUNK_RATINGS:
-                yield emit(tile)
-    for tile in sorted(waiting):
-        yield emit(tile)

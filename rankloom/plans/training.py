@@ -1,5 +1,7 @@
 """Learning a model from a table of ratings by stratified stochastic gradient descent."""
 
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -23,20 +25,32 @@ from rankloom.sources.versions import VersionedFolder
 
 @dataclass(frozen=True)
 class Trained:
-    """A model and its history: one row per epoch, with the loss and the factors' movement."""
+    """A model and its history: one row per epoch, with the loss and the factors' movement.
+
+    A model that is not saved yet is read from its run's ``workspace``.
+    """
 
     model: Model
     history: DataFrame
+    workspace: Scratch | None = None
 
     def save(self, folder: str) -> "Trained":
-        """Write both factor tables and the ``history`` table, and return them as read back."""
-        return Trained(
-            *concurrently(
-                self.history.sparkSession,
-                lambda: save_model(self.model, folder),
-                lambda: write_table(self.history, folder, "history"),
-            )
+        """Write both factor tables and the ``history`` table, and return them as read back.
+
+        That frees the workspace, so go on with the result.
+        """
+        saved = concurrently(
+            self.history.sparkSession,
+            lambda: save_model(self.model, folder),
+            lambda: write_table(self.history, folder, "history"),
         )
+        self.free()
+        return Trained(*saved)
+
+    def free(self) -> None:
+        """Remove the workspace, and with it an unsaved model. The history stays readable."""
+        if self.workspace is not None:
+            self.workspace.free()
 
 
 def factorize(ratings: DataFrame, settings: Settings, start: Model | None = None) -> Trained:
@@ -50,11 +64,12 @@ def factorize(ratings: DataFrame, settings: Settings, start: Model | None = None
         ValueError: If there is no usable rating.
         DivergedError: If the steps are too large for the data.
     """
-    with Scratch(ratings.sparkSession) as scratch:
+    with Scratch(ratings.sparkSession) as scratch, _workspace(ratings.sparkSession) as workspace:
         grid = build_grid(ratings, settings, scratch)
         if grid.n_ratings == 0 and start is None:
             raise ValueError("there are no usable ratings to train on")
-        return train_on_grid(grid, settings, scratch, start)
+        run = _begin(grid, settings, scratch, start, workspace.new_path()).advance()
+        return replace(_outcome(run, start), workspace=workspace)
 
 
 def factorize_table(ratings: DataFrame, settings: Settings, output_dir: str) -> Trained:
@@ -77,9 +92,9 @@ def continue_training(ratings: DataFrame, model: Model, settings: Settings) -> T
 
 def refresh_model(ratings: DataFrame, model: Model, settings: Settings) -> Trained:
     """Train a model further on all ratings, marking each id ``trained``, ``added`` or ``kept``."""
-    with Scratch(ratings.sparkSession) as scratch:
+    with Scratch(ratings.sparkSession) as scratch, _workspace(ratings.sparkSession) as workspace:
         grid = build_grid(ratings, settings, scratch)
-        run = _begin(grid, settings, scratch, model).advance()
+        run = _begin(grid, settings, scratch, model, workspace.new_path()).advance()
 
     def merged(side: str) -> DataFrame:
         saved = model.side(side).selectExpr("id", "factors AS saved")
@@ -92,23 +107,26 @@ def refresh_model(ratings: DataFrame, model: Model, settings: Settings) -> Train
                     ELSE 'trained' END AS status""",
         )
 
-    return Trained(Model(*map(merged, SIDES), model.rank), run.history())
+    return Trained(Model(*map(merged, SIDES), model.rank), run.history(), workspace)
 
 
-def sgd_stratum(ratings: DataFrame, model: Model, settings: Settings, stratum: int) -> DataFrame:
+def sgd_stratum(
+    ratings: DataFrame, model: Model, settings: Settings, stratum: int, scratch: Scratch | None = None
+) -> DataFrame:
     """Train one stratum of the first epoch alone, with the step sizes it has in a whole run.
 
     Returns ``side``, ``id`` and ``factors`` of the touched vectors, and each one's ``loss``.
     """
-    with Scratch(ratings.sparkSession) as scratch:
-        grid = build_grid(keep_known(ratings, model, scratch), settings, scratch)
+    folder = (scratch or Scratch(ratings.sparkSession)).new_path()
+    with Scratch(ratings.sparkSession) as own:
+        grid = build_grid(keep_known(ratings, model, own), settings, own)
         geometry = grid.geometry
         if not 0 <= stratum < geometry.num_blocks:
             raise ValueError(f"stratum must be from 0 to {geometry.num_blocks - 1}, not {stratum}")
         chosen = replace(grid, ratings=select_stratum(grid.ratings, stratum, geometry.num_blocks))
         clock = grid.ratings.where(F.col("stratum") < stratum).count()
-        progress = Progress(step=stratum * geometry.stratum_steps, clock=clock)
-        run = _begin(chosen, settings, scratch, model, progress=progress).advance(max_strata=1)
+        progress = Progress(step=geometry.first_step(stratum), clock=clock)
+        run = _begin(chosen, settings, own, model, folder, progress=progress).advance(max_strata=1)
     vectors = stack_sides(*map(run.vectors, SIDES))
     return vectors.where("visits > 0").select("side", "id", "factors", "loss")
 
@@ -135,7 +153,7 @@ def start_resumable(
         if known_only:
             ratings = keep_known(ratings, start, scratch)
         grid = build_grid(ratings, settings, scratch)
-        run = _begin(grid, settings, scratch, start, folder=folder)
+        run = _begin(grid, settings, scratch, start, folder, resumable=True)
     return _outcome(run, start) if run.advance(max_strata).finished else None
 
 
@@ -171,8 +189,20 @@ def train_on_grid(
     start: Model | None = None,
     packed: PackedRatings | None = None,
 ) -> Trained:
-    """Train on ratings that are already placed, and perhaps packed: work that runs can share."""
-    return _outcome(_begin(grid, settings, scratch, start, packed=packed).advance(), start)
+    """Train on ratings that are already placed, and perhaps packed: work that runs can share.
+
+    The model lasts as long as ``scratch``.
+    """
+    run = _begin(grid, settings, scratch, start, scratch.new_path(), packed=packed)
+    return _outcome(run.advance(), start)
+
+
+@contextmanager
+def _workspace(spark: SparkSession) -> Iterator[Scratch]:
+    """A scratch folder that outlasts the block unless the block fails."""
+    with ExitStack() as on_failure:
+        yield on_failure.enter_context(Scratch(spark))
+        on_failure.pop_all()
 
 
 def _typed(ratings: DataFrame) -> DataFrame:
@@ -184,13 +214,13 @@ def _typed(ratings: DataFrame) -> DataFrame:
 
 
 def _begin(
-    grid: Grid, settings: Settings, scratch: Scratch, start: Model | None, **options
+    grid: Grid, settings: Settings, scratch: Scratch, start: Model | None, folder: str, **options
 ) -> TrainingRun:
     if start is not None and start.rank != settings.rank:
         raise ValueError(f"cannot train a model of rank {start.rank} at rank {settings.rank}")
     known = None if start is None else start.stacked().select("side", "id", "factors")
     vectors = init_factors(grid.ids, settings.rank, settings.seed, known)
-    return TrainingRun.begin(grid, vectors, settings, scratch, **options)
+    return TrainingRun.begin(grid, vectors, settings, scratch, folder, **options)
 
 
 def _outcome(run: TrainingRun, start: Model | None) -> Trained:

@@ -16,8 +16,8 @@ class Settings:
         beta: Decay of the step size, which is ``rate * (tau0 + updates so far) ** -beta``.
         reg: L2 penalty. Each vector's share is spread evenly over its ratings.
         num_blocks: Blocks per side of the matrix; ``None`` derives it from the size of the data.
-        grid: ``"hashed"`` shuffles the ratings and splits hot ids. ``"ordered"`` goes by
-            ascending id and equals a sequential run exactly.
+        grid: ``"hashed"`` shuffles the ratings and shares those of hot ids among all tasks.
+            ``"ordered"`` goes by ascending id. Either equals a sequential run in its order.
         tol: Stop early once the movement of the factors falls by no more than this per epoch;
             ``None`` runs all epochs.
         tau0: Where the step clock starts. Raise it if a high rank diverges in the first steps.

@@ -133,11 +133,15 @@ class Scratch:
         rows.write.options(**options or {}).parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
+    def free(self) -> None:
+        """Remove the folder. What was kept in it can no longer be read."""
+        self._folder.remove()
+
     def __enter__(self) -> Scratch:
         return self
 
     def __exit__(self, *error: object) -> None:
-        self._folder.remove()
+        self.free()
 
 
 def materialize(rows: DataFrame, scratch: Scratch | None = None) -> DataFrame:

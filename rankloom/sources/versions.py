@@ -36,17 +36,23 @@ class VersionedFolder:
             self.manifest = json.loads(self._files.read_text(self._commit_path(newest)))
             self.version = newest
 
-    def write(self, rows: DataFrame, purpose: str, options: dict[str, str] | None = None) -> str:
+    def write(
+        self,
+        rows: DataFrame,
+        purpose: str,
+        options: dict[str, str] | None = None,
+        partition_by: str | None = None,
+    ) -> str:
         """Write a table that no reader sees yet, and return the name to list in a manifest."""
         table = OwnFolder(self.spark, self.folder, purpose)
-        rows.write.options(**(options or {})).parquet(table.path)
+        rows.write.options(**(options or {})).parquet(table.path, partitionBy=partition_by)
         self._written[table.name] = table
         return table.name
 
     def read(self, schema: str, *names: str, session: SparkSession | None = None) -> DataFrame:
         """The rows of one or more written tables."""
         paths = (escape_glob(f"{self.folder}/{name}") for name in names)
-        return (session or self.spark).read.schema(schema).parquet(*paths)
+        return (session or self.spark).read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
     def commit(self, manifest: dict) -> None:
         """Make a manifest the newest. Fails if another writer has committed in the meantime."""

@@ -118,7 +118,7 @@ class OnlineTrainer(StreamJob):
             start.withColumn("n", F.expr("n + coalesce(earlier, 0)")),
             settings,
             scratch,
-            folder=scratch.new_path(),
+            scratch.new_path(),
             progress=Progress(clock=self.counter("clock")),
         ).advance()
         touched = stack_sides(*map(run.vectors, SIDES)).select("side", "id", "factors", "n")
