@@ -12,7 +12,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rankloom.llm.tasks import PerWorker, map_slices
+from rankloom.functions.arrays import from_matrix
+from rankloom.llm.tasks import map_slices
 from rankloom.llm.text import whole_text
 
 BUCKETS = 1 << 20
@@ -39,9 +40,27 @@ class DomainClassifier:
 
         A null or empty text gets the posterior of a text with no telling word.
         """
-        model = PerWorker(_Scorer, self.buckets, self.weights)
+
+        def classify(texts: pa.Array) -> pa.Array:
+            n_words, posteriors = self.score(texts)
+            columns = [n_words, from_matrix(posteriors)]
+            return pa.StructArray.from_arrays(columns, ["n_words", "posterior"])
+
         kind = "struct<n_words: bigint, posterior: array<double>>"
-        return map_slices(lambda texts: model.get().classify(texts), whole_text(text), kind)
+        return map_slices(classify, whole_text(text), kind)
+
+    def score(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Inside a task: the texts' numbers of words, and a matrix of their posteriors."""
+        # Every other bucket points at the intercept, whose feature is 1 in any case.
+        feature_of = np.full(BUCKETS, len(self.buckets), np.int16)
+        feature_of[self.buckets] = np.arange(len(self.buckets))
+        features, n_words = np.zeros((len(texts), len(self.weights))), []
+        features[:, -1] = 1
+        for present, text in zip(features, texts.cast(pa.binary()).to_pylist()):
+            buckets = _buckets(text)
+            present[feature_of[buckets]] = 1
+            n_words.append(len(buckets))
+        return np.array(n_words, np.int64), _softmax(features @ self.weights).round(12)
 
 
 def fit_domain_classifier(
@@ -89,25 +108,6 @@ def fit_domain_classifier(
     return DomainClassifier(tuple(labels.dictionary.to_pylist()), telling, weights)
 
 
-class _Scorer:
-    def __init__(self, buckets: np.ndarray, weights: np.ndarray):
-        self._weights = weights
-        # Every other bucket points at the intercept, whose feature is 1 in any case.
-        self._feature_of = np.full(BUCKETS, len(buckets), np.int16)
-        self._feature_of[buckets] = np.arange(len(buckets))
-
-    def classify(self, texts: pa.Array) -> pa.Array:
-        features, n_words = np.zeros((len(texts), len(self._weights))), []
-        features[:, -1] = 1
-        for present, text in zip(features, texts.cast(pa.binary()).to_pylist()):
-            buckets = _buckets(text)
-            present[self._feature_of[buckets]] = 1
-            n_words.append(len(buckets))
-        posteriors = _softmax(features @ self._weights).round(12)
-        columns = [pa.array(n_words, pa.int64()), pa.array(list(posteriors), pa.list_(pa.float64()))]
-        return pa.StructArray.from_arrays(columns, ["n_words", "posterior"])
-
-
 def _buckets(text: bytes) -> np.ndarray:
     """One bucket per word. A word of nothing but punctuation counts as the empty word."""
     joined = b" ".join(text.lower().split())

@@ -64,20 +64,23 @@ class Rates:
     max_rate: float
     steps: tuple[tuple[float, np.ndarray], ...] = ()
 
-    def of(self, posterior: Column | str) -> Column:
-        """The rate of each row."""
+    def replay(self, posteriors: np.ndarray) -> pa.Array:
+        """Inside a task: the rate for each row of a matrix of posteriors."""
+        rates = previous = np.full(len(posteriors), float(self.start))
+        for momentum, gradient in self.steps:
+            moved = rates + momentum * (rates - previous) - posteriors @ gradient
+            previous, rates = rates, moved.clip(0, self.max_rate)
+        return pa.array(rates.round(9))
+
+    def of(self, posterior: str) -> Column:
+        """The rate for a column of posteriors."""
 
         def replay(column: pa.Array) -> pa.Array:
-            posteriors = column.flatten().to_numpy().reshape(len(column), -1)
-            rates = previous = np.full(len(column), float(self.start))
-            for momentum, gradient in self.steps:
-                moved = rates + momentum * (rates - previous) - posteriors @ gradient
-                previous, rates = rates, moved.clip(0, self.max_rate)
-            return pa.array(rates.round(9))
+            return self.replay(column.flatten().to_numpy().reshape(len(column), -1))
 
         if not self.steps:
             return F.lit(float(self.start))
-        return map_slices(replay, F.coalesce(posterior), "double")
+        return map_slices(replay, F.col(posterior), "double")
 
 
 @dataclass(frozen=True, eq=False)
@@ -136,12 +139,16 @@ def resample(
     Texts are classified again, which costs less than shuffling them to the plan. The rounding
     follows from the seed, the id and the text, so retries agree, and so do repeated rows.
     """
-    scored = docs.select(
+    classifier, rates = mixture.classifier, mixture.rates
+
+    def rate(texts: pa.Array) -> pa.Array:
+        return rates.replay(classifier.score(texts)[1])
+
+    rated = docs.select(
         F.struct("*").alias("row"),
         _draw(mixture.recipe, id_column, text),
-        mixture.classifier.classify(text).alias("guess"),
+        map_slices(rate, whole_text(text), "double").alias("rate"),
     )
-    rated = scored.withColumn("rate", mixture.rates.of("guess.posterior"))
     return rated.select("row", F.explode(F.array_repeat(F.lit(0), _copies()))).select("row.*")
 
 
