@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rankloom.functions.arrays import from_matrix
@@ -18,7 +18,7 @@ from rankloom.llm.text import whole_text
 
 BUCKETS = 1 << 20
 MAX_DOMAINS = 100
-EXAMPLES_PER_DOMAIN = 1000
+MAX_EXAMPLES = 5000
 WORDS_PER_DOMAIN = 64
 # A word speaks for a domain if its examples have it this many standard deviations too often.
 MIN_EVIDENCE = 3.0
@@ -64,48 +64,60 @@ class DomainClassifier:
 
 
 def fit_domain_classifier(
-    labelled: DataFrame,
+    docs: DataFrame,
+    labels: DataFrame,
     *,
+    id_column: str = "doc_id",
     text: str = "text",
     label: str = "domain",
-    examples_per_domain: int = EXAMPLES_PER_DOMAIN,
+    max_examples: int = MAX_EXAMPLES,
 ) -> DomainClassifier:
-    """Fit a classifier on at most ``examples_per_domain`` whole texts of each label.
+    """Fit a classifier on at most ``max_examples`` whole texts that a table of labels names by id.
 
-    Examples are chosen by a hash of their text, and copies count once. Rows without a label are
-    ignored; with no other rows, the classifier has no domains. Each domain's examples together
-    weigh the same. Only the examples' hashed words reach the driver.
+    The examples are chosen by a hash of their ids, about equally many per domain, and each domain
+    weighs the same in the fit. Labels with a null id or domain, or without a document, are
+    ignored; with no others, the classifier has no domains. A repeated id gives one example. No
+    text is shuffled, and only the examples' hashed words reach the driver.
     """
-    rows = labelled.select(F.col(label).cast("string").alias("domain"), whole_text(text).alias("text"))
-    rows = rows.where("domain IS NOT NULL").withColumn("draw", F.xxhash64("text"))
-    # Spark applies this limit in every task before the shuffle, so no label is gathered whole.
-    place = F.row_number().over(Window.partitionBy("domain").orderBy("draw"))
-    chosen = rows.withColumn("place", place).where(F.col("place") <= examples_per_domain)
 
     def hashed(texts: pa.Array) -> pa.Array:
         sets = [np.unique(_buckets(text)) for text in texts.cast(pa.binary()).to_pylist()]
         return pa.array(sets, pa.list_(pa.int32()))
 
+    key = F.col(id_column).alias("id")
+    chosen = _choose(labels.select(key, F.col(label).cast("string").alias("domain")), max_examples)
     examples = (
-        chosen.dropDuplicates(["domain", "draw"])
-        .select("domain", "draw", map_slices(hashed, F.col("text"), "array<int>").alias("buckets"))
-        .limit(MAX_DOMAINS * examples_per_domain + 1)
+        docs.select(key, F.col(text).alias("text"))
+        .join(F.broadcast(chosen), "id")
+        .select("domain", "id", map_slices(hashed, whole_text("text"), "array<int>").alias("buckets"))
+        .groupBy("domain", "id")
+        .agg(F.max("buckets").alias("buckets"))
         .toArrow()
-        .sort_by([("domain", "ascending"), ("draw", "ascending")])
+        .sort_by([("domain", "ascending"), ("id", "ascending")])
     )
-    labels = examples["domain"].combine_chunks().dictionary_encode()
-    if len(labels.dictionary) > MAX_DOMAINS:
-        raise ValueError(f"{label} has more than {MAX_DOMAINS} distinct values")
-    if not len(labels):
+    if not len(examples):
         return DomainClassifier((), np.zeros(0, np.int32), np.zeros((1, 0)))
-    sets, classes = examples["buckets"].combine_chunks(), labels.indices.to_numpy()
+    domains = examples["domain"].combine_chunks().dictionary_encode()
+    sets, classes = examples["buckets"].combine_chunks(), domains.indices.to_numpy()
     buckets, owners = sets.flatten().to_numpy(), sets.value_parent_indices().to_numpy()
     telling = _telling_buckets(buckets, classes[owners])
     used = np.isin(buckets, telling)
     features = np.zeros((len(classes), len(telling) + 1))
     features[owners[used], np.searchsorted(telling, buckets[used])] = features[:, -1] = 1
     weights = _logistic_regression(features, classes)
-    return DomainClassifier(tuple(labels.dictionary.to_pylist()), telling, weights)
+    return DomainClassifier(tuple(domains.dictionary.to_pylist()), telling, weights)
+
+
+def _choose(labels: DataFrame, max_examples: int) -> DataFrame:
+    """Sample each domain at a rate that suits its size, so that no domain's ids are gathered."""
+    labels = labels.dropna().distinct()
+    sizes = dict(labels.groupBy("domain").count().take(MAX_DOMAINS + 1))
+    if len(sizes) > MAX_DOMAINS:
+        raise ValueError(f"the labels name more than {MAX_DOMAINS} domains")
+    size = F.coalesce(*(F.when(F.col("domain") == name, n) for name, n in sizes.items()), F.lit(0))
+    expected_place = size * (F.shiftrightunsigned(F.xxhash64("id"), 11) / 2**53)
+    sampled = labels.where(expected_place * len(sizes) < max_examples)
+    return sampled.orderBy(expected_place, "domain", "id").limit(max_examples)
 
 
 def _buckets(text: bytes) -> np.ndarray:

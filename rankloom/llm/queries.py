@@ -133,9 +133,10 @@ def mixing_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def domain_classifier(spark: SparkSession, data_dir: str) -> DomainClassifier:
     """Fitted on the labelled documents, whose domain is ``toxic`` or else their language."""
-    labelled = _documents(spark, data_dir).join(read_corpus_table(spark, data_dir, "labels"), "doc_id")
-    domain = F.expr("CASE toxic WHEN 1 THEN 'toxic' WHEN 0 THEN lang END")
-    return fit_domain_classifier(labelled.withColumn("domain", domain))
+    docs = _documents(spark, data_dir)
+    labels = read_corpus_table(spark, data_dir, "labels").join(docs, "doc_id")
+    domain = "CASE toxic WHEN 1 THEN 'toxic' WHEN 0 THEN lang END AS domain"
+    return fit_domain_classifier(docs, labels.selectExpr("doc_id", domain))
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:

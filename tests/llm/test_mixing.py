@@ -13,7 +13,7 @@ from tests.brute_force import read_rows
 from tests.llm.corpus import odd_rows
 from tests.support import dataset, rows_of
 
-LABELLED = "text string, domain string"
+LABELLED = "doc_id bigint, text string, domain string"
 EXAMPLES = [
     *((f"court judge case{number}", "law") for number in range(20)),
     *((f"flour oven dish{number}", "food") for number in range(20)),
@@ -25,7 +25,9 @@ TEXTS = ["court judge"] * 60 + ["flour oven"] * 15 + ["court oven"] * 20 + ["flo
 
 @pytest.fixture(scope="module")
 def classifier(spark):
-    return fit_domain_classifier(small_table(spark, EXAMPLES, LABELLED))
+    rows = [(at, *example) for at, example in enumerate(EXAMPLES)]
+    labelled = small_table(spark, [*rows, rows[0], (None, "court", "other")], LABELLED)
+    return fit_domain_classifier(labelled, labelled)
 
 
 @pytest.fixture(scope="module")
@@ -79,7 +81,7 @@ def test_odd_rows_keep_their_columns_and_follow_the_plan(odd_docs, classifier):
 
 
 def test_without_labels_every_document_stays_once(spark, docs):
-    blank = fit_domain_classifier(small_table(spark, [("text", None)], LABELLED))
+    blank = fit_domain_classifier(docs, small_table(spark, [(1, None, None)], LABELLED))
     assert rows_of(resample(docs, fit_mixture(docs, blank, Recipe({"law": 1})))) == rows_of(docs)
 
 
