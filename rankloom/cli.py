@@ -26,15 +26,11 @@ def main(argv: Sequence[str] | None = None) -> None:
         print(json.dumps(row.asDict()))
 
 
-def _train(spark: SparkSession, **arguments):
-    return factorize_files(spark, **arguments).history
-
-
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("rankloom", description="Factorize a sparse ratings matrix.")
     commands = parser.add_subparsers(required=True, metavar="command")
     for name, job, summary in (
-        ("train", _train, "learn the factors, write them, and print each epoch's loss"),
+        ("train", factorize_files, "learn the factors, write them, and print each epoch's loss"),
         ("evaluate", evaluate_files, "print the error of two dense factor files"),
         ("train-evaluate", train_and_evaluate_files, "train, then evaluate the written files"),
     ):

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rankloom.functions.vectors import is_sound
 from rankloom.model import Model
-from rankloom.operators.factors import largest_id
 from rankloom.operators.scoring import reconstruction_error
 from rankloom.plans.training import Trained, factorize
 from rankloom.session import concurrently, small_table
@@ -41,8 +40,8 @@ def factorize_files(
     layout: str = "auto",
     report_dir: str | None = None,
     **options,
-) -> Trained:
-    """Train on rating files and write the user matrix and the item matrix.
+) -> DataFrame:
+    """Train on rating files, write the user matrix and the item matrix, and return the history.
 
     Bad lines, and lines with an id below 1, for which a dense file has no place, go to the table
     ``quarantine``. Each epoch's loss goes to the table ``history``. Both lie in ``report_dir``,
@@ -54,7 +53,7 @@ def factorize_files(
         parsed = parse_files(spark, ratings_path, scratch, layout, positive_ids=True)
         trained = factorize(parsed.ratings(), settings)
         outputs.write(trained, parsed.rejected)
-    return trained
+    return trained.history
 
 
 def evaluate_files(
@@ -124,22 +123,25 @@ def read_dense_model(
 ) -> DenseModel:
     """Read a pair of dense files, leaving out damaged vectors.
 
+    The rank is the number of lines of the item file, which damage to its values cannot change.
+
     Raises:
-        ValueError: If the files differ in rank.
+        ValueError: If the user file has vectors, but none of that length.
     """
 
-    def read(reader, path: str) -> tuple[DataFrame, int | None, int]:
+    def read(reader, path: str) -> tuple[DataFrame, list[int], int]:
         vectors = materialize(reader(spark, path, scratch), scratch)
-        return vectors, dense_files.usual_rank(vectors), largest_id(vectors)
+        lengths = "sort_array(collect_set(nullif(size(factors), 0)))"
+        return vectors, *vectors.selectExpr(lengths, "greatest(max(id), 0L)").first()
 
-    (users, user_rank, n_lines), (items, item_rank, n_columns) = concurrently(
+    (users, user_ranks, n_lines), (items, item_ranks, n_columns) = concurrently(
         spark,
         partial(read, dense_files.read_user_factors_csv, w_path),
         partial(read, dense_files.read_item_factors_csv, h_path),
     )
-    if user_rank and item_rank and user_rank != item_rank:
-        raise ValueError(f"{w_path} has rank {user_rank}, but {h_path} has rank {item_rank}")
-    rank = item_rank or user_rank or 1
+    rank = (item_ranks or user_ranks or [1])[-1]
+    if user_ranks and rank not in user_ranks:
+        raise ValueError(f"{w_path} has rank {user_ranks[-1]}, but {h_path} has rank {rank}")
     sound = is_sound("factors", rank)
     return DenseModel(Model(users.where(sound), items.where(sound), rank), n_lines, n_columns)
 
@@ -171,3 +173,4 @@ class _Outputs:
             lambda: write_table(trained.history, self.report_dir, "history"),
             lambda: write_table(rejected, self.report_dir, "quarantine"),
         )
+        trained.free()

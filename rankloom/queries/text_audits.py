@@ -1,15 +1,17 @@
-"""Audits of text that has been landed in tables: rating lines and dense factor files."""
+"""Jobs on text that has been landed in tables: rating lines and dense factor files."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankloom.functions.vectors import is_sound
 from rankloom.model import Model, stack_sides
-from rankloom.operators import diagnostics
+from rankloom.operators import blending, diagnostics
 from rankloom.operators.factors import vector_health
-from rankloom.operators.matrix import id_counts
+from rankloom.operators.matrix import RATING_COLUMNS, id_counts, split_by_time
 from rankloom.queries.dataset import (
     DENSE_RANK,
+    HOLDOUT_FROM,
+    PENALTY,
     SCORED_SQL,
     USED_SQL,
     output_folder,
@@ -17,6 +19,7 @@ from rankloom.queries.dataset import (
     saved_model,
     sound_sql,
 )
+from rankloom.session import small_table
 from rankloom.sources import dense_files, rating_files
 from rankloom.sources.tables import read_table, write_table
 
@@ -89,7 +92,7 @@ def rejected_rating_lines(
     files = read_table(spark, data_dir, "item_files").withColumnsRenamed(sources)
     named = files.withColumn("item_id", rating_files.item_id_of(F.col("source_file")))
     checked = rating_files.check_triples(lines).unionByName(
-        rating_files.check_item_lines(rating_files.split_item_texts(named))
+        rating_files.check_item_lines(rating_files.spread_item_texts(named))
     )
     folder = output_folder(spark, output_dir)
     return write_table(rating_files.rejected_lines(checked), folder, "quarantine")
@@ -117,12 +120,8 @@ FROM dense FULL JOIN counts USING (side, id) GROUP BY side, status"""
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The factor tables against the dense files, on the ratings that both were trained for."""
-    sound = _dense_vectors(spark, data_dir).where(is_sound("factors", DENSE_RANK))
-    return diagnostics.compare_models(
-        ratings(spark, data_dir),
-        tables=saved_model(spark, data_dir),
-        dense=Model.from_stacked(sound, DENSE_RANK),
-    )
+    tables, dense = saved_model(spark, data_dir), _dense_model(spark, data_dir)
+    return diagnostics.compare_models(ratings(spark, data_dir), tables=tables, dense=dense)
 
 
 MODEL_COMPARISON_SQL = f"""WITH {SCORED_SQL}, {DENSE_VECTORS_SQL}, both_known AS (
@@ -139,6 +138,23 @@ SELECT count(*) AS n, avg((rating - a) ** 2) AS mse_tables, avg((rating - b) **
 FROM both_known"""
 
 
+def blend_models(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Weigh both models on the ratings before October 2024, write that, and predict the rest."""
+    saved, dense = saved_model(spark, data_dir), _dense_model(spark, data_dir)
+    predicted = blending.predict_with_both(ratings(spark, data_dir), saved=saved, dense=dense)
+    earlier, later = split_by_time(predicted, HOLDOUT_FROM)
+    columns = ["saved_prediction", "dense_prediction"]
+    weights = blending.fit_blend(earlier, columns, PENALTY)
+    table = small_table(spark, weights.items(), "term string, weight double").coalesce(1)
+    write_table(table, output_folder(spark, output_dir), "blend_weights")
+    return later.select(*RATING_COLUMNS, *columns, blending.blended(weights).alias("prediction"))
+
+
+def _dense_model(spark: SparkSession, data_dir: str) -> Model:
+    sound = _dense_vectors(spark, data_dir).where(is_sound("factors", DENSE_RANK))
+    return Model.from_stacked(sound, DENSE_RANK)
+
+
 def _dense_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack_sides(
         dense_files.parse_user_lines(read_table(spark, data_dir, "w_lines")),

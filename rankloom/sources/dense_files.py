@@ -10,16 +10,19 @@ a comma or a line feed. That lets many tasks share one long line of the item fil
 """
 
 import math
+import posixpath
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankloom.functions.planning import pushdown_barrier
 from rankloom.functions.text import is_blank, parent_folder, parse_decimal, parse_decimals
 from rankloom.operators.factors import fill_id_gaps, largest_id, transpose_factors
 from rankloom.session import parallelism
-from rankloom.sources.lines import locate_lines, number_lines, split_offsets
-from rankloom.sources.storage import Scratch, materialize
+from rankloom.sources.lines import locate_lines, number_lines, split_offsets, store_lines
+from rankloom.sources.listing import AWKWARD, readable_paths
+from rankloom.sources.storage import FileSystem, Scratch, materialize
 
 MIN_PIECE_VALUES = 50_000
 MAX_PIECE_VALUES = 5_000_000
@@ -31,9 +34,11 @@ MAX_DENSE_ID = 10**11
 MAX_RANK = 4096
 
 
-def write_user_factors_csv(factors: DataFrame, rank: int, path: str) -> None:
-    """Write the user matrix. Ids below 1 have no line in it and are left out."""
-    last_id = _dense_size(factors)
+def write_user_factors_csv(
+    factors: DataFrame, rank: int, path: str, max_id: int = MAX_DENSE_ID
+) -> None:
+    """Write the user matrix. Ids below 1 are left out, and one above ``max_id`` is an error."""
+    last_id = _dense_size(factors, max_id)
     pieces = _piece_count(factors.sparkSession, last_id * rank)
     (
         fill_id_gaps(factors, rank, last_id)
@@ -45,9 +50,11 @@ def write_user_factors_csv(factors: DataFrame, rank: int, path: str) -> None:
     )
 
 
-def write_item_factors_csv(factors: DataFrame, rank: int, path: str) -> None:
-    """Write the item matrix. Ids below 1 have no column in it and are left out."""
-    last_id = _dense_size(factors)
+def write_item_factors_csv(
+    factors: DataFrame, rank: int, path: str, max_id: int = MAX_DENSE_ID
+) -> None:
+    """Write the item matrix. Ids below 1 are left out, and one above ``max_id`` is an error."""
+    last_id = _dense_size(factors, max_id)
     fragments = transpose_factors(fill_id_gaps(factors, rank, last_id)).selectExpr(
         "factor_no AS line_no",
         "first_id AS first_col",
@@ -84,37 +91,35 @@ def read_user_factors_csv(
     spark: SparkSession, path: str, scratch: Scratch | None = None
 ) -> DataFrame:
     """``id`` and ``factors`` for every line. A value that is no decimal number becomes null."""
-    located = locate_lines(spark.read.text(path, lineSep="\n"))
-    parsed = located.withColumns(
-        {"factors": parse_decimals(F.col("line_text")), "is_blank": is_blank(F.col("line_text"))}
-    )
-    numbered = _number_across_pieces(parsed, scratch)
+    located = locate_lines(_read_records(spark, path, "\n", scratch))
+    numbered = _number_across_pieces(located, "factors", parse_decimals, scratch)
     return numbered.selectExpr("line_no AS id", "if(is_blank, array(), factors) AS factors")
 
 
 def read_item_factors_csv(
-    spark: SparkSession, path: str, scratch: Scratch | None = None
+    spark: SparkSession, path: str, scratch: Scratch | None = None, max_rank: int = MAX_RANK
 ) -> DataFrame:
-    """``id`` and ``factors`` for every column. A value that is absent or damaged becomes null."""
-    return _columns_to_vectors(*read_long_lines(spark, path, scratch))
+    """``id`` and ``factors`` for every column. A value that is absent or damaged becomes null.
+
+    A file of more than ``max_rank`` lines is an error.
+    """
+    return _columns_to_vectors(*read_long_lines(spark, path, scratch, max_rank))
 
 
 def read_long_lines(
-    spark: SparkSession, path: str, scratch: Scratch | None = None
+    spark: SparkSession, path: str, scratch: Scratch | None = None, max_lines: int = MAX_RANK
 ) -> tuple[DataFrame, int]:
     """Every value of a file of few long lines by ``line_no`` and ``col_no``, and the line count.
 
     The comma serves as record separator, which lets Spark split a line among tasks. Only the
     places of the line feeds are collected.
     """
-    records = spark.read.text(path, lineSep=",").select("_metadata", "value")
+    records = _read_records(spark, path, ",", scratch).select("_metadata", "value")
     values = records.selectExpr("_metadata", "posexplode(split(value, '\n')) AS (feeds, value)")
-    located = locate_lines(values, "feeds").withColumns(
-        {"cell_value": parse_decimal(F.col("line_text")), "is_blank": is_blank(F.col("line_text"))}
-    )
+    located = locate_lines(values, "feeds")
     # A line feed opens a line at the text after it. At the end of a piece that text is void, and
     # the line opens with the next value. Blank lines at the end of the file are no lines.
-    numbered = _number_across_pieces(located, scratch).selectExpr(
+    numbered = _number_across_pieces(located, "cell_value", parse_decimal, scratch).selectExpr(
         "line_no AS value_no",
         "cell_value",
         "feeds > 0 AS opens_line",
@@ -122,9 +127,9 @@ def read_long_lines(
         "feeds > 0 AND line_no > last_filled AS is_trailing",
     )
     openers = numbered.where("opens_line AND NOT is_trailing").selectExpr("value_no + int(is_void)")
-    starts = sorted([1, *(row[0] for row in openers.limit(MAX_RANK).collect())])
-    if len(starts) > MAX_RANK:
-        raise ValueError(f"{path} has more than {MAX_RANK} lines; is it a user file?")
+    starts = sorted([1, *(row[0] for row in openers.limit(max_lines).collect())])
+    if len(starts) > max_lines:
+        raise ValueError(f"{path} has more than {max_lines} lines; is it a user file?")
     cells = (
         numbered.where("NOT (is_void OR is_trailing)")
         .withColumn("starts", F.filter(F.lit(starts), lambda start: start <= F.col("value_no")))
@@ -157,8 +162,19 @@ def usual_rank(vectors: DataFrame) -> int | None:
     return None if commonest is None else commonest.rank
 
 
-def _number_across_pieces(parsed: DataFrame, scratch: Scratch | None) -> DataFrame:
-    stored = materialize(parsed.drop("line_text"), scratch)
+def _read_records(spark: SparkSession, path: str, end: str, scratch: Scratch | None) -> DataFrame:
+    paths = [path]
+    if AWKWARD.search(f"/{posixpath.basename(path)}"):
+        roots = [entry.path for entry in FileSystem(spark).glob(path)]
+        paths = readable_paths(spark, roots, scratch or Scratch(spark)) or paths
+    return spark.read.text(paths, lineSep=end, recursiveFileLookup=paths != [path])
+
+
+def _number_across_pieces(
+    located: DataFrame, name: str, parse: Callable[[Column], Column], scratch: Scratch | None
+) -> DataFrame:
+    parsed = {name: parse(F.col("line_text")), "is_blank": is_blank(F.col("line_text"))}
+    stored = store_lines(located, lambda rows: rows.withColumns(parsed).drop("line_text"), scratch)
     offsets = split_offsets(stored, parent_folder(F.col("source_file")))
     return number_lines(stored, materialize(offsets, scratch))
 
@@ -170,9 +186,9 @@ def _columns_to_vectors(cells: DataFrame, rank: int) -> DataFrame:
     )
 
 
-def _dense_size(factors: DataFrame) -> int:
+def _dense_size(factors: DataFrame, max_id: int) -> int:
     last_id = largest_id(factors)
-    if last_id > MAX_DENSE_ID:
+    if last_id > max_id:
         raise ValueError(f"id {last_id} is too large for a dense file; encode the ids first")
     return last_id
 

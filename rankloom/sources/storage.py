@@ -7,6 +7,7 @@ import re
 import uuid
 from typing import NamedTuple
 
+from pyspark.errors import IllegalArgumentException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -21,7 +22,9 @@ class FileSystem:
     """The few Hadoop file system calls that the DataFrame API does not offer."""
 
     def __init__(self, spark: SparkSession):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._hadoop = spark._jvm.org.apache.hadoop.fs
+        self._path = self._hadoop.Path
         self._conf = spark._jsparkSession.sessionState().newHadoopConf()
 
     def exists(self, path: str) -> bool:
@@ -32,13 +35,35 @@ class FileSystem:
     def glob(self, pattern: str) -> list[Entry]:
         """Everything that matches a path or glob pattern, in name order."""
         system, location = self.locate(pattern)
-        matches = system.globStatus(location) or []
+        try:
+            matches = system.globStatus(location) or []
+        except IllegalArgumentException:
+            # Hadoop's globbing takes a colon in a name for the end of a scheme; listing does not.
+            fits = self._hadoop.GlobFilter(location.getName())
+            parents = self.glob(location.getParent().toString())
+            folders = [self._path(path) for path, is_folder in parents if is_folder]
+            matches = [match for folder in folders for match in system.listStatus(folder, fits)]
         return sorted(Entry(match.getPath().toString(), match.isDirectory()) for match in matches)
 
-    def count(self, pattern: str) -> int:
-        """How many files and folders match a glob pattern."""
-        system, location = self.locate(pattern)
-        return len(system.globStatus(location) or [])
+    def walk(self, path: str) -> list[str]:
+        """All files at or below a fully qualified path, hidden ones too."""
+        system, location = self.locate(path)
+        if not system.getFileStatus(location).isDirectory():
+            return [path]
+        entries = system.listStatus(location)
+        # The paths come from the JVM in one call, as "{a,b}".
+        to_string = self._jvm.org.apache.commons.lang3.ArrayUtils.toString
+        joined = to_string(self._hadoop.FileUtil.stat2Paths(entries))
+        paths = [f"{path}/{name}" for name in f",{joined[1:-1]}".split(f",{path}/")[1:]]
+        if system.getContentSummary(location).getDirectoryCount() <= 1:
+            return paths
+        nested = (self.walk(p) if entry.isDirectory() else [p] for p, entry in zip(paths, entries))
+        return list(itertools.chain.from_iterable(nested))
+
+    def qualified(self, path: str) -> str:
+        """The path with its scheme and from its root, so that it means the same everywhere."""
+        system, location = self.locate(path)
+        return system.makeQualified(location).toString()
 
     def read_text(self, path: str) -> str:
         """The content of a small text file."""
@@ -118,11 +143,15 @@ class Scratch:
     manager, the folder is removed on exit.
     """
 
-    def __init__(self, spark: SparkSession):
+    def __init__(self, spark: SparkSession, parent: str | None = None):
         self._spark = spark
-        self._folder = OwnFolder(spark, shared_root(spark), "rankloom-scratch")
+        self._folder = OwnFolder(spark, parent or shared_root(spark), "rankloom-scratch")
         self._numbers = itertools.count()
 
+    def part(self) -> Scratch:
+        """Scratch space inside this one, which can be freed before it."""
+        return Scratch(self._spark, self._folder.path)
+
     def new_path(self) -> str:
         """An unused path inside the folder."""
         return f"{self._folder.path}/{next(self._numbers)}"

@@ -47,14 +47,14 @@ def write_odd_dataset(folder):
         "score_requests": _requests(draw),
         "epoch_log": _epoch_log(draw),
     }
-    return _write(folder, tables)
+    return write_dataset(folder, tables)
 
 
 def write_empty_dataset(folder):
-    return _write(folder, dict.fromkeys(COLUMNS, []))
+    return write_dataset(folder, dict.fromkeys(COLUMNS, []))
 
 
-def _write(folder, tables):
+def write_dataset(folder, tables):
     for name, rows in tables.items():
         records = [dict(zip(COLUMNS[name], row)) for row in rows]
         table = pa.Table.from_pylist(records, pa.schema(COLUMNS[name]))

@@ -35,6 +35,14 @@ def test_repeated_cells_are_scored_summed_and_one_by_one(spark, tmp_path, paths)
     assert rows_of(evaluate_files(spark, *paths)) == [(2, 0, 0, 16.0, 2.5)]
 
 
+def test_mostly_damaged_user_lines_are_unscored_not_refused(spark, tmp_path):
+    # The damage is made up: two lines cut short, and a byte order mark before the first.
+    users = "\ufeff1,1\n1\n1,2\n1\n"
+    write_files(tmp_path, {"v": "1,1,4\n2,1,4\n3,1,4\n4,1,4\n", "_w": users, "h": "1\n1\n"})
+    score = evaluate_files(spark, *(f"{tmp_path}/{name}" for name in ("v", "_w", "h")))
+    assert rows_of(score) == [(1, 3, 0, 1.0, 1.0)]
+
+
 def test_files_of_different_ranks_are_refused(spark, tmp_path, paths):
     write_files(tmp_path, {"v": TRIPLES, "w": USER_MATRIX, "h": ITEM_MATRIX + "1,1,1,1\n"})
     with pytest.raises(ValueError, match="rank 2.*rank 3"):

@@ -20,20 +20,15 @@ def model(spark):
     return model_of(spark, {1: [1], 2: [2]}, {1: [3]})
 
 
-def stand_in_session(master, settings):
-    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
-    return SimpleNamespace(conf=settings, sparkContext=context)
-
-
-def test_scratch_space_lies_in_the_shared_checkpoint_folder():
-    session = stand_in_session("yarn", {"spark.checkpoint.dir": "hdfs:///shared/"})
-    assert fresh_folder(session, "run").startswith("hdfs:///shared/rankloom-run-")
-
-
-@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
-def test_a_cluster_never_falls_back_on_a_local_folder(master):
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        fresh_folder(stand_in_session(master, {}), "run")
+@pytest.mark.parametrize(
+    "settings, root", [({"spark.checkpoint.dir": "hdfs:///a/"}, "a"), ({}, "b")]
+)
+def test_scratch_space_lies_in_a_folder_that_the_cluster_shares(settings, root):
+    session = SimpleNamespace(
+        conf=settings | {"spark.sql.warehouse.dir": "hdfs:///b"},
+        sparkContext=SimpleNamespace(getCheckpointDir=lambda: None),
+    )
+    assert fresh_folder(session, "run").startswith(f"hdfs:///{root}/rankloom-run-")
 
 
 def test_scratch_space_is_removed_on_exit(spark):
