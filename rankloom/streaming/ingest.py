@@ -1,16 +1,27 @@
-"""Streams that take ratings in. None has a watermark, since no row is too late to count."""
+"""Streams that take ratings in. No row is too late to count, and none uses a state store."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rankloom.functions.text import decode_path
 from rankloom.operators.matrix import id_counts, usable_ratings
+from rankloom.sources.lines import number_lines, split_offsets, store_lines
 from rankloom.sources.rating_files import check_triples
 from rankloom.sources.storage import Scratch
 from rankloom.streaming.job import Changes, StreamJob, Table
 
 
+def _check_lines(batch: DataFrame, scratch: Scratch) -> DataFrame:
+    """Parse rows of ``rating_lines``, or the lines of a text stream, which lack their numbers."""
+    if "line_no" in batch.columns:
+        return scratch.keep(check_triples(batch))
+    checked, source = store_lines(batch, check_triples, scratch), F.col("source_file")
+    numbered = number_lines(checked, scratch.keep(split_offsets(checked, source)))
+    return numbered.withColumn("file_name", decode_path(source))
+
+
 class TriplesLoader(StreamJob):
-    """Appends arriving ``rating_lines`` to ``ratings`` if they parse, else to ``quarantine``."""
+    """Appends arriving lines to ``ratings`` if they parse, else to ``quarantine``."""
 
     tables = {
         "ratings": Table(
@@ -19,11 +30,8 @@ class TriplesLoader(StreamJob):
         "quarantine": Table("file_name string, line_no bigint, line_text string, reason string"),
     }
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return check_triples(stream)
-
     def process(self, batch: DataFrame, scratch: Scratch) -> Changes:
-        checked, place = scratch.keep(batch), ("file_name", "line_no")
+        checked, place = _check_lines(batch, scratch), ("file_name", "line_no")
         good = checked.where("reason IS NULL")
         bad = checked.where("reason IS NOT NULL")
         return Changes(
@@ -34,20 +42,20 @@ class TriplesLoader(StreamJob):
         )
 
 
-def _highest_counts(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("side", "id").agg(F.max("n").alias("n"))
+def _sum_counts(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("side", "id").agg(F.sum("n").alias("n"))
 
 
 class RatingCounts(StreamJob):
-    """Keeps the number of ratings of every user and item. A batch writes those that changed."""
+    """Keeps the number of ratings of every user and item. A batch writes only its own counts."""
 
-    tables = {"counts": Table("side string, id bigint, n bigint", _highest_counts)}
+    tables = {"counts": Table("side string, id bigint, n bigint", _sum_counts)}
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return id_counts(usable_ratings(stream))
+        return usable_ratings(stream)
 
     def process(self, batch: DataFrame, scratch: Scratch) -> Changes:
-        return Changes({"counts": batch})
+        return Changes({"counts": id_counts(batch)})
 
 
 def _merge_cells(cells: DataFrame) -> DataFrame:
@@ -67,8 +75,7 @@ class CellMerger(StreamJob):
     """Keeps one row per matrix cell: its number of ratings, their sum, and the latest of them.
 
     Latest goes by ``rated_at``, then ``received_at``, then the higher rating, so a late row is
-    counted but never replaces a newer rating. The cells are as many as the ratings, which is why
-    they are kept in the table alone and not in streaming state as well.
+    counted but never replaces a newer rating.
     """
 
     tables = {

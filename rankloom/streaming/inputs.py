@@ -1,10 +1,12 @@
-"""Streams of the files that arrive anywhere below a folder. Files must appear whole."""
+"""Streams of the files that arrive anywhere below a folder.
+
+Files must appear whole. A name that begins with ``.`` or ``_`` marks one that has not yet arrived.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from rankloom.functions.text import decode_path
+from rankloom.sources.lines import locate_lines
 from rankloom.sources.tables import SCHEMAS
 
 
@@ -18,16 +20,11 @@ def read_file_stream(
 def read_line_stream(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Text files as ``rating_lines``, with each file's whole path as its name.
+    """The lines of text files, each with its file and split. Many tasks share a large file.
 
-    A file is read by one task, so load a backlog of very large files with the batch loader.
+    A stream cannot number them; :class:`~rankloom.streaming.TriplesLoader` does so per batch.
     """
-    texts = _reader(spark, files_per_batch).text(folder, wholetext=True)
-    lines = F.split(F.regexp_replace("value", r"\n\z", ""), "\n")
-    return texts.select(
-        decode_path(F.col("_metadata.file_path")).alias("file_name"),
-        F.posexplode(lines).alias("place", "line_text"),
-    ).selectExpr("file_name", "place + 1L AS line_no", "line_text")
+    return locate_lines(_reader(spark, files_per_batch).text(folder, lineSep="\n"))
 
 
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:

@@ -1,14 +1,12 @@
 """Streams around a served model: answering requests, watching its error, taking in updates."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankloom.functions.vectors import is_sound
 from rankloom.model import Model
 from rankloom.operators.factors import newest_vectors, unsound_vectors, upsert_factors
+from rankloom.operators.joins import HotKeys
 from rankloom.operators.matrix import usable_ratings
 from rankloom.operators.scoring import predict, residuals
 from rankloom.sources.storage import Scratch
@@ -17,20 +15,11 @@ from rankloom.streaming.job import Changes, StreamJob, Table
 LATE_AFTER_HOURS = 24
 
 
-def _thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Drop repeats before the shuffle, which Spark does not do for streaming deduplication.
-
-    Otherwise a storm of retries of one request would all reach one task.
-    """
-    for batch in batches:
-        distinct = pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([])
-        yield from distinct.to_batches()
-
-
 class RequestScorer(StreamJob):
     """Answers every ``request_id`` once. The prediction is 0 for an unknown id, null for none.
 
-    A retry may come at any time, so the ids that have been answered stay in streaming state.
+    A retry may come at any time, so each batch is held against the ids in the table of answers.
+    Unlike streaming state, that takes no memory.
     """
 
     tables = {
@@ -44,13 +33,15 @@ class RequestScorer(StreamJob):
         self._model = model
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        requests = stream.select("request_id", "user_id", "item_id")
-        return requests.mapInArrow(_thin_out, requests.schema).dropDuplicates(["request_id"])
+        return stream.select("request_id", "user_id", "item_id")
 
     def process(self, batch: DataFrame, scratch: Scratch) -> Changes:
+        requests = scratch.keep(batch.dropDuplicates(["request_id"]))
+        answered = self.read(matching=requests.select("request_id"))
+        fresh = requests.join(answered, "request_id", "left_anti")
         answer = F.expr("if(user_id IS NULL OR item_id IS NULL, NULL, prediction)")
-        answers = predict(scratch.keep(batch), self._model).withColumn("prediction", answer)
-        return Changes({"answers": answers})
+        answers = predict(fresh, self._model, hot=HotKeys(requests))
+        return Changes({"answers": answers.withColumn("prediction", answer)})
 
 
 def _sum_by_day(rows: DataFrame) -> DataFrame:

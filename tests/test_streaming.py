@@ -19,6 +19,7 @@ from tests.support import (
     factor_table,
     model_of,
     rows_of,
+    session_settings,
     vectors_of,
     write_files,
 )
@@ -78,6 +79,22 @@ def test_text_files_are_loaded_as_they_arrive(spark, tmp_path):
     assert rows_of(job.read("quarantine").drop("file_name")) == [(2, "", "blank")]
 
 
+def test_a_large_text_file_is_read_by_several_tasks(spark, tmp_path, monkeypatch):
+    write_files(tmp_path, {"inbox/a.csv": "".join(f"{n},1,3\n" for n in range(1, 201))})
+    job = streaming.TriplesLoader(spark, f"{tmp_path}/job")
+    n_tasks, process = [], job.process
+
+    def counting(batch, scratch):
+        n_tasks.append(batch.selectExpr("spark_partition_id()").distinct().count())
+        return process(batch, scratch)
+
+    monkeypatch.setattr(job, "process", counting)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "400"}):
+        job.catch_up(streaming.read_line_stream(spark, f"{tmp_path}/inbox"))
+    assert rows_of(job.read().select("line_no", "user_id")) == [(n, n) for n in range(1, 201)]
+    assert n_tasks == [4]
+
+
 @pytest.mark.parametrize("committed", [False, True])
 def test_a_crash_around_the_commit_neither_loses_nor_doubles_rows(
     spark, tmp_path, monkeypatch, committed
@@ -97,6 +114,7 @@ def test_a_crash_around_the_commit_neither_loses_nor_doubles_rows(
         feed.run()
     counts = feed.take([rated(1, 7, 5.0)]).read()
     assert rows_of(counts) == [("item", 7, 3), ("user", 1, 2), ("user", 2, 1)]
+    assert not (tmp_path / "job/checkpoint/state").exists()
 
 
 def test_late_rows_count_but_never_replace_a_newer_rating(spark, tmp_path):
@@ -127,6 +145,7 @@ def test_a_request_is_answered_once_however_late_the_retry(spark, tmp_path):
     )
     expected = [(10, 1, 1, 11.0, True), (11, 1, 9, 0.0, False), (12, None, 1, None, False)]
     assert rows_of(job.read()) == expected
+    assert not (tmp_path / "job/checkpoint/state").exists()
 
 
 def test_late_rows_correct_earlier_days(spark, tmp_path):
