@@ -3,10 +3,12 @@
 The targets are cut into shards of nearby vectors. Each query first visits its most promising
 shard. The k-th score found there is a floor, and the query then goes only to those other shards
 whose bounding box could beat it. Inside a shard the same test skips most of the vectors. Nothing
-is capped, so the result is exact unless a ``recall`` below 1 is asked for.
+is capped, so the result is exact unless a ``recall`` below 1 is asked for. Even then it depends
+on the data alone, not on how they are partitioned or batched.
 """
 
 import math
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +20,7 @@ from rankloom.functions.vectors import dot, is_zero
 from rankloom.model import Model
 from rankloom.operators.box_tree import LAST_ID, BoxTree, Splits
 from rankloom.operators.joins import lookup
+from rankloom.operators.ordering import running_starts
 from rankloom.operators.shard_search import ShardIndex
 from rankloom.operators.shards import Batches, map_against_shards
 from rankloom.session import concurrently
@@ -28,13 +31,18 @@ SHARD_VECTORS = 1 << 18
 MAX_SHARDS = 1 << 15
 MAX_LAYOUT_SAMPLE = 1 << 19
 SMALLEST_IDS = 4096
+TRIAL_QUERIES = 200
 
 NEIGHBOR_SCHEMA = "id bigint, place int, other_id bigint, score double"
 VISIT_COLUMNS = "id bigint, factors array<double>, floor double, floor_id bigint"
 
 
 def top_items_per_user(
-    model: Model, k: int, seen: DataFrame | None = None, recall: float = 1.0
+    model: Model,
+    k: int,
+    seen: DataFrame | None = None,
+    recall: float = 1.0,
+    scratch: Scratch | None = None,
 ) -> DataFrame:
     """Each user's ``k`` items with the highest prediction, ties going to the smaller id.
 
@@ -42,11 +50,13 @@ def top_items_per_user(
     below 1 the search prunes harder, and aims to find that share of the true results.
     """
     excluded = None if seen is None else seen.selectExpr("user_id AS id", "item_id AS other_id")
-    found = _Search(model.rank, k, recall, False, excluded).run(model.users, model.items)
+    found = _Search(model.rank, k, recall, False, excluded).run(model.users, model.items, scratch)
     return found.toDF("user_id", "place", "item_id", "prediction")
 
 
-def most_similar(factors: DataFrame, rank: int, k: int, recall: float = 1.0) -> DataFrame:
+def most_similar(
+    factors: DataFrame, rank: int, k: int, recall: float = 1.0, scratch: Scratch | None = None
+) -> DataFrame:
     """For each vector that is not zero, the ``k`` others with the highest ``cosine``."""
     # Dividing by the largest element first keeps the squares from overflowing or vanishing.
     directions = materialize(
@@ -54,9 +64,10 @@ def most_similar(factors: DataFrame, rank: int, k: int, recall: float = 1.0) ->
         .selectExpr("*", "greatest(array_max(factors), -array_min(factors)) AS peak")
         .selectExpr("id", "transform(factors, x -> x / peak) AS scaled")
         .withColumn("length", F.sqrt(dot("scaled", "scaled", rank)))
-        .selectExpr("id", "transform(scaled, x -> x / length) AS factors")
+        .selectExpr("id", "transform(scaled, x -> x / length) AS factors"),
+        scratch,
     )
-    found = _Search(rank, k, recall, True).run(directions, directions)
+    found = _Search(rank, k, recall, True).run(directions, directions, scratch)
     return found.withColumnRenamed("score", "cosine")
 
 
@@ -71,7 +82,7 @@ class _Search:
         self.rank, self.k, self.recall = rank, k, recall
         self.among_peers, self.excluded = among_peers, excluded
 
-    def run(self, queries: DataFrame, targets: DataFrame) -> DataFrame:
+    def run(self, queries: DataFrame, targets: DataFrame, scratch: Scratch | None) -> DataFrame:
         """Rows of ``id``, ``place``, ``other_id`` and ``score``."""
         spark = queries.sparkSession
         n_queries, n_targets = concurrently(spark, queries.count, targets.count)
@@ -84,7 +95,7 @@ class _Search:
 
         # A zero query ties with every target, so no box could spare it a shard. The smallest ids
         # answer it, unless it excludes nearly all of them.
-        scratch, zeros = Scratch(spark), queries.where(is_zero("factors"))
+        scratch, zeros = scratch or Scratch(spark), queries.where(is_zero("factors"))
         if not (n_zeros := zeros.count()):
             return self._across_shards(queries, targets, n_targets, scratch)
         smallest = scratch.keep(targets.orderBy("id").limit(SMALLEST_IDS))
@@ -126,8 +137,8 @@ class _Search:
     ) -> tuple[DataFrame, BoxTree]:
         """Cut the targets at the medians of a sample, then measure each shard's true box."""
         rank, n_shards = self.rank, min(math.ceil(n_targets / SHARD_VECTORS), MAX_SHARDS)
-        fraction = min(1.0, min(512 * n_shards, MAX_LAYOUT_SAMPLE) / n_targets)
-        sample = targets.sample(fraction, seed=0).toArrow()
+        is_sampled = _drawn(min(512 * n_shards, MAX_LAYOUT_SAMPLE), f"{n_targets}L")
+        sample = targets.where(is_sampled).toArrow().sort_by("id")
         splits = Splits.fit(sample["id"].to_numpy(), to_matrix(sample["factors"], rank), n_shards)
 
         def place(batches: Batches) -> Batches:
@@ -183,22 +194,43 @@ class _Search:
         counts: dict[int, int],
         exclusions: DataFrame | None,
     ) -> DataFrame:
-        k, recall, among_peers = self.k, self.recall, self.among_peers
+        k, among_peers = self.k, self.among_peers
         if exclusions is None:
             own = "array(id)" if among_peers else "cast(NULL AS array<bigint>)"
             visits = visits.selectExpr("*", f"{own} AS excluded")
         else:
             visits = visits.join(exclusions, ["id", "shard"], "left")
+        haste = self._calibrate(visits, shards, counts) if self.recall < 1 else {}
 
         def search(ids: np.ndarray, vectors: np.ndarray, batches: Batches) -> Batches:
-            index, haste = ShardIndex(ids, vectors, among_peers), None
+            index = ShardIndex(ids, vectors, among_peers)
             for batch in batches:
-                if haste is None:
-                    haste = index.haste_for(batch, k, recall)
-                yield index.top(batch, k, haste)
+                yield index.top(batch, k, haste.get(batch["shard"][0].as_py(), 0.0))
 
         return map_against_shards(visits, shards, counts, self.rank, search, NEIGHBOR_SCHEMA)
 
+    def _calibrate(
+        self, visits: DataFrame, shards: DataFrame, counts: dict[int, int]
+    ) -> dict[int, float]:
+        """How hard each shard may prune, found once on some of its visits."""
+        k, recall, among_peers = self.k, self.recall, self.among_peers
+
+        def calibrate(ids: np.ndarray, vectors: np.ndarray, batches: Batches) -> Batches:
+            trial = pa.concat_batches(list(batches))
+            haste = ShardIndex(ids, vectors, among_peers).haste_for(trial, k, recall)
+            yield pa.record_batch({"shard": trial["shard"][:1], "haste": [haste]})
+
+        starts = running_starts(Counter(counts))
+        trials = visits.where(_drawn(TRIAL_QUERIES, f"{starts}[shard + 1] - {starts}[shard]"))
+        one_task_each, schema = dict.fromkeys(counts, 1), "shard int, haste double"
+        found = map_against_shards(trials, shards, one_task_each, self.rank, calibrate, schema)
+        return dict(found.collect())
+
+
+def _drawn(about: int, out_of: str) -> str:
+    """SQL that picks rows by a hash of their id, the same however they are partitioned."""
+    return f"pmod(xxhash64(id), {out_of}) < {about}"
+
 
 def _with_shard(batch: pa.RecordBatch, shard: np.ndarray) -> pa.RecordBatch:
     return batch.append_column("shard", pa.array(shard, pa.int32()))

@@ -11,14 +11,12 @@ from rankloom.operators.box_tree import BoxTree, Queries, Splits, ordered_dot
 
 # Small leaves prune best, but each costs a few NumPy calls per batch of queries.
 LEAF_VECTORS = 80
-MAX_LEAVES = 512
 # The cuts are fitted to about this many vectors per leaf.
 LEAF_SAMPLE = 64
 # Scores per matrix product, few enough to stay in the CPU cache.
 PRODUCT_SCORES = 1 << 16
 # An approximate search takes the first of these that is accurate enough on some trial queries.
-HASTE_LEVELS = (0.5, 0.4, 0.3, 0.2, 0.1)
-TRIAL_QUERIES = 200
+HASTE_LEVELS = (0.5, 0.4, 0.35, 0.3, 0.25, 0.2, 0.1)
 
 
 @dataclass
@@ -37,7 +35,7 @@ class ShardIndex:
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, unit: bool):
         self._ids, self._vectors = ids, vectors
-        n_leaves = min(math.ceil(len(ids) / LEAF_VECTORS), MAX_LEAVES)
+        n_leaves = math.ceil(len(ids) / LEAF_VECTORS)
         sample = slice(None, None, max(1, len(ids) // (n_leaves * LEAF_SAMPLE)))
         splits = Splits.fit(ids[sample], vectors[sample], n_leaves)
         self._leaf_of, points = splits.place(ids, vectors)
@@ -62,11 +60,8 @@ class ShardIndex:
             }
         )
 
-    def haste_for(self, visits: pa.RecordBatch, k: int, recall: float) -> float:
-        """The most haste that still finds this share of the exact results of some trial queries."""
-        if recall >= 1 or len(visits) <= TRIAL_QUERIES:
-            return 0.0
-        trial = visits.take(np.linspace(0, len(visits) - 1, TRIAL_QUERIES, dtype=int))
+    def haste_for(self, trial: pa.RecordBatch, k: int, recall: float) -> float:
+        """The most haste that still finds this share of the exact results of some trial visits."""
         exact = self._search(trial, k, 0.0).real
         needed = np.maximum(exact[:, 0], trial["floor"].to_numpy())[:, None]
         for haste in HASTE_LEVELS:

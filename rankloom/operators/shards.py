@@ -75,6 +75,6 @@ def map_against_shards(
         sliced.unionByName(repeated, allowMissingColumns=True)
         .repartitionById(max(slices.total(), 1), "task")
         .sortWithinPartitions("is_target", ascending=False)
-        .drop("shard", "task")
+        .drop("task")
         .mapInArrow(run, schema)
     )

@@ -16,7 +16,7 @@ from rankloom.queries import models, recommending
 from rankloom.session import small_table
 from tests import brute_force
 from tests.brute_force import side_of
-from tests.support import factor_table, model_of, rows_of
+from tests.support import dataset, factor_table, model_of, rows_of, session_settings
 
 
 @pytest.fixture
@@ -91,6 +91,40 @@ def test_most_pairs_are_never_scored(monkeypatch, kind):
     assert sum(visited) * shard_search.LEAF_VECTORS < 0.2 * len(targets) * len(queries)
 
 
+def test_ten_times_the_items_cost_at_most_three_times_the_pairs(monkeypatch):
+    saved, draw = brute_force.saved_vectors(dataset("sf0.01")), np.random.default_rng(4)
+    users, items = (np.array(list(side_of(saved, side).values())) for side in ("user", "item"))
+    visits, scan, n_scored = visits_of(users[:200]), shard_search.ShardIndex._scan, []
+
+    def counting_scan(index, search, leaf, rows):
+        n_scored[-1] += len(rows) * len(index._members[leaf])
+        scan(index, search, leaf, rows)
+
+    for n_items in (2_500, 25_000, 250_000):
+        like_the_model = draw.multivariate_normal(items.mean(0), np.cov(items.T), n_items)
+        index = shard_search.ShardIndex(np.arange(n_items), like_the_model, unit=False)
+        haste = index.haste_for(visits, 10, recommending.RECALL)
+        n_scored.append(0)
+        with monkeypatch.context() as patch:
+            patch.setattr(shard_search.ShardIndex, "_scan", counting_scan)
+            index.top(visits, 10, haste)
+    assert n_scored[1] <= 3 * n_scored[0] and n_scored[2] <= 3 * n_scored[1]
+
+
+def test_an_approximate_search_does_not_depend_on_cores_or_batches(spark, monkeypatch):
+    monkeypatch.setattr(shard_search, "LEAF_VECTORS", 16)
+    monkeypatch.setattr(search, "SHARD_VECTORS", 800)
+    vectors = dict(enumerate(np.random.default_rng(6).normal(0.5, 0.5, (1500, 8))))
+    model = model_of(spark, vectors, vectors)
+    first = rows_of(search.top_items_per_user(model, 5, recall=0.9))
+    assert first != rows_of(search.top_items_per_user(model, 5))
+
+    monkeypatch.setattr(shards, "MAX_SLICE_QUERIES", 300)
+    reordered = model_of(spark, *[dict(reversed(vectors.items()))] * 2)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "150"}):
+        assert rows_of(search.top_items_per_user(reordered, 5, recall=0.9)) == first
+
+
 @pytest.mark.parametrize("k", [3, 50])
 def test_recommendations_across_shards(spark, small_shards, as_if_large, k):
     users, items = skewed_vectors(1, 90), skewed_vectors(2, 300)
