@@ -77,6 +77,7 @@ def step_sizes(
     epoch: int = 1,
     tau0: float = 100.0,
     hot: HotKeys | None = None,
+    scratch: Scratch | None = None,
 ) -> DataFrame:
     """Add each rating's ``pos``, ``step_no`` and learning rate ``step_size`` in one epoch.
 
@@ -85,7 +86,7 @@ def step_sizes(
     """
     hot = hot or HotKeys(blocked)
     apart = with_copy_numbers(blocked, {side: hot.of(f"{side}_id") for side in SIDES})
-    placed, sizes = with_positions(apart, num_blocks, (*RATING_COLUMNS, "copy_no"))
+    placed, sizes = with_positions(apart, num_blocks, (*RATING_COLUMNS, "copy_no"), scratch)
     starts = [(epoch - 1) * sum(sizes) + sum(sizes[:stratum]) for stratum in range(num_blocks)]
     step_no = F.get(F.lit(starts), F.col("stratum")) + F.col("pos")
     steps = {"step_no": step_no, "step_size": F.pow(step_no + tau0, -beta)}

@@ -5,16 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rankloom.functions.vectors import dot, is_zero
 from rankloom.model import SIDES, Model
+from rankloom.operators.blending import predict_with_both
 from rankloom.operators.joins import HotKeys, lookup
 from rankloom.operators.matrix import RATING_COLUMNS
 from rankloom.operators.scoring import residuals
 from rankloom.session import one_task_per_core
-from rankloom.sources.storage import materialize
+from rankloom.sources.storage import Scratch, materialize
 
 
-def error_by_item(ratings: DataFrame, model: Model) -> DataFrame:
+def error_by_item(ratings: DataFrame, model: Model, scratch: Scratch | None = None) -> DataFrame:
     """Per item: its mean rating, residual and squared error, and its share of all the error."""
     items = materialize(
         residuals(ratings, model, known_only=True)
@@ -25,7 +25,8 @@ def error_by_item(ratings: DataFrame, model: Model) -> DataFrame:
             F.avg("residual").alias("mean_residual"),
             F.avg("squared_error").alias("mse"),
             F.sum("squared_error").alias("error"),
-        )
+        ),
+        scratch,
     )
     total = items.agg(F.sum("error")).scalar()
     return items.withColumn("error_share", F.try_divide("error", total)).drop("error")
@@ -47,7 +48,7 @@ def error_by_user_activity(ratings: DataFrame, model: Model) -> DataFrame:
     )
 
 
-def baseline_errors(ratings: DataFrame, model: Model) -> DataFrame:
+def baseline_errors(ratings: DataFrame, model: Model, scratch: Scratch | None = None) -> DataFrame:
     """Squared and absolute error of the model and of the global, user and item mean rating."""
     # How often each id gave or got each rating is all that the three averages need.
     tallies = materialize(
@@ -58,7 +59,8 @@ def baseline_errors(ratings: DataFrame, model: Model) -> DataFrame:
             F.count("*").alias("n"),
             F.expr("sum(residual * residual) AS squared"),
             F.expr("sum(abs(residual)) AS absolute"),
-        )
+        ),
+        scratch,
     )
     by_user, by_item = (tallies.where(f"side = '{side}'") for side in SIDES)
     mean = F.expr("sum(n * rating) / sum(n) AS mean")
@@ -137,20 +139,9 @@ def compare_models(ratings: DataFrame, **models: Model) -> DataFrame:
     ``n_<name>_better``, and the ``mean_gap`` between their predictions.
     """
     first, second = models
-    hot, paired = HotKeys(ratings), ratings
-    for side in SIDES:
-        # The models are joined with each other first, so the ratings move once per side.
-        left, right = (
-            model.side(side)
-            .where(~is_zero("factors"))
-            .selectExpr(f"id AS {side}_id", f"factors AS {side}_{name}")
-            for name, model in models.items()
-        )
-        paired = lookup(paired, left.join(right, f"{side}_id"), f"{side}_id", hot=hot)
-    predictions = (dot(f"user_{name}", f"item_{name}", m.rank) for name, m in models.items())
     return (
-        paired.select("rating", *predictions)
-        .toDF("rating", "a", "b")
+        predict_with_both(ratings, **models)
+        .selectExpr("rating", f"{first}_prediction AS a", f"{second}_prediction AS b")
         .selectExpr(
             "count(*) AS n",
             f"avg(pow(rating - a, 2)) AS mse_{first}",

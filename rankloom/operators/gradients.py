@@ -12,13 +12,15 @@ from rankloom.sources.models import keep_stacked
 from rankloom.sources.storage import Scratch
 
 
-def gradients(ratings: DataFrame, model: Model, reg: float) -> DataFrame:
+def gradients(
+    ratings: DataFrame, model: Model, reg: float, scratch: Scratch | None = None
+) -> DataFrame:
     """Add the vectors ``grad_w`` and ``grad_h`` to the ratings whose ids the model knows.
 
     A vector's penalty is spread evenly over all of its id's ratings, known or not.
     """
     hot, with_counts = HotKeys(ratings), model.stacked().join(id_counts(ratings), ["side", "id"])
-    counted = keep_stacked(with_counts, model.rank, Scratch(ratings.sparkSession))
+    counted = keep_stacked(with_counts, model.rank, scratch or Scratch(ratings.sparkSession))
     users = counted.users.selectExpr("id AS user_id", "factors AS w", "n AS n_w")
     items = counted.items.selectExpr("id AS item_id", "factors AS h", "n AS n_h")
 

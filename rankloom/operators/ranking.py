@@ -1,6 +1,7 @@
 """How well a model's top-k lists foresee what users go on to like."""
 
 import math
+from dataclasses import replace
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
@@ -13,14 +14,19 @@ from rankloom.sources.storage import Scratch
 
 
 def ranking_quality(
-    ratings: DataFrame, model: Model, cutoff: str, k: int = 10, liked_from: float = 4.0
+    ratings: DataFrame,
+    model: Model,
+    cutoff: str,
+    k: int = 10,
+    liked_from: float = 4.0,
+    scratch: Scratch | None = None,
 ) -> DataFrame:
     """One row of precision, recall and NDCG at ``k``, averaged over users with a relevant item.
 
     Items that a user rated before the ``cutoff`` date are seen and left off the list. The other
     items that the user rated with at least ``liked_from`` are relevant.
     """
-    scratch = Scratch(ratings.sparkSession)
+    scratch = scratch or Scratch(ratings.sparkSession)
     cells = scratch.keep(
         known_ratings(ratings.where("rated_at IS NOT NULL"), model)
         .withColumn("seen", F.col("rated_at") < F.lit(cutoff).cast("timestamp_ntz"))
@@ -33,7 +39,7 @@ def ranking_quality(
     users = scratch.keep(model.users.join(wanted, "id"))
 
     hits = (
-        top_items_per_user(Model(users, model.items, model.rank), k, seen=cells.where("seen"))
+        top_items_per_user(replace(model, users=users), k, cells.where("seen"), scratch=scratch)
         .join(relevant, ["user_id", "item_id"], "left_semi")
         .groupBy(F.col("user_id").alias("id"))
         .agg(F.count("*").alias("hits"), F.expr("sum(1 / log2(place + 1)) AS gain"))

@@ -1,6 +1,7 @@
 """Two order-free trainers, as yardsticks for stochastic gradient descent.
 
 Both start from a model, use the ratings whose ids it knows, and return the vectors of those ids.
+The result is kept in ``scratch``, or else in a new folder that stays.
 """
 
 from pyspark.sql import DataFrame
@@ -16,32 +17,40 @@ from rankloom.sources.storage import Scratch
 
 
 def batch_gradient_descent(
-    ratings: DataFrame, model: Model, iterations: int, beta: float, reg: float, tau0: float = 100.0
+    ratings: DataFrame,
+    model: Model,
+    iterations: int,
+    beta: float,
+    reg: float,
+    tau0: float = 100.0,
+    scratch: Scratch | None = None,
 ) -> Model:
     """Iteration ``t`` moves each vector against its mean gradient by ``(tau0 + t) ** -beta``."""
     spark = ratings.sparkSession
-    with Scratch(spark) as scratch:
-        clustered = _cluster_by_user(usable_ratings(ratings), scratch)
+    with Scratch(spark) as own:
+        clustered = _cluster_by_user(usable_ratings(ratings), own)
         hot = HotKeys(clustered)
         for iteration in range(iterations):
             step = f"{(tau0 + iteration) ** -beta}D / n"
             stepped = summed_gradients(clustered, model, reg, hot).selectExpr(
                 "side", "id", f"zip_with(factors, gradient, (x, g) -> x - {step} * g) AS factors"
             )
-            is_last = iteration == iterations - 1
-            model = keep_stacked(stepped, model.rank, Scratch(spark) if is_last else scratch)
+            store = own if iteration < iterations - 1 else scratch or Scratch(spark)
+            model = keep_stacked(stepped, model.rank, store)
     return model
 
 
-def alternating_refit(ratings: DataFrame, model: Model, iterations: int, reg: float) -> Model:
+def alternating_refit(
+    ratings: DataFrame, model: Model, iterations: int, reg: float, scratch: Scratch | None = None
+) -> Model:
     """Fit all users exactly and then all items, over and over. The objective never rises."""
     spark, rank = ratings.sparkSession, model.rank
     users, items = model.users, model.items
-    with Scratch(spark) as scratch:
-        clustered = _cluster_by_user(known_ratings(usable_ratings(ratings), model), scratch)
+    with Scratch(spark) as own:
+        clustered = _cluster_by_user(known_ratings(usable_ratings(ratings), model), own)
         hot = HotKeys(clustered)
         for iteration in range(iterations):
-            store = Scratch(spark) if iteration == iterations - 1 else scratch
+            store = own if iteration < iterations - 1 else scratch or Scratch(spark)
             users = store.keep(fit_side(clustered, "user", items, rank, reg, hot).drop("n_used"))
             items = store.keep(fit_side(clustered, "item", users, rank, reg, hot).drop("n_used"))
     return Model(users, items, rank)
