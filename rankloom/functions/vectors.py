@@ -4,6 +4,8 @@ Spark interprets ``aggregate`` and ``zip_with`` instead of compiling them, so su
 vectors are written out term by term and stay inside whole-stage code generation.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,6 +40,11 @@ def constant_vector(value: float, rank: int) -> Column:
     return F.array_repeat(F.lit(float(value)), rank)
 
 
+def vector_literal(values: Iterable[float]) -> str:
+    """SQL for a fixed vector, which can stand wherever the name of a vector column can."""
+    return f"array({', '.join(f'{float(value)!r}D' for value in values)})"
+
+
 def uniform_vector(rank: int, seed: int, *keys: str) -> Column:
     """Independent draws from the open interval (0, 1), decided by the seed and the keys alone.
 

@@ -167,7 +167,8 @@ def hashed_grid(ratings: DataFrame, settings: Settings, scratch: Scratch) -> Gri
         return f"shiftrightunsigned(xxhash64({settings.seed}L, {side}, {key}), 1)"
 
     def page(hashed: str) -> str:
-        return f"int({hashed} % {blocks} * {pages} + shiftright({hashed}, {64 - pages.bit_length()}))"
+        leading_bits = f"shiftright({hashed}, {64 - pages.bit_length()})"
+        return f"int({hashed} % {blocks} * {pages} + {leading_bits})"
 
     def hot_no(side: str) -> str:
         pairs = [f"{hot.id}L, {number}" for number, hot in enumerate(hot_ids) if hot.side == side]
@@ -237,14 +238,15 @@ def _deal_to_relays(
     partner = F.isnull("user_hot"), F.expr("if(user_hot IS NULL, user_id, item_id)")
     turn = F.row_number().over(Window.partitionBy(*partner).orderBy("draw", *RATING_COLUMNS)) - 1
     turned = coded.where(has_partner).withColumn("turn", turn)
-    early = turned.where(F.col("turn") < MAX_RELAYS)
+    early = turned.where(f"turn < {MAX_RELAYS}").groupBy("turn", F.coalesce("user_hot", "item_hot"))
     yields = [Counter() for _ in range(MAX_RELAYS)]
-    for relay, block, n in early.groupBy("turn", F.coalesce("user_hot", "item_hot")).count().collect():
+    for relay, block, n in early.count().collect():
         yields[relay][block] = n
 
     left, relays = Counter(dict(enumerate(hot.n for hot in hot_ids))), 0
     for taken in yields:
-        if not any(left[block] > limit and n >= MIN_RELAY_YIELD * limit for block, n in taken.items()):
+        of_still_hot = (n for block, n in taken.items() if left[block] > limit)
+        if max(of_still_hot, default=0) < MIN_RELAY_YIELD * limit:
             break
         left, relays = left - taken, relays + 1
     return without_turn.where(~has_partner).union(turned), relays

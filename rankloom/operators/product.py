@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankloom.functions.arrays import from_matrix, to_matrix
+from rankloom.functions.vectors import dot, vector_literal
 from rankloom.model import Model
 from rankloom.operators.shards import Batches, map_against_shards
 from rankloom.session import concurrently, parallelism, small_table
@@ -88,12 +89,7 @@ def singular_values(model: Model) -> DataFrame:
     ``R S'``. Unlike Gram matrices, the triangular factors keep small values accurate.
     """
     spark, rank = model.users.sparkSession, model.rank
-    of_users, of_items = concurrently(
-        spark, lambda: _triangle(model.users, rank), lambda: _triangle(model.items, rank)
-    )
-    values = np.linalg.svd(of_users @ of_items.T, compute_uv=False)
-    noise = 16 * rank * np.finfo(float).eps * np.linalg.norm(of_users) * np.linalg.norm(of_items)
-    values[values <= noise] = 0
+    values, _, _ = _decompose(model)
     energy = np.cumsum(values**2)
     shares = (energy / energy[-1]).tolist() if energy[-1] else [None] * rank
     return small_table(
@@ -103,6 +99,42 @@ def singular_values(model: Model) -> DataFrame:
     )
 
 
+def compress(model: Model, rank: int) -> Model:
+    """The model of a lower rank whose product is nearest to this one's, with no retraining.
+
+    Factor ``k`` is the product's ``k``-th pair of singular vectors, each times the root of the
+    singular value. Its sign makes its largest item value positive, ties going to the smaller id.
+    New vectors are linear in the old ones, so nothing is shuffled.
+    """
+    if not 1 <= rank <= model.rank:
+        raise ValueError(f"rank must be from 1 to {model.rank}, not {rank}")
+    values, *bases = _decompose(model)
+    scale = np.divide(1, np.sqrt(values), out=np.zeros_like(values), where=values > 0)
+    for_users, for_items = ((basis * scale)[:, :rank] for basis in bases)
+
+    def project(vectors: DataFrame, basis: np.ndarray) -> DataFrame:
+        factors = (dot("factors", vector_literal(axis), model.rank) + 0.0 for axis in basis.T)
+        return vectors.select("id", F.array(*factors).alias("factors"))
+
+    peaks = (f"min(struct(-abs(factors[{j}]), id, factors[{j}] AS peak)).peak" for j in range(rank))
+    found = project(model.items, for_items).selectExpr(*peaks).first()
+    signs = [-1 if peak and peak < 0 else 1 for peak in found]
+    users, items = project(model.users, for_users * signs), project(model.items, for_items * signs)
+    return Model(users, items, rank)
+
+
+def _decompose(model: Model) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The singular values, and for each side the matrix that gives its vectors times those."""
+    spark, rank = model.users.sparkSession, model.rank
+    of_users, of_items = concurrently(
+        spark, lambda: _triangle(model.users, rank), lambda: _triangle(model.items, rank)
+    )
+    left, values, right = np.linalg.svd(of_users @ of_items.T)
+    noise = 16 * rank * np.finfo(float).eps * np.linalg.norm(of_users) * np.linalg.norm(of_items)
+    values[values <= noise] = 0
+    return values, of_items.T @ right.T, of_users.T @ left
+
+
 def _map_blocks(
     model: Model, work: Callable[[np.ndarray, np.ndarray, pa.RecordBatch], Batches], schema: str
 ) -> DataFrame:

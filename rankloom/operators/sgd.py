@@ -108,7 +108,9 @@ def collect_reports(parcels: DataFrame) -> np.ndarray:
     return reports[np.lexsort((reports["slot"], reports["time"]))]
 
 
-def run_step(parcels: DataFrame, chunks: DataFrame, routes: DataFrame | None, step: Step) -> DataFrame:
+def run_step(
+    parcels: DataFrame, chunks: DataFrame, routes: DataFrame | None, step: Step
+) -> DataFrame:
     """Train one step on the parcels that are due, and return their contents in new parcels."""
     geometry = step.geometry
     if routes is not None:
@@ -183,7 +185,7 @@ class _Page:
 
 
 class _Task:
-    """One slot during one step. It finishes the last relay, then begins the next or trains tiles."""
+    """One slot in one step. It finishes the last relay, then begins the next or trains a tile."""
 
     def __init__(self, slot: int, mail: list[dict], step: Step):
         def contents(kind: str, record: np.dtype) -> np.ndarray:
@@ -206,7 +208,8 @@ class _Task:
             if step.closing:
                 users.mark()
                 items.mark()
-            self._totals[0] += apply_chunk(users.records, items.records, chunk["ratings"], step.rule)
+            loss = apply_chunk(users.records, items.records, chunk["ratings"], step.rule)
+            self._totals[0] += loss
         elif chunk["step"] < step.number:
             segment = self._segment(chunk, step.relay_rule)
             self._arriving[block], loss = segment.apply(self._arriving[block])
@@ -228,7 +231,8 @@ class _Task:
         if step.number < step.geometry.relays:
             maps = [(block, self._slot, matrix) for block, matrix in self._own_maps.items()]
             for block, hot in enumerate(step.hot_ids):
-                maps += [(block, -1, constant_map(v)) for v in self._pages[hot.side].factors_of(hot)]
+                held = self._pages[hot.side].factors_of(hot)
+                maps += [(block, -1, constant_map(vector)) for vector in held]
             yield _parcel(MAPS, self._slot, step.time + 1, np.array(maps, map_record(step.rank)))
         report = np.array([(step.time, self._slot, self._totals)], REPORT_RECORD)
         yield _parcel(REPORTS, self._slot, step.time, np.concatenate([self._reports, report]))
@@ -239,7 +243,7 @@ class _Task:
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    """The packed rows of a partition, one parcel or chunk at a time, with no copy of their bytes."""
+    """The packed rows of a partition, one parcel or chunk at a time, without copying bytes."""
 
     def unbox(value: pa.Scalar) -> object:
         if isinstance(value, pa.ListScalar) and value.is_valid:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rankloom.operators import blocks, indexing, matrix
+from rankloom.operators import blocks, cores, indexing, matrix
 from rankloom.operators.joins import HotKeys
 from rankloom.operators.matrix import RATING_COLUMNS
 from rankloom.queries.dataset import USED_SQL, output_folder, ratings
@@ -137,6 +137,16 @@ SELECT s::INT AS stratum, (SELECT count(*) FROM blocked b WHERE b.stratum = s) A
 FROM range(8) strata(s)"""
 
 
+def trim_to_rating_core(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Write a training set in which every id has ten rated cells, one per factor to be learned."""
+    with Scratch(spark) as scratch:
+        core = cores.rating_core(ratings(spark, data_dir), 10, scratch)
+        written = write_table(core, output_folder(spark, output_dir), "ratings")
+    return written.select(*RATING_COLUMNS)
+
+
 def step_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rating's place in the visiting order, and its learning rate in the second epoch."""
     hot = HotKeys(ratings(spark, data_dir))

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rankloom.functions.vectors import explode_factors, is_sound
+from rankloom.functions.vectors import explode_factors, is_sound, is_zero
 from rankloom.model import SIDES, stack_sides
-from rankloom.operators import factors, least_squares, product
+from rankloom.operators import factors, least_squares, product, segments
 from rankloom.operators.matrix import id_counts
 from rankloom.plans import publishing
 from rankloom.queries.dataset import (
@@ -24,7 +24,7 @@ from rankloom.queries.dataset import (
 )
 from rankloom.session import concurrently
 from rankloom.settings import Settings
-from rankloom.sources.models import ModelStore, read_side, read_stacked
+from rankloom.sources.models import ModelStore, read_side, read_stacked, save_model
 from rankloom.sources.tables import write_table
 
 VERSIONS_SQL = f"""saved AS (
@@ -160,6 +160,20 @@ def fold_in_new_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return explode_factors(least_squares.fold_in(ratings(spark, data_dir), model, PENALTY))
 
 
+def compress_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the saved model cut down to its five strongest factors, for cheaper serving."""
+    smaller = product.compress(saved_model(spark, data_dir), 5)
+    return factor_rows(save_model(smaller, output_folder(spark, output_dir)))
+
+
+def segment_users(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Group the trained users into eight segments of like taste, and write each one's center."""
+    trained = saved_side(spark, data_dir, "user").where(~is_zero("factors"))
+    found = segments.segment_vectors(trained, SAVED_RANK, 8)
+    write_table(found.centers.coalesce(1), output_folder(spark, output_dir), "segment_centers")
+    return found.members.withColumnRenamed("id", "user_id")
+
+
 def fill_id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user factors as a dense matrix: every id from 1 in order, with zeros in the gaps."""
     return explode_factors(factors.sort_factors(_dense_side(spark, data_dir, "user")))
