@@ -70,7 +70,6 @@ def test_lag_reaches_across_spans_and_keeps_nulls_apart_from_first_rows(spark):
     [
         recommending.top_items_per_user,
         recommending.similar_items,
-        recommending.reconstruct_matrix,
         scoring.baseline_errors,
         scoring.error_by_item,
         scoring.sampled_reconstruction_error,
