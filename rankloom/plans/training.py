@@ -111,7 +111,11 @@ def refresh_model(ratings: DataFrame, model: Model, settings: Settings) -> Train
 
 
 def sgd_stratum(
-    ratings: DataFrame, model: Model, settings: Settings, stratum: int, scratch: Scratch | None = None
+    ratings: DataFrame,
+    model: Model,
+    settings: Settings,
+    stratum: int,
+    scratch: Scratch | None = None,
 ) -> DataFrame:
     """Train one stratum of the first epoch alone, with the step sizes it has in a whole run.
 
