@@ -14,7 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from rankloom.llm.merges import MergeTable
-from rankloom.llm.tasks import PerWorker, bounds_of, from_buffers, map_slices, to_buffers
+from rankloom.llm.tasks import PerWorker, bounds_of, from_buffers, map_slices, slices, to_buffers
 from rankloom.llm.text import whole_text
 from rankloom.llm.vocabulary import (
     ENCODER_SLICE_BYTES,
@@ -56,6 +56,20 @@ def decode(packed: Column | str, vocabulary: Vocabulary) -> Column:
     return map_slices(lambda ids: decoder.get().decode(ids), _or_no_ids(packed), "string")
 
 
+def round_trip(text: Column | str, vocabulary: Vocabulary) -> Column:
+    """A struct of the text's ``ids`` and their ``decoded`` text, from one worker instead of two."""
+    _require_supported(vocabulary)
+    encoder, decoder = (PerWorker(kind, vocabulary.content) for kind in (SpeculativeEncoder, Decoder))
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = encoder.get().encode(texts)
+        decoded = pa.concat_arrays([decoder.get().decode(ids[rows]) for rows in slices(ids)])
+        return pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
+
+    kind = "struct<ids: binary, decoded: string>"
+    return map_slices(there_and_back, whole_text(text), kind, max_bytes=ENCODER_SLICE_BYTES)
+
+
 def unpack_ids(packed: Column | str) -> Column:
     """Packed ids as an ``array<int>``, which is empty for null."""
 

@@ -49,10 +49,10 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_and_decode(docs: DataFrame) -> DataFrame:
     """Each row's packed ``ids`` and ``decoded`` text under the word vocabulary, with digests."""
-    vocabulary = Vocabulary.load(WORD_VOCABULARY)
+    trip = bpe.round_trip("text", Vocabulary.load(WORD_VOCABULARY))
     return (
-        docs.select("doc_id", bpe.encode("text", vocabulary).alias("ids"))
-        .withColumn("decoded", bpe.decode("ids", vocabulary))
+        docs.select("doc_id", trip.alias("trip"))
+        .select("doc_id", "trip.*")
         .select(
             "doc_id",
             bpe.count_ids("ids").alias("n_tokens"),

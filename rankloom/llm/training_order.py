@@ -35,7 +35,7 @@ READ_BYTES = 4 << 20
 # Each shuffle here is as large as the corpus, so it is freed as soon as its output is written.
 JOB_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.execution.arrow.maxBytesPerBatch": str(2 * ENCODER_SLICE_BYTES),
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 * ENCODER_SLICE_BYTES),
 }
 
 

@@ -20,12 +20,12 @@ from rankloom.llm.tasks import PerWorker, bounds_of, from_buffers, slices, to_bu
 PACKED_ID = np.dtype("<u4")
 LIBRARIES = {".json": "tokenizers", ".model": "sentencepiece"}
 STOPS = b".,;:!?#$%&*"
-# A worker forgets its encoded pieces when they pass one of these sizes.
-MEMO_PIECES = 1_800_000
-MEMO_BYTES = 64 << 20
+# Beyond these sizes a worker forgets the later half of its encoded pieces, which are the rarer.
+MEMO_PIECES = 850_000
+MEMO_BYTES = 40 << 20
 # Every call of an encoder indexes its memo anew, so it should get this much text at a time. What
 # the memo lacks is then encoded in much smaller batches.
-ENCODER_SLICE_BYTES = 8 << 20
+ENCODER_SLICE_BYTES = 4 << 20
 CALL_BYTES = 128 << 10
 
 Encoder = Callable[[pa.Array], pa.Array]
@@ -123,8 +123,9 @@ class _PieceMemo:
         self._pieces = self._ids = pack([])
 
     def __call__(self, texts: pa.Array) -> pa.Array:
-        if len(self._pieces) > MEMO_PIECES or self._pieces.nbytes + self._ids.nbytes > MEMO_BYTES:
-            self._pieces = self._ids = pack([])
+        while len(self._ids) > MEMO_PIECES or self._pieces.nbytes + self._ids.nbytes > MEMO_BYTES:
+            half = len(self._ids) // 2
+            self._pieces, self._ids = self._pieces[:half], self._ids[:half]
         data, text_bounds = to_buffers(texts)
         cuts = _piece_bounds(data, text_bounds)
         # A dictionary lists values as they first appear, so known pieces keep their numbers.

@@ -99,7 +99,7 @@ def test_any_ids_are_decoded_as_the_library_does(name, rows):
     assert decoder.decode(pack(rows)).to_pylist() == expected
 
 
-def test_a_full_memo_starts_afresh(monkeypatch):
+def test_a_full_memo_forgets_without_harm(monkeypatch):
     tokenizer, encoder, _ = coders(queries.BYTE_VOCABULARY)
     monkeypatch.setattr(vocabularies, "MEMO_PIECES", 30)
     for seed in (1, 2, 1, 3):
@@ -147,7 +147,7 @@ def test_the_job_digests_the_library_results_without_a_shuffle(spark, small_dir)
         expected.append((row["doc_id"], len(ids), *digests))
     result = queries.bpe_round_trip(spark, small_dir)
     plan = physical_plan(result)
-    assert plan.count("ArrowEvalPython") == 2 and "Exchange" not in plan
+    assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
     assert rows_of(result) == sorted(expected)
 
 
