@@ -59,7 +59,8 @@ def decode(packed: Column | str, vocabulary: Vocabulary) -> Column:
 def round_trip(text: Column | str, vocabulary: Vocabulary) -> Column:
     """A struct of the text's ``ids`` and their ``decoded`` text, from one worker instead of two."""
     _require_supported(vocabulary)
-    encoder, decoder = (PerWorker(kind, vocabulary.content) for kind in (SpeculativeEncoder, Decoder))
+    encoder = PerWorker(SpeculativeEncoder, vocabulary.content)
+    decoder = PerWorker(Decoder, vocabulary.content)
 
     def there_and_back(texts: pa.Array) -> pa.Array:
         ids = encoder.get().encode(texts)
@@ -180,13 +181,14 @@ def _require_supported(vocabulary: Vocabulary) -> None:
     if vocabulary.library != "tokenizers":
         raise ValueError("byte-pair coding needs a .json tokenizer file")
     spec = json.loads(vocabulary.content)
-    model, splitter = spec["model"], spec["pre_tokenizer"] or {}
+    model, splitter, decoder = spec["model"], spec["pre_tokenizer"] or {}, spec["decoder"]
+    last_splitter = splitter.get("pretokenizers", [splitter])[-1]
     options = ("dropout", "continuing_subword_prefix", "ignore_merges")
     matching = ("single_word", "lstrip", "rstrip", *(["normalized"] if spec["normalizer"] else []))
     needs = {
         "a plain BPE model": model["type"] == "BPE" and not any(map(model.get, options)),
-        "byte-level words": splitter.get("pretokenizers", [splitter])[-1].get("type") == "ByteLevel",
-        "a byte-level decoder or none": not spec["decoder"] or spec["decoder"]["type"] == "ByteLevel",
+        "byte-level words": last_splitter.get("type") == "ByteLevel",
+        "a byte-level decoder or none": not decoder or decoder["type"] == "ByteLevel",
         "added tokens that match literally": not any(
             token[option] for token in spec["added_tokens"] for option in matching
         ),

@@ -89,7 +89,7 @@ def fit_domain_classifier(
     examples = (
         docs.select(key, F.col(text).alias("text"))
         .join(F.broadcast(chosen), "id")
-        .select("domain", "id", map_slices(hashed, whole_text("text"), "array<int>").alias("buckets"))
+        .withColumn("buckets", map_slices(hashed, whole_text("text"), "array<int>"))
         .groupBy("domain", "id")
         .agg(F.max("buckets").alias("buckets"))
         .toArrow()
@@ -142,7 +142,7 @@ def _telling_buckets(buckets: np.ndarray, classes: np.ndarray) -> np.ndarray:
 
 
 def _logistic_regression(features: np.ndarray, classes: np.ndarray) -> np.ndarray:
-    """Penalized maximum likelihood, by accelerated descent under Böhning's bound on the Hessian."""
+    """Penalized maximum likelihood, by accelerated descent under Böhning's Hessian bound."""
     sizes = np.bincount(classes)
     balance = (sizes.mean() / sizes)[classes, None]
     truth = np.eye(len(sizes))[classes]

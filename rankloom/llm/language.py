@@ -172,7 +172,7 @@ def keep_languages(
 
     Null texts, texts without letters and texts in an unknown script go.
     """
-    wanted = [name for name in (model.languages if wanted is None else wanted) if name != UNDETERMINED]
+    wanted = sorted({*(model.languages if wanted is None else wanted)} - {UNDETERMINED})
     least = model.chance_score if min_score is None else min_score
     return (
         docs.select(F.struct("*").alias("row"), model.predict(text).alias("guess"))

@@ -1,6 +1,6 @@
 """Mixing a corpus to target weights when documents belong to their domains only in part.
 
-A document with ``n`` tokens, posterior ``p`` and sampling rate ``r`` is expected to add ``r n p[d]``
+A document with ``n`` tokens, posterior ``p`` and rate ``r`` is expected to add ``r n p[d]``
 tokens to domain ``d``. Rates start out equal, and accelerated projected gradient descent minimizes
 
     sum over d of (expected[d] - target[d]) ** 2 / scale[d],    with 0 <= r <= max_rate,
@@ -87,7 +87,7 @@ class Rates:
 class Mixture:
     """A fitted mix, with the token totals per domain that it aimed at and that it reaches.
 
-    ``plan`` has a row per input row: its id, ``n_tokens``, ``posterior``, ``rate`` and ``n_copies``.
+    ``plan`` has each input row's id, ``n_tokens``, ``posterior``, ``rate`` and ``n_copies``.
     """
 
     classifier: DomainClassifier

@@ -83,13 +83,15 @@ WITH split AS (
 ), placed AS (
     SELECT row_no, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split
 ), windows AS (
-    SELECT row_no, place, word || ' ' || lead(word) OVER text || ' ' || lead(word, 2) OVER text AS run
+    SELECT row_no, place,
+           word || ' ' || lead(word) OVER text || ' ' || lead(word, 2) OVER text AS run
     FROM placed WINDOW text AS (PARTITION BY row_no ORDER BY place)
 ), repeated AS (
     SELECT row_no, place FROM windows WHERE run IS NOT NULL
     QUALIFY count(*) OVER (PARTITION BY row_no, run) > 1
 ), covered AS (
-    SELECT row_no, count(DISTINCT place + step) AS n FROM repeated, range(3) AS steps(step) GROUP BY 1
+    SELECT row_no, count(DISTINCT place + step) AS n
+    FROM repeated, range(3) AS steps(step) GROUP BY 1
 )
 SELECT doc_id, len(words) AS n_words,
        length(regexp_replace(body, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,

@@ -27,10 +27,12 @@ def words(text: Column | str) -> Column:
 
 def word_windows(sequence: Column, width: int) -> Column:
     """Every run of ``width`` words, joined by spaces. ``sequence`` must be cheap to evaluate."""
+
+    def window(word: Column, at: Column) -> Column:
+        return F.concat_ws(" ", word, *(sequence[at + ahead] for ahead in range(1, width)))
+
     starts = F.slice(sequence, 1, F.greatest(F.size(sequence) - (width - 1), F.lit(0)))
-    return F.transform(
-        starts, lambda word, at: F.concat_ws(" ", word, *(sequence[at + k] for k in range(1, width)))
-    )
+    return F.transform(starts, window)
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

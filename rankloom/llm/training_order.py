@@ -197,37 +197,37 @@ def _encode_in_order(
                 n_done += len(ids)
 
     # The input partition only serves to spread masses of identical rows.
-    ranked = texts.selectExpr("*", "unhex(sha2(text, 256)) digest", "spark_partition_id() origin")
-    ordered = ranked.repartitionByRange("id", "digest", "origin").sortWithinPartitions("id", "digest")
-    return ordered.select("text").mapInArrow(encode, CHUNK_SCHEMA)
+    return (
+        texts.selectExpr("*", "unhex(sha2(text, 256)) AS digest", "spark_partition_id() AS origin")
+        .repartitionByRange("id", "digest", "origin")
+        .sortWithinPartitions("id", "digest")
+        .select("text")
+        .mapInArrow(encode, CHUNK_SCHEMA)
+    )
 
 
 def _place(chunks: DataFrame, part_starts: str, manifest: Manifest) -> DataFrame:
     """Cut chunks where sequences end, and give each piece its slot and its place ``at`` in it."""
     length, width = manifest.sequence_length, np.dtype(manifest.dtype).itemsize
     touched = f"sequence(start div {length}, (start + size - 1) div {length})"
-    pieces = (
-        chunks.selectExpr(f"{part_starts}[part] + start AS start", "size", "ids")
-        .selectExpr("*", f"explode({touched}) AS sequence_no")
-        .selectExpr("sequence_no", "ids", f"int(start - sequence_no * {length}) AS at")
-        .selectExpr(
-            "sequence_no",
-            "at",
-            f"substring(ids, greatest(-at, 0) * {width} + 1, ({length} - greatest(at, 0)) * {width})"
-            " AS ids",
-        )
-    )
+    first_byte, room = f"greatest(-at, 0) * {width} + 1", f"({length} - greatest(at, 0)) * {width}"
 
     def slots(numbers: pa.Array) -> pa.Array:
         return pa.array(manifest.permutation.forward(numbers.to_numpy()))
 
-    return pieces.select(map_slices(slots, F.col("sequence_no"), "bigint").alias("slot"), "at", "ids")
+    return (
+        chunks.selectExpr(f"{part_starts}[part] + start AS start", "size", "ids")
+        .selectExpr("*", f"explode({touched}) AS sequence_no")
+        .selectExpr("sequence_no", "ids", f"int(start - sequence_no * {length}) AS at")
+        .withColumn("ids", F.expr(f"substring(ids, {first_byte}, {room})"))
+        .select(map_slices(slots, F.col("sequence_no"), "bigint").alias("slot"), "at", "ids")
+    )
 
 
 def _write_shards(
     pieces: DataFrame, shards: range, folder: SharedFolder, manifest: Manifest
 ) -> None:
-    """Shuffle the pieces of a range of shards to a partition per shard, and stream them to files."""
+    """Shuffle the pieces of a range of shards to a partition each, and stream them to files."""
     n_missing = -manifest.n_tokens % manifest.sequence_length
     filling = pieces.sparkSession.range(1).select(
         F.lit(int(manifest.permutation.forward([manifest.n_sequences - 1])[0])).cast("bigint"),
@@ -249,10 +249,11 @@ def _write_shards(
 
     first = shards.start * manifest.shard_sequences
     stop = min(shards.stop * manifest.shard_sequences, manifest.n_sequences)
+    partition = F.expr(f"int((slot - {first}) div {manifest.shard_sequences})")
     (n_bytes,) = (
         pieces.union(filling)
         .where(F.col("slot").between(first, stop - 1))
-        .repartitionById(len(shards), F.expr(f"int((slot - {first}) div {manifest.shard_sequences})"))
+        .repartitionById(len(shards), partition)
         .sortWithinPartitions("slot", "at")
         .mapInArrow(write, "n_bytes bigint")
         .agg(F.sum("n_bytes"))

@@ -77,7 +77,7 @@ def _parts(url: str) -> list[Column]:
 
 
 def _canonical_url() -> Column:
-    """From the columns of :func:`_parts`. It begins with ``//``, as the key of a rule never does."""
+    """From the columns of :func:`_parts`. It begins with ``//``, as a rule's key never does."""
     parameters = F.filter(
         F.split("query", "&"), lambda pair: (pair != "") & ~pair.rlike(TRACKING_PARAMETER)
     )

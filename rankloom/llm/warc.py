@@ -124,7 +124,7 @@ def read_warc(spark: SparkSession, path: str, *, blocks: bool = True) -> DataFra
 
 
 def read_pages(spark: SparkSession, path: str) -> DataFrame:
-    """``url`` and ``html`` of every ``resource`` record, and of every ``response`` less its head."""
+    """``url`` and ``html`` of every ``resource``, and of every ``response`` less its head."""
     kind, block = F.col("headers")["warc-type"], whole_text(F.col("block").cast("string"))
     body = F.get(F.split(block, BLANK_LINE.decode(), 2), 1)
     return (

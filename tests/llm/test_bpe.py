@@ -129,7 +129,8 @@ def test_odd_rows_on_spark(odd_docs, name):
 
 
 def test_arrays_are_packed_and_unpacked(spark):
-    rows = small_table(spark, [(1, None), (2, []), (3, [1, None, 70_000])], "at int, ids array<int>")
+    arrays = [(1, None), (2, []), (3, [1, None, 70_000])]
+    rows = small_table(spark, arrays, "at int, ids array<int>")
     packed = rows.select("at", bpe.pack_ids("ids").alias("ids"))
     assert rows_of(packed.select("*", bpe.unpack_ids("ids"), bpe.count_ids("ids"))) == [
         (1, b"", [], 0),

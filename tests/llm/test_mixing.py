@@ -66,7 +66,8 @@ def test_an_unreachable_target_gets_the_best_rates_within_bounds(docs, classifie
     for _ in range(5000):
         best = (best - posteriors @ (errors(best) / scale)).clip(0, 2)
     assert (rates.min(), rates.max()) == (0, 2)
-    assert sum(errors(rates) ** 2 / scale) == pytest.approx(sum(errors(best) ** 2 / scale), rel=1e-3)
+    reached, least = (sum(errors(found) ** 2 / scale) for found in (rates, best))
+    assert reached == pytest.approx(least, rel=1e-3)
 
 
 def test_odd_rows_keep_their_columns_and_follow_the_plan(odd_docs, classifier):

@@ -10,6 +10,11 @@ from tests.brute_force import read_rows
 from tests.llm.corpus import prose, write_corpus
 
 
+def english_share(rows):
+    english = [row for row in rows if row["lang"] == "en"]
+    return sum(row["n_chars"] for row in english) / sum(row["n_chars"] for row in rows)
+
+
 def test_every_stage_takes_effect_on_what_the_last_one_kept(spark, small_dir, tmp_path):
     documents = [tuple(row.values()) for row in read_rows(small_dir, "documents")]
     labels = [tuple(row.values()) for row in read_rows(small_dir, "labels")]
@@ -32,12 +37,8 @@ def test_every_stage_takes_effect_on_what_the_last_one_kept(spark, small_dir, tm
     ]
     assert set(clean) <= set(passed) and max(mixed.values()) > 1
     assert len({row["text"] for row in tables[2]}) == len(tables[2]) > 0.85 * len(tables[1])
-    assert all(list(table[0]) == ["doc_id", "text", "lang", "source", "n_chars"] for table in tables[:4])
-    english = [
-        sum(row["n_chars"] for row in table if row["lang"] == "en") / sum(row["n_chars"] for row in table)
-        for table in tables[2:4]
-    ]
-    assert abs(english[1] - 0.4) < 0.1 < english[0] - 0.4
+    assert {tuple(table[0]) for table in tables[:4]} == {tuple(read_rows(corpus, "documents")[0])}
+    assert abs(english_share(tables[3]) - 0.4) < 0.1 < english_share(tables[2]) - 0.4
     assert result.columns == ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "ids"]
 
 

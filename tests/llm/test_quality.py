@@ -3,7 +3,15 @@
 import pytest
 
 from rankloom.llm import queries
-from rankloom.llm.quality import BASE, STANDARD, STRICT, Ledger, Policy, evaluate_rules, keep_passing
+from rankloom.llm.quality import (
+    BASE,
+    STANDARD,
+    STRICT,
+    Ledger,
+    Policy,
+    evaluate_rules,
+    keep_passing,
+)
 from tests.brute_force import read_rows
 from tests.llm.corpus import physical_plan, prose, run_corpus_sql, text_table
 from tests.support import assert_same_table, dataset, rows_of

@@ -65,7 +65,7 @@ def test_the_job_equals_comparing_all_pairs(spark, request, tables):
 
 
 @pytest.mark.parametrize("distance, max_cell_rows", [(0, 9), (1, 9), (2, 9), (2, 999), (3, 999)])
-def test_the_pivot_search_finds_exactly_the_close_pairs(spark, as_if_large, distance, max_cell_rows):
+def test_pivots_find_exactly_the_close_pairs(spark, as_if_large, distance, max_cell_rows):
     values = clustered_fingerprints()
     table = small_table(spark, zip(values), "fingerprint bigint")
     pairs = PivotSearch(distance, max_cell_rows).close_pairs(table, Scratch(spark))

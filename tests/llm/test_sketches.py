@@ -22,7 +22,8 @@ def plain_sketch(text, scale=8):
 
 
 def sketch_pairs(spark, pairs):
-    rows = small_table(spark, [(at, *pair) for at, pair in enumerate(pairs)], "at int, a string, b string")
+    numbered = [(at, *pair) for at, pair in enumerate(pairs)]
+    rows = small_table(spark, numbered, "at int, a string, b string")
     return rows.withColumns({name: Sketcher().sketch(name) for name in "ab"})
 
 

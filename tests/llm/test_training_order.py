@@ -60,7 +60,8 @@ def test_odd_rows_are_written_in_order_and_read_from_any_slot(
     manifest = write_training_order(odd_docs, str(folder), byte_vocabulary, END, **options)
     expected, n_tokens = plain_order(odd_rows(), byte_vocabulary, 100)
     assert (manifest.n_tokens, manifest.n_sequences) == (n_tokens, len(expected))
-    shards = [expected[at : at + 400].astype("<u2").tobytes() for at in range(0, len(expected), 400)]
+    starts = range(0, len(expected), 400)
+    shards = [expected[start : start + 400].astype("<u2").tobytes() for start in starts]
     assert shard_bytes(folder) == shards and len(shards) > 3
 
     resumed = np.concatenate(list(read_slots(folder.as_uri(), start=799)))
@@ -73,8 +74,8 @@ def test_odd_rows_are_written_in_order_and_read_from_any_slot(
 
 def test_large_ids_take_four_bytes_and_a_full_stream_no_filling(spark, byte_vocabulary, tmp_path):
     rows = [(1, "one two three")] * 3
-    options = {"sequence_length": 3, "key": "other"}
-    write_training_order(text_table(spark, rows), f"{tmp_path}/o", byte_vocabulary, 70_000, **options)
+    docs, options = text_table(spark, rows), {"sequence_length": 3, "key": "other"}
+    write_training_order(docs, f"{tmp_path}/o", byte_vocabulary, 70_000, **options)
     expected, n_tokens = plain_order(rows, byte_vocabulary, 3, 70_000, "other")
     assert n_tokens == 12 and shard_bytes(tmp_path / "o") == [expected.astype("<u4").tobytes()]
 
@@ -82,7 +83,8 @@ def test_large_ids_take_four_bytes_and_a_full_stream_no_filling(spark, byte_voca
 def test_the_job_lists_every_sequence(spark, small_dir, byte_vocabulary):
     docs = [(row["doc_id"], row["text"]) for row in read_rows(small_dir, "documents")]
     expected, n_tokens = plain_order(docs, byte_vocabulary, 2048)
-    slots, numbers, _, offsets, sizes, digests = zip(*rows_of(queries.training_shards(spark, small_dir)))
+    rows = rows_of(queries.training_shards(spark, small_dir))
+    slots, numbers, _, offsets, sizes, digests = zip(*rows)
     assert list(slots) == sorted(numbers) == list(range(len(expected))) != list(numbers)
     assert sum(sizes) == n_tokens and list(offsets) == [4096 * slot for slot in slots]
     assert list(digests) == [hashlib.sha256(ids.astype("<u4")).hexdigest() for ids in expected]

@@ -55,7 +55,8 @@ def test_odd_pages_survive_a_round_trip(spark, tmp_path, compress):
 
 def test_reading_goes_on_after_damage_and_covers_every_byte(spark, tmp_path):
     response = record(1, b"HTTP/1.1 200 OK\r\nServer: x\r\n\r\n<p>\r\n\r\n</p>", "response")
-    plain = [b"junk", response, record(2, b"abc").replace(b": 3", b": 9"), record(3, b"c"), b"WARC/1."]
+    wrong_length = record(2, b"abc").replace(b": 3", b": 9")
+    plain = [b"junk", response, wrong_length, record(3, b"c"), b"WARC/1."]
     packed = [gzip.compress(record(number, b"x")) for number in (4, 5, 6)]
     files = {"a.warc": plain, "b.warc.gz": [flipped(packed[0], 30), packed[1], packed[2][:-3]]}
     path = write_archive(tmp_path, files | {"empty.warc": [], "notes.txt": [b"no archive"]})
@@ -91,7 +92,7 @@ def test_an_audit_names_exactly_the_damaged_records(spark, tmp_path, monkeypatch
     faithful = seal(spark, f"{tmp_path}/copy", f"{tmp_path}/third")
     assert faithful.root() == expected.root() != actual.root()
     opened, table = set(), MerkleTree.table
-    monkeypatch.setattr(MerkleTree, "table", lambda tree, name: opened.add(name) or table(tree, name))
+    monkeypatch.setattr(MerkleTree, "table", lambda *call: opened.add(call[1]) or table(*call))
     assert audit(expected, faithful).isEmpty() and "shelves" not in opened
 
 
