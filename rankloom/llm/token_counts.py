@@ -67,19 +67,19 @@ def count_tokens(
     sizes = F.octet_length("text").cast("bigint").alias("n_bytes")
     keyed = materialize(texts.select("id", "digest", sizes), scratch)
     with Scratch(docs.sparkSession) as own:
-        wanted = keyed.groupBy("digest").agg(F.count("*").alias("n_rows"))
-        wanted = own.keep(
-            wanted.join(cache.counts(vocabulary), "digest", "left").select(
-                "digest", "n_rows", F.isnotnull("n_tokens").alias("was_cached")
-            )
-        )
-        misses = own.keep(wanted.where(~F.col("was_cached")).select("digest"))
+        wanted = own.keep(keyed.groupBy("digest").agg(F.count("*").alias("n_rows")))
+        # Spark moves a semi-join below an aggregation if its keys are few enough to broadcast. So
+        # a small batch does not shuffle the cache, and few misses do not shuffle the other texts.
+        hits = own.keep(cache.counts(vocabulary).join(wanted, "digest", "left_semi"))
+        misses = own.keep(wanted.select("digest").join(hits, "digest", "left_anti"))
+        known = hits.withColumn("was_cached", F.lit(True))
         if not misses.isEmpty():
-            # Spark moves this join below the aggregation if the misses are few enough to broadcast.
             distinct = texts.select("digest", "text").dropDuplicates(["digest"])
             missed = distinct.join(misses, "digest", "left_semi")
-            cache.append(vocabulary, missed.select("digest", _count(vocabulary).alias("n_tokens")))
-        counts = materialize(wanted.join(cache.counts(vocabulary), "digest", "left"), scratch)
+            encoded = own.keep(missed.select("digest", _count(vocabulary).alias("n_tokens")))
+            cache.append(vocabulary, encoded)
+            known = known.union(encoded.withColumn("was_cached", F.lit(False)))
+        counts = materialize(wanted.join(known, "digest"), scratch)
     counted = attach(keyed, counts, "digest")
     return counted.select(F.col("id").alias(id_column), "n_bytes", "n_tokens", "was_cached")
 
