@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rankloom.llm.bloom import MAX_FILTER_BYTES, BlockedBloomFilter
 from rankloom.llm.joins import attach
-from rankloom.llm.text import lower_ascii, whole_text
+from rankloom.llm.text import lower_ascii, row_digest, whole_text
 from rankloom.session import will_be_broadcast
 from rankloom.sources.storage import Scratch, materialize
 
@@ -56,12 +56,13 @@ def judge_urls(
         parsed = pages.select(F.col(id_column).alias("id"), *_parts(url), shapes)
         keyed = parsed.select("id", "host", "path", _lookup_keys().alias("suspects"))
         probed = materialize(bloom.sift(keyed, "suspects"), scratch)
-        doubtful = probed.where(F.size("suspects") > 0)
+        case = row_digest(F.struct("suspects"))
+        doubtful = probed.where(F.size("suspects") > 0).withColumn("case", case)
         findings = materialize(_verify(doubtful, entries), scratch)
     cleared = probed.where(F.size("suspects") == 0)
-    judged = attach(doubtful, findings, "suspects").unionByName(cleared, allowMissingColumns=True)
+    verified = attach(doubtful.drop("suspects"), findings, "case")
     is_listed = F.coalesce("is_listed", F.lit(False))
-    return judged.select(
+    return verified.unionByName(cleared, allowMissingColumns=True).select(
         F.col("id").alias(id_column),
         "host",
         "path",
@@ -119,15 +120,15 @@ def _lookup_keys() -> Column:
 
 
 def _verify(doubtful: DataFrame, entries: DataFrame) -> DataFrame:
-    """Look up each distinct set of possible hits, however many URLs share it."""
+    """Look up each ``case``, a distinct set of possible hits, however many URLs share it."""
     table = F.broadcast(entries) if will_be_broadcast(entries) else entries.hint("shuffle_hash")
     precedence = F.struct(F.length("key"), -F.col("shape.chars"), "key", "verdict")
     return (
-        doubtful.groupBy("suspects")
+        doubtful.groupBy("case", "suspects")
         .agg(F.count("*").alias("n_rows"))
         .withColumn("key", F.explode("suspects"))
         .join(table.withColumn("is_listed", F.isnull("verdict")), "key", "left")
-        .groupBy("suspects", "n_rows")
+        .groupBy("case", "n_rows")
         .agg(
             F.max(F.when(F.isnotnull("verdict"), precedence)).alias("best"),
             F.max("is_listed").alias("is_listed"),
