@@ -70,6 +70,7 @@ def test_lag_reaches_across_spans_and_keeps_nulls_apart_from_first_rows(spark):
     [
         recommending.top_items_per_user,
         recommending.similar_items,
+        recommending.reconstruct_matrix,
         scoring.baseline_errors,
         scoring.error_by_item,
         scoring.sampled_reconstruction_error,
@@ -77,7 +78,8 @@ def test_lag_reaches_across_spans_and_keeps_nulls_apart_from_first_rows(spark):
     ],
     ids=lambda query: query.__name__,
 )
-def test_no_cross_join_and_no_forced_broadcast(spark, odd_dir, as_if_large, capsys, query):
+def test_no_task_is_sent_a_whole_table(spark, odd_dir, as_if_large, capsys, query):
+    """A plan cannot show how many pairs are scored; the search tests count those."""
     plan = plan_of(query(spark, odd_dir), capsys)
     assert "Cartesian" not in plan and "Broadcast" not in plan
 
