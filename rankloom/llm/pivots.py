@@ -82,7 +82,8 @@ class PivotSearch:
             free_sets = [row.free for row in crowded.select("free").distinct().collect()]
             if not free_sets:
                 cells = reduce(DataFrame.unionByName, settled, rows).select("cell", "fingerprint")
-                return cells.repartition("cell").sortWithinPartitions("cell")
+                # In a total order, a task that runs again emits the very same links.
+                return cells.repartition("cell").sortWithinPartitions("cell", "fingerprint")
             settled.append(rows.join(crowded, ["free", "cell"], "left_anti"))
             rows = self._subdivide(rows.join(crowded, ["free", "cell"], "left_semi"), free_sets)
             rows = scratch.keep(rows.distinct())
