@@ -38,7 +38,11 @@ def encode(text: Column | str, vocabulary: Vocabulary) -> Column:
     """The text's token ids, packed as little-endian unsigned 32-bit integers.
 
     No special token is added, but the string of one inside a text becomes that token. A null or
-    empty text has no ids. Raises ``ValueError`` for a file that is not plain byte-level BPE.
+    empty text has no ids, and a long one is never cut. Each row is encoded on its own, so repeated
+    rows get equal ids and other columns play no part.
+
+    Raises:
+        ValueError: If the file is not plain byte-level BPE.
     """
     _require_supported(vocabulary)
     encoder = PerWorker(SpeculativeEncoder, vocabulary.content)

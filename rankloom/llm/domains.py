@@ -77,7 +77,7 @@ def fit_domain_classifier(
     The examples are chosen by a hash of their ids, about equally many per domain, and each domain
     weighs the same in the fit. Labels with a null id or domain, or without a document, are
     ignored; with no others, the classifier has no domains. A repeated id gives one example. No
-    text is shuffled, and only the examples' hashed words reach the driver.
+    text is shuffled, and only the examples' hashed words are collected.
     """
 
     def hashed(texts: pa.Array) -> pa.Array:

@@ -155,7 +155,11 @@ def learn_languages(
 def identify_languages(
     docs: DataFrame, model: LanguageModel, *, id_column: str = "doc_id", text: str = "text"
 ) -> DataFrame:
-    """The id, ``lang_pred`` and ``score`` of every row; see :meth:`LanguageModel.predict`."""
+    """The id, ``lang_pred`` and ``score`` of every row, from its whole text and without a shuffle.
+
+    :meth:`LanguageModel.predict` settles null texts and ties. Repeated rows and null ids are
+    returned like any other, other columns are ignored, and an empty table gives no rows.
+    """
     predicted = docs.select(F.col(id_column).alias("id"), model.predict(text).alias("guess"))
     return predicted.select(F.col("id").alias(id_column), "guess.*")
 
@@ -170,7 +174,8 @@ def keep_languages(
 ) -> DataFrame:
     """The rows in a wanted language (default: any learned one) with a score above chance.
 
-    Null texts, texts without letters and texts in an unknown script go.
+    Null texts, texts without letters and texts in an unknown script go. The others stay with all
+    their columns, each as often as it came.
     """
     wanted = sorted({*(model.languages if wanted is None else wanted)} - {UNDETERMINED})
     least = model.chance_score if min_score is None else min_score

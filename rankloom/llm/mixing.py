@@ -113,7 +113,8 @@ def fit_mixture(
     ``tokens`` names a column of token counts, in which null and negative values count as 0; by
     default a token is a word. A target that the corpus cannot meet is approached as closely as
     the bounds on the rates allow. Rows without tokens, such as null and empty texts, affect no
-    total, and repeated rows count each time. An empty table has totals of 0.
+    total, and repeated rows count each time. Other columns are ignored, and an empty table has
+    totals of 0.
     """
     counted = F.lit(None) if tokens is None else F.greatest(tokens, F.lit(0)).cast("bigint")
     scored = docs.select(
@@ -137,7 +138,8 @@ def resample(
     """Each row as often as the mixture's plan says: its rate, rounded up or down at random.
 
     Texts are classified again, which costs less than shuffling them to the plan. The rounding
-    follows from the seed, the id and the text, so retries agree, and so do repeated rows.
+    follows from the seed, the id and the text, so retries agree, and so do repeated rows. Copies
+    keep all their columns, the id included.
     """
     classifier, rates = mixture.classifier, mixture.rates
 

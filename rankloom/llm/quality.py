@@ -147,7 +147,9 @@ def evaluate_rules(
     - ``n_lines``, the lines with a word, and ``n_dup_lines``, those equal to an earlier one;
     - ``n_repeat_words``, the words in three-word windows that occur twice or more.
 
-    All are 0 for a null or empty text. A rule that evaluates to null is passed.
+    All are 0 for a null or empty text. A rule that evaluates to null is passed. Repeated rows and
+    null ids are entered like any other, other columns are ignored, and an empty table gives an
+    empty ledger.
     """
     if len(rules) > MAX_RULES:
         raise ValueError(f"a ledger holds at most {MAX_RULES} rules")
@@ -165,7 +167,10 @@ def keep_passing(
     *,
     text: str = "text",
 ) -> DataFrame:
-    """The rows that the policy keeps. Each rides along in the ledger, so nothing is joined."""
+    """The rows that the policy keeps. Each rides along in the ledger, so nothing is joined.
+
+    Rows stay with all their columns, each as often as it came. A null text has no words.
+    """
     packed = docs.select(F.struct("*").alias("row"), F.col(text).alias("text"))
     ledger = evaluate_rules(packed, rules, id_column="row")
     judged = ledger.rows.select("row", pushdown_barrier(ledger.passes(policy)).alias("kept"))

@@ -52,7 +52,8 @@ def near_duplicate_groups(
     Rows are linked if their fingerprints are within ``search.max_distance`` bits, so null and blank
     texts form one group. ``component_id`` is the smallest id that a row reaches through links, and
     null only if all those ids are. Texts are read once and never shuffled, and equal fingerprints
-    are merged before the search, so a mass of copies costs it one row.
+    are merged before the search, so a mass of copies costs it one row. Repeated rows each count
+    toward the size, other columns are ignored, and an empty table gives no rows.
     """
     fingerprint = simhash(text, shingle_words).alias("fingerprint")
     printed = materialize(docs.select(F.col(id_column).alias("id"), fingerprint), scratch)
@@ -84,7 +85,8 @@ def keep_one_per_group(
 ) -> DataFrame:
     """Exactly one row of each group of :func:`near_duplicate_groups`: that with the smallest id.
 
-    Null ids come last. Between rows with the same id, a digest of the whole row decides.
+    Null ids come last. Between rows with the same id, a digest of the whole row decides, and a
+    repeated row stays once. It keeps all its columns.
     """
     rows = docs.select(
         F.struct("*").alias("row"), F.col(id_column).alias("id"), F.col(text).alias("text")

@@ -61,7 +61,11 @@ def fingerprint_documents(
     id_column: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
-    """The id and ``sketch`` of every row, in one pass without a shuffle."""
+    """The id and ``sketch`` of every row, in one pass without a shuffle.
+
+    :meth:`Sketcher.sketch` settles null and short texts. Repeated rows and null ids are returned
+    like any other, other columns are ignored, and an empty table gives no rows.
+    """
     return docs.select(id_column, sketcher.sketch(text).alias("sketch"))
 
 

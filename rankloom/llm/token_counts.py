@@ -55,7 +55,9 @@ def count_tokens(
     """Count the tokens of every text, encoding only the distinct texts that the cache lacks.
 
     Returns the id, ``n_bytes``, ``n_tokens`` and ``was_cached`` for each row. Counts are those of
-    the tokenizer's own library, with no special tokens added and no truncation.
+    the tokenizer's own library, with no special tokens added and no truncation. Repeated rows and
+    null ids are returned like any other, other columns are ignored, and an empty table gives no
+    rows and leaves the cache alone.
 
     A text is keyed by the SHA-256 of its normal form, in which null is empty (0 tokens) and
     broken UTF-8 is mended. Anything more could change the count; to fold more texts together,

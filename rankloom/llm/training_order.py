@@ -104,7 +104,7 @@ def write_training_order(
     empty text is just its end token, and an empty table gives a manifest without shards.
 
     Shards are written in ``waves``, each with a shuffle of its own, so more waves take less disk.
-    Only one token total per partition reaches the driver.
+    Only one token total per partition is collected. Other columns are ignored.
     """
     if min(sequence_length, shard_sequences, waves) < 1 or end_id < 0:
         raise ValueError("sizes and waves must be at least 1, and end_id at least 0")

@@ -37,7 +37,8 @@ def judge_urls(
 
     The host runs from the first ``://`` to the next ``/``, ``?`` or ``#``, with A-Z in lower case,
     and the path from there to the next ``?`` or ``#``. Both are empty if the URL is null or has no
-    ``://``; such a row is allowed.
+    ``://``; such a row is allowed. Repeated rows and null ids are returned like any other, other
+    columns are ignored, and any of the tables may be empty.
 
     Args:
         rules: Rows of ``host``, ``path`` and ``verdict``. A rule fits its host and all subdomains

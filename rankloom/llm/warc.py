@@ -65,7 +65,9 @@ def write_warc(
     """Write a ``resource`` record per row to a new folder, with a file per non-empty partition.
 
     Null URLs and pages are written as empty, and control characters in a URL are percent-encoded.
-    A record's id follows from the row's id and URL, so a retried task writes the same bytes.
+    A record's id follows from the row's id and URL, so a retried task writes the same bytes. A
+    repeated row is written each time, other columns are ignored, and an empty table gives an empty
+    folder.
     """
     require_unused(pages.sparkSession, path)
     folder = SharedFolder.at(pages.sparkSession, path)
