@@ -2,6 +2,9 @@
 
 Each stage is a function of ``(spark, docs, sf_dir)``. It works on all that the stage before it
 kept, and all but the last return rows of ``documents``. ``sf_dir`` is the corpus folder.
+
+Every stage reads whole texts, takes a null text as empty, and gives no rows for no rows. Nulls in
+other columns, and further columns of any name, pass through the first four stages unchanged.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,28 +17,46 @@ from rankloom.sources.tables import write_table
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that resemble none of the languages that the corpus is labelled with."""
+    """Drop the documents that resemble none of the languages that the corpus is labelled with.
+
+    Rows with a null ``lang`` teach nothing but are judged like the rest. Texts without letters go,
+    and so does everything if no row has a ``lang``. Repeated rows share their verdict.
+    """
     return language.keep_languages(docs, language.learn_languages(docs))
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that fail a rule of the standard policy."""
+    """Drop the documents that fail a rule of the standard policy.
+
+    Null and empty texts have too few words; no text is too long. Repeated rows share their verdict.
+    """
     return quality.keep_passing(docs, quality.STANDARD)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group whose SimHashes are linked by at most two bits."""
+    """Keep the first document of each group whose SimHashes are linked by at most two bits.
+
+    Null and blank texts form one group. Null ids come last, and of rows with one id and one group,
+    such as repeated rows, exactly one stays.
+    """
     return simhash.keep_one_per_group(docs, PivotSearch(max_distance=2), shingle_words=3)
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or drop documents until the languages are balanced and little toxic text is left."""
+    """Repeat or drop documents until the languages are balanced and little toxic text is left.
+
+    The classifier learns from the corpus folder's labelled documents; without any, every row stays
+    once. A document's copies share its id, and repeated rows are each copied alike.
+    """
     classifier = queries.domain_classifier(spark, sf_dir)
     return mixing.resample(docs, mixing.fit_mixture(docs, classifier, queries.BALANCED_LANGUAGES))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's packed token ids, with their count, their digest and that of their decoding."""
+    """Each row's packed token ids, with their count, their digest and that of their decoding.
+
+    Every row, repeated or not, gives one row. A null or empty text has no ids.
+    """
     return queries.encode_and_decode(docs).drop("decoded")
 
 
