@@ -10,7 +10,7 @@ from rankloom.operators.blending import predict_with_both
 from rankloom.operators.joins import HotKeys, lookup
 from rankloom.operators.matrix import RATING_COLUMNS
 from rankloom.operators.scoring import residuals
-from rankloom.session import one_task_per_core
+from rankloom.operators.sketching import ROW_COUNT, distribution, summarize
 from rankloom.sources.storage import Scratch, materialize
 
 
@@ -103,15 +103,13 @@ def error_quantiles(
     ratings: DataFrame, model: Model, percents: Sequence[int], accuracy: int = 5000
 ) -> DataFrame:
     """Sketched percentiles of the absolute error, each within ``n / accuracy`` places."""
-    fractions = [percent / 100 for percent in percents]
+    errors = distribution("abs(residual)", 3 * accuracy)
+    fractions = F.lit([percent / 100 for percent in percents])
+    quantiles = F.kll_sketch_get_quantile_double("errors", fractions).alias("abs_error")
     return (
-        one_task_per_core(residuals(ratings, model, known_only=True))
-        .agg(
-            F.lit(list(percents)).alias("pct"),
-            F.count("*").alias("n"),
-            F.percentile_approx(F.abs("residual"), fractions, accuracy).alias("abs_error"),
-        )
-        .selectExpr("n", "inline(arrays_zip(pct, abs_error))")
+        summarize(residuals(ratings, model, known_only=True), n=ROW_COUNT, errors=errors)
+        .where("n > 0")
+        .select("n", F.inline(F.arrays_zip(F.lit(list(percents)).alias("pct"), quantiles)))
         .select("pct", "n", "abs_error")
     )
 

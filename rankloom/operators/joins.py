@@ -6,12 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankloom.functions.planning import pushdown_barrier
-from rankloom.session import (
-    estimated_bytes,
-    one_task_per_core,
-    shuffle_partitions,
-    will_be_broadcast,
-)
+from rankloom.operators.sketching import ROW_COUNT, frequent_values, summarize
+from rankloom.session import estimated_bytes, shuffle_partitions, will_be_broadcast
 
 # Below this size a table is no burden for a single task, so no key of it counts as hot.
 MIN_SKEWED_BYTES = 8 << 20
@@ -45,9 +41,12 @@ class HotKeys:
             return {}
         columns = [name for name, kind in self._rows.dtypes if kind in ("int", "bigint")]
         shares = min(shuffle_partitions(self._rows.sparkSession), MAX_HOT_KEYS)
-        sample = one_task_per_core(self._rows.select(*columns).sample(PROBE_FRACTION, seed=0))
-        sketches = (f"approx_top_k(`{name}`, {shares}, {10 * MAX_HOT_KEYS})" for name in columns)
-        total, *frequent = sample.selectExpr("count(*)", *sketches).first()
+        sample = self._rows.select(*columns).sample(PROBE_FRACTION, seed=0)
+        sketches = {
+            f"frequent_{number}": frequent_values(f"`{name}`", shares, 10 * MAX_HOT_KEYS)
+            for number, name in enumerate(columns)
+        }
+        total, *frequent = summarize(sample, total=ROW_COUNT, **sketches).first()
         return {
             name: sorted(key for key, count in counts if key is not None and count * shares > total)
             for name, counts in zip(columns, frequent)

@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rankloom.functions.vectors import is_finite
-from rankloom.session import one_task_per_core, shuffle_partitions
+from rankloom.operators.sketching import ROW_COUNT, distinct_count, frequent_values, summarize
+from rankloom.session import shuffle_partitions
 
 RATING_COLUMNS = ("user_id", "item_id", "rating")
 COPIES_PER_ROW = 20_000
@@ -110,13 +111,8 @@ def approx_matrix_shape(ratings: DataFrame, precision: int = 14) -> DataFrame:
     No id is shuffled. The standard error is ``1.04 / sqrt(2**precision)``, by default 0.8%.
     """
     counted = {"n_users": "user_id", "n_items": "item_id", "n_cells": "xxhash64(user_id, item_id)"}
-    return one_task_per_core(ratings).selectExpr(
-        "count(*) AS n_ratings",
-        *(
-            f"hll_sketch_estimate(hll_sketch_agg({value}, {precision})) AS {name}"
-            for name, value in counted.items()
-        ),
-    )
+    sketches = {name: distinct_count(value, precision) for name, value in counted.items()}
+    return summarize(ratings, n_ratings=ROW_COUNT, **sketches)
 
 
 def approx_heavy_ids(ratings: DataFrame, share: float, error: float) -> DataFrame:
@@ -127,15 +123,10 @@ def approx_heavy_ids(ratings: DataFrame, share: float, error: float) -> DataFram
     """
     cutoff = share - error
     reported = int(2 / cutoff) + 1
-    # A frequent-items sketch of m counters errs by less than 3.5 / m of the total.
     counters = max(reported, int(4 / error))
+    users, items = (frequent_values(key, reported, counters) for key in ("user_id", "item_id"))
     return (
-        one_task_per_core(ratings)
-        .selectExpr(
-            "count(*) AS n_total",
-            f"approx_top_k(user_id, {reported}, {counters}) AS users",
-            f"approx_top_k(item_id, {reported}, {counters}) AS items",
-        )
+        summarize(ratings, n_total=ROW_COUNT, users=users, items=items)
         .selectExpr("n_total", "stack(2, 'user', users, 'item', items) AS (side, frequent)")
         .selectExpr("side", "inline(frequent) AS (id, n_estimate)", "n_total")
         .where(F.col("n_estimate") >= cutoff * F.col("n_total"))

@@ -26,11 +26,6 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def one_task_per_core(rows: DataFrame) -> DataFrame:
-    """Use before a sketch: one task merges the sketches of all others, so keep those few."""
-    return rows.coalesce(parallelism(rows.sparkSession))
-
-
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's size estimate, which costs no job and errs on the large side for joins."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
