@@ -40,6 +40,6 @@ def summarize(rows: DataFrame, **sketches: Sketch) -> DataFrame:
     """One row with a column per sketch, from one pass in which every task keeps its own size."""
     built = [F.expr(sketch.build).alias(name) for name, sketch in sketches.items()]
     parts = rows.withColumn("_part", F.spark_partition_id() % MERGING_TASKS).groupBy("_part")
-    # With the sketches of no rows, there is something to merge even if the table is empty.
-    partial = parts.agg(*built).drop("_part").union(rows.limit(0).agg(*built))
+    # Some merges fail on an empty partition. So there is just one, with the sketches of no rows.
+    partial = parts.agg(*built).drop("_part").union(rows.limit(0).agg(*built)).repartition(1)
     return partial.agg(*(F.expr(s.merge.format(name)).alias(name) for name, s in sketches.items()))

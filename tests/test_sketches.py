@@ -16,7 +16,7 @@ def data_dir(request, odd_dir):
     return odd_dir if request.param == "odd" else dataset("sf0.01")
 
 
-def test_estimated_shape(spark, data_dir):
+def test_estimated_shape(spark, data_dir, as_if_large):
     ratings = brute_force.triples(brute_force.usable_rows(data_dir))
     users, items, _ = zip(*ratings)
     exact = len(set(users)), len(set(items)), len(set(zip(users, items)))
@@ -25,7 +25,7 @@ def test_estimated_shape(spark, data_dir):
     assert estimates == pytest.approx(exact, rel=0.05, abs=2)
 
 
-def test_heavy_ids(spark, data_dir):
+def test_heavy_ids(spark, data_dir, as_if_large):
     ratings = brute_force.triples(brute_force.usable_rows(data_dir))
     shares = {key: n / len(ratings) for key, n in brute_force.id_counts(ratings).items()}
     found = {(row.side, row.id): row for row in matrix.approx_heavy_ids(spark, data_dir).collect()}
@@ -41,7 +41,7 @@ def test_heavy_ids_among_far_more_ids_than_the_sketch_holds(spark):
     assert (side, key) == ("user", -1) and estimate == pytest.approx(1600, abs=200)
 
 
-def test_error_quantiles(spark, data_dir):
+def test_error_quantiles(spark, data_dir, as_if_large):
     vectors, ratings = brute_force.saved_model_and_ratings(data_dir)
     errors = np.sort(np.abs(brute_force.errors(ratings, vectors)))
     rows = rows_of(scoring.approx_error_quantiles(spark, data_dir))
