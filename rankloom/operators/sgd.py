@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from rankloom.functions.arrays import from_matrix, run_bounds, to_matrix
+from rankloom.functions.workers import settle_worker
 from rankloom.model import SIDES, other_side
 from rankloom.operators.grids import Geometry
 from rankloom.operators.relays import HotId, Segment, constant_map, follow_maps, map_record
@@ -41,7 +42,6 @@ PACKED_PARQUET_OPTIONS = {
 # disks if they were left until the next garbage collection.
 STEP_SESSION_SETTINGS = {
     "spark.sql.codegen.wholeStage": "false",
-    "spark.sql.codegen.factoryMode": "NO_CODEGEN",
     "spark.sql.parquet.columnarReaderBatchSize": "8",
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
@@ -143,6 +143,7 @@ def _run_task(rows: Iterator[dict], step: Step) -> Iterator[pa.RecordBatch]:
             for chunk in chunks:
                 task.train(chunk)
             yield from task.send()
+    settle_worker()
 
 
 class _Page:
