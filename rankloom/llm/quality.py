@@ -5,18 +5,19 @@ one failure bit per rule, so that trying another policy, or asking what a rule c
 a text again.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankloom.functions.planning import pushdown_barrier
-from rankloom.llm.text import BLANKS, whole_text, word_windows, words
+from rankloom.llm.text import BLANKS, whole_text, words
 from rankloom.sources.storage import escape_glob
 
 MAX_RULES = 63
 REPEAT_WINDOW = 3
+START_BITS = 31
 
 # When a text fails each rule, as SQL over its measurements. A rule's place is its bit.
 RULES = {
@@ -178,29 +179,20 @@ def keep_passing(
 
 
 def _measure(texts: DataFrame) -> DataFrame:
-    """Each array gets a projection of its own, so that lambdas only look its elements up."""
-
     def matches(pattern: str) -> Column:
-        return F.regexp_count("text", F.lit(pattern))
-
-    def repeats(window: Column, rank: Column) -> Column:
-        before, after = (F.get("windows", rank + step)["words"] for step in (-1, 1))
-        return (window["words"] == before) | (window["words"] == after)
+        return F.regexp_count("unusual", F.lit(pattern))
 
     def newly_covered(start: Column, rank: Column) -> Column:
         return F.least(start - F.get("repeated", rank - 1), F.lit(REPEAT_WINDOW))
 
-    placed = F.transform(
-        word_windows(F.col("words"), REPEAT_WINDOW),
-        lambda window, start: F.struct(window.alias("words"), start.alias("start")),
-    )
-    lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(f"[^{BLANKS}]"))
-    parsed = (
-        texts.withColumns({"words": words("text"), "lines": lines})
-        .withColumn("windows", F.sort_array(placed))
-        .withColumn("repeated", F.sort_array(F.filter("windows", repeats)["start"]))
-        .withColumn("word_chars", F.length(F.concat_ws("", "words")))
-    )
+    parts = {
+        "words": words("text"),
+        "lines": F.filter(F.split("text", "\n"), lambda line: line.rlike(f"[^{BLANKS}]")),
+        # Characters are counted in what is left without small letters and spaces, which is little.
+        "unusual": F.regexp_replace("text", "[a-z ]+", ""),
+    }
+    parsed = _with_repeated_windows(texts.withColumns(parts))
+    parsed = parsed.withColumn("word_chars", F.length(F.concat_ws("", "words")))
     measurements = {
         "n_words": F.size("words"),
         "word_chars": F.col("word_chars"),
@@ -210,9 +202,44 @@ def _measure(texts: DataFrame) -> DataFrame:
             F.transform("repeated", newly_covered), F.lit(0), lambda total, more: total + more
         ),
         "n_lines": F.size("lines"),
-        "n_letters": F.col("word_chars") - matches(rf"[^a-z{BLANKS}\p{{L}}\p{{M}}]"),
+        "n_letters": F.col("word_chars") - matches(rf"[^{BLANKS}\p{{L}}\p{{M}}]"),
         "n_capitals": matches(r"\p{Lu}"),
     }
     return parsed.select(
         "id", *(value.cast("bigint").alias(name) for name, value in measurements.items())
     )
+
+
+def _with_repeated_windows(rows: DataFrame) -> DataFrame:
+    """Add ``repeated``, the ascending starts of the windows of ``words`` that occur twice or more.
+
+    Windows are first sorted as numbers, with a hash above their start. Only those that share a
+    hash are then sorted by their words. Each array gets a projection of its own, so that lambdas
+    look its elements up instead of computing it again.
+    """
+    low_bits = (1 << START_BITS) - 1
+
+    def to_number(word: Column, start: Column) -> Column:
+        following = (F.col("words")[start + ahead] for ahead in range(1, REPEAT_WINDOW))
+        return F.xxhash64(word, *following).bitwiseAND(~low_bits) + start
+
+    def spell(number: Column) -> Column:
+        start = number.bitwiseAND(low_bits).cast("int")
+        window = F.slice("words", start + 1, REPEAT_WINDOW)
+        return F.struct(window.alias("words"), start.alias("start"))
+
+    def with_twin(ascending: str, key: Callable[[Column], Column]) -> Column:
+        def has_twin(element: Column, rank: Column) -> Column:
+            before, after = (key(F.get(ascending, rank + step)) for step in (-1, 1))
+            return (key(element) == before) | (key(element) == after)
+
+        return F.filter(ascending, has_twin)
+
+    starts = F.slice("words", 1, F.greatest(F.size("words") - (REPEAT_WINDOW - 1), F.lit(0)))
+    suspects = with_twin("numbers", lambda number: F.shiftright(number, START_BITS))
+    repeated = with_twin("windows", lambda window: window["words"])
+    return (
+        rows.withColumn("numbers", F.sort_array(F.transform(starts, to_number)))
+        .withColumn("windows", F.sort_array(F.transform(suspects, spell)))
+        .withColumn("repeated", F.sort_array(repeated["start"]))
+    )
