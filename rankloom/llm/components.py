@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankloom.llm.joins import attach
+from rankloom.llm.tasks import map_batches
 from rankloom.sources.storage import Scratch
 
 LINK_SCHEMA = "child bigint, parent bigint"
-WINDOW_LINKS = 500_000
+WINDOW_LINKS = 200_000
 
 
 def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
@@ -30,7 +31,7 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     links = links.where("child != parent")
     while True:
         by_child = links.repartition("child").sortWithinPartitions("child")
-        links = scratch.keep(by_child.mapInArrow(_contract_batches, LINK_SCHEMA))
+        links = scratch.keep(map_batches(by_child, _contract_batches, LINK_SCHEMA))
         unsettled = scratch.keep(_unsettled_nodes(links))
         if unsettled.isEmpty():
             return links

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rankloom.functions.arrays import from_matrix
-from rankloom.llm.tasks import PerWorker, map_slices, slices
+from rankloom.llm.tasks import PerWorker, map_batches, map_slices, slices
 from rankloom.llm.text import whole_text
 
 UNDETERMINED = "und"
@@ -135,10 +135,10 @@ def learn_languages(
     cells = (
         docs.select(F.col(label).cast("string").alias("lang"), whole_text(text).alias("text"))
         .where("lang IS NOT NULL")
-        .mapInArrow(count, "lang string, gram bigint, n_sum double")
+        .transform(map_batches, count, "lang string, gram bigint, n_sum double")
         .groupBy("lang", "gram")
         .agg(F.round(F.sqrt(F.sum("n_sum"))).alias("weight"))
-        .mapInArrow(bundle, "lang string, sums array<double>")
+        .transform(map_batches, bundle, "lang string, sums array<double>")
         .select("lang", F.posexplode("sums").alias("dimension", "value"))
         .groupBy("lang", "dimension")
         .agg(F.sum("value").alias("value"))

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankloom.llm.components import LINK_SCHEMA, contract, to_link_batch
+from rankloom.llm.tasks import map_batches
 from rankloom.sources.storage import Scratch
 
 FAMILIES = 16
@@ -64,12 +65,12 @@ class PivotSearch:
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return (to_link_batch(np.sort(pairs)[:, ::-1]) for pairs in self._sweep(batches))
 
-        return self.cells(fingerprints, scratch).mapInArrow(search, LINK_SCHEMA).distinct()
+        return map_batches(self.cells(fingerprints, scratch), search, LINK_SCHEMA).distinct()
 
     def spanning_links(self, fingerprints: DataFrame, scratch: Scratch) -> DataFrame:
         """Links that connect what :meth:`close_pairs` would, but are far fewer in dense groups."""
         cells = self.cells(fingerprints, scratch)
-        return cells.mapInArrow(lambda batches: contract(self._sweep(batches)), LINK_SCHEMA)
+        return map_batches(cells, lambda batches: contract(self._sweep(batches)), LINK_SCHEMA)
 
     def cells(self, fingerprints: DataFrame, scratch: Scratch) -> DataFrame:
         """Rows of ``cell`` and ``fingerprint``, each cell's in one run, with no cell crowded."""

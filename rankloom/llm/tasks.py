@@ -1,16 +1,18 @@
 """Running NumPy code on Arrow columns inside tasks, in slices of bounded size."""
 
+import ctypes
 from collections.abc import Callable, Iterator
 from typing import Generic, TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankloom.functions.arrays import run_bounds
 
+Batches = Iterator[pa.RecordBatch]
 Built = TypeVar("Built")
 
 SLICE_BYTES = 1 << 20
@@ -58,11 +60,22 @@ def map_slices(
         for batch in batches:
             for rows in slices(batch, **limits):
                 yield work(batch[rows])
+        _return_free_memory()
 
     # The mark keeps the optimizer from repeating the call for every use of its result.
     return F.arrow_udf(apply, result_type).asNondeterministic()(column)
 
 
+def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
+    """``mapInArrow``, for work that needs much memory for a short while."""
+
+    def apply(batches: Batches) -> Batches:
+        yield from work(batches)
+        _return_free_memory()
+
+    return rows.mapInArrow(apply, schema)
+
+
 def to_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of a string or binary column, and the bounds of its rows among them."""
     column = column.cast(pa.large_binary())
@@ -81,3 +94,10 @@ def from_buffers(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
 def bounds_of(sizes: np.ndarray | list[int]) -> np.ndarray:
     """Where each of consecutive runs of these sizes starts, followed by their total."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+
+
+def _return_free_memory() -> None:
+    """Workers outlive their tasks, and would each keep as much memory as they ever needed."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.pythonapi, "malloc_trim", None):
+        trim(0)
