@@ -3,7 +3,7 @@
 import posixpath
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -27,11 +27,16 @@ class SharedFolder:
         system, location = FileSystem(spark).locate(path)
         return cls(system.makeQualified(location).toUri().toASCIIString())
 
-    def names(self) -> list[str]:
-        """The relative paths of all files below the folder, in order."""
+    def sizes(self) -> dict[str, int]:
+        """The bytes of all files below the folder, in the order of their relative paths."""
         system, root = fs.FileSystem.from_uri(self.uri)
         entries = system.get_file_info(fs.FileSelector(root, recursive=True))
-        return sorted(posixpath.relpath(entry.path, root) for entry in entries if entry.is_file)
+        files = (entry for entry in entries if entry.is_file)
+        return dict(sorted((posixpath.relpath(file.path, root), file.size) for file in files))
+
+    def names(self) -> list[str]:
+        """The relative paths of all files below the folder, in order."""
+        return list(self.sizes())
 
     def make(self) -> None:
         """Create the folder if it is missing."""
@@ -48,6 +53,9 @@ class SharedFolder:
         """Write a file that gets its name only when whole, so a task can be lost or run twice."""
         system, root = fs.FileSystem.from_uri(self.uri)
         draft = f"{root}/.{uuid.uuid4().hex}.draft"
-        with system.open_output_stream(draft, None, BUFFER_BYTES) as stream:
-            yield stream
+        with ExitStack() as on_failure:
+            with system.open_output_stream(draft, None, BUFFER_BYTES) as stream:
+                on_failure.callback(system.delete_file, draft)
+                yield stream
+            on_failure.pop_all()
         system.move(draft, f"{root}/{name}")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from rankloom.llm.warc import read_warc
 from rankloom.sources.storage import Scratch, escape_glob, materialize, require_unused
 
+SHELF = "pmod(xxhash64(scope), 1024)"
 # From the records upward: a level's name, and the scope and place of its node above a given child.
 # A record's scope is its file and its place is its offset. A leaf spans 64 KiB and a branch 16 MiB;
 # files are dealt to 1024 shelves, so a million files give no node more than about 1000 children.
@@ -21,17 +22,17 @@ LEVELS = {
     "leaves": ("scope", "shiftright(place, 16)"),
     "branches": ("scope", "shiftright(place, 8)"),
     "files": ("scope", "0L"),
-    "shelves": ("''", "pmod(xxhash64(scope), 1024)"),
+    "shelves": ("''", SHELF),
     "root": ("''", "0L"),
 }
-NODE_SCHEMA = "scope string, place bigint, digest binary"
+NODE_SCHEMA = "scope string, place bigint, digest binary, shelf bigint"
 RECORD_SCHEMA = f"{NODE_SCHEMA}, length bigint, is_readable boolean, record_id string, url string"
 ADDRESS = ["scope", "place"]
 
 
 @dataclass(frozen=True)
 class MerkleTree:
-    """A stored tree: one table per level, and one of the records."""
+    """A stored tree: one table per level and one of the records, each clustered by ``shelf``."""
 
     spark: SparkSession
     path: str
@@ -59,6 +60,7 @@ def seal(spark: SparkSession, archive: str, path: str) -> MerkleTree:
         "file AS scope",
         "offset AS place",
         "sha256 AS digest",
+        f"{SHELF} AS shelf",
         "length",
         "is_readable",
         "headers['warc-record-id'] AS record_id",
@@ -69,7 +71,8 @@ def seal(spark: SparkSession, archive: str, path: str) -> MerkleTree:
         lines = F.sort_array(F.collect_list(F.struct(*ADDRESS, child)))["line"]
         digest = F.unhex(F.sha2(F.concat_ws("\n", F.lit(level), lines), 256))
         nodes = tree.table(below).groupBy(_parent(level)).agg(digest.alias("digest"))
-        nodes.select("parent.*", "digest").write.parquet(f"{path}/{level}")
+        shelved = nodes.select("parent.*", "digest").withColumn("shelf", F.expr(SHELF))
+        shelved.sortWithinPartitions("shelf").write.parquet(f"{path}/{level}")
     return tree
 
 
@@ -80,18 +83,24 @@ def audit(expected: MerkleTree, actual: MerkleTree, scratch: Scratch | None = No
     ``record_id`` and ``url``. The finding is ``missing`` or ``unexpected`` if something starts
     there in only one replica, ``unreadable`` if the actual bytes form no record, and else
     ``altered``. Bytes that were inserted or removed show in all later offsets of their file.
-    Equal roots give no rows, and nothing below them is read.
+    Equal roots give no rows, and nothing below them is read. Likewise the scans skip the stored
+    nodes of equal shelves.
     """
     with Scratch(expected.spark) as own:
         frontier = own.keep(_differences(expected.table("root"), actual.table("root")))
-        downward = [*reversed(LEVELS), "records"]
+        downward, in_doubt = [*reversed(LEVELS), "records"], F.lit(True)
         for level, below in zip(downward, downward[1:]):
             if frontier.isEmpty():
                 nothing = expected.table("records").limit(0)
                 return _findings(_differences(nothing, nothing))
+            if level == "shelves":
+                in_doubt = F.col("shelf").isin([shelf.place for shelf in frontier.collect()])
             parents = frontier.select(F.struct(*ADDRESS).alias("parent"))
             children = (
-                tree.table(below).select("*", _parent(level)).join(parents, "parent", "left_semi")
+                tree.table(below)
+                .where(in_doubt)
+                .select("*", _parent(level))
+                .join(parents, "parent", "left_semi")
                 for tree in (expected, actual)
             )
             frontier = materialize(_differences(*children), own if below in LEVELS else scratch)

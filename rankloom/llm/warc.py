@@ -1,7 +1,8 @@
 """Reading and writing WARC archives (ISO 28500), plain or with one gzip member per record.
 
-Files are spread over tasks and streamed, so a task holds one record at a time. Damage never stops
-a read: bytes that form no record are reported as one unreadable stretch, up to the next record.
+Files are spread over tasks, oversized ones in spans of whole records, and streamed, so a task holds
+one record at a time. Damage never stops a read: bytes that form no record are reported as one
+unreadable stretch, up to the next record.
 """
 
 import gzip
@@ -11,8 +12,10 @@ import re
 import sys
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterator
 from datetime import UTC, datetime
+from itertools import pairwise
 from typing import BinaryIO, NamedTuple
 from urllib.parse import quote
 
@@ -42,6 +45,19 @@ MAX_HEADER_BYTES = 1 << 20
 # Little compressed input is taken at a time, since it may grow a thousandfold.
 INFLATE_BYTES = 4096
 BATCH_BYTES = 4 << 20
+# Crawlers close their files at about 1 GB, so theirs are not split.
+SPLIT_BYTES = 2 << 30
+SPAN_SCHEMA = "file string, start bigint, stop bigint"
+# Where the first record of a span starts, or else its stop, and where its last record ends.
+PROBE_SCHEMA = f"{SPAN_SCHEMA}, first bigint, end bigint"
+
+
+class Span(NamedTuple):
+    """A range of offsets in a file."""
+
+    file: str
+    start: int
+    stop: int
 
 
 class Record(NamedTuple):
@@ -98,31 +114,34 @@ def write_warc(
     pages.select(*columns).mapInArrow(write, "file string").count()
 
 
-def read_warc(spark: SparkSession, path: str, *, blocks: bool = True) -> DataFrame:
+def read_warc(
+    spark: SparkSession, path: str, *, blocks: bool = True, split_bytes: int = SPLIT_BYTES
+) -> DataFrame:
     """One row per record or unreadable stretch of every WARC file below a folder.
 
     The rows of a file cover each of its bytes exactly once, and ``sha256`` is taken over those
     bytes as stored. ``headers`` and ``block`` are null where ``is_readable`` is false, and
     ``block`` is always null without ``blocks``. An empty folder or file has no rows.
+
+    A file of over ``split_bytes`` is shared among tasks. That takes one more pass over it, to find
+    where its records start, and changes no row.
     """
+    if split_bytes < 1:
+        raise ValueError("split_bytes must be at least 1")
     folder = SharedFolder.at(spark, path)
-    names = [name for name in folder.names() if name.endswith(SUFFIXES)]
     schema = to_arrow_schema(StructType.fromDDL(RECORD_SCHEMA))
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for name in (name for batch in batches for name in batch["file"].to_pylist()):
-            with io.BufferedReader(folder.open(name), BUFFER_BYTES) as stream:
-                rows, size = [], 0
-                for row in _Scanner(stream, name.endswith(".gz"), blocks).rows():
-                    rows.append({"file": name, **row})
-                    size += max(row["length"], len(row.get("block") or b""))
-                    if size >= BATCH_BYTES:
-                        yield pa.RecordBatch.from_pylist(rows, schema)
-                        rows, size = [], 0
+    def read(stream: BinaryIO, span: Span) -> Iterator[pa.RecordBatch]:
+        rows, size = [], 0
+        for row in _Scanner(stream, span, blocks).rows():
+            rows.append(row)
+            size += max(row["length"], len(row.get("block") or b""))
+            if size >= BATCH_BYTES:
                 yield pa.RecordBatch.from_pylist(rows, schema)
+                rows, size = [], 0
+        yield pa.RecordBatch.from_pylist(rows, schema)
 
-    files = small_table(spark, enumerate(names), "number int, file string")
-    return files.repartitionById(max(len(names), 1), "number").mapInArrow(read, RECORD_SCHEMA)
+    return _map_spans(spark, folder, _cut_files(spark, folder, split_bytes), read, RECORD_SCHEMA)
 
 
 def read_pages(spark: SparkSession, path: str) -> DataFrame:
@@ -141,6 +160,70 @@ def read_pages(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _cut_files(spark: SparkSession, folder: SharedFolder, split_bytes: int) -> list[Span]:
+    """Cut the files only at records that a read from their first byte would find.
+
+    All splits are probed at once, each from its own start. A record may hold an archive itself, so
+    a probe counts only if it found nothing inside the last record of the splits before it. Else it
+    is repeated from that record's end. One row per split is collected.
+    """
+    sizes = {name: size for name, size in folder.sizes().items() if name.endswith(SUFFIXES)}
+    splits = [
+        Span(name, *ends)
+        for name, size in sizes.items()
+        if size > split_bytes
+        for ends in pairwise([*range(0, size, split_bytes), size])
+    ]
+    pending, probes, confirmed = splits, {}, []
+    while pending:
+        found = _map_spans(spark, folder, pending, _probe, PROBE_SCHEMA).collect()
+        probes |= {(probe.file, probe.stop): probe for probe in found}
+        pending, confirmed, covered = [], [], Counter()
+        for name, start, stop in splits:
+            probe, entry = probes[name, stop], max(start, covered[name])
+            if entry >= stop:
+                continue
+            if not probe.start <= entry <= probe.first:
+                pending.append(Span(name, entry, stop))
+            elif probe.first < stop:
+                confirmed.append(probe)
+            covered[name] = probe.end
+    cuts = {name: {0, size} for name, size in sizes.items()}
+    for probe in confirmed:
+        cuts[probe.file].add(probe.first)
+    return [Span(name, *ends) for name in cuts for ends in pairwise(sorted(cuts[name]))]
+
+
+def _probe(stream: BinaryIO, span: Span) -> Iterator[pa.RecordBatch]:
+    first, end = span.stop, span.start
+    for offset, record in _Scanner(stream, span, with_blocks=False).records():
+        first, end = min(first, offset), record.end
+    yield pa.RecordBatch.from_pylist([span._asdict() | {"first": first, "end": end}])
+
+
+def _map_spans(
+    spark: SparkSession,
+    folder: SharedFolder,
+    spans: list[Span],
+    work: Callable[[BinaryIO, Span], Iterator[pa.RecordBatch]],
+    schema: str,
+) -> DataFrame:
+    """Run ``work`` on each span with its open file, in a task of its own."""
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for span in (Span(**row) for batch in batches for row in batch.to_pylist()):
+            with io.BufferedReader(folder.open(span.file), BUFFER_BYTES) as stream:
+                yield from work(stream, span)
+
+    numbered = ((number, *span) for number, span in enumerate(spans))
+    return (
+        small_table(spark, numbered, f"number int, {SPAN_SCHEMA}")
+        .repartitionById(max(len(spans), 1), "number")
+        .drop("number")
+        .mapInArrow(apply, schema)
+    )
+
+
 def _format_record(date: str, key: str | None, url: str, body: bytes) -> bytes:
     target = re.sub(r"[\x00-\x20]", lambda match: quote(match[0]), url)
     head = (
@@ -164,33 +247,40 @@ def _parse_head(head: bytes) -> tuple[dict[str, str], int] | None:
 
 
 class _Scanner:
-    """Cuts one open file into records and unreadable stretches."""
+    """Cuts a span of an open file into records and unreadable stretches."""
 
-    def __init__(self, stream: BinaryIO, is_gzip: bool, with_blocks: bool):
-        self._stream, self._with_blocks = stream, with_blocks
-        self._size = stream.seek(0, io.SEEK_END)
+    def __init__(self, stream: BinaryIO, span: Span, with_blocks: bool):
+        self._stream, self._span, self._with_blocks = stream, span, with_blocks
+        self._size, is_gzip = stream.seek(0, io.SEEK_END), span.file.endswith(".gz")
         self._magic = GZIP_MAGIC if is_gzip else WARC_MAGIC
         self._record_at = self._gzip_record_at if is_gzip else self._plain_record_at
 
-    def rows(self) -> Iterator[dict]:
-        covered = offset = 0
-        while offset < self._size:
+    def records(self) -> Iterator[tuple[int, Record]]:
+        """The records that start in the span, with their offsets. The last may end beyond it."""
+        _, offset, stop = self._span
+        while offset < stop:
             if (record := self._record_at(offset)) is None:
-                offset = self._find(self._magic, offset + 1, self._size)
-                continue
+                offset = self._find(self._magic, offset + 1, stop)
+            else:
+                yield offset, record
+                offset = record.end
+
+    def rows(self) -> Iterator[dict]:
+        _, covered, stop = self._span
+        for offset, record in self.records():
             if covered < offset:
                 yield self._stretch(covered, offset)
             content = {"is_readable": True, "headers": record.headers, "block": record.block}
             yield self._stretch(offset, record.end) | content
-            covered = offset = record.end
-        if covered < self._size:
-            yield self._stretch(covered, self._size)
+            covered = record.end
+        if covered < stop:
+            yield self._stretch(covered, stop)
 
     def _stretch(self, start: int, end: int) -> dict:
         digest = hashlib.sha256()
         for offset in range(start, end, BUFFER_BYTES):
             digest.update(self._read(offset, min(BUFFER_BYTES, end - offset)))
-        place = {"offset": start, "length": end - start}
+        place = {"file": self._span.file, "offset": start, "length": end - start}
         return place | {"sha256": digest.digest(), "is_readable": False}
 
     def _plain_record_at(self, offset: int) -> Record | None:

@@ -2,15 +2,18 @@
 
 import gzip
 import random
+import re
 import shutil
 from datetime import UTC, datetime
 
 import pytest
 
+from rankloom.llm import fixity
+from rankloom.llm.files import SharedFolder
 from rankloom.llm.fixity import MerkleTree, audit, seal
 from rankloom.llm.warc import read_pages, read_warc, write_warc
 from rankloom.session import small_table
-from tests.llm.corpus import ODD_TEXTS, prose, with_clashing_columns
+from tests.llm.corpus import ODD_TEXTS, physical_plan, prose, with_clashing_columns
 from tests.support import rows_of
 
 PAGES = "page_id bigint, url string, html string"
@@ -68,6 +71,36 @@ def test_reading_goes_on_after_damage_and_covers_every_byte(spark, tmp_path):
     assert [row[3] for row in rows_of(read_pages(spark, path))] == ["<p>\r\n\r\n</p>", "c", "x"]
 
 
+@pytest.mark.parametrize("split_bytes", [230, 900])
+def test_a_large_file_is_shared_among_tasks_and_gives_the_same_rows(spark, tmp_path, split_bytes):
+    def parts(pack):
+        inner = b"".join(pack(record(number, b"inner")) for number in range(100, 108))
+        outer = [pack(record(number, b"outer" * number)) for number in range(6)]
+        damaged = [flipped(outer[3], 1), b"junk" * 200]
+        return [b"junk", *outer[:3], pack(record(9, inner)), *damaged, *outer[4:], outer[0][:-5]]
+
+    # Without compression, the members of an archived archive stand in the file as they are.
+    files = {"a.warc": parts(bytes), "b.warc.gz": parts(lambda part: gzip.compress(part, 0))}
+    path = write_archive(tmp_path, files | {"small.warc": [record(1, b"")]})
+    whole, split = read_warc(spark, path), read_warc(spark, path, split_bytes=split_bytes)
+    assert rows_of(split.drop("headers")) == rows_of(whole.drop("headers"))
+    tasks = split.where("is_readable").selectExpr("file", "spark_partition_id()").collect()
+    assert len(tasks) == 13
+    assert all(len({task for file, task in tasks if file == name}) > 1 for name in files)
+
+
+def test_a_failed_write_leaves_nothing_and_a_second_attempt_replaces_the_first(spark, tmp_path):
+    folder = SharedFolder.at(spark, str(tmp_path))
+    with pytest.raises(InterruptedError), folder.create("a.warc") as stream:
+        stream.write(b"half")
+        raise InterruptedError
+    assert folder.names() == []
+    for _ in range(2):
+        with folder.create("a.warc") as stream:
+            stream.write(b"whole")
+    assert folder.sizes() == {"a.warc": 5}
+
+
 def test_an_audit_names_exactly_the_damaged_records(spark, tmp_path, monkeypatch):
     plain = [record(number, random.Random(number).randbytes(9000)) for number in range(40)]
     packed = list(map(gzip.compress, plain))
@@ -80,6 +113,8 @@ def test_an_audit_names_exactly_the_damaged_records(spark, tmp_path, monkeypatch
         "new.warc": plain[1:2],
     }
     actual = seal(spark, write_archive(tmp_path / "replica", damaged), f"{tmp_path}/other")
+    steps, store = [], fixity.materialize
+    monkeypatch.setattr(fixity, "materialize", lambda *call: steps.append(call[0]) or store(*call))
     assert rows_of(audit(expected, actual).select("file", "offset", "finding", "record_id")) == [
         ("a.warc", sum(map(len, plain[:20])), "altered", "<urn:test:20>"),
         ("a.warc", sum(map(len, plain[:39])), "missing", "<urn:test:39>"),
@@ -87,6 +122,8 @@ def test_an_audit_names_exactly_the_damaged_records(spark, tmp_path, monkeypatch
         ("lost.warc", 0, "missing", "<urn:test:0>"),
         ("new.warc", 0, "unexpected", "<urn:test:1>"),
     ]
+    pushed = re.findall(r"PushedFilters: \[In\(shelf, \[([\d,]+)\]", physical_plan(steps[-1]))
+    assert [len(shelves.split(",")) for shelves in pushed] == [4, 4]
 
     shutil.copytree(tmp_path / "original", tmp_path / "copy")
     faithful = seal(spark, f"{tmp_path}/copy", f"{tmp_path}/third")
