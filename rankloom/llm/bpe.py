@@ -17,6 +17,7 @@ from rankloom.llm.merges import MergeTable
 from rankloom.llm.tasks import PerWorker, bounds_of, from_buffers, map_slices, slices, to_buffers
 from rankloom.llm.text import whole_text
 from rankloom.llm.vocabulary import (
+    BYTE_OF,
     ENCODER_SLICE_BYTES,
     PACKED_ID,
     Vocabulary,
@@ -26,13 +27,6 @@ from rankloom.llm.vocabulary import (
     word_splitter,
 )
 
-# In a byte-level vocabulary a visible Latin-1 byte is spelled as itself, and the other bytes take
-# the code points from 256 on.
-VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-BYTE_OF = {chr(byte): byte for byte in VISIBLE_BYTES} | {
-    chr(256 + number): byte for number, byte in enumerate(sorted({*range(256)} - {*VISIBLE_BYTES}))
-}
-
 
 def encode(text: Column | str, vocabulary: Vocabulary) -> Column:
     """The text's token ids, packed as little-endian unsigned 32-bit integers.

@@ -3,6 +3,7 @@
 import hashlib
 import itertools
 import os
+import re
 import string
 from collections.abc import Callable
 from dataclasses import dataclass, field
@@ -11,8 +12,10 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from rankloom.llm.tasks import PerWorker, bounds_of, from_buffers, slices, to_buffers
 
@@ -20,10 +23,18 @@ from rankloom.llm.tasks import PerWorker, bounds_of, from_buffers, slices, to_bu
 PACKED_ID = np.dtype("<u4")
 LIBRARIES = {".json": "tokenizers", ".model": "sentencepiece"}
 STOPS = b".,;:!?#$%&*"
+# In a byte-level vocabulary a visible Latin-1 byte is spelled as itself, and the other bytes take
+# the code points from 256 on.
+VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+BYTE_OF = {chr(byte): byte for byte in VISIBLE_BYTES} | {
+    chr(256 + number): byte for number, byte in enumerate(sorted({*range(256)} - {*VISIBLE_BYTES}))
+}
+# Latin-1 letters after at most one space, which the byte-level splitter leaves in one word.
+PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]*")
 # Beyond these sizes a worker forgets the later half of its encoded pieces, which are the rarer.
 MEMO_PIECES = 850_000
 MEMO_BYTES = 40 << 20
-# Every call of an encoder indexes its memo anew, so it should get this much text at a time. What
+# Every call of an encoder scans its whole memo, so it should get this much text at a time. What
 # the memo lacks is then encoded in much smaller batches.
 ENCODER_SLICE_BYTES = 4 << 20
 CALL_BYTES = 128 << 10
@@ -103,14 +114,40 @@ def _library_encoder(library: str, content: bytes) -> Encoder:
         sizes = np.bincount(np.array(result.word_ids, np.int64), minlength=len(texts))
         return from_buffers(np.array(result.ids, PACKED_ID), bounds_of(sizes))
 
-    return by_distinct_pieces(tokenizer, encode)
+    return by_distinct_pieces(tokenizer, _with_plain_words_unsplit(tokenizer, encode))
+
+
+def _with_plain_words_unsplit(
+    tokenizer: Tokenizer, encode: Callable[[list[str]], pa.Array]
+) -> Callable[[list[str]], pa.Array]:
+    """Hand plain words straight to the tokenizer's model, if its earlier steps only spell them."""
+    splitter, tokenize = tokenizer.pre_tokenizer, tokenizer.model.tokenize
+    added = tokenizer.get_added_tokens_decoder().values()
+    if (
+        tokenizer.normalizer is not None
+        or not isinstance(splitter, ByteLevel)
+        or splitter.add_prefix_space
+        or any(PLAIN_WORD.fullmatch(token.content) for token in added)
+    ):
+        return encode
+    letters = sorted(BYTE_OF, key=BYTE_OF.get)
+
+    def encode_apart(texts: list[str]) -> pa.Array:
+        is_plain = np.array([PLAIN_WORD.fullmatch(text) is not None for text in texts], bool)
+        words, others = (list(itertools.compress(texts, mask)) for mask in (is_plain, ~is_plain))
+        spelled = (word.encode().decode("latin-1").translate(letters) for word in words)
+        plain = pack([[token.id for token in tokenize(word)] for word in spelled])
+        places = np.argsort(np.argsort(is_plain, kind="stable"))
+        return pa.concat_arrays([encode(others), plain]).take(places)
+
+    return encode_apart
 
 
 def _in_small_batches(encode: Callable[[list[str]], pa.Array]) -> Encoder:
     def encode_all(texts: pa.Array) -> pa.Array:
         texts = texts.cast(pa.string())
-        parts = (encode(texts[rows].to_pylist()) for rows in slices(texts, CALL_BYTES))
-        return pa.concat_arrays([pack([]), *parts])
+        parts = (texts[rows].to_numpy(zero_copy_only=False) for rows in slices(texts, CALL_BYTES))
+        return pa.concat_arrays([pack([]), *(encode(part.tolist()) for part in parts)])
 
     return encode_all
 
@@ -128,14 +165,21 @@ class _PieceMemo:
             self._pieces, self._ids = self._pieces[:half], self._ids[:half]
         data, text_bounds = to_buffers(texts)
         cuts = _piece_bounds(data, text_bounds)
-        # A dictionary lists values as they first appear, so known pieces keep their numbers.
-        n_known = len(self._pieces)
-        numbered = pa.concat_arrays([self._pieces, from_buffers(data, cuts)]).dictionary_encode()
-        self._ids = pa.concat_arrays([self._ids, self._encode(numbered.dictionary[n_known:])])
-        self._pieces = numbered.dictionary
-        ids, id_bounds = to_buffers(self._ids.take(numbered.indices[n_known:]))
+        numbered = from_buffers(data, cuts).dictionary_encode()
+        ids, id_bounds = to_buffers(self._recall(numbered.dictionary).take(numbered.indices))
         return from_buffers(ids, id_bounds[np.searchsorted(cuts, text_bounds)])
 
+    def _recall(self, distinct: pa.Array) -> pa.Array:
+        """The ids of distinct pieces. Being the smaller side, they are indexed, not the memo."""
+        places = pc.index_in(self._pieces, distinct).fill_null(-1).to_numpy()
+        known, rows = np.flatnonzero(places >= 0), np.full(len(distinct), -1)
+        rows[places[known]] = known
+        unseen = distinct.filter(rows < 0)
+        rows[rows < 0] = len(self._pieces) + np.arange(len(unseen))
+        self._ids = pa.concat_arrays([self._ids, self._encode(unseen)])
+        self._pieces = pa.concat_arrays([self._pieces, unseen])
+        return self._ids.take(rows)
+
 
 def _piece_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
     """A piece ends with its text, where white space begins, or between a letter and a stop."""

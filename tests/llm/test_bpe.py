@@ -19,7 +19,7 @@ from rankloom.llm.tasks import bounds_of
 from rankloom.llm.vocabulary import Vocabulary, pack
 from rankloom.session import small_table
 from tests.brute_force import read_rows
-from tests.llm.corpus import in_order, odd_rows, physical_plan, prose
+from tests.llm.corpus import ODD_TEXTS, in_order, odd_rows, physical_plan, prose
 from tests.support import rows_of
 
 FILES = [queries.BYTE_VOCABULARY, queries.WORD_VOCABULARY]
@@ -107,6 +107,18 @@ def test_a_full_memo_forgets_without_harm(monkeypatch):
         assert encoder.encode(pa.array([text])) == pack([tokenizer.encode(text).ids])
 
 
+@pytest.mark.parametrize("added", [[], ["hell"], [" "]])
+@pytest.mark.parametrize("add_prefix_space", [False, True])
+def test_plain_words_get_the_ids_of_the_whole_tokenizer(byte_vocabulary, added, add_prefix_space):
+    tokenizer = Tokenizer.from_buffer(byte_vocabulary.content)
+    tokenizer.pre_tokenizer.add_prefix_space = add_prefix_space
+    tokenizer.add_tokens(added)
+    encode = vocabularies._library_encoder("tokenizers", tokenizer.to_str().encode())
+    signs = [f"{sign} a{sign}b {sign}{sign}" for sign in map(chr, range(0x180))]
+    for texts in (["hello shell"], ["1, 2"], [""], signs, list(filter(None, ODD_TEXTS))):
+        assert encode(pa.array(texts)) == pack([tokenizer.encode(text).ids for text in texts])
+
+
 def test_texts_stay_whole_if_words_may_span_blanks(byte_vocabulary):
     spec = json.loads(byte_vocabulary.content)
     spec["pre_tokenizer"] |= {"use_regex": False, "add_prefix_space": True}
