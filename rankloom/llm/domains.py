@@ -1,10 +1,12 @@
 """A text classifier that gives each document a posterior over domains.
 
 It is a multinomial logistic regression on the hashed set of a text's words. Which words it may use
-is decided on the training examples: only those whose presence clearly depends on the domain.
+is decided on the training examples: all those whose presence clearly depends on the domain.
 """
 
 import zlib
+from collections import deque
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,17 +15,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rankloom.functions.arrays import from_matrix
-from rankloom.llm.tasks import map_slices
+from rankloom.llm.tasks import bounds_of, map_slices
 from rankloom.llm.text import whole_text
+from rankloom.sources.storage import Scratch
 
 BUCKETS = 1 << 20
 MAX_DOMAINS = 100
 MAX_EXAMPLES = 5000
-WORDS_PER_DOMAIN = 64
 # A word speaks for a domain if its examples have it this many standard deviations too often.
 MIN_EVIDENCE = 3.0
 PENALTY = 0.1
-ITERATIONS = 300
+# The fit ends when no weight changes the loss by more than this per unit.
+FLAT_SLOPE = 1e-3
+REMEMBERED_STEPS = 10
 WORD_TRIM = b".,;:!?\"()#*$%&|<>"
 
 
@@ -51,16 +55,31 @@ class DomainClassifier:
 
     def score(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Inside a task: the texts' numbers of words, and a matrix of their posteriors."""
-        # Every other bucket points at the intercept, whose feature is 1 in any case.
-        feature_of = np.full(BUCKETS, len(self.buckets), np.int16)
-        feature_of[self.buckets] = np.arange(len(self.buckets))
-        features, n_words = np.zeros((len(texts), len(self.weights))), []
-        features[:, -1] = 1
-        for present, text in zip(features, texts.cast(pa.binary()).to_pylist()):
-            buckets = _buckets(text)
-            present[feature_of[buckets]] = 1
-            n_words.append(len(buckets))
-        return np.array(n_words, np.int64), _softmax(features @ self.weights).round(12)
+        hashed = [_buckets(text) for text in texts.cast(pa.binary()).to_pylist()]
+        n_words = np.array([len(buckets) for buckets in hashed], np.int64)
+        return n_words, _softmax(_features(hashed, self.buckets).times(self.weights)).round(12)
+
+
+@dataclass(frozen=True, eq=False)
+class _Ones:
+    """A sparse matrix whose row ``i`` is 1 in ``columns[bounds[i]:bounds[i + 1]]``, and else 0.
+
+    No row may be empty.
+    """
+
+    columns: np.ndarray
+    bounds: np.ndarray
+
+    def times(self, dense: np.ndarray) -> np.ndarray:
+        product = np.empty((len(self.bounds) - 1, dense.shape[1]))
+        for at, vector in enumerate(dense.T):
+            product[:, at] = np.add.reduceat(vector.take(self.columns), self.bounds[:-1])
+        return product
+
+    def transposed(self) -> "_Ones":
+        rows = np.repeat(np.arange(len(self.bounds) - 1), np.diff(self.bounds))
+        order = np.argsort(self.columns, kind="stable")
+        return _Ones(rows[order], bounds_of(np.bincount(self.columns)))
 
 
 def fit_domain_classifier(
@@ -74,10 +93,11 @@ def fit_domain_classifier(
 ) -> DomainClassifier:
     """Fit a classifier on at most ``max_examples`` whole texts that a table of labels names by id.
 
-    The examples are chosen by a hash of their ids, about equally many per domain, and each domain
-    weighs the same in the fit. Labels with a null id or domain, or without a document, are
-    ignored; with no others, the classifier has no domains. A repeated id gives one example. No
-    text is shuffled, and only the examples' hashed words are collected.
+    Equal texts of a domain are one example, however many ids they have. The examples are chosen by
+    a hash of their texts, about equally many per domain, and each domain weighs the same in the
+    fit. Labels with a null id or domain, or without a document, are ignored; with no others, the
+    classifier has no domains. No text is shuffled, and only the examples' hashed words are
+    collected.
     """
 
     def hashed(texts: pa.Array) -> pa.Array:
@@ -85,39 +105,41 @@ def fit_domain_classifier(
         return pa.array(sets, pa.list_(pa.int32()))
 
     key = F.col(id_column).alias("id")
-    chosen = _choose(labels.select(key, F.col(label).cast("string").alias("domain")), max_examples)
-    examples = (
-        docs.select(key, F.col(text).alias("text"))
-        .join(F.broadcast(chosen), "id")
-        .withColumn("buckets", map_slices(hashed, whole_text("text"), "array<int>"))
-        .groupBy("domain", "id")
-        .agg(F.max("buckets").alias("buckets"))
-        .toArrow()
-        .sort_by([("domain", "ascending"), ("id", "ascending")])
-    )
+    texts = docs.select(key, whole_text(text).alias("text"))
+    digest = F.unhex(F.md5("text")).alias("digest")
+    named = labels.select(key, F.col(label).cast("string").alias("domain")).dropna().distinct()
+    labelled = texts.select("id", digest).join(named, "id")
+    with Scratch(docs.sparkSession) as scratch:
+        distinct = scratch.keep(labelled.groupBy("domain", "digest").agg(F.min("id").alias("id")))
+        examples = (
+            texts.join(F.broadcast(_choose(distinct, max_examples)), "id")
+            .where(F.col("digest") == digest)
+            .withColumn("buckets", map_slices(hashed, F.col("text"), "array<int>"))
+            .groupBy("domain", "digest")
+            .agg(F.first("buckets").alias("buckets"))
+            .toArrow()
+            .sort_by([("domain", "ascending"), ("digest", "ascending")])
+        )
     if not len(examples):
         return DomainClassifier((), np.zeros(0, np.int32), np.zeros((1, 0)))
     domains = examples["domain"].combine_chunks().dictionary_encode()
     sets, classes = examples["buckets"].combine_chunks(), domains.indices.to_numpy()
     buckets, owners = sets.flatten().to_numpy(), sets.value_parent_indices().to_numpy()
-    telling = _telling_buckets(buckets, classes[owners])
-    used = np.isin(buckets, telling)
-    features = np.zeros((len(classes), len(telling) + 1))
-    features[owners[used], np.searchsorted(telling, buckets[used])] = features[:, -1] = 1
-    weights = _logistic_regression(features, classes)
+    telling, scales = _telling_buckets(buckets, owners, classes)
+    features = _features([row.values.to_numpy() for row in sets], telling)
+    weights = _logistic_regression(features, np.append(scales, 1)[:, None], classes)
     return DomainClassifier(tuple(domains.dictionary.to_pylist()), telling, weights)
 
 
-def _choose(labels: DataFrame, max_examples: int) -> DataFrame:
-    """Sample each domain at a rate that suits its size, so that no domain's ids are gathered."""
-    labels = labels.dropna().distinct()
-    sizes = dict(labels.groupBy("domain").count().take(MAX_DOMAINS + 1))
+def _choose(texts: DataFrame, max_examples: int) -> DataFrame:
+    """Sample each domain at a rate that suits its size, so that no domain's texts are gathered."""
+    sizes = dict(texts.groupBy("domain").count().take(MAX_DOMAINS + 1))
     if len(sizes) > MAX_DOMAINS:
         raise ValueError(f"the labels name more than {MAX_DOMAINS} domains")
     size = F.coalesce(*(F.when(F.col("domain") == name, n) for name, n in sizes.items()), F.lit(0))
-    expected_place = size * (F.shiftrightunsigned(F.xxhash64("id"), 11) / 2**53)
-    sampled = labels.where(expected_place * len(sizes) < max_examples)
-    return sampled.orderBy(expected_place, "domain", "id").limit(max_examples)
+    expected_place = size * (F.shiftrightunsigned(F.xxhash64("digest"), 11) / 2**53)
+    sampled = texts.where(expected_place * len(sizes) < max_examples)
+    return sampled.orderBy(expected_place, "domain", "digest").limit(max_examples)
 
 
 def _buckets(text: bytes) -> np.ndarray:
@@ -127,33 +149,82 @@ def _buckets(text: bytes) -> np.ndarray:
     return (np.fromiter(map(zlib.crc32, words), np.uint32, len(words)) % BUCKETS).view(np.int32)
 
 
-def _telling_buckets(buckets: np.ndarray, classes: np.ndarray) -> np.ndarray:
-    """For each class, the buckets that it holds most clearly beyond its share of all entries."""
-    totals = np.bincount(buckets, minlength=BUCKETS)
-    telling = [np.zeros(0, np.int64)]
-    for number in np.unique(classes):
-        own = buckets[classes == number]
-        share = len(own) / len(buckets)
-        excess = np.bincount(own, minlength=BUCKETS) - share * totals
-        evidence = excess / np.sqrt(share * (1 - share) * totals + 1)
-        clear = np.flatnonzero(evidence >= min(MIN_EVIDENCE, max(evidence.max() / 2, 1e-9)))
-        telling.append(clear[np.argsort(-evidence[clear], kind="stable")[:WORDS_PER_DOMAIN]])
-    return np.unique(np.concatenate(telling))
-
+def _telling_buckets(
+    buckets: np.ndarray, owners: np.ndarray, classes: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Every bucket that a class holds clearly beyond its share of all entries, and their scales.
 
-def _logistic_regression(features: np.ndarray, classes: np.ndarray) -> np.ndarray:
-    """Penalized maximum likelihood, by accelerated descent under Böhning's Hessian bound."""
+    A text shows its language by hundreds of words, and abuse by a few, which the former would
+    drown. So the more of its telling buckets a class's examples have, the smaller is their scale.
+    """
+    totals, scales = np.bincount(buckets, minlength=BUCKETS), np.zeros(BUCKETS)
+    sizes, holders = np.bincount(classes), classes[owners]
+    for number in np.unique(holders):
+        own = np.bincount(buckets[holders == number], minlength=BUCKETS)
+        share = own.sum() / len(buckets)
+        evidence = (own - share * totals) / np.sqrt(share * (1 - share) * totals + 1)
+        clear = np.flatnonzero(evidence >= min(MIN_EVIDENCE, max(evidence.max() / 2, 1e-9)))
+        scales[clear] = np.maximum(scales[clear], 1 / (1 + own[clear].sum() / sizes[number]))
+    telling = np.flatnonzero(scales)
+    return telling, scales[telling] / scales.max()
+
+
+def _features(hashed: list[np.ndarray], telling: np.ndarray) -> _Ones:
+    """A row per text: which of the telling buckets it has, and last a 1 for the intercept."""
+    width = len(telling) + 1
+    # Every other bucket points at the intercept, whose feature is 1 in any case.
+    feature_of = np.full(BUCKETS, width - 1, np.int32)
+    feature_of[telling] = np.arange(width - 1)
+    starts = np.arange(len(hashed) + 1) * width
+    cells = np.repeat(starts[:-1], [len(buckets) for buckets in hashed])
+    cells += feature_of[np.concatenate([np.zeros(0, np.int32), *hashed])]
+    cells = np.sort(np.concatenate([cells, starts[1:] - 1]))
+    cells = cells[np.diff(cells, prepend=-1) > 0]
+    return _Ones(cells % width, np.searchsorted(cells, starts))
+
+
+def _logistic_regression(features: _Ones, scales: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    """Penalized maximum likelihood on scaled features. The weights are those of unscaled ones."""
     sizes = np.bincount(classes)
     balance = (sizes.mean() / sizes)[classes, None]
     truth = np.eye(len(sizes))[classes]
-    bound = features.T @ (balance * features) / 2 + PENALTY * np.eye(features.shape[1])
-    inverse = np.linalg.inv(bound)
-    weights = previous = np.zeros((features.shape[1], len(sizes)))
-    for step in range(ITERATIONS):
-        ahead = weights + step / (step + 3) * (weights - previous)
-        gradient = features.T @ (balance * (_softmax(features @ ahead) - truth)) + PENALTY * ahead
-        previous, weights = weights, ahead - inverse @ gradient
-    return weights
+    transposed = features.transposed()
+
+    def loss_and_gradient(weights: np.ndarray) -> tuple[float, np.ndarray]:
+        scores = features.times(scales * weights)
+        logs = scores - np.logaddexp.reduce(scores, axis=1, keepdims=True)
+        loss = PENALTY / 2 * np.vdot(weights, weights) - np.vdot(balance * truth, logs)
+        errors = balance * (np.exp(logs) - truth)
+        return loss, scales * transposed.times(errors) + PENALTY * weights
+
+    return scales * _minimize(loss_and_gradient, np.zeros((len(scales), len(sizes))))
+
+
+def _minimize(
+    evaluate: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray
+) -> np.ndarray:
+    """The minimum of a strongly convex function that gives its value and gradient, by L-BFGS."""
+    value, gradient = evaluate(point)
+    history = deque(maxlen=REMEMBERED_STEPS)
+    while np.abs(gradient).max() > FLAT_SLOPE:
+        step, shares = -gradient, []
+        for moved, turned, curvature in reversed(history):
+            shares.append(np.vdot(moved, step) / curvature)
+            step -= shares[-1] * turned
+        if history:
+            _, turned, curvature = history[-1]
+            step *= curvature / np.vdot(turned, turned)
+        for moved, turned, curvature in history:
+            step += (shares.pop() - np.vdot(turned, step) / curvature) * moved
+        while (reached := evaluate(point + step))[0] > value + 1e-4 * np.vdot(gradient, step):
+            step /= 2
+        if reached[0] >= value:
+            # What is left to gain is below the precision of the value.
+            break
+        turned = reached[1] - gradient
+        history.append((step, turned, np.vdot(step, turned)))
+        point, (value, gradient) = point + step, reached
+    return point
 
 
 def _softmax(scores: np.ndarray) -> np.ndarray:
