@@ -8,7 +8,7 @@ is estimated without bias, which sketches of fixed size cannot do.
 A sketch is an ascending ``array<bigint>``. Only sketches of one :class:`Sketcher` are comparable.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -53,6 +53,26 @@ class Sketcher:
         """A sketch of a smaller scale thinned to this one, without its text."""
         return F.filter(sketch, lambda value: value <= MAX_HASH // self.scale)
 
+    def text_containment(
+        self,
+        part: Column | str,
+        whole: Column | str,
+        part_sketch: Column | str,
+        whole_sketch: Column | str,
+    ) -> Column:
+        """The share of the shingles of the text ``part`` that the text ``whole`` has too.
+
+        It is estimated from their sketches. Where that of ``part`` is empty and so tells nothing,
+        all shingles are compared. A text without words lies only within an equal text.
+        """
+        unthinned = replace(self, scale=1)
+        return (
+            F.when(F.size(part_sketch) > 0, containment(part_sketch, whole_sketch))
+            .when(whole_text(part) == whole_text(whole), 1.0)
+            .when(F.size(words(whole_text(part))) == 0, 0.0)
+            .otherwise(containment(unthinned.sketch(part), unthinned.sketch(whole)))
+        )
+
 
 def fingerprint_documents(
     docs: DataFrame,
@@ -86,6 +106,7 @@ def containment(part: Column | str, whole: Column | str) -> Column:
     """The estimated share of the shingles of ``part`` that ``whole`` has too.
 
     An empty sketch is evidence of nothing: it gives 1 against another empty one, and else 0.
+    Where the texts are at hand, :meth:`Sketcher.text_containment` settles such pairs exactly.
     """
     shared = F.try_divide(F.size(F.array_intersect(part, whole)), F.size(part))
     return F.coalesce(shared, (F.size(whole) == 0).cast("double"))

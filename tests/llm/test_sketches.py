@@ -52,6 +52,24 @@ def test_a_short_text_is_found_within_a_long_one(spark):
     assert [row[2] for row in rows] == pytest.approx([1 / 61, 1 / 62, 0, 1, 0], abs=0.004)
 
 
+def test_texts_with_an_empty_sketch_are_compared_by_all_their_shingles(spark):
+    short, other = [text for seed in range(9) if not plain_sketch(text := prose(seed, 6))][:2]
+    cases = [
+        (short, short, 1),
+        (short, other, 0),
+        (short, None, 0),
+        (short, short.rpartition(" ")[0], 0.5),
+        (short, f"{prose(9, 500)} {short}", 1),
+        (None, short, 0),
+        (None, " ", 0),
+        (None, "", 1),
+    ]
+    texts = small_table(spark, cases, "a string, b string, expected double")
+    sketcher = Sketcher()
+    share = sketcher.text_containment("a", "b", sketcher.sketch("a"), sketcher.sketch("b"))
+    assert rows_of(texts.select("a", "b", share)) == rows_of(texts)
+
+
 def test_sketches_merge_thin_out_and_survive_as_text(spark):
     words = prose(1, 900).split()
     pair = sketch_pairs(spark, [(" ".join(words[:500]), " ".join(words[496:]))])
