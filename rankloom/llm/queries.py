@@ -65,9 +65,13 @@ def encode_and_decode(docs: DataFrame) -> DataFrame:
 
 
 def quality_ledger(spark: SparkSession, data_dir: str, ledger_dir: str | None = None) -> DataFrame:
-    """Store every document's measurements and failed rules, and judge it by the standard policy."""
-    evaluated = quality.evaluate_rules(_documents(spark, data_dir))
-    ledger = evaluated.store(ledger_dir or fresh_folder(spark, "quality-ledger"))
+    """Store every document's measurements and failed rules, and judge it by the standard policy.
+
+    The policy's ablations are stored beside the ledger, under its name with ``.ablations`` added.
+    """
+    path = (ledger_dir or fresh_folder(spark, "quality-ledger")).rstrip("/")
+    ledger = quality.evaluate_rules(_documents(spark, data_dir)).store(path)
+    ledger.ablations(quality.STANDARD).write.parquet(f"{path}.ablations")
     judged = ledger.apply(quality.STANDARD).withColumn("base_failed", ~ledger.passes(quality.BASE))
     first = [*ledger.rows.columns[:6], "base_failed", "kept"]
     return judged.select(*first, *(name for name in judged.columns if name not in first))

@@ -13,7 +13,7 @@ from rankloom.llm.quality import (
     keep_passing,
 )
 from tests.brute_force import read_rows
-from tests.llm.corpus import physical_plan, prose, run_corpus_sql, text_table
+from tests.llm.corpus import physical_plan, prose, run_corpus_sql, text_table, write_corpus
 from tests.support import assert_same_table, dataset, rows_of
 
 CLEAN = prose(1, 60)
@@ -77,6 +77,14 @@ def test_ablations_tell_what_each_rule_alone_removes(ledger):
     ]
 
 
+def test_the_job_stores_the_ablations_beside_its_ledger(spark, ledger, tmp_path):
+    corpus = write_corpus(tmp_path, documents=list(enumerate(TEXTS)))
+    queries.quality_ledger(spark, corpus, f"{tmp_path}/ledger/")
+    stored = spark.read.parquet(f"{tmp_path}/ledger.ablations")
+    assert rows_of(stored) == rows_of(ledger.ablations(STANDARD))
+    assert rows_of(Ledger.read(spark, f"{tmp_path}/ledger").rows) == rows_of(ledger.rows)
+
+
 def test_the_filter_keeps_all_columns_and_stays_in_one_jvm_stage(odd_docs):
     kept = keep_passing(odd_docs.coalesce(2))
     plan = physical_plan(kept)
