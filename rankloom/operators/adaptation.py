@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from rankloom.functions.arrays import from_matrix, run_bounds, to_matrix
 from rankloom.functions.vectors import constant_vector
+from rankloom.operators.joins import in_bounded_tasks
 from rankloom.operators.ordering import number_rows
 from rankloom.operators.updates import UpdateRule
 from rankloom.settings import Settings
@@ -34,13 +35,15 @@ def adapt_users(
     settings: Settings,
     hot_users: Sequence[int] = (),
     scratch: Scratch | None = None,
+    n_rows: int = 0,
 ) -> DataFrame:
     """Apply each user's ratings in ``order``, and return the new state of the users touched.
 
     ``rated`` has ``user_id``, ``rating`` and the item's vector ``h``. ``users`` has the state so
     far: ``id``, ``factors`` and ``n_applied``; other users start from ``NEW_USER_VALUE``. A
     user's ``n``-th rating has the step size ``rate * (tau0 + n - 1) ** -beta`` and the penalty
-    ``reg / n``. ``hot_users`` are spread over many tasks, with the same result.
+    ``reg / n``. ``hot_users`` are spread over many tasks, with the same result. Given about how
+    many ``n_rows`` are rated, the tasks of the other users grow in number rather than in size.
     """
     rated = rated.withColumnRenamed("user_id", "id")
     is_hot = F.col("id").isin(list(hot_users))
@@ -51,7 +54,7 @@ def adapt_users(
 
     place = F.row_number().over(Window.partitionBy("id").orderBy(*order))
     whole = (
-        with_state(rated.where(~is_hot), users)
+        with_state(in_bounded_tasks(rated.where(~is_hot), n_rows, "id"), users)
         .withColumn("n", F.col("n_applied") + place)
         .sortWithinPartitions("id", *order)
         .selectExpr("id", "0L AS segment", "n", "rating", "h", "factors")

@@ -1,14 +1,15 @@
 """Several models side by side: their predictions for the same ratings, and a learned blend."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rankloom.functions.vectors import dot, is_zero
+from rankloom.functions.vectors import is_zero
 from rankloom.model import SIDES, Model
-from rankloom.operators.joins import HotKeys, lookup
+from rankloom.operators.scoring import Predictor
 
 INTERCEPT = "intercept"
 
@@ -18,21 +19,20 @@ def predict_with_both(ratings: DataFrame, **models: Model) -> DataFrame:
 
     The models may differ in rank. A zero vector counts as untrained.
     """
-    hot, paired = HotKeys(ratings), ratings
-    for side in SIDES:
-        # The models are joined with each other first, so the ratings move once per side.
+    first, second = models.values()
+
+    def joined(side: str) -> DataFrame:
         left, right = (
-            model.side(side)
-            .where(~is_zero("factors"))
-            .selectExpr(f"id AS {side}_id", f"factors AS {side}_{name}")
-            for name, model in models.items()
+            model.side(side).where(~is_zero("factors")).selectExpr("id", f"factors AS {name}")
+            for name, model in (("head", first), ("tail", second))
         )
-        paired = lookup(paired, left.join(right, f"{side}_id"), f"{side}_id", hot=hot)
-    predictions = (
-        dot(f"user_{name}", f"item_{name}", model.rank).alias(f"{name}_prediction")
-        for name, model in models.items()
-    )
-    return paired.select(*ratings.columns, *predictions)
+        return left.join(right, "id").selectExpr("id", "concat(head, tail) AS factors")
+
+    # The models are joined into one of both ranks, so the ratings meet their vectors once.
+    both = Model(*map(joined, SIDES), first.rank + second.rank)
+    spans = dict(zip(models, (range(first.rank), range(first.rank, both.rank))))
+    predictor = Predictor(ratings, like=replace(first, rank=both.rank))
+    return predictor.known(both, **{f"{name}_prediction": span for name, span in spans.items()})
 
 
 def fit_blend(rows: DataFrame, columns: Sequence[str], reg: float) -> dict[str, float]:

@@ -1,12 +1,18 @@
 """Gradients of the training objective ``sum((rating - w.h)**2) + reg * (|W|**2 + |H|**2)``."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rankloom.functions.arrays import from_matrix
 from rankloom.functions.vectors import dot
-from rankloom.model import Model
+from rankloom.model import SIDES, Model, other_side
 from rankloom.operators.joins import HotKeys, lookup
-from rankloom.operators.matrix import id_counts
+from rankloom.operators.matrix import RATING_COLUMNS, id_counts
+from rankloom.operators.panels import Batches, Panel, Panels, Sums, in_batches
 from rankloom.operators.scoring import attach_factors
 from rankloom.sources.models import keep_stacked
 from rankloom.sources.storage import Scratch
@@ -38,13 +44,26 @@ def gradients(
     )
 
 
+def gradient_panels(ratings: DataFrame, model: Model, hot: HotKeys) -> Panels | None:
+    """The ratings in panels that suit :func:`summed_gradients`, unless joins are cheaper."""
+    width = 2 * model.rank + 2
+    return Panels.if_cheaper(ratings.select(*RATING_COLUMNS), model, hot, user=width, item=width)
+
+
 def summed_gradients(
-    ratings: DataFrame, model: Model, reg: float, hot: HotKeys | None = None
+    ratings: DataFrame,
+    model: Model,
+    reg: float,
+    hot: HotKeys | None = None,
+    panels: Panels | None = None,
 ) -> DataFrame:
     """Per ``side`` and ``id`` of the known ratings: the objective's whole ``gradient``.
 
     The id's ``factors``, its number of ratings ``n`` and their ``squared_error`` come with it.
+    Given the ratings' ``panels``, the sums are taken there instead of after two joins.
     """
+    if panels is not None:
+        return _summed_in_panels(panels, model, reg)
     places = range(model.rank)
     factors = ", ".join(f"first(own[{j}])" for j in places)
     gradient = ", ".join(
@@ -69,8 +88,9 @@ def summed_gradients(
 
 def regularized_objective(ratings: DataFrame, model: Model, reg: float) -> DataFrame:
     """One row: the objective over the known ratings, its two terms, and its gradient's length."""
+    hot = HotKeys(ratings)
     return (
-        summed_gradients(ratings, model, reg)
+        summed_gradients(ratings, model, reg, hot, gradient_panels(ratings, model, hot))
         .withColumns(
             {
                 "size": dot("factors", "factors", model.rank),
@@ -87,3 +107,48 @@ def regularized_objective(ratings: DataFrame, model: Model, reg: float) -> DataF
             "n", "squared_error", "penalty", "squared_error + penalty AS objective", "gradient_norm"
         )
     )
+
+
+def _summed_in_panels(panels: Panels, model: Model, reg: float) -> DataFrame:
+    rank, groups, hot = model.rank, panels.groups, panels.hot
+
+    def add(place: dict[str, int], panel: Panel) -> Iterator[tuple[str, Sums]]:
+        sums = {side: np.zeros((2 + rank, len(panel.ids[side]))) for side in SIDES}
+        for batch, rows in panel.known_ratings():
+            vectors = {side: panel.factors[side].take(rows[side], 0) for side in SIDES}
+            error = batch["rating"].to_numpy() - np.vecdot(*vectors.values())
+            for side in SIDES:
+                terms = 1.0, error * error, *(error * vectors[other_side(side)].T)
+                for total, term in zip(sums[side], terms):
+                    np.add.at(total, rows[side], term)
+        for side, other in zip(SIDES, SIDES[::-1]):
+            ids = panel.ids[side]
+            for rows in in_batches(np.flatnonzero(sums[side][0])):
+                yield side, (ids[rows], sums[side].T[rows])
+            # Of the panels that hold a vector, exactly one passes it on.
+            is_own = ids % groups[other] == place[other]
+            is_own &= ~np.isin(ids, hot[side]) | (place[side] == 0)
+            for rows in in_batches(np.flatnonzero(is_own)):
+                yield f"{side} factors", (ids[rows], panel.factors[side][rows])
+
+    def finish(totals: dict[str, Sums]) -> Batches:
+        for side in filter(totals.__contains__, SIDES):
+            (ids, sums), (every_id, vectors) = totals[side], totals[f"{side} factors"]
+            for rows in in_batches(np.arange(len(ids))):
+                factors = vectors[every_id.searchsorted(ids[rows])]
+                yield pa.record_batch(
+                    {
+                        "side": pa.repeat(side, len(rows)),
+                        "id": ids[rows],
+                        "n": sums[rows, 0].astype(np.int64),
+                        "squared_error": sums[rows, 1],
+                        "factors": from_matrix(factors),
+                        "gradient": from_matrix(2 * (reg * factors - sums[rows, 2:])),
+                    }
+                )
+
+    schema = (
+        "side string, id bigint, n bigint, squared_error double,"
+        " factors array<double>, gradient array<double>"
+    )
+    return panels.add_up(model, add, finish, schema)

@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 from rankloom.functions.arrays import from_matrix, to_matrix
 from rankloom.model import SIDES, Model, other_side, stack_sides
 from rankloom.operators.joins import HotKeys, lookup
+from rankloom.operators.matrix import RATING_COLUMNS
+from rankloom.operators.panels import Batches, Panel, Panels, Sums, in_batches
+
+FIT_SCHEMA = "id bigint, factors array<double>, n_used bigint"
 
 
 def fit_side(
@@ -26,8 +30,7 @@ def fit_side(
     ``id``, ``factors`` and the number of ratings ``n_used``. The normal equations are plain sums,
     so Spark pre-aggregates them and no task ever holds the ratings of an id.
     """
-    if reg <= 0:
-        raise ValueError(f"reg must be positive for the fit to be unique, not {reg}")
+    _require_penalty(reg)
     key = f"{other_side(side)}_id"
     upper = np.triu_indices(rank)
     products = ", ".join(f"sum(x[{a}] * x[{b}])" for a, b in zip(*upper))
@@ -35,10 +38,8 @@ def fit_side(
 
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            gram = np.empty((len(batch), rank, rank))
-            gram[:, *upper] = gram[:, *upper[::-1]] = to_matrix(batch["products"], len(upper[0]))
-            target = to_matrix(batch["targets"], rank)[:, :, None]
-            factors = np.linalg.solve(gram + reg * np.eye(rank), target)[:, :, 0]
+            sums = to_matrix(batch["products"], len(upper[0])), to_matrix(batch["targets"], rank)
+            factors = _solve(*sums, reg)
             yield pa.record_batch(
                 {"id": batch["id"], "factors": from_matrix(factors), "n_used": batch["n_used"]}
             )
@@ -51,10 +52,51 @@ def fit_side(
             F.expr(f"array({products}) AS products"),
             F.expr(f"array({targets}) AS targets"),
         )
-        .mapInArrow(solve, "id bigint, factors array<double>, n_used bigint")
+        .mapInArrow(solve, FIT_SCHEMA)
     )
 
 
+def fitting_panels(ratings: DataFrame, side: str, model: Model, hot: HotKeys) -> Panels | None:
+    """The ratings in panels that suit :func:`refit_in_panels`, unless joins are cheaper."""
+    widths = {side: (model.rank + 1) * (model.rank + 2) // 2, other_side(side): model.rank}
+    return Panels.if_cheaper(ratings.select(*RATING_COLUMNS), model, hot, **widths)
+
+
+def refit_in_panels(panels: Panels, side: str, model: Model, reg: float) -> DataFrame:
+    """Like :func:`fit_side`, over the ratings whose ids are both in the model."""
+    _require_penalty(reg)
+    rank, other, hot = model.rank, other_side(side), panels.hot[side]
+    upper, sees_all_partners = list(zip(*np.triu_indices(rank))), panels.groups[other] == 1
+
+    def solved(sums: np.ndarray) -> np.ndarray:
+        return np.column_stack([sums[:, 0], _solve(sums[:, 1:-rank], sums[:, -rank:], reg)])
+
+    def add(_: dict[str, int], panel: Panel) -> Iterator[tuple[str, Sums]]:
+        ids = panel.ids[side]
+        sums = np.zeros((1 + len(upper) + rank, len(ids)))
+        for batch, rows in panel.known_ratings():
+            x = panel.factors[other].take(rows[other], 0).T.copy()
+            terms = 1.0, *(x[a] * x[b] for a, b in upper), *(x * batch["rating"].to_numpy())
+            for total, term in zip(sums, terms):
+                np.add.at(total, rows[side], term)
+        # An id with all its ratings here is solved at once, as its vector is less than its sums.
+        is_rated, is_whole = sums[0] > 0, ~np.isin(ids, hot) & sees_all_partners
+        for rows in in_batches(np.flatnonzero(is_rated & is_whole)):
+            yield "solved", (ids[rows], solved(sums.T[rows]))
+        for rows in in_batches(np.flatnonzero(is_rated & ~is_whole)):
+            yield "sums", (ids[rows], sums.T[rows])
+
+    def finish(totals: dict[str, Sums]) -> Batches:
+        for name, (ids, values) in totals.items():
+            for rows in in_batches(np.arange(len(ids))):
+                fits = values[rows] if name == "solved" else solved(values[rows])
+                factors, n_used = from_matrix(fits[:, 1:]), fits[:, 0].astype(np.int64)
+                yield pa.record_batch({"id": ids[rows], "factors": factors, "n_used": n_used})
+
+    needed = (model.side(s).select("id") if s == side else model.side(s) for s in SIDES)
+    return panels.add_up(Model(*needed, rank), add, finish, FIT_SCHEMA)
+
+
 def fold_in(ratings: DataFrame, model: Model, reg: float) -> DataFrame:
     """Stacked vectors for the rated ids that a model lacks, each fitted to the model's own."""
     hot = HotKeys(ratings)
@@ -65,3 +107,16 @@ def fold_in(ratings: DataFrame, model: Model, reg: float) -> DataFrame:
         return fit_side(theirs, side, model.side(other_side(side)), model.rank, reg, hot)
 
     return stack_sides(*map(newcomers, SIDES))
+
+
+def _require_penalty(reg: float) -> None:
+    if reg <= 0:
+        raise ValueError(f"reg must be positive for the fit to be unique, not {reg}")
+
+
+def _solve(products: np.ndarray, targets: np.ndarray, reg: float) -> np.ndarray:
+    """Solve one ridge regression per row, from the upper triangle of its normal equations."""
+    size, rank = targets.shape
+    gram, upper = np.empty((size, rank, rank)), np.triu_indices(rank)
+    gram[:, *upper] = gram[:, *upper[::-1]] = products
+    return np.linalg.solve(gram + reg * np.eye(rank), targets[:, :, None])[:, :, 0]

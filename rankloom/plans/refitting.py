@@ -4,12 +4,14 @@ Both start from a model, use the ratings whose ids it knows, and return the vect
 The result is kept in ``scratch``, or else in a new folder that stays.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
-from rankloom.model import Model
-from rankloom.operators.gradients import summed_gradients
+from rankloom.model import SIDES, Model, other_side
+from rankloom.operators.gradients import gradient_panels, summed_gradients
 from rankloom.operators.joins import HotKeys
-from rankloom.operators.least_squares import fit_side
+from rankloom.operators.least_squares import fit_side, fitting_panels, refit_in_panels
 from rankloom.operators.matrix import RATING_COLUMNS, usable_ratings
 from rankloom.operators.scoring import known_ratings
 from rankloom.sources.models import keep_stacked
@@ -26,13 +28,15 @@ def batch_gradient_descent(
     scratch: Scratch | None = None,
 ) -> Model:
     """Iteration ``t`` moves each vector against its mean gradient by ``(tau0 + t) ** -beta``."""
-    spark = ratings.sparkSession
+    spark, used = ratings.sparkSession, usable_ratings(ratings)
+    hot = HotKeys(used)
+    panels = gradient_panels(used, model, hot)
     with Scratch(spark) as own:
-        clustered = _cluster_by_user(usable_ratings(ratings), own)
-        hot = HotKeys(clustered)
+        if panels is None:
+            used = _cluster_by_user(used, own)
         for iteration in range(iterations):
             step = f"{(tau0 + iteration) ** -beta}D / n"
-            stepped = summed_gradients(clustered, model, reg, hot).selectExpr(
+            stepped = summed_gradients(used, model, reg, hot, panels).selectExpr(
                 "side", "id", f"zip_with(factors, gradient, (x, g) -> x - {step} * g) AS factors"
             )
             store = own if iteration < iterations - 1 else scratch or Scratch(spark)
@@ -44,16 +48,23 @@ def alternating_refit(
     ratings: DataFrame, model: Model, iterations: int, reg: float, scratch: Scratch | None = None
 ) -> Model:
     """Fit all users exactly and then all items, over and over. The objective never rises."""
-    spark, rank = ratings.sparkSession, model.rank
-    users, items = model.users, model.items
+    spark, rank, used = ratings.sparkSession, model.rank, usable_ratings(ratings)
+    hot = HotKeys(used)
+    panels = {side: fitting_panels(used, side, model, hot) for side in SIDES}
+
+    def fit(side: str, current: Model) -> DataFrame:
+        if panels[side] is None:
+            return fit_side(used, side, current.side(other_side(side)), rank, reg, hot)
+        return refit_in_panels(panels[side], side, current, reg)
+
     with Scratch(spark) as own:
-        clustered = _cluster_by_user(known_ratings(usable_ratings(ratings), model), own)
-        hot = HotKeys(clustered)
+        if None in panels.values():
+            used = _cluster_by_user(known_ratings(used, model, hot), own)
         for iteration in range(iterations):
             store = own if iteration < iterations - 1 else scratch or Scratch(spark)
-            users = store.keep(fit_side(clustered, "user", items, rank, reg, hot).drop("n_used"))
-            items = store.keep(fit_side(clustered, "item", users, rank, reg, hot).drop("n_used"))
-    return Model(users, items, rank)
+            model = replace(model, users=store.keep(fit("user", model).drop("n_used")))
+            model = replace(model, items=store.keep(fit("item", model).drop("n_used")))
+    return model
 
 
 def _cluster_by_user(ratings: DataFrame, scratch: Scratch) -> DataFrame:

@@ -84,8 +84,9 @@ class UserAdapter(StreamJob):
         items = self._model.items.selectExpr("id AS item_id", "factors AS h")
         saved = self._model.users.selectExpr("id", "factors", "0L AS n_applied")
         users = _most_trained(saved.union(state).join(active, "id", "left_semi"))
-        rated = lookup(rows, items, "item_id")
-        return adapt_users(rated, users, ARRIVAL_ORDER, self._settings, _hot_users(active), scratch)
+        n_rows, hot_users = active.selectExpr("coalesce(sum(n), 0)").first()[0], _hot_users(active)
+        rated = lookup(rows, items, "item_id", n_rows=n_rows)
+        return adapt_users(rated, users, ARRIVAL_ORDER, self._settings, hot_users, scratch, n_rows)
 
 
 class OnlineTrainer(StreamJob):

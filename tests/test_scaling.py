@@ -4,11 +4,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from rankloom.functions import vectors
-from rankloom.operators.blocks import step_sizes
+from rankloom.operators.blocks import assign_blocks, step_sizes
+from rankloom.operators.indexing import build_id_index
 from rankloom.operators.joins import HotKeys, lookup
 from rankloom.operators.ordering import number_rows, with_previous
 from rankloom.queries import matrix, recommending, scoring
-from tests.support import rows_of
+from rankloom.settings import Settings
+from rankloom.sources.storage import Scratch
+from rankloom.streaming import UserAdapter
+from tests.support import model_of, rows_of
 
 
 @pytest.fixture
@@ -43,6 +47,28 @@ def test_a_lookup_never_broadcasts_the_rows_however_small_they_look(spark, capsy
     assert "BuildLeft" not in plan and ("BuildRight" in plan) == (table_rows < 10**6)
 
 
+def test_blocks_are_assigned_by_more_tasks_as_the_ratings_grow(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr("rankloom.operators.joins.TASK_ROWS", 200)
+    ratings = spark.range(4000).selectExpr("id % 997 user_id", "id % 800 item_id", "3D rating")
+    blocked = assign_blocks(ratings, build_id_index(ratings), 8)
+    assert largest_share(blocked) < 0.1
+    expected = sorted((n % 997 % 8, n % 800 // 100) for n in range(4000))
+    assert rows_of(blocked.select("user_block", "item_block")) == expected
+
+
+def test_users_are_adapted_by_more_tasks_as_a_batch_grows(
+    spark, as_if_large, monkeypatch, tmp_path
+):
+    columns = "id % 997 user_id", "1L item_id", "3D rating"
+    batch = spark.range(4000).selectExpr(*columns, "timestamp_seconds(id) received_at")
+    batch = batch.withColumn("received_at", F.col("received_at").cast("timestamp_ntz"))
+    job = UserAdapter(spark, str(tmp_path), model_of(spark, {1: [1]}, {1: [1]}), Settings())
+    in_few_tasks = rows_of(job.process(batch, Scratch(spark)).tables["settled"])
+    monkeypatch.setattr("rankloom.operators.joins.TASK_ROWS", 200)
+    settled = job.process(batch, Scratch(spark)).tables["settled"]
+    assert largest_share(settled) < 0.1 and rows_of(settled) == in_few_tasks
+
+
 def test_one_huge_group_is_numbered_by_many_tasks(spark, as_if_large):
     rows = spark.range(6000).selectExpr("int(id % 10 = 0) * 2 AS kind", "xxhash64(id) AS value")
     numbered, sizes = number_rows(rows, "kind", ["value"], "number")
