@@ -9,6 +9,7 @@ import pytest
 from rankloom import Settings, factorize
 from rankloom.operators import grids, lanes
 from rankloom.operators.updates import vector_record
+from rankloom.plans import tuning
 from rankloom.plans.training import build_grid, resume_training, start_resumable
 from rankloom.session import small_table
 from rankloom.sources.storage import Scratch
@@ -24,6 +25,20 @@ def ratings(spark):
     return small_table(spark, [(*cell, float(draw.randrange(6))) for cell in cells], RATINGS)
 
 
+@pytest.fixture
+def item_bytes(spark, monkeypatch):
+    """Counts the bytes of item vectors that are shuffled to lanes."""
+    moved, address = spark.sparkContext.accumulator(0), lanes._address
+
+    def counting(*arguments):
+        for key, parcel in address(*arguments):
+            moved.add(len(parcel["content"]) * (parcel["side"] == "item"))
+            yield key, parcel
+
+    monkeypatch.setattr(lanes, "_address", counting)
+    return moved
+
+
 def fitted(settings, scale, cores=12):
     n_users = 27_000 * scale
     geometry = grids.choose_geometry(320_000 * scale, n_users, 3_600 * scale, settings)
@@ -89,3 +104,11 @@ def test_a_large_ordered_grid_takes_few_rounds_in_lanes_that_fit(num_blocks, rou
         assert not geometry.posts and geometry.epoch_rounds <= rounds
         held = 27_000 * scale / geometry.lanes.slots * vector_record(8).itemsize
         assert held <= grids.LANE_BYTES
+
+
+def test_the_runs_of_a_sweep_share_the_cores(ratings, item_bytes, monkeypatch, tmp_path):
+    monkeypatch.setattr(grids, "parallelism", lambda _: 4)
+    settings = Settings(epochs=1, num_blocks=4, grid="ordered")
+    tuning.sweep_rank_and_penalty(ratings, ratings, settings, [3], [0.1, 1.0], str(tmp_path))
+    runs, rounds = 2, 3
+    assert item_bytes.value == runs * rounds * 20 * vector_record(3).itemsize
