@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from rankloom import Settings, factorize
-from rankloom.operators import grids, lanes
+from rankloom.operators import grids, lanes, packing
 from rankloom.operators.updates import vector_record
 from rankloom.plans import tuning
 from rankloom.plans.training import build_grid, resume_training, start_resumable
@@ -112,3 +112,18 @@ def test_the_runs_of_a_sweep_share_the_cores(ratings, item_bytes, monkeypatch, t
     tuning.sweep_rank_and_penalty(ratings, ratings, settings, [3], [0.1, 1.0], str(tmp_path))
     runs, rounds = 2, 3
     assert item_bytes.value == runs * rounds * 20 * vector_record(3).itemsize
+
+
+def test_items_are_shuffled_only_when_they_change_lanes(ratings, item_bytes, monkeypatch):
+    monkeypatch.setattr(grids, "parallelism", lambda _: 2)
+    factorize(ratings, Settings(3, epochs=2, num_blocks=4, grid="ordered"))
+    delivery, there_and_back = 1, 2
+    assert item_bytes.value == (delivery + 2 * there_and_back) * 20 * vector_record(3).itemsize
+
+
+def test_ratings_are_dealt_to_their_blocks_without_their_hashes(spark, ratings, capsys):
+    grid = build_grid(ratings, Settings(), Scratch(spark))
+    packing.pack_ratings(grid, Scratch(spark)).explain("formatted")
+    nodes = capsys.readouterr().out.split("\n\n")
+    (dealing,) = [node for node in nodes if ") Exchange" in node and "task#" in node]
+    assert "place#" not in dealing and "draw#" not in dealing
