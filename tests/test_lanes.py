@@ -9,7 +9,7 @@ import pytest
 from rankloom import Settings, factorize
 from rankloom.operators import grids, lanes, packing
 from rankloom.operators.updates import vector_record
-from rankloom.plans import tuning
+from rankloom.plans import runs, tuning
 from rankloom.plans.training import build_grid, resume_training, start_resumable
 from rankloom.session import small_table
 from rankloom.sources.storage import Scratch
@@ -110,8 +110,8 @@ def test_the_runs_of_a_sweep_share_the_cores(ratings, item_bytes, monkeypatch, t
     monkeypatch.setattr(grids, "parallelism", lambda _: 4)
     settings = Settings(epochs=1, num_blocks=4, grid="ordered")
     tuning.sweep_rank_and_penalty(ratings, ratings, settings, [3], [0.1, 1.0], str(tmp_path))
-    runs, rounds = 2, 3
-    assert item_bytes.value == runs * rounds * 20 * vector_record(3).itemsize
+    models, rounds = 2, 3
+    assert item_bytes.value == models * rounds * 20 * vector_record(3).itemsize
 
 
 def test_items_are_shuffled_only_when_they_change_lanes(ratings, item_bytes, monkeypatch):
@@ -127,3 +127,15 @@ def test_ratings_are_dealt_to_their_blocks_without_their_hashes(spark, ratings,
     nodes = capsys.readouterr().out.split("\n\n")
     (dealing,) = [node for node in nodes if ") Exchange" in node and "task#" in node]
     assert "place#" not in dealing and "draw#" not in dealing
+
+
+def test_a_short_run_stores_its_state_once(ratings, monkeypatch, tmp_path):
+    written, write = [], runs._write_parcels
+
+    def recording(*arguments, **options):
+        written.append(write(*arguments, **options))
+        return written[-1]
+
+    monkeypatch.setattr(runs, "_write_parcels", recording)
+    predicted = tuning.holdout_predictions(ratings, ratings, Settings(3, epochs=1), str(tmp_path))
+    assert predicted.where("is_known").count() == ratings.count() and len(written) == 1
