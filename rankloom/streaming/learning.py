@@ -121,7 +121,7 @@ class OnlineTrainer(StreamJob):
             scratch,
             scratch.new_path(),
             progress=Progress(clock=self.counter("clock")),
-        ).advance()
+        ).finish_in(scratch)
         touched = stack_sides(*map(run.vectors, SIDES)).select("side", "id", "factors", "n")
         return Changes({"vectors": touched}, {"clock": run.progress.clock})
 

@@ -13,6 +13,7 @@ from rankloom.plans import runs, tuning
 from rankloom.plans.training import build_grid, resume_training, start_resumable
 from rankloom.session import small_table
 from rankloom.sources.storage import Scratch
+from rankloom.streaming import OnlineTrainer
 from tests.support import RATINGS, assert_same_vectors, rows_of, vectors_of
 
 
@@ -139,3 +140,15 @@ def test_a_short_run_stores_its_state_once(ratings, monkeypatch, tmp_path):
     monkeypatch.setattr(runs, "_write_parcels", recording)
     predicted = tuning.holdout_predictions(ratings, ratings, Settings(3, epochs=1), str(tmp_path))
     assert predicted.where("is_known").count() == ratings.count() and len(written) == 1
+
+
+def test_a_batch_is_learned_without_a_stored_state_and_leaves_no_cache(
+    spark, ratings, monkeypatch, tmp_path
+):
+    settings, cached = Settings(3, epochs=1), spark.sparkContext._jsc.getPersistentRDDs
+    expected, before = vectors_of(factorize(ratings, settings).model), set(cached())
+    monkeypatch.delattr(runs, "_write_parcels")
+    job = OnlineTrainer(spark, str(tmp_path), settings)
+    job.apply(ratings, 0)
+    assert_same_vectors(vectors_of(job.model()), expected, 0)
+    assert set(cached()) <= before
