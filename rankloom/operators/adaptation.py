@@ -53,8 +53,10 @@ def adapt_users(
         return rows.join(known, "id", "left").withColumn("factors", start).fillna(0, "n_applied")
 
     place = F.row_number().over(Window.partitionBy("id").orderBy(*order))
+    # Both sides are dealt, or the join would fall back on the partitions that the users come in.
+    dealt = (in_bounded_tasks(rows, n_rows, "id") for rows in (rated.where(~is_hot), users))
     whole = (
-        with_state(in_bounded_tasks(rated.where(~is_hot), n_rows, "id"), users)
+        with_state(*dealt)
         .withColumn("n", F.col("n_applied") + place)
         .sortWithinPartitions("id", *order)
         .selectExpr("id", "0L AS segment", "n", "rating", "h", "factors")

@@ -63,9 +63,9 @@ def test_users_are_adapted_by_more_tasks_as_a_batch_grows(
     batch = spark.range(4000).selectExpr(*columns, "timestamp_seconds(id) received_at")
     batch = batch.withColumn("received_at", F.col("received_at").cast("timestamp_ntz"))
     job = UserAdapter(spark, str(tmp_path), model_of(spark, {1: [1]}, {1: [1]}), Settings())
-    in_few_tasks = rows_of(job.process(batch, Scratch(spark)).tables["settled"])
+    in_few_tasks = rows_of(job.process(batch, Scratch(spark)).rows["settled"])
     monkeypatch.setattr("rankloom.operators.joins.TASK_ROWS", 200)
-    settled = job.process(batch, Scratch(spark)).tables["settled"]
+    settled = job.process(batch, Scratch(spark)).rows["settled"]
     assert largest_share(settled) < 0.1 and rows_of(settled) == in_few_tasks
 
 
