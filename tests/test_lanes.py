@@ -142,6 +142,24 @@ def test_a_short_run_stores_its_state_once(ratings, monkeypatch, tmp_path):
     assert predicted.where("is_known").count() == ratings.count() and len(written) == 1
 
 
+def test_more_pages_add_no_stored_states_to_an_ordered_run(spark, ratings, monkeypatch):
+    written, write = [], runs._write_parcels
+
+    def recording(*arguments, **options):
+        written.append(write(*arguments, **options))
+        return written[-1]
+
+    settings = Settings(3, epochs=2, num_blocks=2, grid="ordered")
+    monkeypatch.setattr(runs, "MAX_UNSAVED_STEPS", 4)
+    expected = vectors_of(factorize(ratings, settings).model)
+    monkeypatch.setattr(grids, "PAGE_BYTES", 3000)
+    geometry = build_grid(ratings, settings, Scratch(spark)).geometry
+    assert (geometry.num_pages, geometry.epoch_rounds) == (4, 2)
+    monkeypatch.setattr(runs, "_write_parcels", recording)
+    assert_same_vectors(vectors_of(factorize(ratings, settings).model), expected)
+    assert len(written) == 1
+
+
 def test_a_batch_is_learned_without_a_stored_state_and_leaves_no_cache(
     spark, ratings, monkeypatch, tmp_path
 ):
