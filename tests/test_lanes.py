@@ -1,6 +1,7 @@
 """Lanes: the traffic of training follows the ratings, and no result depends on the lanes."""
 
 import random
+from dataclasses import replace
 from itertools import product
 
 import numpy as np
@@ -13,6 +14,7 @@ from rankloom.plans import runs, tuning
 from rankloom.plans.training import build_grid, resume_training, start_resumable
 from rankloom.session import small_table
 from rankloom.sources.storage import Scratch
+from rankloom.sources.versions import VersionedFolder
 from rankloom.streaming import OnlineTrainer
 from tests.support import RATINGS, assert_same_vectors, rows_of, vectors_of
 
@@ -160,6 +162,44 @@ def test_more_pages_add_no_stored_states_to_an_ordered_run(spark, ratings, monke
     assert len(written) == 1
 
 
+def test_the_stop_test_stores_no_state_and_lets_no_further_epoch_run(
+    spark, ratings, item_bytes, monkeypatch
+):
+    written, write = [], runs._write_parcels
+
+    def recording(*arguments, **options):
+        written.append(write(*arguments, **options))
+        return written[-1]
+
+    settings = Settings(3, epochs=20, beta=0.9, num_blocks=2, grid="ordered", tol=0.05)
+    cached = spark.sparkContext._jsc.getPersistentRDDs
+    before = set(cached())
+    monkeypatch.setattr(runs, "_write_parcels", recording)
+    stopped = factorize(ratings, settings)
+    *earlier, last = history = rows_of(stopped.history)
+    assert len(earlier) > 1 and last[-1] and not any(row[-1] for row in earlier)
+    assert len(written) == 1 and set(cached()) <= before
+    assert item_bytes.value == len(history) * 2 * 20 * vector_record(3).itemsize
+
+    counted = factorize(ratings, replace(settings, epochs=len(history), tol=None))
+    assert_same_vectors(vectors_of(stopped.model), vectors_of(counted.model), 0)
+    assert [row[:4] for row in history] == [row[:4] for row in rows_of(counted.history)]
+
+
+def test_a_run_resumed_in_mid_epoch_converges_like_an_unbroken_one(spark, ratings, tmp_path):
+    settings = Settings(3, epochs=20, beta=0.9, num_blocks=2, tol=0.5)
+    unbroken = factorize(ratings, settings)
+    assert start_resumable(ratings, settings, str(tmp_path), max_strata=1) is None
+    resumed = resume_training(spark, settings, str(tmp_path))
+    assert_same_vectors(vectors_of(resumed.model), vectors_of(unbroken.model), 0)
+    assert rows_of(resumed.history) == rows_of(unbroken.history)
+
+    saved = runs.TrainingRun(VersionedFolder(spark, str(tmp_path)), settings)
+    n_epochs = unbroken.history.count()
+    assert saved.finished and 1 < n_epochs < settings.epochs
+    assert saved.progress == runs.Progress(n_epochs, 0, n_epochs * ratings.count())
+
+
 def test_a_batch_is_learned_without_a_stored_state_and_leaves_no_cache(
     spark, ratings, monkeypatch, tmp_path
 ):
